@@ -3,3 +3,22 @@
 The data folder is only ever read. Jobs that write take an optional `work_dir`, and otherwise use a new folder under
 `spark.checkpoint.dir`. The `*_sql` modules state the same results in plain DuckDB SQL; the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+JOB_MODULES = ("ingest", "loading", "integrity", "reporting", "modelling", "evaluation", "streams")
+
+
+def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All jobs by name: the public functions of the job modules."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in JOB_MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

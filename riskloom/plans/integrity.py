@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riskloom.operators import integrity
 from riskloom.plans.workspace import RUN_TIME, warehouse_over, work_folder
 from riskloom.schemas import FACT_KEY, SCORE_KEY
-from riskloom.session import local_table
 from riskloom.sources.publishing import publish_tables
 from riskloom.sources.tables import read_table
 from riskloom.warehouse import alerts, bridge, catalog, rules, score_runs
@@ -106,8 +105,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, work_dir: str | None = No
     warehouse = warehouse_over(spark, data_dir, folder)
     catalog.import_tables(warehouse, data_dir, list(counted.values()))
     deleted = delete_facts(warehouse, read_table(spark, data_dir, "deletion_requests"))
-    report = local_table(spark, list(deleted.items()), "table_name string, n_deleted bigint")
-    publish_tables(spark, f"{folder}/reports", {"deleted_rows": report})
+    publish_tables(spark, f"{folder}/reports", {"deleted_rows": deleted})
 
     after = warehouse.snapshot()
     remaining = (after.read(table).select(*FACT_KEY, F.lit(name).alias("counted_as")) for name, table in counted.items())

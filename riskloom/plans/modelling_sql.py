@@ -65,7 +65,9 @@ FIT_FEATURE_SCALER = f"""
 WITH {_VOCABULARY}
 SELECT CAST(feature_idx AS INT) AS feature_idx, feature_name, count(x) AS n_present, coalesce(avg(x), 0) AS mean_value,
        if(min(x) < max(x), stddev_pop(x), 1) AS scale_value
-FROM ({_feature_values("labelled", "source_row_id")}) GROUP BY ALL"""
+FROM ({_feature_values("labelled", "source_row_id")}
+      UNION ALL SELECT NULL, unnest(range({len(_FEATURES)})), unnest({list(_FEATURES)}), NULL)
+GROUP BY ALL"""
 
 PREPARE_FEATURES = f"""
 WITH {_VOCABULARY}

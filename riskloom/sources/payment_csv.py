@@ -41,10 +41,11 @@ def write_csv_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_P
 def _file_identity() -> list[Column]:
     """A delivered file is all parts in a `file_id=N` folder, or else one file, numbered by the digits in its name."""
     folder = F.regexp_extract("_metadata.file_path", r"/(file_id=-?[0-9]+)/", 1)
-    digits = F.regexp_replace("_metadata.file_name", r"[^0-9]", "")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    digits = F.regexp_replace(name, r"[^0-9]", "")
     return [
         F.when(folder == "", digits).otherwise(F.substring_index(folder, "=", -1)).try_cast("bigint").alias("file_id"),
-        F.when(folder == "", F.col("_metadata.file_name")).otherwise(folder).alias("file_name"),
+        F.when(folder == "", name).otherwise(folder).alias("file_name"),
         F.col("_metadata.file_path").alias("path"),
     ]
 

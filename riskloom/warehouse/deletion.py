@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from riskloom.operators.joins import lookup
 from riskloom.schemas import FACT_KEY
-from riskloom.session import checkpoint, concurrently
+from riskloom.session import checkpoint, concurrently, local_table
 from riskloom.warehouse.store import DATE_COLUMN, Table, Warehouse, dates_of
 from riskloom.warehouse.tables import FACT_CHILDREN, FACTS
 
 
-def delete_facts(warehouse: Warehouse, requests: DataFrame) -> dict[str, int]:
-    """Delete the facts named by id and date, with their scores and alerts. Returns the rows deleted per table.
+def delete_facts(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Delete the facts named by id and date, with their scores and alerts. Returns `n_deleted` per table.
 
     Only dates that lose a row are rewritten. The four tables change in one step, so a stop never leaves a score
     or an alert without its fact.
@@ -36,4 +36,5 @@ def delete_facts(warehouse: Warehouse, requests: DataFrame) -> dict[str, int]:
             return sum(deleted_per_date.values())
 
         deleted = concurrently(warehouse.spark, [partial(delete_from, table) for table in tables])
-    return {table.name: n_rows for table, n_rows in zip(tables, deleted)}
+    report = [(table.name, n_rows) for table, n_rows in zip(tables, deleted)]
+    return local_table(warehouse.spark, report, "table_name string, n_deleted bigint")

@@ -1,9 +1,11 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing results, with one another and with those of DuckDB."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from riskloom.sources.tables import SCHEMAS, table_path
 
@@ -41,3 +43,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert _same(got, wanted), f"{got} instead of {wanted}"
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, nulls first."""
+    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+
+
+def values_of(frame: DataFrame, column: str) -> list:
+    return sorted((row[0] for row in frame.select(column).collect()), key=lambda value: (value is not None, value))
+
+
+def files_under(folder: str) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
