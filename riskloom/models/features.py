@@ -96,16 +96,13 @@ class FeatureScaler:
             number = f"double({_number_sql(feature.name) if feature.name in present else 'NULL'})"
             return f"if(abs({number}) < double('inf'), ({number} - {feature.mean!r}D) / {feature.scale!r}D, 0D)"
 
-        def indicators_at(value: int) -> str:
-            return f"CAST(array({', '.join(f'{(value - f.mean) / f.scale!r}D' for f in indicators)}) AS array<double>)"
-
-        # The indicators are a constant array with at most one entry exchanged, however many areas there are.
-        off, on = indicators_at(0), indicators_at(1)
-        exchanged = f"concat(slice({off}, 1, _area - 1), slice({on}, _area, 1), slice({off}, _area + 1, {MAX_AREAS}))"
-        vector = f"concat(array({', '.join(map(scaled, values))}), if(_area > 0, {exchanged}, {off}))"
         areas = _area_array([feature.name.removeprefix(AREA_PREFIX) for feature in indicators])
-        area = F.array_position(areas, F.col("geo_area")).cast("int") if "geo_area" in present else F.lit(0)
-        return payments.withColumn("_area", area).withColumn("features", F.expr(vector)).drop("_area")
+        area = F.col("geo_area") if "geo_area" in present else F.lit(None)
+        off, on = (F.lit([(value - f.mean) / f.scale for f in indicators]).cast("array<double>") for value in (0, 1))
+        # The lambda also keeps this projection out of whole-stage code generation, where it would become one method
+        # too large for the JVM to compile, and ten times slower.
+        one_hot = F.transform(areas, lambda name, index: F.when(name == area, on[index]).otherwise(off[index]))
+        return payments.withColumn("features", F.concat(F.expr(f"array({', '.join(map(scaled, values))})"), one_hot))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(position, *astuple(feature)) for position, feature in enumerate(self.features)]

@@ -10,7 +10,7 @@ from riskloom.session import checkpoint
 
 Order = Sequence[Column | str]
 
-ROWS_PER_ID_SLICE = 1_000_000
+ROWS_PER_ID_SLICE = 250_000
 
 
 def top_k(rows: DataFrame, order: Order, k: int, rank_column: str) -> DataFrame:
@@ -20,7 +20,10 @@ def top_k(rows: DataFrame, order: Order, k: int, rank_column: str) -> DataFrame:
 
 
 def top_k_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int, rank_column: str) -> DataFrame:
-    """The first `k` rows of each group, ranked from 1. Tasks cut every group to `k` rows before the shuffle."""
+    """The first `k` rows of each group, ranked from 1.
+
+    For `k` up to `spark.sql.optimizer.windowGroupLimitThreshold`, tasks cut each group to `k` rows before the shuffle.
+    """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(rank_column, rank).where(F.col(rank_column) <= k)
 
@@ -40,9 +43,17 @@ def running_totals(rows: DataFrame, order: Order, totals: dict[str, Column], by:
     return _sum_across_slices(ranges, by, ["_range"], order, totals).drop("_range")
 
 
-def number_rows(rows: DataFrame, order: Order, column: str, after: int = 0, by: Sequence[str] = ()) -> DataFrame:
-    """Number each group's rows in `order`, without gaps, from `after` + 1."""
-    return running_totals(rows, order, {column: F.lit(1)}, by).withColumn(column, F.col(column) + after)
+def number_rows(rows: DataFrame, order: Order, column: str, after: int = 0) -> DataFrame:
+    """Number all rows in `order`, without gaps, from `after` + 1.
+
+    After one range shuffle every task counts its own sorted rows, and the sizes of the earlier ranges are added.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    counted = checkpoint(ranges.withColumns({"_range": F.spark_partition_id(), "_count": F.monotonically_increasing_id()}))
+    sizes = counted.groupBy("_range").agg(F.count("*").alias("size"), F.max("_count").alias("last"))
+    shifts = sizes.select("_range", (F.sum("size").over(Window.orderBy("_range")) - F.col("last")).alias("_shift"))
+    numbered = lookup(counted, checkpoint(shifts), ["_range"], spread_by="_count")
+    return numbered.select(*rows.columns, (F.col("_count") + F.col("_shift") + after).alias(column))
 
 
 def assign_ids(

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.config import QUEUE_SIZE
 from riskloom.functions.money import RISK_COLUMNS, money_sum
 from riskloom.operators.integrity import mark_present
 from riskloom.plans.workspace import work_folder
@@ -60,9 +61,14 @@ def expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss.expected_loss(read_facts(spark, data_dir), areas, scores)
 
 
+def _greatest_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    areas, scores = read_table(spark, data_dir, "dim_geo_area"), read_table(spark, data_dir, "model_scores")
+    return loss.greatest_losses(read_facts(spark, data_dir), areas, scores, QUEUE_SIZE)
+
+
 def investigation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 payments with the greatest expected loss."""
-    return queue.investigation_queue(expected_loss(spark, data_dir))
+    return queue.investigation_queue(_greatest_losses(spark, data_dir))
 
 
 def route_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +83,7 @@ def top_loss_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_loss_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 payments with the greatest expected loss, labelled for a chart."""
-    return loss.top_transactions(expected_loss(spark, data_dir))
+    return loss.top_transactions(_greatest_losses(spark, data_dir))
 
 
 def expected_loss_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +99,7 @@ def queue_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def queue_case_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each queued payment with its customer's history, its alerts and its anomaly flags."""
     context = (read_table(spark, data_dir, name) for name in ("dim_customer", "anomaly_scores", "alerts"))
-    return queue.case_context(expected_loss(spark, data_dir), read_facts(spark, data_dir), *context)
+    return queue.case_context(_greatest_losses(spark, data_dir), read_facts(spark, data_dir), *context)
 
 
 def queue_capture_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from riskloom.functions.money import RISK_COLUMNS
 from riskloom.models.classifier import RiskModel, TrainingSet
 from riskloom.plans.workspace import warehouse_over, work_folder
 from riskloom.reports.payments import with_area
-from riskloom.schemas import CUSTOMER
+from riskloom.schemas import CUSTOMER, FACT_KEY, PAYMENT_KEY
 from riskloom.sources.publishing import has_edition
 from riskloom.sources.tables import read_table
 from riskloom.streaming import matching, payments, scores
@@ -39,7 +39,7 @@ def stream_upsert_customers(spark: SparkSession, data_dir: str, work_dir: str |
     """Keep the customer dimension current from the payment stream."""
     folder = work_folder(spark, work_dir)
     warehouse = warehouse_over(spark, data_dir, folder, CUSTOMERS)
-    arriving = stream_table(spark, data_dir, "raw_transactions", folder)
+    arriving = stream_table(spark, data_dir, "raw_transactions", folder, CUSTOMERS.schema.names)
     run_available(payments.follow_customers(arriving, warehouse), f"{folder}/checkpoint")
     return warehouse.read(CUSTOMERS).select(*CUSTOMER.names, F.col("delivery_date").alias("last_delivery_date"))
 
@@ -48,7 +48,7 @@ def stream_daily_monitoring(spark: SparkSession, data_dir: str, work_dir: str |
     """Keep the daily fraud report current as facts arrive, however late."""
     folder = work_folder(spark, work_dir)
     warehouse = warehouse_over(spark, data_dir, folder)
-    arriving = stream_table(spark, data_dir, "fact_transactions", folder)
+    arriving = stream_table(spark, data_dir, "fact_transactions", folder, ["transaction_date", "amount", "class"])
     run_available(payments.monitor_days(arriving, warehouse), f"{folder}/checkpoint")
     return read_daily_report(warehouse.snapshot())
 
@@ -88,6 +88,7 @@ def stream_match_scoring_rows(spark: SparkSession, data_dir: str, work_dir: str
     """Match scoring rows to facts while both are still arriving, whichever comes first."""
     folder = work_folder(spark, work_dir)
     warehouse = warehouse_over(spark, data_dir, folder)
-    rows, facts = (stream_table(spark, data_dir, name, folder) for name in ("scoring_transactions", "fact_transactions"))
+    rows = stream_table(spark, data_dir, "scoring_transactions", folder, ["scoring_row_id", *PAYMENT_KEY])
+    facts = stream_table(spark, data_dir, "fact_transactions", folder, [*FACT_KEY, *PAYMENT_KEY])
     run_available(matching.match_streams(rows, facts, warehouse), f"{folder}/checkpoint")
     return warehouse.read(matching.MATCHES)

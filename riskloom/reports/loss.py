@@ -9,12 +9,15 @@ from riskloom.functions.labels import segment_label, transaction_label
 from riskloom.functions.money import money_sum
 from riskloom.operators.histogram import histogram
 from riskloom.operators.history import with_latest_score
+from riskloom.operators.joins import MAX_BROADCAST_ROWS, is_small
 from riskloom.operators.ranking import top_k
 from riskloom.reports.fraud_rates import CONTROLS
 from riskloom.reports.payments import with_area
-from riskloom.schemas import FACT_KEY, MODEL_SCORE, RUN_KEY
+from riskloom.schemas import COMPONENTS, FACT_KEY, MODEL_SCORE, RUN_KEY
+from riskloom.session import checkpoint
 
 SEGMENT = ["geo_area_name", *CONTROLS]
+_PRICED_FIRST_PER_PLACE = 20
 
 
 def latest_scores(facts: DataFrame, scores: DataFrame) -> DataFrame:
@@ -39,6 +42,40 @@ def expected_loss(facts: DataFrame, areas: DataFrame, scores: DataFrame, *carrie
     )
 
 
+def greatest_losses(
+    facts: DataFrame, areas: DataFrame, scores: DataFrame, k: int, costs: Costs = COSTS, few: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Rows of `expected_loss` that are sure to include the `k` greatest, as a rule without shuffling the history.
+
+    No score exceeds 1, so no loss exceeds its payment's cost. The largest payments are priced first, and the
+    `k`-th of their losses rules out every payment that costs less. All the others are priced, however many.
+    """
+    if is_small(facts, few):
+        return expected_loss(facts, areas, scores)
+    # Amounts in bands that double in width, so there are 40 bands at most.
+    band_start = F.expr("bigint(pow(2, floor(log2(greatest(double(amount), 0) + 1))) - 1)")
+    band_sizes = dict(facts.groupBy(band_start).count().collect())
+
+    def n_facts_from(amount: int) -> int:
+        return sum(size for start, size in band_sizes.items() if 2 * start + 1 > amount)
+
+    def losses_from(amount: int) -> DataFrame:
+        large = facts.where(F.col("amount") >= amount)
+        if n_facts_from(amount) > few:
+            return expected_loss(large, areas, scores)
+        large = checkpoint(large.drop(*COMPONENTS))
+        their_scores = scores.join(F.broadcast(large.select(*FACT_KEY)), FACT_KEY, "semi")
+        return checkpoint(expected_loss(large, areas, their_scores))
+
+    first_cut = max((start for start in band_sizes if n_facts_from(start) >= k * _PRICED_FIRST_PER_PLACE), default=0)
+    if n_facts_from(first_cut) <= few:
+        largest = losses_from(first_cut)
+        if kth := largest.orderBy(F.desc("expected_loss_aed")).offset(k - 1).first():
+            safe_cut = int(kth.expected_loss_aed / float(costs.fraud_multiplier)) - 1
+            return largest if safe_cut >= first_cut else losses_from(safe_cut)
+    return expected_loss(facts, areas, scores)
+
+
 def top_segments(losses: DataFrame, k: int = 15) -> DataFrame:
     """The combinations of area, payment type and controls that carry the most expected loss."""
     sums = losses.groupBy(*SEGMENT).agg(F.sum("expected_loss_aed").alias("expected_loss_aed"))

@@ -4,18 +4,20 @@ Spark's CSV reader skips blank lines, pads short ones and applies one header to
 hide a broken delivery. So files are read as splittable text and cut into fields with column expressions.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from riskloom.functions.parsing import csv_fields, parse_as
 from riskloom.operators.integrity import first_failure
 from riskloom.operators.joins import lookup
 from riskloom.schemas import PAYMENT, PAYMENT_HEADERS
-from riskloom.session import checkpoint, materialize
+from riskloom.session import checkpoint, local_table, materialize
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 100_000
 FILE_COLUMNS = ["file_id", "file_name"]
 
 
@@ -38,53 +40,70 @@ def write_csv_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_P
     )
 
 
-def _file_identity() -> list[Column]:
-    """A delivered file is all parts in a `file_id=N` folder, or else one file, numbered by the digits in its name."""
-    folder = F.regexp_extract("_metadata.file_path", r"/(file_id=-?[0-9]+)/", 1)
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    digits = F.regexp_replace(name, r"[^0-9]", "")
-    return [
-        F.when(folder == "", digits).otherwise(F.substring_index(folder, "=", -1)).try_cast("bigint").alias("file_id"),
-        F.when(folder == "", name).otherwise(folder).alias("file_name"),
-        F.col("_metadata.file_path").alias("path"),
-    ]
+class CsvFolder:
+    """The files delivered to a folder, listed once.
 
+    A delivered file is all parts in a `file_id=N` folder, or else one file, numbered by the digits in its name.
+    """
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_id`, `file_name` and `path` of everything delivered to `folder`, without opening any file."""
-    return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(*_file_identity())
-
-
-def read_lines(spark: SparkSession, folder: str, only_paths: list[str] | None = None) -> DataFrame:
-    """One row per line, as `fields`. `line_id` rises within a block of a file, and is stable only once written."""
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    if only_paths is not None:
-        text = text.where(F.col("_metadata.file_path").isin(only_paths))
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return (
-        text.select(
-            *_file_identity(),
-            (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-            F.monotonically_increasing_id().alias("line_id"),
-            line.alias("line"),
+    def __init__(self, spark: SparkSession, folder: str):
+        self._text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+
+    def files(self) -> DataFrame:
+        """`file_id` and `file_name` of each delivered file, without opening any."""
+        paths = local_table(self._text.sparkSession, [(path,) for path in self._text.inputFiles()], "path string")
+        return paths.select(*_file_identity(F.col("path"))).distinct()
+
+    def lines(self, only_files: list[str] | None = None) -> DataFrame:
+        """One row per line, as `fields`. `line_id` rises within a block of a file, and is stable only once written."""
+        path, value = F.col("_metadata.file_path"), F.col("value")
+        _, file_name = _file_identity(path)
+        # A filter on the path leaves other files unopened.
+        text = self._text if only_files is None else self._text.where(file_name.isin(only_files))
+        return (
+            text.select(
+                path.alias("path"),
+                (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
+                F.monotonically_increasing_id().alias("line_id"),
+                F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
+            )
+            .withColumn("fields", csv_fields(F.col("line")))
+            .drop("line")
         )
-        .withColumn("fields", csv_fields(F.col("line")))
-        .drop("line")
-    )
+
+
+def _file_identity(path: Column) -> list[Column]:
+    folder = F.regexp_extract(path, r"/(file_id=-?[0-9]+)/", 1)
+    name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+    number = F.when(folder == "", F.regexp_replace(name, r"[^0-9]", "")).otherwise(F.substring_index(folder, "=", -1))
+    return [number.try_cast("bigint").alias("file_id"), F.when(folder == "", name).otherwise(folder).alias("file_name")]
 
 
 def _below_headers(landed: DataFrame, *from_header: Column) -> DataFrame:
-    """All lines but each file's first, with `from_header` aggregated over the first block of their file."""
+    """All lines but each file's first, with their file and with `from_header` aggregated over its first block."""
     headers = landed.where("in_first_block").groupBy("path").agg(F.min("line_id").alias("header_id"), *from_header)
-    return lookup(landed, checkpoint(headers), ["path"], spread_by="line_id").where("line_id <> header_id")
+    headers = checkpoint(headers.select("*", *_file_identity(F.col("path"))))
+    return lookup(landed, headers, ["path"], spread_by="line_id").where("line_id <> header_id")
+
+
+def _with_payment_columns(lines: DataFrame) -> DataFrame:
+    """Add the payment columns, parsed from a `fields` array in file order.
+
+    All fields of one type go through one lambda. Parsing each apart generates a method too large to be compiled.
+    """
+    positions = defaultdict(list)
+    for position, column in enumerate(PAYMENT):
+        positions[column.dataType].append(position)
 
+    def parsed(kind: DataType) -> Column:
+        return F.transform(F.lit(positions[kind]), lambda position: parse_as(F.get("fields", position), kind))
 
-def _typed_payment() -> list[Column]:
-    """The payment columns, parsed from a `fields` array in file order."""
-    return [
-        parse_as(F.get("fields", position), field.dataType).alias(field.name) for position, field in enumerate(PAYMENT)
+    picked = [
+        f"_{column.dataType.typeName()}[{positions[column.dataType].index(position)}] AS {column.name}"
+        for position, column in enumerate(PAYMENT)
     ]
+    by_type = lines.withColumns({f"_{kind.typeName()}": parsed(kind) for kind in positions})
+    return by_type.selectExpr(*lines.columns, *picked)
 
 
 def parse_by_position(lines: DataFrame) -> DataFrame:
@@ -92,7 +111,7 @@ def parse_by_position(lines: DataFrame) -> DataFrame:
 
     `problem` is null for a sound line, and otherwise names the wrong field count or the first unreadable column.
     """
-    typed = lines.select("*", *_typed_payment())
+    typed = _with_payment_columns(lines)
     readable = {
         f"unreadable {name}": F.expr(f"{name} IS NOT NULL OR get(fields, {position}) = ''")
         for position, name in enumerate(PAYMENT.names)
@@ -114,7 +133,7 @@ def read_named_fields(spark: SparkSession, folder: str, names: list[str]) -> Csv
 
     Of repeated header names the first counts. A column that a file lacks is null.
     """
-    landed = materialize(read_lines(spark, folder), "csv-lines")
+    landed = materialize(CsvFolder(spark, folder).lines(), "csv-lines")
     header = F.min_by("fields", "line_id")
     positions = F.transform(F.lit(names), lambda name: F.array_position(header, name).cast("int") - 1)
     lines = _below_headers(landed, F.size(header).alias("width"), positions.alias("positions"))
@@ -129,4 +148,4 @@ def read_named_fields(spark: SparkSession, folder: str, names: list[str]) -> Csv
 def read_payments(spark: SparkSession, folder: str) -> CsvRows:
     """Typed payments by header name, as training and scoring take them. Unreadable values become null."""
     named = read_named_fields(spark, folder, list(PAYMENT_HEADERS.values()))
-    return CsvRows(named.rows.select(*FILE_COLUMNS, "line_id", *_typed_payment()), named.misfits)
+    return CsvRows(_with_payment_columns(named.rows).drop("fields"), named.misfits)

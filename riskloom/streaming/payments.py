@@ -15,6 +15,7 @@ from riskloom.warehouse.daily_report import DAILY_TOTALS
 from riskloom.warehouse.dimensions import upsert_customers
 from riskloom.warehouse.loading import load_rows
 from riskloom.warehouse.store import Warehouse
+from riskloom.warehouse.tables import CUSTOMERS
 
 
 def load_facts(payments: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -24,8 +25,7 @@ def load_facts(payments: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def follow_customers(payments: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the customer dimension current. A late row never overwrites what a newer one wrote."""
-    needed = payments.select("customer_id", "customer_type", "age", "delivery_date", "source_row_id")
-    return into_warehouse(needed, warehouse, partial(upsert_customers, keep_newer=True))
+    return into_warehouse(payments.select(*CUSTOMERS.schema.names), warehouse, partial(upsert_customers, keep_newer=True))
 
 
 def monitor_days(facts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -1,7 +1,7 @@
 """Feeding streams from stored tables, and writing them to the warehouse exactly once."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,18 +11,23 @@ from riskloom.sources.tables import read_table, table_path
 from riskloom.warehouse.store import Transaction, Warehouse
 
 REPLAY_BATCHES = 3
-ROWS_PER_REPLAY_FILE = 1_000_000
+ROWS_PER_REPLAY_FILE = 250_000
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, work_dir: str, n_batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    work_dir: str,
+    columns: Sequence[str] = ("*",),
+    n_batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
-    """A table of a data folder as a stream that delivers all its rows in about `n_batches` batches.
+    """The `columns` of a data folder's table, as a stream that delivers all rows in about `n_batches` batches.
 
     A table of many files is streamed where it lies. One of too few files is scattered over new ones in `work_dir`,
     only once, so that a restarted stream finds the files it knows.
     """
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    table, path = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
     if len(table.inputFiles()) < n_batches:
         arrivals = f"{work_dir}/arrivals/{name}"
         if not has_edition(spark, arrivals):
@@ -31,7 +36,8 @@ def stream_table(
                 table.repartition(n_batches * files_per_batch).write.parquet(scattered)
         path = current_edition(spark, arrivals)
     n_files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / n_batches)).parquet(path)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / n_batches))
+    return reader.parquet(path)
 
 
 def into_warehouse(

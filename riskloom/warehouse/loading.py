@@ -62,7 +62,7 @@ def judge_deliveries(payments: DataFrame, origin: datetime = TIME_ORIGIN) -> Dat
         F.count_if(~rules.is_kept()).alias("n_dropped"),
         F.bool_or(rules.staging_violation().isNotNull()).alias("staging"),
         (F.bool_or(named & variant.isNull()) | (F.min(variant) != F.max(variant))).alias("customer"),
-        F.bool_or(rules.is_kept() & rules.fact_violation(origin).isNotNull()).alias("fact"),
+        F.bool_or(rules.is_kept() & ~rules.is_loadable(origin)).alias("fact"),
     )
     failed_stage = F.coalesce(*(F.when(F.bool_or(stage), stage) for stage in ("staging", "customer", "fact")))
     return per_customer.groupBy("delivery_id").agg(

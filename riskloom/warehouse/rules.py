@@ -1,6 +1,8 @@
 """What the warehouse accepts. Each rule is stated once here; loads and audits differ only in how they react."""
 
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,25 +53,26 @@ def has_valid_customer() -> Column:
 
 
 def has_valid_score() -> Column:
-    return first_failure(score_domains()).isNull()
+    return holds(reduce(and_, score_domains().values()))
 
 
 def is_kept() -> Column:
     return all_present(ESSENTIAL_COLUMNS)
 
 
-def fact_violation(origin: datetime = TIME_ORIGIN) -> Column:
-    """The first column that keeps a payment from becoming a fact, or null. Nulls fail."""
-    return first_failure({"time_seconds": has_event_time(origin), **payment_domains()})
+def _fact_rules(origin: datetime) -> dict[str, Column]:
+    return {"time_seconds": has_event_time(origin), **payment_domains()}
 
 
 def is_loadable(origin: datetime = TIME_ORIGIN) -> Column:
-    return is_kept() & fact_violation(origin).isNull()
+    """Whether the payment can become a fact. Never null, and made of plain comparisons that reach the scan."""
+    checks = _fact_rules(origin)
+    return reduce(and_, checks.values(), all_present([*ESSENTIAL_COLUMNS, *checks]))
 
 
 def rejected_payments(payments: DataFrame, origin: datetime = TIME_ORIGIN) -> DataFrame:
     """The rows that aren't loadable, with their `outcome` (`dropped` or `quarantined`) and the column as `reason`."""
     missing = first_failure({name: F.col(name).isNotNull() for name in ESSENTIAL_COLUMNS})
     outcome = F.when(is_kept(), "quarantined").otherwise("dropped")
-    reason = F.coalesce(missing, fact_violation(origin))
+    reason = F.coalesce(missing, first_failure(_fact_rules(origin)))
     return payments.where(~is_loadable(origin)).withColumns({"outcome": outcome, "reason": reason})

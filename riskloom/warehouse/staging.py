@@ -22,14 +22,14 @@ def stage_files(warehouse: Warehouse, folder: str) -> None:
 
     Every file is recorded by name in `csv_files` and never opened again, so a corrected file needs a new name.
     """
-    spark = warehouse.spark
+    delivered = payment_csv.CsvFolder(warehouse.spark, folder)
     with warehouse.transaction() as changes:
-        files = payment_csv.list_files(spark, folder).join(changes.read(CSV_FILES), "file_name", "anti")
+        files = delivered.files().join(changes.read(CSV_FILES), "file_name", "anti")
         # No longer than the file listing that Spark holds anyway.
-        paths = [row.path for row in files.select("path").collect()]
-        if not paths:
+        names = [row.file_name for row in files.collect()]
+        if not names:
             return
-        lines = payment_csv.parse_by_position(payment_csv.read_lines(spark, folder, paths))
+        lines = payment_csv.parse_by_position(delivered.lines(names if changes.holds_files(CSV_FILES) else None))
         problem = F.coalesce("problem", F.concat(F.lit("invalid "), staging_violation()))
         problems = lines.groupBy("file_name", problem.alias("problem")).count()
         verdicts = problems.groupBy("file_name").agg(
@@ -37,7 +37,7 @@ def stage_files(warehouse: Warehouse, folder: str) -> None:
             F.sum(F.when(F.col("problem").isNotNull(), F.col("count"))).alias("n_bad_lines"),
             F.min("problem").alias("reason"),
         )
-        seen = files.select(*payment_csv.FILE_COLUMNS).distinct().join(verdicts, "file_name", "left")
+        seen = files.join(verdicts, "file_name", "left")
         recorded = changes.append(CSV_FILES, seen.fillna(0, ["n_lines", "n_bad_lines"]))
         accepted = recorded.where("reason IS NULL").select("file_name")
         changes.append(STAGING, lookup(lines, accepted, ["file_name"], "semi", spread_by="line_id"))

@@ -1,5 +1,8 @@
+import random
 from decimal import Decimal
 
+import pytest
+
 from riskloom.reports import exports, fraud_rates, loss, queue
 from tests.comparing import rows_of
 from tests.made_up import day, fact, facts, frame, instant, score
@@ -36,6 +39,29 @@ def test_a_large_unflagged_payment_leads_the_queue(spark):
     assert [(row.queue_rank, row.transaction_id, row.expected_loss_aed) for row in ranked] == [(1, 2, 4190), (2, 1, 414.81)]
 
 
+@pytest.mark.parametrize(
+    ("amount_of", "risk_of", "rules_out_most"),
+    [
+        pytest.param(lambda u: 1 / u, lambda u, v: v, True, id="heavy tail"),
+        pytest.param(lambda u: 1 / u, lambda u, v: 0.2 if u > 0.1 else 0.0001, False, id="the largest are harmless"),
+        pytest.param(lambda u: 1 / u, lambda u, v: 1.0 if u > 0.06 else 0.01, True, id="the next largest lead"),
+        pytest.param(lambda u: 1 / u, lambda u, v: u * u, False, id="the smallest are riskiest"),
+        pytest.param(lambda u: 1 / u, lambda u, v: v if u > 0.5 else None, False, id="the largest are unscored"),
+        pytest.param(lambda u: 1 / u, lambda u, v: 0.0, False, id="no risk"),
+        pytest.param(lambda u: 7, lambda u, v: 1.0, False, id="all tied"),
+    ],
+)
+def test_ruling_out_small_payments_never_changes_the_queue(spark, amount_of, risk_of, rules_out_most):
+    draw = random.Random(8)
+    drawn = {number: (draw.random(), draw.random()) for number in range(2_000)}
+    stored = facts(spark, *(fact(n, amount=Decimal(int(100 * amount_of(u)))) for n, (u, _) in drawn.items()))
+    scores = frame(spark, "model_scores", *(score(n, risk_of(*pair)) for n, pair in drawn.items())).dropna()
+    everything = loss.expected_loss(stored, north(spark), scores)
+    contenders = loss.greatest_losses(stored, north(spark), scores, 3, few=500)
+    assert queue.investigation_queue(contenders, 3).collect() == queue.investigation_queue(everything, 3).collect()
+    assert (contenders.count() < 0.6 * everything.count()) == rules_out_most
+
+
 def test_a_payment_that_returns_to_the_queue_has_no_previous_rank(spark):
     scores = [score(1, 0.9), score(2, 0.5), score(1, 0.1, run=2), score(1, 0.8, run=3), score(404, run=4)]
     history = queue.queue_history(facts(spark, fact(1), fact(2)), frame(spark, "model_scores", *scores), size=1)
