@@ -46,6 +46,8 @@ def train(spark: SparkSession, args: Arguments) -> DataFrame:
     run = training.train_and_tune(read_payments(spark, args.csv).rows, CSV_ROW_ID, args.model, Boosting(args.trees))
     if args.anomalies:
         anomalies.run_ensemble(run.rows, CSV_ROW_ID, run.model, args.anomalies)
+        if args.warehouse:
+            anomalies.store_detector_outputs(Warehouse(spark, args.warehouse), run.rows, CSV_ROW_ID, args.anomalies)
         return read_published(spark, args.anomalies, "test_classification_reports")
     return read_published(spark, args.model, "test_classification_report")
 
@@ -60,7 +62,8 @@ def score(spark: SparkSession, args: Arguments) -> DataFrame:
 def export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Export the three reports as CSV, and build the chart data from them."""
     views = catalog.views(Warehouse(spark, args.warehouse).snapshot())
-    path = exports.export_reports(spark, f"{args.output}/reports", {name: views[f"v_{name}"] for name in EXPORTED_VIEWS})
+    reports = {name: views[f"v_{name}"] for name in EXPORTED_VIEWS}
+    path = exports.export_reports(spark, f"{args.output}/reports", reports)
     charts = exports.chart_datasets(spark, f"{path}/daily_monitoring", f"{path}/expected_loss")
     publish_tables(spark, f"{args.output}/charts", charts)
     return read_published(spark, f"{args.output}/charts", "top_segments")
@@ -110,6 +113,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(train, "csv", "model")
     options.add_argument("--trees", type=int, default=BOOSTING.n_trees)
     options.add_argument("--anomalies", metavar="FOLDER", help="also run the anomaly detectors, and report there")
+    options.add_argument("--warehouse", help="with --anomalies: store the detectors' outputs in this warehouse")
     options = command(score, "csv", "model", "warehouse")
     options.add_argument("--threshold", type=float, help="default: the one saved with the model")
     options.add_argument("--version", default=DEPLOYED_VERSION)

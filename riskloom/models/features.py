@@ -14,7 +14,16 @@ from riskloom.schemas import COMPONENTS, CUSTOMER_TYPES, TRANSACTION_TYPES
 from riskloom.session import concurrently, local_table
 
 # In the order of the feature vector. One indicator per area follows them.
-VALUE_FEATURES = [*COMPONENTS, "amount", "transaction_type", "time_days", "customer_type", "age", "is_3ds", "is_tokenized"]
+VALUE_FEATURES = [
+    *COMPONENTS,
+    "amount",
+    "transaction_type",
+    "time_days",
+    "customer_type",
+    "age",
+    "is_3ds",
+    "is_tokenized",
+]
 CATEGORIES = {"transaction_type": TRANSACTION_TYPES, "customer_type": CUSTOMER_TYPES}
 AREA_PREFIX = "geo_area_"
 # Every area widens every vector, so more than this means that the column holds something other than areas.

@@ -22,7 +22,9 @@ def count_violations(rows: DataFrame, required: Sequence[str], domains: dict[str
     broken = [(name, "not_null", F.col(name).isNull()) for name in required]
     broken += [(name, "domain", ~allowed) for name, allowed in domains.items()]
     counts = [
-        F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("rule_kind"), F.count_if(row).alias("n_violations"))
+        F.struct(
+            F.lit(name).alias("column_name"), F.lit(kind).alias("rule_kind"), F.count_if(row).alias("n_violations")
+        )
         for name, kind, row in broken
     ]
     return rows.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))

@@ -1,20 +1,19 @@
 """Joins that check a size before they broadcast and split hot keys when they can't."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.session import checkpoint
+from riskloom.session import checkpoint, max_broadcast_rows, rows_per_slice
 
-MAX_BROADCAST_ROWS = 200_000
-ROWS_PER_SALT = 250_000
 MAX_SALTED_KEYS = 1_000
 KEY_SAMPLE_FRACTION = 0.01
-ROWS_PER_TILE_SIDE = 2_000
 
 
-def is_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether `table` has at most `max_rows` rows. Reads no column and stops as soon as it has seen more."""
-    return table.offset(max_rows).isEmpty()
+def is_small(table: DataFrame) -> bool:
+    """Whether `table` has few enough rows to be broadcast. Reads no column and stops as soon as it has seen more."""
+    return table.offset(max_broadcast_rows(table.sparkSession)).isEmpty()
 
 
 def salt(spread_by: str, n_salts: Column | int) -> Column:
@@ -27,29 +26,21 @@ def every_salt(n_salts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), n_salts.cast("int") - 1))
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: list[str],
-    how: str = "inner",
-    *,
-    spread_by: str,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", *, spread_by: str) -> DataFrame:
     """Join `rows`, whose keys may be very uneven, to a stored or checkpointed `table` with one row per key.
 
     A small table is broadcast. Otherwise a sample finds the hot keys, whose rows are spread by the column
     `spread_by` over copies of their table row. The sample only places rows; the result is that of a plain join.
     `how` is `inner`, `left`, `semi` or `anti`.
     """
-    if is_small(table, max_broadcast_rows):
+    if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
 
     sampled = rows.select(*keys).sample(KEY_SAMPLE_FRACTION, seed=0)
+    sampled_per_salt = KEY_SAMPLE_FRACTION * rows_per_slice(rows.sparkSession)
     hot_keys = checkpoint(
         sampled.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / (KEY_SAMPLE_FRACTION * rows_per_salt)).alias("_n_salts"))
+        .agg(F.ceil(F.count("*") / sampled_per_salt).alias("_n_salts"))
         .where("_n_salts > 1")
         .orderBy(F.desc("_n_salts"))
         .limit(MAX_SALTED_KEYS)
@@ -72,19 +63,13 @@ def count_sides(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame
     return tagged.groupBy(*keys).agg(F.count_if("_left").alias("n_left"), F.count_if(~F.col("_left")).alias("n_right"))
 
 
-def join_many_to_many(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    left_id: str,
-    right_id: str,
-    tile_side: int = ROWS_PER_TILE_SIDE,
-) -> DataFrame:
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: list[str], left_id: str, right_id: str) -> DataFrame:
     """Inner join on keys that repeat on both sides. Adds `n_left` and `n_right`, the rows of the pair's key.
 
-    The pairs of a repeated key are cut into tiles of about `tile_side` rows from each side, which are joined
-    apart. Spark's own skew handling looks at input bytes and misses a key whose output is what is large.
+    The pairs of a repeated key are cut into square tiles, which are joined apart. Spark's own skew handling looks
+    at input bytes and misses a key whose output is what is large.
     """
+    tile_side = 4 * math.isqrt(rows_per_slice(left.sparkSession))
     left, right = (side.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)) for side in (left, right))
     repeated = checkpoint(count_sides(left, right, keys).where("least(n_left, n_right) > 0 AND n_left + n_right > 2"))
     single = {"n_left": 1, "n_right": 1}

@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup, salt
-from riskloom.session import checkpoint
+from riskloom.session import checkpoint, rows_per_slice
 
 Order = Sequence[Column | str]
 
-ROWS_PER_ID_SLICE = 250_000
-
 
 def top_k(rows: DataFrame, order: Order, k: int, rank_column: str) -> DataFrame:
     """The first `k` rows in `order`, ranked from 1. Each task keeps a heap of `k`, and only `k` rows are ranked."""
@@ -49,33 +47,27 @@ def number_rows(rows: DataFrame, order: Order, column: str, after: int = 0) -> D
     After one range shuffle every task counts its own sorted rows, and the sizes of the earlier ranges are added.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    counted = checkpoint(ranges.withColumns({"_range": F.spark_partition_id(), "_count": F.monotonically_increasing_id()}))
+    places = {"_range": F.spark_partition_id(), "_count": F.monotonically_increasing_id()}
+    counted = checkpoint(ranges.withColumns(places))
     sizes = counted.groupBy("_range").agg(F.count("*").alias("size"), F.max("_count").alias("last"))
     shifts = sizes.select("_range", (F.sum("size").over(Window.orderBy("_range")) - F.col("last")).alias("_shift"))
     numbered = lookup(counted, checkpoint(shifts), ["_range"], spread_by="_count")
     return numbered.select(*rows.columns, (F.col("_count") + F.col("_shift") + after).alias(column))
 
 
-def assign_ids(
-    rows: DataFrame,
-    column: str,
-    after: int,
-    row_key: str,
-    cluster_by: str | None = None,
-    rows_per_slice: int = ROWS_PER_ID_SLICE,
-) -> DataFrame:
+def assign_ids(rows: DataFrame, column: str, after: int, row_key: str, cluster_by: str | None = None) -> DataFrame:
     """Give rows unique ids without gaps from `after` + 1, in an order that is repeatable but has no meaning.
 
-    Cheaper than `number_rows` for wide rows: they are shuffled once and never checkpointed. They come out in
-    slices of about `rows_per_slice` rows with one value of `cluster_by` each, ready to be written as files.
-    `row_key` names a unique column.
+    Cheaper than `number_rows` for wide rows: they are shuffled once and never checkpointed. They come out in slices
+    of bounded size with one value of `cluster_by` each, ready to be written as files. `row_key` names a unique column.
     """
+    slice_size = rows_per_slice(rows.sparkSession)
     if cluster_by is None:
-        sized, slices = rows.withColumn("_n_salts", F.lit(rows.count() // rows_per_slice + 1)), ["_salt"]
+        sized, slices = rows.withColumn("_n_slices", F.lit(rows.count() // slice_size + 1)), ["_slice"]
     else:
-        sizes = rows.groupBy(cluster_by).agg(F.ceil(F.count("*") / rows_per_slice).alias("_n_salts"))
-        sized, slices = lookup(rows, checkpoint(sizes), [cluster_by], spread_by=row_key), [cluster_by, "_salt"]
-    sliced = sized.withColumn("_salt", salt(row_key, F.col("_n_salts")))
+        sizes = rows.groupBy(cluster_by).agg(F.ceil(F.count("*") / slice_size).alias("_n_slices"))
+        sized, slices = lookup(rows, checkpoint(sizes), [cluster_by], spread_by=row_key), [cluster_by, "_slice"]
+    sliced = sized.withColumn("_slice", salt(row_key, F.col("_n_slices")))
     numbered = _sum_across_slices(sliced, [], slices, [row_key], {column: F.lit(1)})
     return numbered.select((F.col(column) + after).alias(column), *rows.columns)
 

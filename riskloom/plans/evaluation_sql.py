@@ -5,7 +5,7 @@ from riskloom.plans.shared_sql import FACTS, LATEST, LATEST_ANOMALY, histogram
 _PAIRS = f"""{FACTS},
 pairs AS (
     SELECT * FROM facts JOIN model_scores USING (transaction_id, transaction_date)
-    QUALIFY row_number() OVER (PARTITION BY transaction_id, transaction_date, model_version ORDER BY scored_at DESC) = 1)"""
+    QUALIFY scored_at = max(scored_at) OVER (PARTITION BY transaction_id, transaction_date, model_version))"""
 
 _FLAGGED = f"""{FACTS}, {LATEST}, {LATEST_ANOMALY},
 flagged AS (
@@ -109,7 +109,8 @@ tuned AS (
     WHERE past.transaction_date < today.transaction_date GROUP BY ALL)
 SELECT model_version, transaction_date, threshold, n_tuning, n_rows AS n_tx, fp, fn, total_cost,
        min(total_cost) OVER (PARTITION BY model_version, transaction_date) AS hindsight_cost
-FROM tuned QUALIFY row_number() OVER (PARTITION BY model_version, transaction_date ORDER BY tuning_cost, grid_idx) = 1"""
+FROM tuned
+QUALIFY row_number() OVER (PARTITION BY model_version, transaction_date ORDER BY tuning_cost, grid_idx) = 1"""
 
 COMPARE_MODEL_VERSIONS = f"""
 WITH {_PAIRS},

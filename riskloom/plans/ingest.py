@@ -56,6 +56,7 @@ def read_csv_by_header(spark: SparkSession, data_dir: str, work_dir: str | None
 def clean_csv_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the files' numeric amounts by security control, normalising the spellings of the flags."""
     columns = ["amount", "is_3ds", "is_tokenized"]
-    read = payment_csv.read_named_fields(spark, _csv_folder(spark, data_dir), [PAYMENT_HEADERS[name] for name in columns])
+    headers = [PAYMENT_HEADERS[name] for name in columns]
+    read = payment_csv.read_named_fields(spark, _csv_folder(spark, data_dir), headers)
     text = read.rows.select(*(F.get("fields", position).alias(name) for position, name in enumerate(columns)))
     return loose_amounts_by_controls(text)

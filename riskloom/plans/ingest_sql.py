@@ -9,7 +9,8 @@ _NUMBER = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
 
 _LINES = r"""
 lines AS (
-    SELECT file_id, line_no, regexp_replace(if(line_no = 1, ltrim(line_text, chr(65279)), line_text), '\r$', '') AS text,
+    SELECT file_id, line_no,
+           regexp_replace(if(line_no = 1, ltrim(line_text, chr(65279)), line_text), '\r$', '') AS text,
            [if(regexp_full_match(f, '"([^"]|"")*"'), replace(f[2:-2], '""', '"'), f)
             FOR f IN regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
     FROM transaction_csv_lines),
@@ -28,7 +29,8 @@ def _parsed(text: str, column: T.StructField) -> str:
     if isinstance(column.dataType, T.StringType):
         return f"nullif({text}, '') AS {column.name}"
     if isinstance(column.dataType, T.DoubleType):
-        return f"if(regexp_full_match({text}, '(?i) *[+-]?(nan|inf|infinity) *'), {value}, {_finite(text)}) AS {column.name}"
+        non_finite = f"regexp_full_match({text}, '(?i) *[+-]?(nan|inf|infinity) *')"
+        return f"if({non_finite}, {value}, {_finite(text)}) AS {column.name}"
     pattern = _NUMBER if isinstance(column.dataType, T.DecimalType) else "' *[+-]?[0-9]+ *'"
     return f"if(regexp_full_match({text}, {pattern}), {value}, NULL) AS {column.name}"
 
@@ -44,7 +46,9 @@ def _flag(name: str) -> str:
 
 
 _BY_POSITION = ", ".join(_parsed(f"fields[{number}]", column) for number, column in enumerate(PAYMENT, 1))
-_UNREADABLE = " OR ".join(f"({name} IS NULL AND fields[{number}] <> '')" for number, name in enumerate(PAYMENT.names, 1))
+_UNREADABLE = " OR ".join(
+    f"({name} IS NULL AND fields[{number}] <> '')" for number, name in enumerate(PAYMENT.names, 1)
+)
 
 STAGE_CSV_FILES = f"""
 WITH {_LINES},
@@ -62,7 +66,8 @@ everything AS (
     UNION ALL
     SELECT CAST({EVENT_TIME} AS DATE), class, amount, true
     FROM staged JOIN verdicts USING (file_id) WHERE failed_stage IS NULL AND {KEPT})
-SELECT transaction_date, {DAILY_MEASURES}, count(*) FILTER (is_new) AS n_new FROM everything GROUP BY transaction_date"""
+SELECT transaction_date, {DAILY_MEASURES}, count(*) FILTER (is_new) AS n_new
+FROM everything GROUP BY transaction_date"""
 
 READ_CSV_BY_HEADER = f"""
 WITH {_LINES} SELECT file_id, {", ".join(_parsed(_field(column.name), column) for column in PAYMENT)} FROM named"""

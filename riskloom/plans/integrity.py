@@ -24,8 +24,10 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
         "incoming_alerts": (rules.ALERT_REQUIRED_COLUMNS, rules.alert_domains()),
     }
     counts = [
-        integrity.count_violations(read_table(spark, data_dir, name), *checks).select(F.lit(name).alias("table_name"), "*")
-        for name, checks in checked.items()
+        integrity.count_violations(read_table(spark, data_dir, name), required, domains).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name, (required, domains) in checked.items()
     ]
     return reduce(DataFrame.union, counts)
 
@@ -33,7 +35,8 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming score keys that are repeated or stored already."""
     incoming, stored = read_table(spark, data_dir, "incoming_scores"), read_table(spark, data_dir, "model_scores")
-    return integrity.duplicate_keys(incoming, stored, SCORE_KEY, F.count_distinct("risk_score").alias("n_distinct_scores"))
+    n_scores = F.count_distinct("risk_score").alias("n_distinct_scores")
+    return integrity.duplicate_keys(incoming, stored, SCORE_KEY, n_scores)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +111,8 @@ def cascade_delete(spark: SparkSession, data_dir: str, work_dir: str | None = No
     publish_tables(spark, f"{folder}/reports", {"deleted_rows": deleted})
 
     after = warehouse.snapshot()
-    remaining = (after.read(table).select(*FACT_KEY, F.lit(name).alias("counted_as")) for name, table in counted.items())
+    remaining = [
+        after.read(table).select(*FACT_KEY, F.lit(name).alias("counted_as")) for name, table in counted.items()
+    ]
     counts = [F.count_if(F.col("counted_as") == name).alias(name) for name in counted]
     return reduce(DataFrame.union, remaining).groupBy(*FACT_KEY).agg(*counts)

@@ -32,7 +32,8 @@ _RULES = {
     },
 }
 
-VALID_SCORE = "(risk_score BETWEEN 0 AND 1 AND threshold_used BETWEEN 0 AND 1 AND isfinite(risk_score + threshold_used))"
+VALID_SCORE = """(risk_score BETWEEN 0 AND 1 AND threshold_used BETWEEN 0 AND 1
+    AND isfinite(risk_score) AND isfinite(threshold_used))"""
 # DuckDB's parser tolerates trailing commas, NaN and Infinity, so those are looked for outside the strings.
 _STRICT_JSON = r"""(json_valid(details)
     AND NOT regexp_matches(regexp_replace(details, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf'))"""
@@ -61,7 +62,8 @@ def _orphans(child: str, parent: str, **keys: str) -> str:
     SELECT '{child}' AS child_table, '{parent}' AS parent_table, count(*) AS n_rows,
            count(*) FILTER (has_null) AS n_null_keys, count(*) FILTER (NOT has_null AND NOT found) AS n_orphan_rows,
            count(DISTINCT ({", ".join(keys)})) FILTER (NOT has_null AND NOT found) AS n_orphan_keys
-    FROM (SELECT *, {has_null} AS has_null, EXISTS (SELECT 1 FROM {parent} p WHERE {matches}) AS found FROM {child} c)"""
+    FROM (SELECT *, {has_null} AS has_null, EXISTS (SELECT 1 FROM {parent} p WHERE {matches}) AS found
+          FROM {child} c)"""
 
 
 CHECK_FOREIGN_KEYS = " UNION ALL ".join(

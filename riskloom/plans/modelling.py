@@ -111,7 +111,8 @@ def train_and_tune_model(spark: SparkSession, data_dir: str, work_dir: str | Non
 def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How easily each raw payment is isolated from the legit ones, with the oddest flagged."""
     scaler = FeatureScaler.fit(_labelled(spark, data_dir))
-    return isolation_scores(anomalies.detector_input(_raw(spark, data_dir), RAW_ID, scaler, F.col("class") == 0), RAW_ID)
+    vectors = anomalies.detector_input(_raw(spark, data_dir), RAW_ID, scaler, F.col("class") == 0)
+    return isolation_scores(vectors, RAW_ID)
 
 
 def _outliers_against_legit(rows: DataFrame, row_id: str, settings: outlier_factor.OutlierSettings) -> DataFrame:
@@ -146,7 +147,8 @@ def score_batch(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     TrainingSet.prepare(_raw(spark, data_dir), RAW_ID).fit().save(spark, f"{folder}/model")
     warehouse = warehouse_over(spark, data_dir, folder, FACTS, MODEL_SCORES)
     run = scoring.ScoringRun(DEPLOYED_VERSION, RUN_TIME)
-    scoring.score_batch(_scoring_file(spark, data_dir), SCORING_ID, f"{folder}/model", warehouse, run, DEPLOYED_THRESHOLD)
+    rows = _scoring_file(spark, data_dir)
+    scoring.score_batch(rows, SCORING_ID, f"{folder}/model", warehouse, run, DEPLOYED_THRESHOLD)
     return warehouse.snapshot().read_written(MODEL_SCORES).where(run.owns_row())
 
 
@@ -156,5 +158,12 @@ def raw_to_investigation_queue(spark: SparkSession, data_dir: str, work_dir: str
     warehouse = warehouse_over(spark, data_dir, folder)
     queue = QueueWorkflow(_raw(spark, data_dir), warehouse, f"{folder}/model", f"{folder}/exports").run()
     return queue.select(
-        "queue_rank", RAW_ID, "transaction_date", "customer_id", "geo_area_name", "amount", "risk_score", "expected_loss_aed"
+        "queue_rank",
+        RAW_ID,
+        "transaction_date",
+        "customer_id",
+        "geo_area_name",
+        "amount",
+        "risk_score",
+        "expected_loss_aed",
     )

@@ -50,7 +50,8 @@ FROM (UNPIVOT sizes ON train, validation, test INTO NAME split VALUE n) GROUP BY
 CLASS_WEIGHT_CANDIDATES = f"""
 WITH {_SPLIT_SIZES},
 balance AS (
-    SELECT max(train) FILTER (class = 0) AS n_neg, max(train) FILTER (class = 1) AS n_pos, n_neg / n_pos AS r FROM sizes)
+    SELECT max(train) FILTER (class = 0) AS n_neg, max(train) FILTER (class = 1) AS n_pos, n_neg / n_pos AS r
+    FROM sizes)
 SELECT unnest([1, 2, 3, 4, 5, 6]) AS candidate_no, n_neg, n_pos, r AS class_ratio,
        unnest([r, r / 2, r / 4, r / 8, r / 16, 10]) AS pos_weight
 FROM balance"""

@@ -90,7 +90,7 @@ SELECT * EXCLUDE (bins) FROM ({histogram("loss_values", "bins")})"""
 QUEUE_HISTORY = f"""
 WITH {FACTS},
 instants AS (
-    SELECT as_of, row_number() OVER (ORDER BY as_of) AS step FROM (SELECT DISTINCT scored_at AS as_of FROM model_scores)),
+    SELECT scored_at AS as_of, row_number() OVER (ORDER BY scored_at) AS step FROM model_scores GROUP BY scored_at),
 known AS (
     SELECT * FROM instants JOIN model_scores ON scored_at <= as_of
     QUALIFY row_number() OVER (

@@ -9,12 +9,12 @@ from riskloom.functions.labels import segment_label, transaction_label
 from riskloom.functions.money import money_sum
 from riskloom.operators.histogram import histogram
 from riskloom.operators.history import with_latest_score
-from riskloom.operators.joins import MAX_BROADCAST_ROWS, is_small
+from riskloom.operators.joins import is_small
 from riskloom.operators.ranking import top_k
 from riskloom.reports.fraud_rates import CONTROLS
 from riskloom.reports.payments import with_area
 from riskloom.schemas import COMPONENTS, FACT_KEY, MODEL_SCORE, RUN_KEY
-from riskloom.session import checkpoint
+from riskloom.session import checkpoint, max_broadcast_rows
 
 SEGMENT = ["geo_area_name", *CONTROLS]
 _PRICED_FIRST_PER_PLACE = 20
@@ -42,16 +42,15 @@ def expected_loss(facts: DataFrame, areas: DataFrame, scores: DataFrame, *carrie
     )
 
 
-def greatest_losses(
-    facts: DataFrame, areas: DataFrame, scores: DataFrame, k: int, costs: Costs = COSTS, few: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def greatest_losses(facts: DataFrame, areas: DataFrame, scores: DataFrame, k: int, costs: Costs = COSTS) -> DataFrame:
     """Rows of `expected_loss` that are sure to include the `k` greatest, as a rule without shuffling the history.
 
     No score exceeds 1, so no loss exceeds its payment's cost. The largest payments are priced first, and the
     `k`-th of their losses rules out every payment that costs less. All the others are priced, however many.
     """
-    if is_small(facts, few):
+    if is_small(facts):
         return expected_loss(facts, areas, scores)
+    few = max_broadcast_rows(facts.sparkSession)
     # Amounts in bands that double in width, so there are 40 bands at most.
     band_start = F.expr("bigint(pow(2, floor(log2(greatest(double(amount), 0) + 1))) - 1)")
     band_sizes = dict(facts.groupBy(band_start).count().collect())

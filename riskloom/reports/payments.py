@@ -17,7 +17,8 @@ def with_area(facts: DataFrame, areas: DataFrame) -> DataFrame:
 
 def with_dimensions(facts: DataFrame, areas: DataFrame, customers: DataFrame) -> DataFrame:
     """Facts with their area's name and their customer's type and age."""
-    return lookup(with_area(facts, areas), customers.select(*CUSTOMER.names), ["customer_id"], spread_by="transaction_id")
+    attributes = customers.select(*CUSTOMER.names)
+    return lookup(with_area(facts, areas), attributes, ["customer_id"], spread_by="transaction_id")
 
 
 def profile(payments: DataFrame) -> DataFrame:

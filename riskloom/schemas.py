@@ -85,6 +85,22 @@ FACT = schema_of(
 MODEL_SCORE = schema_of(FACT_ID, RUN_ID, _RISK, flag_xgb=BOOLEAN)
 ANOMALY_SCORE = schema_of(FACT_ID, RUN_ID, _DETECTORS)
 ALERT = schema_of(schema_of(alert_id=BIGINT), _ALERT_BODY)
+QUEUE = schema_of(
+    queue_rank=INT,
+    transaction_id=BIGINT,
+    transaction_date=DATE,
+    transaction_ts=TIMESTAMP,
+    customer_id=BIGINT,
+    geo_area_name=STRING,
+    transaction_type=STRING,
+    is_3ds=BOOLEAN,
+    is_tokenized=BOOLEAN,
+    amount=AMOUNT,
+    risk_score=DOUBLE,
+    expected_loss_aed=DOUBLE,
+    model_version=STRING,
+    scored_at=TIMESTAMP,
+)
 
 RAW_PAYMENT = schema_of(schema_of(source_row_id=BIGINT, delivery_date=DATE), PAYMENT)
 SCORING_PAYMENT = schema_of(schema_of(scoring_row_id=BIGINT), PAYMENT)

@@ -34,6 +34,16 @@ def build_session(app_name: str = "riskloom", master: str | None = None, conf: d
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The most rows that a table may have to be sent to every executor."""
+    return int(spark.conf.get("spark.riskloom.maxBroadcastRows", "200000"))
+
+
+def rows_per_slice(spark: SparkSession) -> int:
+    """About how many rows of one hot key, date or file stay together when the rest is split off."""
+    return int(spark.conf.get("spark.riskloom.rowsPerSlice", "200000"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which all executors reach and none takes with it."""
     context = spark.sparkContext

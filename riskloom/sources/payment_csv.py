@@ -15,17 +15,17 @@ from riskloom.functions.parsing import csv_fields, parse_as
 from riskloom.operators.integrity import first_failure
 from riskloom.operators.joins import lookup
 from riskloom.schemas import PAYMENT, PAYMENT_HEADERS
-from riskloom.session import checkpoint, local_table, materialize
+from riskloom.session import checkpoint, local_table, materialize, rows_per_slice
 
-LINES_PER_PART = 100_000
 FILE_COLUMNS = ["file_id", "file_name"]
 
 
-def write_csv_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def write_csv_files(lines: DataFrame, folder: str) -> None:
     """Lay a table of `file_id`, `line_no` and `line_text` out as one CSV file per id, in `folder/file_id=N/`.
 
     A very long file continues in further parts that repeat its header, so no task writes an unbounded file.
     """
+    lines_per_part = rows_per_slice(lines.sparkSession)
     header = lines.where("line_no = 1")
     n_parts = lines.groupBy("file_id").agg(F.floor(F.max("line_no") / lines_per_part).alias("last_part"))
     headers = header.join(n_parts, "file_id").withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))

@@ -17,7 +17,9 @@ from riskloom.warehouse.store import Table, Transaction, Warehouse
 
 MATCHES = Table("scoring_matches", schema_of(schema_of(scoring_row_id=BIGINT), FACT_ID))
 # A row of either stream: `scoring_row_id` is null for a fact, and the fact's key for a scoring row.
-SEEN_KEYS = Table("seen_payment_keys", schema_of(MATCHES.schema, time_seconds=DOUBLE, customer_id=BIGINT, amount=AMOUNT))
+SEEN_KEYS = Table(
+    "seen_payment_keys", schema_of(MATCHES.schema, time_seconds=DOUBLE, customer_id=BIGINT, amount=AMOUNT)
+)
 
 
 def match_streams(scoring_rows: DataFrame, facts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

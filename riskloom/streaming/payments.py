@@ -14,7 +14,7 @@ from riskloom.streaming.runner import into_warehouse
 from riskloom.warehouse.daily_report import DAILY_TOTALS
 from riskloom.warehouse.dimensions import upsert_customers
 from riskloom.warehouse.loading import load_rows
-from riskloom.warehouse.store import Warehouse
+from riskloom.warehouse.store import Transaction, Warehouse
 from riskloom.warehouse.tables import CUSTOMERS
 
 
@@ -25,14 +25,18 @@ def load_facts(payments: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def follow_customers(payments: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the customer dimension current. A late row never overwrites what a newer one wrote."""
-    return into_warehouse(payments.select(*CUSTOMERS.schema.names), warehouse, partial(upsert_customers, keep_newer=True))
+    attributes = payments.select(*CUSTOMERS.schema.names)
+    return into_warehouse(attributes, warehouse, partial(upsert_customers, keep_newer=True))
 
 
 def monitor_days(facts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the stored daily report current. State is one row per date, so no watermark has to cut off late facts."""
     daily = totals(with_risk_columns(facts, warehouse.costs), ["transaction_date"])
-    writer = into_warehouse(daily, warehouse, lambda changes, batch: changes.replace(DAILY_TOTALS, batch.repartition(1)))
-    return writer.outputMode("complete")
+
+    def publish(changes: Transaction, all_days: DataFrame) -> None:
+        changes.replace(DAILY_TOTALS, all_days.hint("rebalance"))
+
+    return into_warehouse(daily, warehouse, publish).outputMode("complete")
 
 
 def decide(payments: DataFrame, model: RiskModel, costs: Costs = COSTS) -> DataFrame:

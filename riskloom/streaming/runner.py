@@ -6,12 +6,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.session import rows_per_slice
 from riskloom.sources.publishing import current_edition, has_edition, new_edition
 from riskloom.sources.tables import read_table, table_path
 from riskloom.warehouse.store import Transaction, Warehouse
 
 REPLAY_BATCHES = 3
-ROWS_PER_REPLAY_FILE = 250_000
 
 
 def stream_table(
@@ -31,7 +31,7 @@ def stream_table(
     if len(table.inputFiles()) < n_batches:
         arrivals = f"{work_dir}/arrivals/{name}"
         if not has_edition(spark, arrivals):
-            files_per_batch = table.count() // (n_batches * ROWS_PER_REPLAY_FILE) + 1
+            files_per_batch = table.count() // (n_batches * rows_per_slice(spark)) + 1
             with new_edition(spark, arrivals) as scattered:
                 table.repartition(n_batches * files_per_batch).write.parquet(scattered)
         path = current_edition(spark, arrivals)

@@ -15,7 +15,7 @@ from riskloom.operators.joins import lookup
 from riskloom.operators.ranking import first_per_group, top_k_per_group
 from riskloom.reports.loss import expected_loss, latest_scores
 from riskloom.reports.queue import QUEUE_COLUMNS, investigation_queue, queue_order
-from riskloom.schemas import BOOLEAN, DOUBLE, FACT, FACT_KEY, GEO_AREA, INCOMING_SCORE, INT, MODEL_SCORE, STRING, schema_of
+from riskloom.schemas import BOOLEAN, FACT_KEY, INCOMING_SCORE, MODEL_SCORE, QUEUE, STRING, schema_of
 from riskloom.session import checkpoint, concurrently
 from riskloom.streaming.runner import into_warehouse
 from riskloom.warehouse.rules import has_valid_score
@@ -25,12 +25,9 @@ from riskloom.warehouse.tables import AREAS, FACTS, MODEL_SCORES
 
 LATEST_SCORES = Table("latest_scores", schema_of(MODEL_SCORE, is_incoming=BOOLEAN), by_date=True)
 REJECTED_SCORES = Table("rejected_scores", schema_of(INCOMING_SCORE, reason=STRING))
-
-_TYPES = {field.name: field.dataType for field in schema_of(FACT, GEO_AREA, MODEL_SCORE, expected_loss_aed=DOUBLE)}
-_QUEUE = schema_of(queue_rank=INT, **{name: _TYPES[name] for name in QUEUE_COLUMNS})
 QUEUE_SCORES = Table("queue_scores", MODEL_SCORE, by_date=True)
-DAILY_QUEUES = Table("daily_queues", _QUEUE)
-LIVE_QUEUE = Table("live_queue", _QUEUE)
+DAILY_QUEUES = Table("daily_queues", QUEUE)
+LIVE_QUEUE = Table("live_queue", QUEUE)
 
 
 def merge_latest_scores(incoming: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

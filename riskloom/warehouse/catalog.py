@@ -29,7 +29,8 @@ def import_tables(warehouse: Warehouse, data_dir: str, tables: Sequence[Table] =
     spark = warehouse.spark
     with warehouse.transaction() as changes:
         empty = [table for table in tables if not changes.holds_files(table) and _imported(table) not in changes.marks]
-        concurrently(spark, [partial(changes.append, table, read_table(spark, data_dir, table.name)) for table in empty])
+        copies = [partial(changes.append, table, read_table(spark, data_dir, table.name)) for table in empty]
+        concurrently(spark, copies)
         changes.marks.update({_imported(table): True for table in empty})
 
 

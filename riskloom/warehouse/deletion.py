@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from riskloom.operators.joins import lookup
 from riskloom.schemas import FACT_KEY
 from riskloom.session import checkpoint, concurrently, local_table
-from riskloom.warehouse.store import DATE_COLUMN, Table, Warehouse, dates_of
+from riskloom.warehouse.store import Table, Warehouse, dates_of
 from riskloom.warehouse.tables import FACT_CHILDREN, FACTS
 
 
@@ -26,7 +26,7 @@ def delete_facts(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         def delete_from(table: Table) -> int:
             spread_by = table.id_column or "scored_at"
             doomed = lookup(changes.read(table, requested_dates), keys, FACT_KEY, "semi", spread_by=spread_by)
-            deleted_per_date = dict(doomed.groupBy(DATE_COLUMN).count().collect())
+            deleted_per_date = dates_of(doomed)
             if deleted_per_date:
                 if table.id_column:
                     # Noted before the rows go, so that their ids are never given out again.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import lookup
 from riskloom.operators.ranking import first_per_group
 from riskloom.schemas import RAW_PAYMENT
 from riskloom.session import checkpoint
@@ -31,10 +32,18 @@ def upsert_customers(
     Incoming values overwrite stored ones. With `keep_newer` they only overwrite values that arrived before
     them, which makes the result independent of the order in which batches are merged.
     """
-    incoming = payments.where(has_valid_customer()).withColumn("is_incoming", F.lit(True))
-    candidates = changes.read(CUSTOMERS).unionByName(incoming, allowMissingColumns=True)
-    precedence = arrival if keep_newer else ("is_incoming", *arrival)
-    changes.replace(CUSTOMERS, first_per_group(candidates, ["customer_id"], [F.desc(name) for name in precedence]))
+    newest_first = [F.desc(name) for name in arrival]
+    newest = first_per_group(payments.where(has_valid_customer()), ["customer_id"], newest_first)
+    newest = checkpoint(newest.to(CUSTOMERS.schema))
+    if newest.isEmpty():
+        return
+
+    def stored(how: str) -> DataFrame:
+        named = newest.select("customer_id")
+        return lookup(changes.read(CUSTOMERS), named, ["customer_id"], how, spread_by="customer_id")
+
+    merged = first_per_group(newest.union(stored("semi")), ["customer_id"], newest_first) if keep_newer else newest
+    changes.replace(CUSTOMERS, stored("anti").union(merged))
 
 
 def set_aside_invalid_customers(changes: Transaction, payments: DataFrame) -> None:

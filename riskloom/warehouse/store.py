@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +73,7 @@ class Snapshot:
         self.marks: dict[str, int | bool] = dict(manifest.get("marks", {}))
         """Progress that is published with the data: last ids, last stream batches and finished stages."""
 
-    def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
+    def read(self, table: Table, dates: Collection[str] | None = None) -> DataFrame:
         """The table's rows. With `dates`, only those dates' folders are listed and read."""
         linked = self._read_linked(table)
         if linked is None:
@@ -82,7 +82,7 @@ class Snapshot:
             linked = linked.where(is_among(dates))
         return linked.union(self.read_written(table, dates))
 
-    def read_written(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
+    def read_written(self, table: Table, dates: Collection[str] | None = None) -> DataFrame:
         """Only the rows that were written to this warehouse, without those it links to."""
         folders = self._folders(table)
         return self._read_folders(table, folders if dates is None else _of_dates(folders, dates))
@@ -145,7 +145,7 @@ class Transaction(Snapshot):
         """Replace all rows. `rows` may be computed from the table itself."""
         self.tables[table.name] = {"folders": self._write(table, self._clustered(table, rows))}
 
-    def replace_dates(self, table: Table, dates: Collection[date], rows: DataFrame) -> None:
+    def replace_dates(self, table: Table, dates: Collection[str], rows: DataFrame) -> None:
         """Replace the rows of `dates`, which may leave a date empty. The files of other dates stay as they are."""
         linked = self._read_linked(table)
         if linked is not None:
@@ -182,18 +182,18 @@ class Transaction(Snapshot):
         return rows.hint("rebalance", DATE_COLUMN) if table.by_date else rows
 
 
-def dates_of(rows: DataFrame) -> list[date]:
-    """The distinct dates in `rows`. The calendar bounds their number, however many rows there are."""
-    return sorted(row[0] for row in rows.select(DATE_COLUMN).dropna().distinct().collect())
+def dates_of(rows: DataFrame) -> dict[str, int]:
+    """The ISO dates in `rows`, each with its row count. The calendar bounds their number, however many the rows."""
+    return dict(rows.groupBy(F.col(DATE_COLUMN).cast("string")).count().dropna().collect())
 
 
-def is_among(dates: Collection[date]) -> Column:
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+def is_among(dates: Collection[str]) -> Column:
+    literals = ", ".join(f"DATE '{day}'" for day in dates)
     return F.expr(f"{DATE_COLUMN} IN ({literals})" if dates else "false")
 
 
-def _of_dates(folders: list[str], dates: Collection[date]) -> list[str]:
-    wanted = {day.isoformat() for day in dates}
+def _of_dates(folders: list[str], dates: Collection[str]) -> list[str]:
+    wanted = set(dates)
     return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
 
 

@@ -75,7 +75,8 @@ class QueueWorkflow:
         store_scores(changes, scored_facts, ScoringRun(), model.threshold)
 
     def export(self, changes: Transaction) -> None:
-        reports = {"investigation_queue": self.queue(changes), "daily_monitoring": fraud_rates.by_day(changes.read(FACTS))}
+        daily = fraud_rates.by_day(changes.read(FACTS))
+        reports = {"investigation_queue": self.queue(changes), "daily_monitoring": daily}
         export_reports(changes.spark, self.export_folder, reports)
 
     @staticmethod

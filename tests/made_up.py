@@ -259,7 +259,8 @@ def _awkward_files() -> list[list[str]]:
     fine = [{"amount": text} for text in (" 1.5 ", "+2.", ".5", "1.5E2", "0.0000005", "0.0000004", "", "1e-30")]
     fine += [{"v1": text} for text in ("NaN", "-Infinity", "1e308")] + [{"age": " +30"}, {"class": "01"}]
     fine += [{"geo_area": name} for name in ("NA", " x ", 'Gate "2", East', "a\\", "😀", '"')]
-    broken = [{"amount": text} for text in ("1e12", "999999999999.9999995", "NaN", "1,250", "5 AED", " ", "1e999", "-1")]
+    bad_amounts = ("1e12", "999999999999.9999995", "NaN", "1,250", "5 AED", " ", "1e999", "-1")
+    broken = [{"amount": text} for text in bad_amounts]
     broken += [{"v1": text} for text in ("1d", "0x1p3", "1e999", "\t1")] + [{"age": "30.0"}, {"age": "121"}]
     broken += [{"is_3ds": text} for text in ("2", "32768", " TRUE ", "f", "1.0", "Yes", "nan", "")]
     broken += [{"customer_id": "9223372036854775808"}, {"transaction_type": "B2C "}, {"time_seconds": "NaN"}]

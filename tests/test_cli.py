@@ -12,7 +12,9 @@ def test_from_a_csv_file_to_the_queue(spark, tmp_path, capsys):
 
     assert "v_scoring_bridge" in run("create", warehouse)
     assert "|payments.csv|loaded" in run("load", payments, warehouse)
-    assert "ensemble" in run("train", payments, model, "--trees", 3, "--anomalies", tmp_path / "anomalies")
+    detectors = ["--anomalies", tmp_path / "anomalies", "--warehouse", warehouse]
+    assert "ensemble" in run("train", payments, model, "--trees", 3, *detectors)
+    assert "iforest_lof" in run("sql", warehouse, "SELECT DISTINCT model_version FROM anomaly_scores")
     assert "|300 " in run("score", payments, model, warehouse, "--version", "trial", "--run-time", "2025-03-01")
     assert "trial" in run("sql", warehouse, "SELECT * FROM v_investigation_queue LIMIT 5")
     assert "North | B2C | 3DS=T | TOK=F" in run("export", warehouse, tmp_path / "out")

@@ -15,7 +15,8 @@ SCORED = "risk_score double, class smallint, amount int"
 
 @pytest.fixture
 def seven(spark):
-    rows = [(0.05, 0, 100), (0.2, 0, 100), (0.2, 1, 100), (0.6, 0, 100), (0.95, 1, 1000), (0.1, 1, 10), (0.7, 0, 50_000)]
+    legit = [(0.05, 0, 100), (0.2, 0, 100), (0.6, 0, 100), (0.7, 0, 50_000)]
+    rows = [*legit, (0.1, 1, 10), (0.2, 1, 100), (0.95, 1, 1000)]
     return with_risk_columns(spark.createDataFrame(rows, SCORED))
 
 
@@ -64,7 +65,8 @@ def test_a_free_best_threshold_is_the_whole_zone(spark):
 
 def test_classification_report_of_a_very_unbalanced_test_set(spark):
     matrix = spark.createDataFrame([(56_589, 275, 11, 87)], "tn long, fp long, fn long, tp long")
-    report = {name: [round(value, 4) for value in rest] for name, *rest in metrics.classification_report(matrix).collect()}
+    lines = metrics.classification_report(matrix).collect()
+    report = {name: [round(value, 4) for value in measures] for name, *measures in lines}
     assert report == {
         "legit": [0.9998, 0.9952, 0.9975, 56_864, 0.995],
         "fraud": [0.2403, 0.8878, 0.3783, 98, 0.995],

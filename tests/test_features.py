@@ -26,7 +26,8 @@ def test_split_sizes_round_half_up_in_a_tiny_class(spark, n_fraud, sizes):
 def test_a_large_split_is_exact_unrelated_to_ids_and_independent_of_layout(spark, as_if_large):
     ids = labelled_ids(spark, 100_003, 173)
     rows = splitting.stratified_split(ids, "id")
-    assert rows_of(splitting.split_summary(rows)) == [("test", 20_001, 35), ("train", 60_001, 103), ("validation", 20_001, 35)]
+    summary = splitting.split_summary(rows)
+    assert rows_of(summary) == [("test", 20_001, 35), ("train", 60_001, 103), ("validation", 20_001, 35)]
     assert rows.where("id < 50000 AND split = 'test'").count() == pytest.approx(10_000, rel=0.03)
     assert rows.exceptAll(splitting.stratified_split(ids.orderBy(F.rand(1)).repartition(3), "id")).isEmpty()
     assert rows.exceptAll(splitting.stratified_split(ids, "id", splitting.Split(seed=1))).count() > 40_000

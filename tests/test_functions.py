@@ -117,7 +117,7 @@ def test_labels_name_missing_parts(evaluate):
 
 
 def test_anomalies_only_count_for_known_amounts_below_the_high_value(evaluate):
-    rows = [(0.01, 49_999, True, None), (0.01, 50_000, True, True), (0.01, None, True, True), (0.1621, None, None, None)]
+    rows = [(0.01, 49_999, True, None), (0.01, 50_000, True, True), (0.01, None, True, True), (0.2, None, None, None)]
     schema = "risk_score double, amount int, iforest_flag boolean, lof_flag boolean"
     assert evaluate(decisions.ensemble_flag(), schema, rows) == [True, False, False, True]
 

@@ -9,6 +9,16 @@ from tests.comparing import assert_same_rows, open_tables
 
 # The table whose stored ids each generated id must exceed.
 ID_TABLES = {"transaction_id": "fact_transactions", "geo_area_id": "dim_geo_area", "alert_id": "alerts"}
+# Sends the awkward tables down the paths that large tables take: no broadcasts, and hot keys split.
+EVERYTHING_IS_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.riskloom.maxBroadcastRows": "0",
+    "spark.riskloom.rowsPerSlice": "9",
+}
+
+
+def is_new(row: dict) -> bool:
+    return row.get("is_new", True) and row.get("outcome", "stored") == "stored"
 
 
 def stated_jobs():
@@ -21,8 +31,10 @@ def stated_jobs():
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("job", "statement", "generates_ids"), list(stated_jobs()))
-def test_job_equals_its_statement(spark, request, tables, job, statement, generates_ids):
+def test_job_equals_its_statement(spark, request, configure, tables, job, statement, generates_ids):
     folder = request.getfixturevalue(tables)
+    if tables == "awkward_dir":
+        configure(EVERYTHING_IS_LARGE)
     if tables == "empty_dir" and job.__name__ == "class_weight_candidates":
         with pytest.raises(ValueError, match="both classes"):
             job(spark, folder)
@@ -32,7 +44,7 @@ def test_job_equals_its_statement(spark, request, tables, job, statement, genera
     actual, expected = job(spark, folder).toArrow(), database.sql(statement).to_arrow_table()
     if generates_ids:
         (column,) = set(actual.column_names) - set(expected.column_names)
-        new_ids = [row[column] for row in actual.to_pylist() if row.get("is_new", row.get("outcome", "stored") == "stored")]
+        new_ids = [row[column] for row in actual.to_pylist() if is_new(row)]
         last_stored = database.sql(f"SELECT coalesce(max({column}), 0) FROM {ID_TABLES[column]}").fetchall()[0][0]
         assert sorted(new_ids) == list(range(last_stored + 1, last_stored + 1 + len(new_ids)))
         actual = actual.drop_columns(column)

@@ -72,7 +72,8 @@ def test_a_warehouse_applies_its_own_settings(warehouse):
     origin = datetime(2030, 6, 1, tzinfo=timezone.utc)
     own = replace(warehouse, costs=Costs(fraud_multiplier=Decimal(2), high_value_amount=100), time_origin=origin)
     load(own, payment(1))
-    assert rows_of(own.read(FACTS), "transaction_date", "cost_if_fraud", "flag_over_50k") == [(origin.date(), 200, True)]
+    stored = own.read(FACTS).first()
+    assert (stored.transaction_date, stored.cost_if_fraud, stored.flag_over_50k) == (origin.date(), 200, True)
 
 
 def test_quarantine_keeps_rows_unchanged_and_leaves_no_orphans(spark, warehouse, awkward_dir):
@@ -118,7 +119,8 @@ def test_the_merged_daily_report_equals_a_recomputation(spark, warehouse, awkwar
         daily_report.merge_deliveries(warehouse, delivered)
     with warehouse.transaction() as changes:
         loading.load_rows(changes, payments)
-    assert daily_report.read_daily_report(warehouse.snapshot()).collect() == fraud_rates.by_day(warehouse.read(FACTS)).collect()
+    recomputed = fraud_rates.by_day(warehouse.read(FACTS))
+    assert daily_report.read_daily_report(warehouse.snapshot()).collect() == recomputed.collect()
 
 
 def test_files_are_loaded_in_order_and_only_once(warehouse, tmp_path):
@@ -138,12 +140,14 @@ def test_files_are_loaded_in_order_and_only_once(warehouse, tmp_path):
     loaded = files_under(warehouse.root)
     assert workflows.ingest_csv_folder(warehouse, str(folder)).first().n_new == 4
     assert files_under(warehouse.root) == loaded
-    assert values_of(staging.file_report(warehouse.snapshot()), "file_name") == ["batch 10.csv", "batch 9.csv", "extra.csv"]
+    report = staging.file_report(warehouse.snapshot())
+    assert values_of(report, "file_name") == ["batch 10.csv", "batch 9.csv", "extra.csv"]
 
 
 def test_refused_files_are_reported_with_stage_and_reason(spark, tmp_path):
     flaws = [{}, {"amount": "5 AED"}, {"is_3ds": 2}, {"age": 121}, {"time_seconds": None}]
-    files = [[HEADER, csv_line(payment()), csv_line(payment(**flaw))] for flaw in flaws] + [[HEADER, "", "1,2"], [HEADER]]
+    files = [[HEADER, csv_line(payment()), csv_line(payment(**flaw))] for flaw in flaws]
+    files += [[HEADER, "", "1,2"], [HEADER]]
     lines = [
         {"file_id": file_id, "line_no": line_no, "line_text": text}
         for file_id, texts in enumerate(files)

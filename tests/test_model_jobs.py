@@ -9,6 +9,7 @@ import pytest
 from riskloom.evaluation.thresholds import FULL_GRID, QUICK_GRID
 from riskloom.models.classifier import RiskModel
 from riskloom.plans import integrity, modelling, streams
+from riskloom.schemas import FACT_KEY
 from riskloom.sources.publishing import read_published
 from riskloom.sources.tables import read_table, table_path
 from riskloom.warehouse.store import Warehouse
@@ -58,8 +59,9 @@ def test_batch_and_stream_scores_agree(spark, data_dir, tmp_path):
 
 def test_score_batch(spark, data_dir):
     appended = modelling.score_batch(spark, data_dir)
-    scored = appended.join(read_table(spark, data_dir, "fact_transactions"), ["transaction_id", "transaction_date"]).toPandas()
-    assert len(scored) == scored.transaction_id.nunique() == integrity.scoring_audit(spark, data_dir).first().n_insertable
+    scored = appended.join(read_table(spark, data_dir, "fact_transactions"), FACT_KEY).toPandas()
+    assert scored.transaction_id.is_unique
+    assert len(scored) == integrity.scoring_audit(spark, data_dir).first().n_insertable
     assert (scored.flag_xgb == (scored.risk_score >= 0.1621)).all()
     assert_separates(scored)
 
@@ -70,7 +72,8 @@ def test_search_class_weight(spark, data_dir, tmp_path):
     scores = read_published(spark, f"{tmp_path}/model", "validation_scores").toPandas()
     for result, (_, scored) in zip(results.itertuples(), scores.groupby("candidate_no"), strict=True):
         costs = costs_along(QUICK_GRID, scored)
-        assert (result.best_threshold, float(result.min_cost)) == (QUICK_GRID[costs.argmin()], pytest.approx(costs.min()))
+        assert result.best_threshold == QUICK_GRID[costs.argmin()]
+        assert float(result.min_cost) == pytest.approx(costs.min())
         assert result.fraud_median == pytest.approx(scored.risk_score[scored["class"] == 1].median())
     (selected,) = results[results.is_selected].itertuples()
     assert selected.Index == results.min_cost.astype(float).idxmin()
@@ -96,7 +99,8 @@ def test_rolling_retrain_backtest(spark, data_dir, raw):
 
 
 def test_train_and_tune_model(spark, data_dir, raw, tmp_path):
-    scored = by_id(modelling.train_and_tune_model(spark, data_dir, str(tmp_path))).merge(raw[["source_row_id", "amount"]])
+    scored = by_id(modelling.train_and_tune_model(spark, data_dir, str(tmp_path)))
+    scored = scored.merge(raw[["source_row_id", "amount"]])
     test = scored[scored.split == "test"]
     assert_separates(test)
 
@@ -107,7 +111,8 @@ def test_train_and_tune_model(spark, data_dir, raw, tmp_path):
 
     folder = f"{tmp_path}/model"
     assert read_published(spark, folder, "test_confusion_matrix").first().tp == test["class"][test.flag_xgb].sum()
-    again = RiskModel.load(spark, folder).score(read_table(spark, data_dir, "raw_transactions").where("class IN (0, 1)"))
+    labelled = read_table(spark, data_dir, "raw_transactions").where("class IN (0, 1)")
+    again = RiskModel.load(spark, folder).score(labelled)
     assert by_id(again).risk_score.tolist() == scored.risk_score.tolist()
 
 
@@ -130,7 +135,7 @@ def test_anomaly_ensemble_run(spark, data_dir, raw, tmp_path):
 def test_raw_to_investigation_queue(spark, data_dir, tmp_path):
     queue = by_id(modelling.raw_to_investigation_queue(spark, data_dir, str(tmp_path)))
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
-    stored = warehouse.read(FACTS).join(warehouse.read(MODEL_SCORES), ["transaction_id", "transaction_date"]).toPandas()
+    stored = warehouse.read(FACTS).join(warehouse.read(MODEL_SCORES), FACT_KEY).toPandas()
     assert len(stored) == warehouse.read(FACTS).count()
     stored["loss"] = stored.risk_score * stored.cost_if_fraud.astype(float)
     best = stored.sort_values(["loss", "risk_score", "source_row_id"], ascending=[False, False, True]).head(500)

@@ -21,33 +21,36 @@ def largest_partition_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_size_check_is_exact(spark):
-    assert joins.is_small(spark.range(10), 10)
-    assert not joins.is_small(spark.range(11), 10)
+def test_size_check_is_exact(spark, configure):
+    configure({"spark.riskloom.maxBroadcastRows": "10"})
+    assert joins.is_small(spark.range(10))
+    assert not joins.is_small(spark.range(11))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-@pytest.mark.parametrize("max_broadcast_rows", [1_000, 0])
-def test_lookup_equals_a_plain_join(spark, lopsided, as_if_large, how, max_broadcast_rows):
+@pytest.mark.parametrize("max_broadcast_rows", ["1000", "0"])
+def test_lookup_equals_a_plain_join(spark, lopsided, as_if_large, configure, how, max_broadcast_rows):
     table = spark.range(400).selectExpr("id AS key", "id * 2 AS value")
-    limits = {"max_broadcast_rows": max_broadcast_rows, "rows_per_salt": 500}
-    found = joins.lookup(lopsided, table, ["key"], how, spread_by="id", **limits)
+    configure({"spark.riskloom.maxBroadcastRows": max_broadcast_rows, "spark.riskloom.rowsPerSlice": "500"})
+    found = joins.lookup(lopsided, table, ["key"], how, spread_by="id")
     plain = lopsided.join(table, "key", how)
     assert found.columns == plain.columns
     assert rows_of(found) == rows_of(plain)
 
 
-def test_lookup_spreads_a_hot_key(spark, lopsided, as_if_large):
+def test_lookup_spreads_a_hot_key(spark, lopsided, as_if_large, configure):
+    configure({"spark.riskloom.maxBroadcastRows": "0", "spark.riskloom.rowsPerSlice": "200"})
     table = spark.range(500).selectExpr("id AS key")
-    salted = joins.lookup(lopsided, table, ["key"], spread_by="id", max_broadcast_rows=0, rows_per_salt=200)
+    salted = joins.lookup(lopsided, table, ["key"], spread_by="id")
     assert largest_partition_share(lopsided.join(table, "key")) > 1 / 3
     assert largest_partition_share(salted) < 0.2
 
 
-def test_many_to_many_join_equals_a_plain_join_and_spreads_the_pairs(lopsided, as_if_large):
+def test_many_to_many_join_equals_a_plain_join_and_spreads_the_pairs(lopsided, as_if_large, configure):
+    configure({"spark.riskloom.rowsPerSlice": "16"})
     left = lopsided.where("id < 600").withColumnRenamed("id", "a")
     right = lopsided.where("id BETWEEN 450 AND 900").withColumnRenamed("id", "b")
-    pairs = joins.join_many_to_many(left, right, ["key"], "a", "b", tile_side=16)
+    pairs = joins.join_many_to_many(left, right, ["key"], "a", "b")
     assert rows_of(pairs, "key", "a", "b") == rows_of(left.join(right, "key"))
     hot_sizes = tuple(side.where("key = 0").count() for side in (left, right))
     assert rows_of(pairs.where("key = 0").select("n_left", "n_right").distinct()) == [hot_sizes]
@@ -68,12 +71,10 @@ def test_row_numbers_follow_the_order_whatever_the_layout(lopsided, as_if_large)
 
 
 @pytest.mark.parametrize("cluster_by", [None, "key"])
-def test_ids_are_dense_and_repeatable(lopsided, as_if_large, cluster_by):
+def test_ids_are_dense_and_repeatable(lopsided, as_if_large, configure, cluster_by):
+    configure({"spark.riskloom.rowsPerSlice": "400"})
     rows = lopsided.fillna(-1)
-    first, second = (
-        ranking.assign_ids(layout, "new_id", 10, "id", cluster_by, rows_per_slice=400)
-        for layout in (rows, rows.repartition(3))
-    )
+    first, second = (ranking.assign_ids(laid, "new_id", 10, "id", cluster_by) for laid in (rows, rows.repartition(3)))
     assert values_of(first, "new_id") == list(range(11, 30_011))
     assert rows_of(first) == rows_of(second)
     assert largest_partition_share(first) < 0.25

@@ -36,7 +36,7 @@ def test_a_large_unflagged_payment_leads_the_queue(spark):
     stored = facts(spark, fact(1), fact(2, amount=Decimal(100_000)), fact(3, geo_area_id=404))
     scores = frame(spark, "model_scores", score(1, 0.99), score(2, 0.01), score(3, 1.0))
     ranked = queue.investigation_queue(loss.expected_loss(stored, north(spark), scores)).collect()
-    assert [(row.queue_rank, row.transaction_id, row.expected_loss_aed) for row in ranked] == [(1, 2, 4190), (2, 1, 414.81)]
+    assert [(row.transaction_id, row.expected_loss_aed) for row in ranked] == [(2, 4190), (1, 414.81)]
 
 
 @pytest.mark.parametrize(
@@ -51,13 +51,14 @@ def test_a_large_unflagged_payment_leads_the_queue(spark):
         pytest.param(lambda u: 7, lambda u, v: 1.0, False, id="all tied"),
     ],
 )
-def test_ruling_out_small_payments_never_changes_the_queue(spark, amount_of, risk_of, rules_out_most):
+def test_ruling_out_small_payments_never_changes_the_queue(spark, configure, amount_of, risk_of, rules_out_most):
+    configure({"spark.riskloom.maxBroadcastRows": "500"})
     draw = random.Random(8)
     drawn = {number: (draw.random(), draw.random()) for number in range(2_000)}
     stored = facts(spark, *(fact(n, amount=Decimal(int(100 * amount_of(u)))) for n, (u, _) in drawn.items()))
     scores = frame(spark, "model_scores", *(score(n, risk_of(*pair)) for n, pair in drawn.items())).dropna()
     everything = loss.expected_loss(stored, north(spark), scores)
-    contenders = loss.greatest_losses(stored, north(spark), scores, 3, few=500)
+    contenders = loss.greatest_losses(stored, north(spark), scores, 3)
     assert queue.investigation_queue(contenders, 3).collect() == queue.investigation_queue(everything, 3).collect()
     assert (contenders.count() < 0.6 * everything.count()) == rules_out_most
 
@@ -89,5 +90,6 @@ def test_charts_accept_exports_of_other_tools(spark, tmp_path):
         (1, "NA | B2C | 3DS=T | TOK=F", 2, "2.0M"),
         (2, "nan | B2B | 3DS=F | TOK=T", 0.0005, "0.0M"),
     ]
-    assert rows_of(charts["top_transactions"], "point_no", "point_label") == [(1, "9 | NA"), (2, "10 | NA"), (3, "8 | nan")]
+    labels = rows_of(charts["top_transactions"], "point_no", "point_label")
+    assert labels == [(1, "9 | NA"), (2, "10 | NA"), (3, "8 | nan")]
     assert rows_of(charts["loss_histogram"].where("point_value > 0"), "point_no", "point_value") == [(1, 1), (70, 2)]

@@ -53,10 +53,11 @@ def test_the_latest_manifest_is_found_among_many(spark, tmp_path):
         assert manifests.latest() == (version, {"name": f"é{version}"})
 
 
-def test_a_long_file_is_written_in_parts_that_read_back_as_one(spark, tmp_path):
+def test_a_long_file_is_written_in_parts_that_read_back_as_one(spark, tmp_path, configure):
+    configure({"spark.riskloom.rowsPerSlice": "10"})
     texts = [HEADER, *(csv_line(payment(customer_id=number)) for number in range(25))]
     lines = [{"file_id": 7, "line_no": number, "line_text": text} for number, text in enumerate(texts, 1)]
-    payment_csv.write_csv_files(frame(spark, "transaction_csv_lines", *lines[::-1]), str(tmp_path / "csv"), 10)
+    payment_csv.write_csv_files(frame(spark, "transaction_csv_lines", *lines[::-1]), str(tmp_path / "csv"))
     assert len(list(tmp_path.rglob("part-*.txt"))) == 3
     read = payment_csv.read_payments(spark, str(tmp_path / "csv")).rows
     assert rows_of(read, "file_id", "customer_id") == [(7, number) for number in range(25)]

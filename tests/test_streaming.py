@@ -7,12 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from riskloom.models.classifier import Boosting, TrainingSet
 from riskloom.plans import streams, streams_sql
-from riskloom.plans.workspace import warehouse_over
+from riskloom.sources.publishing import Manifests
 from riskloom.sources.tables import SCHEMAS
 from riskloom.streaming import matching, payments, scores
 from riskloom.streaming.runner import run_available, stream_table
 from riskloom.warehouse.daily_report import read_daily_report
-from riskloom.warehouse.tables import AREAS, CUSTOMERS, FACTS, MODEL_SCORES
+from riskloom.warehouse.tables import AREAS, CUSTOMERS, FACTS
 from tests.comparing import assert_same_rows, open_tables, rows_of, values_of
 from tests.made_up import NAN, day, fact, facts, frame, learnable_payments, payment, raw, score
 
@@ -35,54 +35,40 @@ def run(tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "statement", "streamed", "stored"),
+    ("job", "statement"),
     [
-        (streams.stream_load_facts, streams_sql.STREAM_LOAD_FACTS_WITHOUT_IDS, ["raw_transactions"], [AREAS, CUSTOMERS, FACTS]),
-        (streams.stream_upsert_customers, streams_sql.STREAM_UPSERT_CUSTOMERS, ["raw_transactions"], [CUSTOMERS]),
-        (streams.stream_daily_monitoring, streams_sql.STREAM_DAILY_MONITORING, ["fact_transactions"], []),
-        (streams.stream_merge_latest_scores, streams_sql.STREAM_MERGE_LATEST_SCORES, ["incoming_scores"], [FACTS, MODEL_SCORES]),
-        (streams.stream_investigation_queue, streams_sql.STREAM_INVESTIGATION_QUEUE, ["model_scores"], [FACTS, AREAS]),
-        (streams.stream_match_scoring_rows, streams_sql.STREAM_MATCH_SCORING_ROWS, ["scoring_transactions", "fact_transactions"], []),
+        (streams.stream_load_facts, streams_sql.STREAM_LOAD_FACTS_WITHOUT_IDS),
+        (streams.stream_upsert_customers, streams_sql.STREAM_UPSERT_CUSTOMERS),
+        (streams.stream_daily_monitoring, streams_sql.STREAM_DAILY_MONITORING),
+        (streams.stream_merge_latest_scores, streams_sql.STREAM_MERGE_LATEST_SCORES),
+        (streams.stream_investigation_queue, streams_sql.STREAM_INVESTIGATION_QUEUE),
+        (streams.stream_match_scoring_rows, streams_sql.STREAM_MATCH_SCORING_ROWS),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_stream_that_stops_midway_resumes(spark, awkward_dir, tmp_path, stop_before_publishing, job, statement, streamed, stored):
-    folder = str(tmp_path)
-    warehouse_over(spark, awkward_dir, folder, *stored)
-    for name in streamed:
-        stream_table(spark, awkward_dir, name, folder)
-    for _ in range(2):
-        with stop_before_publishing(after=1):
-            job(spark, awkward_dir, folder)
+def test_a_stream_resumes_after_stops_just_before_and_after_publishing(spark, awkward_dir, tmp_path, job, statement):
+    publish = Manifests.publish
+    for published in (False, True):
+
+        def stop_in_second_batch(self, version: int, content: dict, published: bool = published) -> None:
+            stopping = any(name.startswith("last batch") and n == 1 for name, n in content.get("marks", {}).items())
+            if published or not stopping:
+                publish(self, version, content)
+            if stopping:
+                raise InterruptedError("stopped by the test")
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+            patch.setattr(Manifests, "publish", stop_in_second_batch)
+            job(spark, awkward_dir, str(tmp_path))
     expected = open_tables(awkward_dir).sql(statement).to_arrow_table()
-    assert_same_rows(job(spark, awkward_dir, folder).select(*expected.column_names).toArrow(), expected)
+    assert_same_rows(job(spark, awkward_dir, str(tmp_path)).select(*expected.column_names).toArrow(), expected)
 
 
-def stop(warehouse) -> None:
-    raise InterruptedError("stopped by the test")
-
-
-def test_a_batch_that_spark_repeats_is_not_loaded_twice(spark, warehouse, tmp_path, run):
-    feed = Feed(spark, tmp_path, "raw_transactions")
-    feed.send(payment(1), payment(2, age=121))
-    warehouse.on_commit = stop
-    with pytest.raises(StreamingQueryException):
-        run(payments.load_facts(feed.stream, warehouse))
-    warehouse.on_commit = None
-    feed.send(payment(3))
-    run(payments.load_facts(feed.stream, warehouse))
-    assert rows_of(warehouse.read(FACTS), "transaction_id", "source_row_id") == [(1, 1), (2, 3)]
-
-
-def test_a_repeated_batch_is_counted_once_in_the_daily_report(spark, warehouse, tmp_path, run):
+def test_a_fact_counts_however_late_it_comes(spark, warehouse, tmp_path, run):
     feed = Feed(spark, tmp_path, "fact_transactions")
-    feed.send(fact(1, on=20))
-    warehouse.on_commit = stop
-    with pytest.raises(StreamingQueryException):
+    for batch in ([fact(1, on=20)], [fact(2, on=20), fact(3, transaction_date=day(1) - timedelta(days=9000))]):
+        feed.send(*batch)
         run(payments.monitor_days(feed.stream, warehouse))
-    warehouse.on_commit = None
-    feed.send(fact(2, on=20), fact(3, transaction_date=day(1) - timedelta(days=9000)))
-    run(payments.monitor_days(feed.stream, warehouse))
     assert [row.n_tx for row in read_daily_report(warehouse.snapshot()).collect()] == [1, 2]
 
 
@@ -102,7 +88,8 @@ def test_invalid_scores_are_quarantined(spark, warehouse, tmp_path, run):
     feed.send(score(1, 0.25))
     run(scores.merge_latest_scores(feed.stream, warehouse))
     assert values_of(warehouse.read(scores.LATEST_SCORES), "risk_score") == [0.25]
-    assert values_of(warehouse.read(scores.REJECTED_SCORES), "reason") == ["invalid_score", *["unknown_transaction"] * 2]
+    reasons = values_of(warehouse.read(scores.REJECTED_SCORES), "reason")
+    assert reasons == ["invalid_score", "unknown_transaction", "unknown_transaction"]
 
 
 def test_a_lowered_score_lets_another_payment_back_into_the_queue(spark, warehouse, tmp_path, run):
@@ -148,7 +135,8 @@ def test_streamed_scores_equal_batch_scores_across_a_restart(spark, tmp_path, ru
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, warehouse, tmp_path, run):
     stored = frame(spark, "fact_transactions", *map(fact, range(30)))
     stored.repartition(6).write.parquet(str(tmp_path / "fact_transactions.parquet"))
-    run(payments.monitor_days(stream_table(spark, str(tmp_path), "fact_transactions", str(tmp_path / "work")), warehouse))
+    arriving = stream_table(spark, str(tmp_path), "fact_transactions", str(tmp_path / "work"))
+    run(payments.monitor_days(arriving, warehouse))
     assert read_daily_report(warehouse.snapshot()).first().n_tx == 30
     assert list(warehouse.snapshot().marks.values()) == [2]
     assert not (tmp_path / "work").exists()

@@ -1,6 +1,5 @@
 """Transactions, the catalog, appends and deletions."""
 
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -63,7 +62,7 @@ def test_the_second_of_two_overlapping_writers_fails(spark, warehouse):
 def test_creating_again_keeps_the_data_and_a_reset_empties_it(filled, stored_dir):
     catalog.create(filled)
     catalog.import_tables(filled, stored_dir)
-    assert rows_of(filled.read(FACTS), "is_fraud", "cost_if_fraud", "flag_over_50k") == [(False, Decimal(419), False)] * 4
+    assert rows_of(filled.read(FACTS), "is_fraud", "cost_if_fraud", "flag_over_50k") == [(False, 419, False)] * 4
     catalog.create(filled, reset=True)
     assert values_of(catalog.inventory(filled), "n_rows") == [0] * 15
 
