@@ -67,7 +67,8 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, work_dir: str |
 
 def load_dim_geo(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add the area names of new payments to the area dimension, without changing stored ids."""
-    warehouse = warehouse_over(spark, data_dir, work_dir, AREAS)
+    warehouse = warehouse_over(spark, data_dir, work_dir)
+    catalog.import_tables(warehouse, data_dir, [AREAS])
     before = warehouse.read(AREAS)
     with warehouse.transaction() as changes:
         dimensions.add_areas(changes, _raw(spark, data_dir))

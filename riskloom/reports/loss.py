@@ -47,6 +47,7 @@ def greatest_losses(facts: DataFrame, areas: DataFrame, scores: DataFrame, k: in
 
     No score exceeds 1, so no loss exceeds its payment's cost. The largest payments are priced first, and the
     `k`-th of their losses rules out every payment that costs less. All the others are priced, however many.
+    `costs` must be those that the facts were priced with.
     """
     if is_small(facts):
         return expected_loss(facts, areas, scores)

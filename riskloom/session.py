@@ -64,7 +64,8 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep their partitions as they are, safe from the loss of executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities. Without them Spark can fail to join the result back to its source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:

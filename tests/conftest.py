@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
+            "spark.sql.crossJoin.enabled": "false",
             # Far from UTC, to catch any result that depends on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
