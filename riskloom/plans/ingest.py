@@ -34,7 +34,7 @@ def refused_csv_files(spark: SparkSession, data_dir: str, work_dir: str | None =
     staging.stage_files(warehouse, _csv_folder(spark, data_dir))
     staging.load_staged(warehouse)
     refused = staging.file_report(warehouse.snapshot()).where("status = 'refused'")
-    return refused.select("file_id", "failed_stage", "reason", "n_lines", "n_bad_lines")
+    return refused.select("file_id", "failed_stage", "reason", "first_bad_line", "n_lines", "n_bad_lines")
 
 
 def csv_files_to_monitoring(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -98,8 +98,7 @@ def load_facts_with_quarantine(spark: SparkSession, data_dir: str, work_dir: str
     """Load every sound payment and quarantine the others. Returns each row's outcome, from the written tables."""
     folder = work_folder(spark, work_dir)
     warehouse = warehouse_over(spark, data_dir, folder, AREAS, CUSTOMERS, FACTS)
-    with warehouse.transaction() as changes:
-        loading.load_rows(changes, _raw(spark, data_dir))
+    loading.load_with_quarantine(warehouse, _raw(spark, data_dir))
     after = warehouse.snapshot()
     publish_tables(spark, f"{folder}/reports", {"rejections": loading.rejection_report(after)})
     loaded = after.read_written(FACTS).selectExpr(

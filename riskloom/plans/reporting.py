@@ -11,7 +11,6 @@ from riskloom.operators.integrity import mark_present
 from riskloom.plans.workspace import work_folder
 from riskloom.reports import exports, fraud_rates, loss, payments, queue
 from riskloom.schemas import CUSTOMER, FACT_KEY
-from riskloom.session import materialize
 from riskloom.sources.publishing import publish_tables, read_published
 from riskloom.sources.report_csv import read_report
 from riskloom.sources.tables import read_facts, read_table
@@ -121,11 +120,10 @@ def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_reports(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Export three reports as CSV, read them back and return control totals per report and day."""
-    losses = materialize(expected_loss(spark, data_dir), "expected-loss")
     reports = {
         "daily_monitoring": daily_monitoring(spark, data_dir),
-        "expected_loss": losses,
-        "investigation_queue": queue.investigation_queue(losses),
+        "expected_loss": expected_loss(spark, data_dir),
+        "investigation_queue": investigation_queue(spark, data_dir),
     }
     path = exports.export_reports(spark, f"{work_folder(spark, work_dir)}/exports", reports)
     exported = {

@@ -4,10 +4,12 @@ Spark's CSV reader skips blank lines, pads short ones and applies one header to
 hide a broken delivery. So files are read as splittable text and cut into fields with column expressions.
 """
 
+import re
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -16,8 +18,10 @@ from riskloom.operators.integrity import first_failure
 from riskloom.operators.joins import lookup
 from riskloom.schemas import PAYMENT, PAYMENT_HEADERS
 from riskloom.session import checkpoint, local_table, materialize, rows_per_slice
+from riskloom.sources.publishing import full_path
 
 FILE_COLUMNS = ["file_id", "file_name"]
+_FILE_SYSTEM = r"\A[^:]+:(?://[^/]*)?"
 
 
 def write_csv_files(lines: DataFrame, folder: str) -> None:
@@ -43,47 +47,58 @@ def write_csv_files(lines: DataFrame, folder: str) -> None:
 class CsvFolder:
     """The files delivered to a folder, listed once.
 
-    A delivered file is all parts in a `file_id=N` folder, or else one file, numbered by the digits in its name.
+    A file is named by its path within the folder, and numbered by the digits in that name. All parts inside a
+    `file_id=N` folder count as one file.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        depth = re.sub(_FILE_SYSTEM, "", full_path(spark, folder)).rstrip("/").count("/")
+        self._prefix = f"{_FILE_SYSTEM}(?:/[^/]+){{0,{depth}}}/"
 
     def files(self) -> DataFrame:
         """`file_id` and `file_name` of each delivered file, without opening any."""
         paths = local_table(self._text.sparkSession, [(path,) for path in self._text.inputFiles()], "path string")
-        return paths.select(*_file_identity(F.col("path"))).distinct()
+        return paths.withColumns(self._identity(F.col("path"))).drop("path").distinct()
 
-    def lines(self, only_files: list[str] | None = None) -> DataFrame:
-        """One row per line, as `fields`. `line_id` rises within a block of a file, and is stable only once written."""
+    def lines(self, only_files: list[str] | None = None, parse: Callable | None = None) -> DataFrame:
+        """One row per line: its file, `path`, `line_no` within that path, `line_id` and `fields`.
+
+        A task that reads the middle of a file can't know its line numbers. So lines are first written with their
+        order within their block, and the sizes of the earlier blocks are added. `parse` may reduce them before that.
+        """
         path, value = F.col("_metadata.file_path"), F.col("value")
-        _, file_name = _file_identity(path)
-        # A filter on the path leaves other files unopened.
-        text = self._text if only_files is None else self._text.where(file_name.isin(only_files))
-        return (
-            text.select(
-                path.alias("path"),
-                (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-                F.monotonically_increasing_id().alias("line_id"),
-                F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
-            )
-            .withColumn("fields", csv_fields(F.col("line")))
-            .drop("line")
+        text = self._text
+        if only_files is not None:
+            # A filter on the path leaves the other files unopened.
+            text = text.where(self._identity(path)["file_name"].isin(only_files))
+        lines = text.select(
+            path.alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
         )
+        lines = lines.withColumn("fields", csv_fields(F.col("line"))).drop("line")
+        return self._numbered(materialize(parse(lines) if parse else lines, "csv-lines"))
+
+    def _numbered(self, lines: DataFrame) -> DataFrame:
+        # One row per block, which is no more than the list of splits that Spark itself holds.
+        blocks = lines.groupBy("path", "block").agg(F.count("*").alias("size"), F.max("place").alias("last"))
+        counted_over = {
+            "line_no": Window.partitionBy("path").orderBy("block"),
+            "line_id": Window.orderBy(*FILE_COLUMNS, "path", "block"),
+        }
+        shifts = blocks.withColumns(self._identity(F.col("path"))).withColumns(
+            {name: F.sum("size").over(window) - F.col("last") for name, window in counted_over.items()}
+        )
+        placed = lookup(lines, checkpoint(shifts.drop("size", "last")), ["path", "block"], spread_by="place")
+        return placed.withColumns({name: F.col(name) + F.col("place") for name in counted_over}).drop("block", "place")
 
-
-def _file_identity(path: Column) -> list[Column]:
-    folder = F.regexp_extract(path, r"/(file_id=-?[0-9]+)/", 1)
-    name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    number = F.when(folder == "", F.regexp_replace(name, r"[^0-9]", "")).otherwise(F.substring_index(folder, "=", -1))
-    return [number.try_cast("bigint").alias("file_id"), F.when(folder == "", name).otherwise(folder).alias("file_name")]
-
-
-def _below_headers(landed: DataFrame, *from_header: Column) -> DataFrame:
-    """All lines but each file's first, with their file and with `from_header` aggregated over its first block."""
-    headers = landed.where("in_first_block").groupBy("path").agg(F.min("line_id").alias("header_id"), *from_header)
-    headers = checkpoint(headers.select("*", *_file_identity(F.col("path"))))
-    return lookup(landed, headers, ["path"], spread_by="line_id").where("line_id <> header_id")
+    def _identity(self, path: Column) -> dict[str, Column]:
+        name = F.url_decode(F.replace(F.regexp_replace(path, self._prefix, ""), F.lit("+"), F.lit("%2B")))
+        parts_folder = F.nullif(F.regexp_extract(name, r"\A(.*\bfile_id=-?[0-9]+)/", 1), F.lit(""))
+        number = F.coalesce(F.substring_index(parts_folder, "=", -1), F.regexp_replace(name, r"[^0-9]", ""))
+        return {"file_id": number.try_cast("bigint"), "file_name": F.coalesce(parts_folder, name)}
 
 
 def _with_payment_columns(lines: DataFrame) -> DataFrame:
@@ -106,19 +121,21 @@ def _with_payment_columns(lines: DataFrame) -> DataFrame:
     return by_type.selectExpr(*lines.columns, *picked)
 
 
-def parse_by_position(lines: DataFrame) -> DataFrame:
+def read_by_position(delivered: CsvFolder, only_files: list[str] | None = None) -> DataFrame:
     """Bind the data lines' fields to the payment columns in file order, whatever the header says.
 
     `problem` is null for a sound line, and otherwise names the wrong field count or the first unreadable column.
     """
-    typed = _with_payment_columns(lines)
     readable = {
         f"unreadable {name}": F.expr(f"{name} IS NOT NULL OR get(fields, {position}) = ''")
         for position, name in enumerate(PAYMENT.names)
     }
     problem = first_failure({"wrong number of fields": F.size("fields") == len(PAYMENT), **readable})
-    landed = materialize(typed.withColumn("problem", problem).drop("fields"), "csv-lines")
-    return _below_headers(landed).select(*FILE_COLUMNS, "line_id", *PAYMENT.names, "problem")
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return _with_payment_columns(lines).withColumn("problem", problem).drop("fields")
+
+    return delivered.lines(only_files, parse).where("line_no > 1")
 
 
 @dataclass(frozen=True)
@@ -133,15 +150,15 @@ def read_named_fields(spark: SparkSession, folder: str, names: list[str]) -> Csv
 
     Of repeated header names the first counts. A column that a file lacks is null.
     """
-    landed = materialize(CsvFolder(spark, folder).lines(), "csv-lines")
-    header = F.min_by("fields", "line_id")
-    positions = F.transform(F.lit(names), lambda name: F.array_position(header, name).cast("int") - 1)
-    lines = _below_headers(landed, F.size(header).alias("width"), positions.alias("positions"))
+    lines = CsvFolder(spark, folder).lines()
+    positions = F.transform(F.lit(names), lambda name: F.array_position("fields", name).cast("int") - 1)
+    headers = lines.where("line_no = 1").select("path", F.size("fields").alias("width"), positions.alias("positions"))
+    body = lookup(lines.where("line_no > 1"), checkpoint(headers), ["path"], spread_by="line_id")
     fits = (F.size("fields") == F.col("width")) & (F.col("fields") != F.array(F.lit("")))
     wanted = F.transform("positions", lambda position: F.get("fields", position))
     return CsvRows(
-        rows=lines.where(fits).select(*FILE_COLUMNS, "line_id", wanted.alias("fields")),
-        misfits=lines.where(~fits).select(*FILE_COLUMNS, "line_id", "fields"),
+        rows=body.where(fits).select(*FILE_COLUMNS, "line_id", wanted.alias("fields")),
+        misfits=body.where(~fits).select(*FILE_COLUMNS, "path", "line_no", "fields"),
     )
 
 

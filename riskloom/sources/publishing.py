@@ -24,9 +24,7 @@ class Manifests:
     """The manifests of one folder, on any file system that Spark reaches. The greatest number is current."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(f"{folder}/_manifests")
-        self._files = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._folder = _locate(spark, f"{folder}/_manifests")
 
     def latest(self) -> tuple[int, dict]:
         """The current version and its content; `(0, {})` if nothing was published."""
@@ -41,7 +39,7 @@ class Manifests:
 
     def publish(self, version: int, content: dict) -> None:
         """Make `content` current as `version`, which must follow the version it was based on."""
-        draft = self._path(self._folder, f"draft-{uuid.uuid4().hex}")
+        draft = self._folder.suffix(f"/draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(content, indent=1).encode())
@@ -64,13 +62,24 @@ class Manifests:
         return self._files.exists(self._file(version))
 
     def _file(self, version: int):
-        return self._path(self._folder, f"{version:010d}.json")
+        return self._folder.suffix(f"/{version:010d}.json")
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system of `path`, and the path in full."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files, files.makeQualified(located)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """`path` from its file system's root, so that it means the same in any working directory."""
+    return _locate(spark, path)[1].toString()
 
 
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly inside `folder`; none if it doesn't exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files, path = _locate(spark, folder)
     if not files.exists(path):
         return []
     return sorted(entry.getPath().getName() for entry in files.listStatus(path) if entry.isDirectory())

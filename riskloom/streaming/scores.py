@@ -24,9 +24,9 @@ from riskloom.warehouse.store import DATE_COLUMN, Table, Transaction, Warehouse,
 from riskloom.warehouse.tables import AREAS, FACTS, MODEL_SCORES
 
 LATEST_SCORES = Table("latest_scores", schema_of(MODEL_SCORE, is_incoming=BOOLEAN), by_date=True)
-REJECTED_SCORES = Table("rejected_scores", schema_of(INCOMING_SCORE, reason=STRING))
+REJECTED_SCORES = Table("rejected_scores", schema_of(INCOMING_SCORE, reason=STRING), sparse=True)
 QUEUE_SCORES = Table("queue_scores", MODEL_SCORE, by_date=True)
-DAILY_QUEUES = Table("daily_queues", QUEUE)
+DAILY_QUEUES = Table("daily_queues", QUEUE, sparse=True)
 LIVE_QUEUE = Table("live_queue", QUEUE)
 
 

@@ -14,7 +14,7 @@ from riskloom.warehouse.rules import ALERT_REQUIRED_COLUMNS, alert_domains
 from riskloom.warehouse.store import Table, Warehouse, dates_of
 from riskloom.warehouse.tables import ALERTS, FACTS
 
-REFUSED_ALERTS = Table("refused_alerts", schema_of(ALERT_REQUEST, reason=STRING))
+REFUSED_ALERTS = Table("refused_alerts", schema_of(ALERT_REQUEST, reason=STRING), sparse=True)
 
 
 def judge_requests(requests: DataFrame, facts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from riskloom.warehouse.rules import has_valid_customer
 from riskloom.warehouse.store import Table, Transaction
 from riskloom.warehouse.tables import AREAS, CUSTOMERS
 
-INVALID_CUSTOMER_ROWS = Table("invalid_customer_rows", RAW_PAYMENT)
+INVALID_CUSTOMER_ROWS = Table("invalid_customer_rows", RAW_PAYMENT, sparse=True)
 
 ARRIVAL_ORDER = ("delivery_date", "source_row_id")
 

@@ -22,7 +22,7 @@ DELIVERIES = Table(
     "deliveries",
     schema_of(delivery_id=STRING, status=STRING, failed_stage=STRING, n_rows=BIGINT, n_dropped=BIGINT),
 )
-REJECTED_PAYMENTS = Table("rejected_payments", schema_of(RAW_PAYMENT, outcome=STRING, reason=STRING))
+REJECTED_PAYMENTS = Table("rejected_payments", schema_of(RAW_PAYMENT, outcome=STRING, reason=STRING), sparse=True)
 
 
 def daily_deliveries(payments: DataFrame) -> DataFrame:
@@ -73,21 +73,22 @@ def judge_deliveries(payments: DataFrame, origin: datetime = TIME_ORIGIN) -> Dat
     )
 
 
+def _of_deliveries(payments: DataFrame, deliveries: DataFrame, how: str) -> DataFrame:
+    return lookup(payments, deliveries.select("delivery_id"), ["delivery_id"], how, spread_by="source_row_id")
+
+
 def write_deliveries(changes: Transaction, payments: DataFrame) -> None:
     """Judge the deliveries that the warehouse has no record of, store the accepted ones and record them all.
 
     No verdict depends on another delivery, so any number of them are loaded in the same few passes. The outcome
     equals that of loading them one by one in `delivery_no` order.
     """
-
-    def of_deliveries(deliveries: DataFrame, how: str) -> DataFrame:
-        return lookup(payments, deliveries.select("delivery_id"), ["delivery_id"], how, spread_by="source_row_id")
-
-    pending = of_deliveries(changes.read(DELIVERIES), "anti")
+    pending = _of_deliveries(payments, changes.read(DELIVERIES), "anti")
     verdicts = checkpoint(judge_deliveries(pending, changes.warehouse.time_origin))
     accepted = verdicts.where("status = 'loaded'")
     if not accepted.isEmpty():
-        store_payments(changes, of_deliveries(accepted, "semi"), ("delivery_no", "delivery_id", "source_row_id"))
+        arrival = ("delivery_no", "delivery_id", "source_row_id")
+        store_payments(changes, _of_deliveries(payments, accepted, "semi"), arrival)
     if not verdicts.isEmpty():
         changes.append(DELIVERIES, verdicts)
 
@@ -122,6 +123,18 @@ def load_rows(changes: Transaction, payments: DataFrame, keep_newer: bool = Fals
     )
 
 
+def load_with_quarantine(warehouse: Warehouse, payments: DataFrame) -> None:
+    """Apply `load_rows` to the daily deliveries that aren't loaded yet, including any that were refused as a whole."""
+    with warehouse.transaction() as changes:
+        record = changes.read(DELIVERIES)
+        pending = _of_deliveries(daily_deliveries(payments), record.where("status = 'loaded'"), "anti")
+        counts = [F.count("*").alias("n_rows"), F.count_if(~rules.is_kept()).alias("n_dropped")]
+        loaded = checkpoint(pending.groupBy("delivery_id").agg(F.lit("loaded").alias("status"), *counts))
+        if not loaded.isEmpty():
+            load_rows(changes, pending)
+            changes.replace(DELIVERIES, record.join(loaded, "delivery_id", "anti").union(loaded.to(DELIVERIES.schema)))
+
+
 def rejection_report(snapshot: Snapshot) -> DataFrame:
     """How many rows were dropped or quarantined for each reason."""
     return snapshot.read(REJECTED_PAYMENTS).groupBy("outcome", "reason").agg(F.count("*").alias("n_rows"))

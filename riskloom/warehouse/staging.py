@@ -11,9 +11,12 @@ from riskloom.warehouse.rules import staging_violation
 from riskloom.warehouse.store import Snapshot, Table, Warehouse
 from riskloom.warehouse.tables import STAGING
 
-# `reason` is null for the files that were staged.
+# `reason` tells what is wrong with the first bad line, and is null for the files that were staged.
 CSV_FILES = Table(
-    "csv_files", schema_of(file_id=BIGINT, file_name=STRING, n_lines=BIGINT, n_bad_lines=BIGINT, reason=STRING)
+    "csv_files",
+    schema_of(
+        file_id=BIGINT, file_name=STRING, n_lines=BIGINT, n_bad_lines=BIGINT, first_bad_line=BIGINT, reason=STRING
+    ),
 )
 
 
@@ -29,13 +32,17 @@ def stage_files(warehouse: Warehouse, folder: str) -> None:
         names = [row.file_name for row in files.collect()]
         if not names:
             return
-        lines = payment_csv.parse_by_position(delivered.lines(names if changes.holds_files(CSV_FILES) else None))
+        lines = payment_csv.read_by_position(delivered, names if changes.holds_files(CSV_FILES) else None)
         problem = F.coalesce("problem", F.concat(F.lit("invalid "), staging_violation()))
-        problems = lines.groupBy("file_name", problem.alias("problem")).count()
+        problems = lines.groupBy("file_name", problem.alias("problem")).agg(
+            F.count("*").alias("count"), F.min("line_no").alias("first_line")
+        )
+        bad_line = F.when(F.col("problem").isNotNull(), F.col("first_line"))
         verdicts = problems.groupBy("file_name").agg(
             F.sum("count").alias("n_lines"),
             F.sum(F.when(F.col("problem").isNotNull(), F.col("count"))).alias("n_bad_lines"),
-            F.min("problem").alias("reason"),
+            F.min(bad_line).alias("first_bad_line"),
+            F.min_by("problem", bad_line).alias("reason"),
         )
         seen = files.join(verdicts, "file_name", "left")
         recorded = changes.append(CSV_FILES, seen.fillna(0, ["n_lines", "n_bad_lines"]))
@@ -63,6 +70,7 @@ def file_report(snapshot: Snapshot) -> DataFrame:
             F.when(unstaged, "refused").otherwise(F.coalesce("status", F.lit("staged"))).alias("status"),
             F.when(unstaged, "staging").otherwise(F.col("failed_stage")).alias("failed_stage"),
             "reason",
+            "first_bad_line",
             "n_lines",
             "n_bad_lines",
             "n_dropped",

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.config import COSTS, TIME_ORIGIN, Costs
 from riskloom.operators.ranking import assign_ids
-from riskloom.sources.publishing import Manifests, list_folders
+from riskloom.sources.publishing import Manifests, full_path, list_folders
 
 DATE_COLUMN = "transaction_date"
 
@@ -28,6 +28,8 @@ class Table:
     schema: StructType
     by_date: bool = False
     """Whether rows are divided into one folder per `transaction_date`."""
+    sparse: bool = False
+    """Whether it gets only a few of the rows that a job scans, which are then gathered into few files."""
     id_column: str | None = None
     """The surrogate key that `Transaction.insert` fills."""
     derive: Callable[[DataFrame, Costs], DataFrame] | None = None
@@ -45,7 +47,6 @@ class Warehouse:
     on_commit: Callable[["Warehouse"], None] | None = field(default=None, repr=False)
 
     def snapshot(self) -> "Snapshot":
-        """All tables as they are now. Later changes don't affect it."""
         return Snapshot(self, Manifests(self.spark, self.root).latest()[1])
 
     def read(self, table: Table) -> DataFrame:
@@ -66,6 +67,8 @@ class Warehouse:
 
 
 class Snapshot:
+    """All tables at one moment."""
+
     def __init__(self, warehouse: Warehouse, manifest: dict):
         self.warehouse = warehouse
         self.spark = warehouse.spark
@@ -130,7 +133,7 @@ class Transaction(Snapshot):
 
     def link(self, table: Table, path: str) -> None:
         """Start the table from existing Parquet data, which is read where it lies and never changed."""
-        self.tables[table.name] = {"folders": [], "linked": path}
+        self.tables[table.name] = {"folders": [], "linked": full_path(self.spark, path)}
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read back from their files."""
@@ -178,8 +181,10 @@ class Transaction(Snapshot):
 
     @staticmethod
     def _clustered(table: Table, rows: DataFrame) -> DataFrame:
-        """Bring each date's rows together for few, large files. Rebalancing spreads a heavy date over many tasks."""
-        return rows.hint("rebalance", DATE_COLUMN) if table.by_date else rows
+        """Bring rows together for few, large files. Rebalancing spreads a heavy date over many tasks."""
+        if table.by_date:
+            return rows.hint("rebalance", DATE_COLUMN)
+        return rows.hint("rebalance") if table.sparse else rows
 
 
 def dates_of(rows: DataFrame) -> dict[str, int]:

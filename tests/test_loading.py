@@ -78,8 +78,7 @@ def test_a_warehouse_applies_its_own_settings(warehouse):
 
 def test_quarantine_keeps_rows_unchanged_and_leaves_no_orphans(spark, warehouse, awkward_dir):
     payments = read_table(spark, awkward_dir, "raw_transactions")
-    with warehouse.transaction() as changes:
-        loading.load_rows(changes, payments)
+    loading.load_with_quarantine(warehouse, payments)
     facts, rejected = warehouse.read(FACTS), warehouse.read(loading.REJECTED_PAYMENTS)
     unloaded = payments.join(facts, "source_row_id", "anti")
     assert_same_rows(rejected.select(*payments.columns).toArrow(), unloaded.toArrow())
@@ -88,6 +87,16 @@ def test_quarantine_keeps_rows_unchanged_and_leaves_no_orphans(spark, warehouse,
     assert orphans(facts, warehouse.read(CUSTOMERS), ["customer_id"]).isEmpty()
 
 
+def test_quarantine_salvages_a_refused_delivery_once(spark, warehouse):
+    rows = [payment(1), payment(2, delivery_date=day(11)), payment(3, delivery_date=day(11), age=121)]
+    load(warehouse, *rows)
+    for _ in range(2):
+        loading.load_with_quarantine(warehouse, raw(spark, *rows))
+        assert values_of(warehouse.read(FACTS), "source_row_id") == [1, 2]
+        assert values_of(warehouse.read(loading.REJECTED_PAYMENTS), "source_row_id") == [3]
+        assert values_of(warehouse.read(loading.DELIVERIES), "status") == ["loaded", "loaded"]
+
+
 def test_a_merge_inserts_each_payment_once(spark, warehouse):
     rows = raw(spark, payment(1, time_seconds=5.0, delivery_date=day(11)), payment(2, time_seconds=5.0), payment(3))
     assert rows_of(loading.merge_payments(warehouse, rows)) == [
@@ -117,15 +126,14 @@ def test_the_merged_daily_report_equals_a_recomputation(spark, warehouse, awkwar
     daily_report.rebuild_daily_report(warehouse)
     for delivered in (payments.where("delivery_date < '2025-01-15'"), payments, payments):
         daily_report.merge_deliveries(warehouse, delivered)
-    with warehouse.transaction() as changes:
-        loading.load_rows(changes, payments)
+    loading.load_with_quarantine(warehouse, payments)
     recomputed = fraud_rates.by_day(warehouse.read(FACTS))
     assert daily_report.read_daily_report(warehouse.snapshot()).collect() == recomputed.collect()
 
 
 def test_files_are_loaded_in_order_and_only_once(warehouse, tmp_path):
     folder = tmp_path / "inbox"
-    folder.mkdir()
+    (folder / "late").mkdir(parents=True)
 
     def deliver(name: str, *rows: dict) -> None:
         (folder / name).write_text("\n".join([HEADER, *map(csv_line, rows)]))
@@ -135,13 +143,13 @@ def test_files_are_loaded_in_order_and_only_once(warehouse, tmp_path):
     assert workflows.ingest_csv_folder(warehouse, str(folder)).first().n_new == 3
     assert values_of(warehouse.read(CUSTOMERS), "age") == [50]
 
-    deliver("extra.csv", payment())
+    deliver("late/batch 9.csv", payment())
     assert workflows.ingest_csv_folder(warehouse, str(folder)).first().n_new == 4
     loaded = files_under(warehouse.root)
     assert workflows.ingest_csv_folder(warehouse, str(folder)).first().n_new == 4
     assert files_under(warehouse.root) == loaded
     report = staging.file_report(warehouse.snapshot())
-    assert values_of(report, "file_name") == ["batch 10.csv", "batch 9.csv", "extra.csv"]
+    assert values_of(report, "file_name") == ["batch 10.csv", "batch 9.csv", "late/batch 9.csv"]
 
 
 def test_refused_files_are_reported_with_stage_and_reason(spark, tmp_path):
@@ -154,9 +162,9 @@ def test_refused_files_are_reported_with_stage_and_reason(spark, tmp_path):
         for line_no, text in enumerate(texts, 1)
     ]
     assert rows_of(ingest.refused_csv_files(spark, write_tables(tmp_path, transaction_csv_lines=lines))) == [
-        (1, "staging", "unreadable amount", 2, 1),
-        (2, "staging", "invalid is_3ds", 2, 1),
-        (3, "customer", None, 2, 0),
-        (4, "fact", None, 2, 0),
-        (5, "staging", "wrong number of fields", 2, 2),
+        (1, "staging", "unreadable amount", 3, 2, 1),
+        (2, "staging", "invalid is_3ds", 3, 2, 1),
+        (3, "customer", None, None, 2, 0),
+        (4, "fact", None, None, 2, 0),
+        (5, "staging", "wrong number of fields", 2, 2, 2),
     ]

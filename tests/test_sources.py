@@ -68,8 +68,15 @@ def test_a_file_split_among_many_tasks_loses_only_its_header(spark, tmp_path, co
     lines = [HEADER, *(csv_line(payment(customer_id=number)) for number in range(60)), "too,short", ""]
     (tmp_path / "payments 2025-03-01 [a].csv").write_text("\n".join(lines) + "\n")
     read = payment_csv.read_payments(spark, str(tmp_path))
-    assert rows_of(read.rows, "file_id", "customer_id") == [(20250301, number) for number in range(60)]
-    assert values_of(read.misfits, "fields") == [[""], ["too", "short"]]
+    assert rows_of(read.rows, "file_id", "line_id", "customer_id") == [(20250301, n + 2, n) for n in range(60)]
+    assert rows_of(read.misfits, "line_no", "fields") == [(62, ["too", "short"]), (63, [""])]
+
+
+def test_files_that_are_not_asked_for_stay_unopened(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a\nb\n")
+    # Made-up damage: reading this file would fail the job.
+    (tmp_path / "2.csv.gz").write_text("not compressed")
+    assert payment_csv.CsvFolder(spark, str(tmp_path)).lines(["1.csv"]).count() == 2
 
 
 @pytest.fixture
