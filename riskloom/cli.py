@@ -36,7 +36,7 @@ def create(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Stage and load the CSV files that are new, and report each file's outcome."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = catalog.open_existing(spark, args.warehouse)
     workflows.ingest_csv_folder(warehouse, args.csv)
     return staging.file_report(warehouse.snapshot()).orderBy("file_id", "file_name")
 
@@ -47,7 +47,8 @@ def train(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.anomalies:
         anomalies.run_ensemble(run.rows, CSV_ROW_ID, run.model, args.anomalies)
         if args.warehouse:
-            anomalies.store_detector_outputs(Warehouse(spark, args.warehouse), run.rows, CSV_ROW_ID, args.anomalies)
+            warehouse = catalog.open_existing(spark, args.warehouse)
+            anomalies.store_detector_outputs(warehouse, run.rows, CSV_ROW_ID, args.anomalies)
         return read_published(spark, args.anomalies, "test_classification_reports")
     return read_published(spark, args.model, "test_classification_report")
 
@@ -55,13 +56,13 @@ def train(spark: SparkSession, args: Arguments) -> DataFrame:
 def score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score CSV files with a saved model, and append the scores to the warehouse."""
     run = scoring.ScoringRun(args.version, args.run_time)
-    payments, warehouse = read_payments(spark, args.csv).rows, Warehouse(spark, args.warehouse)
+    payments, warehouse = read_payments(spark, args.csv).rows, catalog.open_existing(spark, args.warehouse)
     return scoring.score_batch(payments, CSV_ROW_ID, args.model, warehouse, run, args.threshold)
 
 
 def export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Export the three reports as CSV, and build the chart data from them."""
-    views = catalog.views(Warehouse(spark, args.warehouse).snapshot())
+    views = catalog.views(catalog.open_existing(spark, args.warehouse).snapshot())
     reports = {name: views[f"v_{name}"] for name in EXPORTED_VIEWS}
     path = exports.export_reports(spark, f"{args.output}/reports", reports)
     charts = exports.chart_datasets(spark, f"{path}/daily_monitoring", f"{path}/expected_loss")
@@ -71,12 +72,13 @@ def export(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def delete(spark: SparkSession, args: Arguments) -> DataFrame:
     """Delete the facts named in a Parquet table of requests, with their scores and alerts."""
-    return delete_facts(Warehouse(spark, args.warehouse), spark.read.schema(FACT_ID).parquet(args.requests))
+    requests = spark.read.schema(FACT_ID).parquet(args.requests)
+    return delete_facts(catalog.open_existing(spark, args.warehouse), requests)
 
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Query the warehouse's tables and views."""
-    catalog.register(Warehouse(spark, args.warehouse))
+    catalog.register(catalog.open_existing(spark, args.warehouse))
     return spark.sql(args.query)
 
 

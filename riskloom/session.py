@@ -75,9 +75,9 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def local_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
     """A handful of computed values as a table. Passed as Arrow data, they need no Python worker to be read."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
     return spark.createDataFrame(columns, fields).coalesce(1)
 

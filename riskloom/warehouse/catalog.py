@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.reports import fraud_rates, loss, queue
@@ -24,6 +24,14 @@ def create(warehouse: Warehouse, reset: bool = False) -> None:
             changes.create(table)
 
 
+def open_existing(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse at `root`. A mistyped path fails here instead of passing for an empty warehouse."""
+    warehouse = Warehouse(spark, root)
+    if not warehouse.snapshot().tables:
+        raise FileNotFoundError(f"no warehouse has been created in {root}")
+    return warehouse
+
+
 def import_tables(warehouse: Warehouse, data_dir: str, tables: Sequence[Table] = STORED_TABLES) -> None:
     """Copy tables of a data folder into the warehouse. Tables that hold data are left alone, so nothing doubles."""
     spark = warehouse.spark

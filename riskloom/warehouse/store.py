@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.config import COSTS, TIME_ORIGIN, Costs
 from riskloom.operators.ranking import assign_ids
+from riskloom.session import local_table
 from riskloom.sources.publishing import Manifests, full_path, list_folders
 
 DATE_COLUMN = "transaction_date"
@@ -107,9 +108,9 @@ class Snapshot:
         return self.tables.get(table.name, {}).get("folders", [])
 
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        reader, base = self.spark.read.schema(table.schema), f"{self.warehouse.root}/{table.name}"
         if not folders:
-            return reader.parquet().limit(0)
+            return local_table(self.spark, [], table.schema).limit(0)
+        reader, base = self.spark.read.schema(table.schema), f"{self.warehouse.root}/{table.name}"
         rows = reader.option("basePath", base).parquet(*(f"{base}/{folder}" for folder in folders))
         return rows.selectExpr(*table.schema.names)
 

@@ -1,3 +1,5 @@
+import pytest
+
 from riskloom.cli import main
 from tests.made_up import HEADER, csv_line, learnable_payments
 
@@ -26,3 +28,8 @@ def test_importing_deleting_and_running_a_job(spark, awkward_dir, tmp_path, caps
     main(["job", "daily_monitoring", awkward_dir, "--output", str(tmp_path / "daily")])
     assert "n_deleted" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path / "daily")).count() == 4
+
+
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no warehouse"):
+        main(["sql", str(tmp_path / "nowhere"), "SELECT * FROM fact_transactions"])
