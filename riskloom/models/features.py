@@ -28,6 +28,8 @@ CATEGORIES = {"transaction_type": TRANSACTION_TYPES, "customer_type": CUSTOMER_T
 AREA_PREFIX = "geo_area_"
 # Every area widens every vector, so more than this means that the column holds something other than areas.
 MAX_AREAS = 10_000
+# In multiples of this, even the greatest double can be squared.
+_HUGE_UNIT = 2.0**600
 
 SCALER_SCHEMA = "feature_idx int, feature_name string, n_present bigint, mean_value double, scale_value double"
 
@@ -67,6 +69,29 @@ class Feature:
     """The population standard deviation, or 1 if all values are equal."""
 
 
+def _fit_values(training: DataFrame, unit: float = 1.0) -> tuple[int, list[Feature]]:
+    """The row count and the value features, in one pass. Moments are computed in multiples of `unit`."""
+    numbers = ", ".join(f"double({_number_sql(name)})" for name in VALUE_FEATURES)
+    value = F.when(is_finite(F.col("col")), F.col("col") / unit)
+    moments = (
+        training.selectExpr(f"posexplode(array({numbers}))")
+        .groupBy("pos")
+        .agg(F.count("*"), F.count(value), F.avg(value), F.stddev_pop(value), F.min(value), F.max(value))
+    )
+    n_rows, features = 0, [Feature(name) for name in VALUE_FEATURES]
+    for position, n_rows, n_present, mean, deviation, least, greatest in moments.collect():
+        if least != greatest:
+            features[position] = Feature(VALUE_FEATURES[position], n_present, mean * unit, deviation * unit or 1.0)
+        elif n_present:
+            features[position] = Feature(VALUE_FEATURES[position], n_present, least * unit)
+
+    overflowed = [not math.isfinite(feature.mean + feature.scale) for feature in features]
+    if unit == 1 and any(overflowed):
+        _, coarse = _fit_values(training, _HUGE_UNIT)
+        features = [again if failed else first for first, again, failed in zip(features, coarse, overflowed)]
+    return n_rows, features
+
+
 @dataclass(frozen=True)
 class FeatureScaler:
     """The ordered features of a model, with the mean and scale of each."""
@@ -76,21 +101,9 @@ class FeatureScaler:
     @classmethod
     def fit(cls, training: DataFrame) -> "FeatureScaler":
         """Null, non-finite and unknown values are missing and left out of the moments."""
-        numbers = ", ".join(f"double({_number_sql(name)})" for name in VALUE_FEATURES)
-        value = F.when(is_finite(F.col("col")), F.col("col"))
-        moments = (
-            training.selectExpr(f"posexplode(array({numbers}))")
-            .groupBy("pos")
-            .agg(F.count("*"), F.count(value), F.avg(value), F.stddev_pop(value), F.min(value), F.max(value))
+        (n_rows, features), areas = concurrently(
+            training.sparkSession, [lambda: _fit_values(training), lambda: count_areas(training)]
         )
-        measured, areas = concurrently(training.sparkSession, [moments.collect, lambda: count_areas(training)])
-
-        features, n_rows = [Feature(name) for name in VALUE_FEATURES], 0
-        for position, n_rows, n_present, mean, deviation, least, greatest in measured:
-            if least != greatest and math.isfinite(mean) and 0 < deviation < math.inf:
-                features[position] = Feature(VALUE_FEATURES[position], n_present, mean, deviation)
-            elif n_present:
-                features[position] = Feature(VALUE_FEATURES[position], n_present, least if least == greatest else 0.0)
         for area, n_in_area in areas.items():
             share = n_in_area / n_rows
             features.append(Feature(AREA_PREFIX + area, n_rows, share, math.sqrt(share * (1 - share)) or 1.0))

@@ -1,13 +1,16 @@
 """The current state of the append-only score histories.
 
-Every function here shuffles a history once, on the fact key, and the join to the facts reuses that partitioning.
+A history is shuffled once, on the fact key, and the join to the facts reuses that partitioning.
+A fact has at most one row per run, so no fact key can be hot.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import lookup
 from riskloom.operators.ranking import first_per_group
-from riskloom.schemas import FACT_KEY
+from riskloom.schemas import FACT_KEY, RUN_KEY
+from riskloom.session import checkpoint
 
 
 def newest_first() -> list[Column]:
@@ -34,3 +37,9 @@ def with_score_per_version(facts: DataFrame, scores: DataFrame) -> DataFrame:
     """One row per fact and model version that scored it, with that version's newest score."""
     latest = first_per_group(scores.repartition(*FACT_KEY), [*FACT_KEY, "model_version"], [F.desc("scored_at")])
     return facts.join(latest, FACT_KEY)
+
+
+def of_same_runs(history: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The only part of a history that `incoming` rows can collide with: the runs that they name."""
+    runs = checkpoint(incoming.select(*RUN_KEY).distinct())
+    return lookup(history, runs, RUN_KEY, "semi", spread_by="transaction_id")

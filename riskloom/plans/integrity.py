@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import integrity
+from riskloom.operators import history, integrity
 from riskloom.plans.workspace import RUN_TIME, warehouse_over, work_folder
 from riskloom.schemas import FACT_KEY, SCORE_KEY
 from riskloom.sources.publishing import publish_tables
@@ -36,7 +36,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming score keys that are repeated or stored already."""
     incoming, stored = read_table(spark, data_dir, "incoming_scores"), read_table(spark, data_dir, "model_scores")
     n_scores = F.count_distinct("risk_score").alias("n_distinct_scores")
-    return integrity.duplicate_keys(incoming, stored, SCORE_KEY, n_scores)
+    return integrity.duplicate_keys(incoming, history.of_same_runs(stored, incoming), SCORE_KEY, n_scores)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,11 +53,18 @@ def set_aside_invalid_customers(changes: Transaction, payments: DataFrame) -> No
 
 
 def attribute_conflicts(payments: DataFrame) -> DataFrame:
-    """Customers that one delivery describes in more than one way."""
-    keys = ["delivery_date", "customer_id"]
-    variants = payments.where("customer_id IS NOT NULL").groupBy(*keys, "customer_type", "age").count()
+    """Customers that one delivery describes in more than one way.
+
+    They are few, so one aggregation finds them, and only their rows go through the distinct counts.
+    """
+    keys, variant = ["delivery_date", "customer_id"], F.struct("customer_type", "age")
+    named = payments.where("customer_id IS NOT NULL")
+    differing = named.groupBy(*keys).agg((F.min(variant) != F.max(variant)).alias("differs")).where("differs")
     return (
-        variants.groupBy(*keys)
+        lookup(named, checkpoint(differing), keys, "semi", spread_by="source_row_id")
+        .groupBy(*keys, "customer_type", "age")
+        .count()
+        .groupBy(*keys)
         .agg(
             F.sum("count").alias("n_rows"),
             F.count("*").alias("n_variants"),
@@ -65,5 +72,4 @@ def attribute_conflicts(payments: DataFrame) -> DataFrame:
             F.min("age").alias("min_age"),
             F.max("age").alias("max_age"),
         )
-        .where("n_variants > 1")
     )

@@ -142,9 +142,9 @@ def learnable_payments(n_rows: int, seed: int = 0) -> list[dict]:
     return rows
 
 
-def awkward_tables() -> dict[str, list[dict]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """All tables, full of ties, boundary values, hot keys and every kind of bad incoming row."""
-    draw = random.Random(7)
+    draw = random.Random(seed)
     amounts = [Decimal(text) for text in ("0", "0.00015", "0.005", "1.004999", "10", "12", "49999.999999", "50000")]
     stored = [
         fact(

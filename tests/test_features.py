@@ -52,6 +52,11 @@ def test_scaling_uses_the_population_deviation_and_spares_constants(spark):
     assert not vectors[:, 1:].any()
 
 
+def test_values_too_large_to_square_are_still_standardised(spark):
+    rows = raw(spark, payment(v1=-1.7e308, v2=1.0), payment(v1=1.7e308, v2=3.0))
+    assert [row.features[:2] for row in FeatureScaler.fit(rows).transform(rows).collect()] == [[-1, -1], [1, 1]]
+
+
 def test_column_order_and_absent_or_extra_columns_do_not_shift_the_layout(spark):
     rows = raw(spark, payment(v1=1.0, age=20), payment(v1=3.0, age=40, geo_area="South"))
     sparse = spark.createDataFrame([(40, 0.9, 3.0)], "age int, risk_score double, v1 double")
