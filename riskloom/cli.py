@@ -1,8 +1,10 @@
 """Cost-aware fraud analytics for card payments. All paths may be on any file system that Spark reaches."""
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ from riskloom.plans import find_jobs
 from riskloom.reports import exports
 from riskloom.schemas import FACT_ID
 from riskloom.session import build_session
+from riskloom.sources.database import Database
 from riskloom.sources.payment_csv import read_payments
 from riskloom.sources.publishing import publish_tables, read_published
 from riskloom.warehouse import catalog, staging
@@ -54,10 +57,14 @@ def train(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def score(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Score CSV files with a saved model, and append the scores to the warehouse."""
+    """Score CSV files with a saved model, and append the scores to the warehouse, which may be a JDBC URL."""
     run = scoring.ScoringRun(args.version, args.run_time)
-    payments, warehouse = read_payments(spark, args.csv).rows, catalog.open_existing(spark, args.warehouse)
-    return scoring.score_batch(payments, CSV_ROW_ID, args.model, warehouse, run, args.threshold)
+    if args.warehouse.startswith("jdbc:"):
+        properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
+        append, target = scoring.score_into_database, Database(spark, args.warehouse, properties)
+    else:
+        append, target = scoring.score_batch, catalog.open_existing(spark, args.warehouse)
+    return append(read_payments(spark, args.csv).rows, CSV_ROW_ID, args.model, target, run, args.threshold)
 
 
 def export(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -118,6 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--warehouse", help="with --anomalies: store the detectors' outputs in this warehouse")
     options = command(score, "csv", "model", "warehouse")
     options.add_argument("--threshold", type=float, help="default: the one saved with the model")
+    options.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="JSON with user, password and the like")
     options.add_argument("--version", default=DEPLOYED_VERSION)
     options.add_argument(
         "--run-time", type=_instant, default=datetime.now(timezone.utc), help="repeat it to restart a run; default: now"

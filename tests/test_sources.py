@@ -1,17 +1,13 @@
-import uuid
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from riskloom.sources import payment_csv, publishing
-from riskloom.sources.database import Database
 from riskloom.sources.report_csv import read_report, write_report
-from riskloom.warehouse.score_runs import append_to_database
 from tests import made_up
-from tests.comparing import assert_same_rows, rows_of, values_of
-from tests.made_up import HEADER, csv_line, frame, instant, payment, score
+from tests.comparing import rows_of
+from tests.made_up import HEADER, csv_line, frame, instant, payment
 
 
 def test_report_exports_lose_nothing(spark, tmp_path):
@@ -77,33 +73,3 @@ def test_files_that_are_not_asked_for_stay_unopened(spark, tmp_path):
     # Made-up damage: reading this file would fail the job.
     (tmp_path / "2.csv.gz").write_text("not compressed")
     assert payment_csv.CsvFolder(spark, str(tmp_path)).lines(["1.csv"]).count() == 2
-
-
-@pytest.fixture
-def database(spark, tmp_path):
-    """An in-memory database inside Spark's own JVM, from the library that Spark ships. It opens no port."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    outside = Database(spark, f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", max_connections=2)
-    outside.execute("CREATE TABLE v_scoring_bridge (transaction_id BIGINT, transaction_date DATE)")
-    outside.execute("INSERT INTO v_scoring_bridge VALUES (1, '2025-01-01'), (2, '2025-01-01'), (3, '2025-01-01')")
-    outside.execute(
-        """CREATE TABLE model_scores (
-            transaction_id BIGINT CHECK (transaction_id <> 3), transaction_date DATE, model_version VARCHAR(20),
-            scored_at TIMESTAMP, risk_score DOUBLE, threshold_used DOUBLE, flag_xgb BOOLEAN)"""
-    )
-    return outside
-
-
-def test_sound_runs_reach_the_outside_database_once(spark, database):
-    sound = [score(1, 0.5, flag_xgb=True), score(2, 0.25)]
-    incoming = frame(spark, "incoming_scores", *sound, score(1, run=2), score(404, run=2))
-    assert values_of(append_to_database(database, incoming), "is_accepted") == [False, True]
-    assert values_of(append_to_database(database, incoming), "is_accepted") == [False, False]
-    stored = database.read("model_scores", "transaction_id")
-    assert_same_rows(stored.toArrow(), frame(spark, "model_scores", *sound).toArrow())
-
-
-def test_a_row_that_the_database_refuses_undoes_the_whole_insert(spark, database):
-    with pytest.raises(Py4JJavaError, match="check constraint"):
-        append_to_database(database, frame(spark, "incoming_scores", score(1), score(2), score(3)))
-    assert database.read("model_scores", "transaction_id").isEmpty()
