@@ -1,6 +1,7 @@
 """Cost-aware fraud analytics for card payments. All paths may be on any file system that Spark reaches."""
 
 import argparse
+import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
@@ -15,7 +16,7 @@ from riskloom.models.classifier import BOOSTING, Boosting
 from riskloom.plans import find_jobs
 from riskloom.reports import exports
 from riskloom.schemas import FACT_ID
-from riskloom.session import build_session
+from riskloom.session import build_session, local_table
 from riskloom.sources.database import Database
 from riskloom.sources.payment_csv import read_payments
 from riskloom.sources.publishing import publish_tables, read_published
@@ -89,9 +90,17 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.sql(args.query)
 
 
+def jobs(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the ready-made jobs and what each is for."""
+    purposes = [(name, function.__doc__.splitlines()[0]) for name, function in find_jobs().items()]
+    return local_table(spark, purposes, "job string, purpose string")
+
+
 def job(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the ready-made jobs over a folder of Parquet tables."""
-    result = find_jobs()[args.name](spark, args.data_dir)
+    function = find_jobs()[args.name]
+    writes = "work_dir" in inspect.signature(function).parameters
+    result = function(spark, args.data_dir, args.work_dir) if writes else function(spark, args.data_dir)
     if not args.output:
         return result
     result.write.parquet(args.output)
@@ -133,9 +142,11 @@ def build_parser() -> argparse.ArgumentParser:
     command(export, "warehouse", "output")
     command(delete, "requests", "warehouse")
     command(sql, "warehouse", "query")
+    command(jobs).set_defaults(rows=len(find_jobs()))
     options = command(job)
-    options.add_argument("name", choices=sorted(find_jobs()), metavar="name", help="one of: %(choices)s")
+    options.add_argument("name", choices=sorted(find_jobs()), metavar="name", help="see the command `jobs`")
     options.add_argument("data_dir")
+    options.add_argument("--work-dir", metavar="FOLDER", help="where the job keeps its warehouse, model and reports")
     options.add_argument("--output", metavar="FOLDER", help="write the result to this new folder as Parquet")
     return parser
 

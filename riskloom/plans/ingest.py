@@ -22,7 +22,11 @@ def _csv_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def stage_csv_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Read the files by position into the typed staging table. One bad value refuses its whole file."""
+    """Read the files by position into the typed staging table. One bad value refuses its whole file.
+
+    A partly loaded file would distort every total without anyone noticing. The table `csv_files` records each file,
+    and for a refused one its first bad line and the reason.
+    """
     warehouse = warehouse_over(spark, data_dir, work_dir)
     staging.stage_files(warehouse, _csv_folder(spark, data_dir))
     return warehouse.read(STAGING).select("file_id", *PAYMENT.names)
@@ -38,7 +42,11 @@ def refused_csv_files(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def csv_files_to_monitoring(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stage and load the files on top of the stored warehouse, and return the updated daily report."""
+    """Stage and load the files on top of the stored warehouse, and return the updated daily report.
+
+    Each file is one delivery, loaded at most once. `n_new` counts a day's facts that came from the files.
+    `work_dir/reports` tells which stage refused which file.
+    """
     folder = work_folder(spark, work_dir)
     warehouse = warehouse_over(spark, data_dir, folder, AREAS, CUSTOMERS, FACTS)
     report = workflows.ingest_csv_folder(warehouse, _csv_folder(spark, data_dir))
@@ -47,7 +55,11 @@ def csv_files_to_monitoring(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def read_csv_by_header(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Read the files by column name, whatever each file's column order. Lines that don't fit are set aside."""
+    """Read the files by column name, whatever each file's column order. Lines that don't fit are set aside.
+
+    This is how training and scoring read files: a bad value becomes null and refuses nothing. The lines set aside are
+    written to `work_dir/reports`.
+    """
     read = payment_csv.read_payments(spark, _csv_folder(spark, data_dir))
     publish_tables(spark, f"{work_folder(spark, work_dir)}/reports", {"misfit_lines": read.misfits})
     return read.rows.select("file_id", *PAYMENT.names)

@@ -76,7 +76,11 @@ def scoring_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_model_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Append the incoming scoring runs to the score history, each all or nothing, and return the new rows."""
+    """Append the incoming scoring runs to the score history, each all or nothing, and return the new rows.
+
+    An invalid score, an unknown fact, or a key that is repeated or stored already refuses its run. The table
+    `score_run_verdicts` counts each run's violations.
+    """
     warehouse = warehouse_over(spark, data_dir, work_dir, FACTS, MODEL_SCORES)
     return score_runs.append_model_scores(warehouse, read_table(spark, data_dir, "incoming_scores"))
 
@@ -96,13 +100,19 @@ def score_run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Validate the incoming alerts, fill in defaults and store them under new ids. Returns each request's outcome."""
+    """Validate the incoming alerts, fill in defaults and store them under new ids. Returns each request's outcome.
+
+    Each request stands alone. Refused ones are kept in `refused_alerts` with their reason.
+    """
     warehouse = warehouse_over(spark, data_dir, work_dir, FACTS, ALERTS)
     return alerts.append_alerts(warehouse, read_table(spark, data_dir, "incoming_alerts"), RUN_TIME)
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """In a copy of the warehouse, delete the requested facts with their scores and alerts, and count what is left."""
+    """In a copy of the warehouse, delete the requested facts with their scores and alerts, and count what is left.
+
+    Requests must match in both id and date. `work_dir/reports` has the rows deleted per table.
+    """
     counted = {"n_facts": FACTS, "n_model_scores": MODEL_SCORES, "n_anomaly_scores": ANOMALY_SCORES, "n_alerts": ALERTS}
     folder = work_folder(spark, work_dir)
     warehouse = warehouse_over(spark, data_dir, folder)

@@ -24,14 +24,21 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_warehouse(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Create the seven tables and eight views, copy the stored data in, and count the rows of each."""
+    """Create the seven tables and eight views, copy the stored data in, and count the rows of each.
+
+    Afterwards all of them can be queried by name in the session. Running it again keeps the data and doubles nothing.
+    """
     warehouse = warehouse_over(spark, data_dir, work_dir)
     catalog.import_tables(warehouse, data_dir)
     return catalog.inventory(warehouse)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load each daily delivery whole or not at all, and return the new facts with their dimensions."""
+    """Load each daily delivery whole or not at all, and return the new facts with their dimensions.
+
+    Rows without a customer, amount, class or area are dropped. Any other broken rule refuses the delivery. The table
+    `deliveries` records each verdict and the number of dropped rows.
+    """
     warehouse = warehouse_over(spark, data_dir, work_dir, AREAS, CUSTOMERS, FACTS)
     loading.load_deliveries(warehouse, loading.daily_deliveries(_raw(spark, data_dir)))
     after = warehouse.snapshot()
@@ -48,7 +55,10 @@ def load_warehouse(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """A recovery drill: stop a load midway, restart it, run it once more, and report every delivery's outcome."""
+    """A recovery drill: stop a load midway, restart it, run it once more, and report every delivery's outcome.
+
+    Facts are counted from the written table, so the report shows that nothing was lost or doubled.
+    """
     warehouse = warehouse_over(spark, data_dir, work_dir, AREAS, CUSTOMERS, FACTS)
     payments = loading.daily_deliveries(_raw(spark, data_dir))
     accepted = loading.judge_deliveries(payments).where("status = 'loaded'")
@@ -77,7 +87,10 @@ def load_dim_geo(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 
 def upsert_dim_customer(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the newest valid customer attributes into the customer dimension, and tell what changed."""
+    """Merge the newest valid customer attributes into the customer dimension, and tell what changed.
+
+    Rows that name a customer but have invalid attributes are kept in `invalid_customer_rows`.
+    """
     warehouse = warehouse_over(spark, data_dir, work_dir, CUSTOMERS)
     attributes = F.struct("customer_type", "age")
     before = warehouse.read(CUSTOMERS).select("customer_id", attributes.alias("before"))
@@ -95,7 +108,11 @@ def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def load_facts_with_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load every sound payment and quarantine the others. Returns each row's outcome, from the written tables."""
+    """Load every sound payment and quarantine the others. Returns each row's outcome, from the written tables.
+
+    For when one bad row shouldn't hold up a whole delivery. Rejected rows are kept unchanged in `rejected_payments`,
+    and counted by reason in `work_dir/reports`.
+    """
     folder = work_folder(spark, work_dir)
     warehouse = warehouse_over(spark, data_dir, folder, AREAS, CUSTOMERS, FACTS)
     loading.load_with_quarantine(warehouse, _raw(spark, data_dir))
@@ -109,7 +126,10 @@ def load_facts_with_quarantine(spark: SparkSession, data_dir: str, work_dir: str
 
 
 def merge_new_facts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Load only the payments that are neither stored nor resent, and return each loadable row's outcome."""
+    """Load only the payments that are neither stored nor resent, and return each loadable row's outcome.
+
+    Rows equal in time, customer and amount are the same payment, and the first to arrive is the one inserted.
+    """
     warehouse = warehouse_over(spark, data_dir, work_dir, AREAS, CUSTOMERS, FACTS)
     return loading.merge_payments(warehouse, _raw(spark, data_dir))
 

@@ -76,14 +76,20 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_classifier(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Train and save the classifier on all labelled payments, and score the scoring file with the saved model."""
+    """Train and save the classifier on all labelled payments, and score the scoring file with the saved model.
+
+    Frauds are weighted so that both classes count the same. The model is saved in `work_dir/model`.
+    """
     folder = f"{work_folder(spark, work_dir)}/model"
     TrainingSet.prepare(_raw(spark, data_dir), RAW_ID).fit().save(spark, folder)
     return RiskModel.load(spark, folder).score(_scoring_file(spark, data_dir)).select(SCORING_ID, "class", "risk_score")
 
 
 def search_class_weight(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Train one classifier per candidate fraud weight, and save the one that loses the least on validation."""
+    """Train one classifier per candidate fraud weight, and save the one that loses the least on validation.
+
+    `work_dir/model` also gets the comparison and every candidate's validation scores.
+    """
     search = training.search_class_weight(splitting.stratified_split(_raw(spark, data_dir), RAW_ID), RAW_ID)
     with new_edition(spark, f"{work_folder(spark, work_dir)}/model") as path:
         search.model.write(spark, path)
@@ -102,7 +108,11 @@ def rolling_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_tune_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Train, tune, evaluate and save the classifier. Returns every labelled payment's score and flag."""
+    """Train, tune, evaluate and save the classifier. Returns every labelled payment's score and flag.
+
+    Train rows fit the candidates, validation rows choose the fraud weight and the threshold, and test rows only
+    measure. `work_dir/model` gets the model with its cost curve and its test reports.
+    """
     run = training.train_and_tune(_raw(spark, data_dir), RAW_ID, f"{work_folder(spark, work_dir)}/model")
     chosen = {"pos_weight": F.lit(run.model.pos_weight), "threshold": F.lit(run.model.threshold)}
     return run.scores.drop("amount").withColumns({**chosen, "flag_xgb": classifier_flag(run.model.threshold)})
@@ -132,7 +142,11 @@ def approx_local_outlier_factor(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def anomaly_ensemble_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Tune the classifier, run both anomaly detectors on what it lets pass, and combine the flags."""
+    """Tune the classifier, run both anomaly detectors on what it lets pass, and combine the flags.
+
+    `work_dir/anomalies` gets the detectors' outputs and, for the test rows, the frauds and false alarms that they
+    add.
+    """
     folder = work_folder(spark, work_dir)
     run = training.train_and_tune(_raw(spark, data_dir), RAW_ID, f"{folder}/model")
     flagged = anomalies.run_ensemble(run.rows, RAW_ID, run.model, f"{folder}/anomalies", run_time=RUN_TIME)
@@ -142,7 +156,11 @@ def anomaly_ensemble_run(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def score_batch(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Train and save a classifier, then run the production scoring job with it. Returns the appended scores."""
+    """Train and save a classifier, then run the production scoring job with it. Returns the appended scores.
+
+    Rows that match no fact, or share their fact with another row, are kept in `unplaced_scores`. The table
+    `scoring_runs` has the run's counts.
+    """
     folder = work_folder(spark, work_dir)
     TrainingSet.prepare(_raw(spark, data_dir), RAW_ID).fit().save(spark, f"{folder}/model")
     warehouse = warehouse_over(spark, data_dir, folder, FACTS, MODEL_SCORES)
@@ -153,7 +171,10 @@ def score_batch(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 
 def raw_to_investigation_queue(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Everything from raw payments to the analysts' queue, in an empty warehouse."""
+    """Everything from raw payments to the analysts' queue, in an empty warehouse.
+
+    It loads, trains, tunes, scores and exports. With the same `work_dir` it resumes at the first unfinished stage.
+    """
     folder = work_folder(spark, work_dir)
     warehouse = warehouse_over(spark, data_dir, folder)
     queue = QueueWorkflow(_raw(spark, data_dir), warehouse, f"{folder}/model", f"{folder}/exports").run()

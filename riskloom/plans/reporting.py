@@ -66,7 +66,10 @@ def _greatest_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def investigation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 500 payments with the greatest expected loss."""
+    """The 500 payments with the greatest expected loss.
+
+    Analysts' time is best spent where the most money is at stake, which needn't be where the score is highest.
+    """
     return queue.investigation_queue(_greatest_losses(spark, data_dir))
 
 
@@ -119,7 +122,11 @@ def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_reports(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Export three reports as CSV, read them back and return control totals per report and day."""
+    """Export three reports as CSV, read them back and return control totals per report and day.
+
+    The totals come from the files, so they prove that the export is intact. It replaces the earlier one in
+    `work_dir/exports`.
+    """
     reports = {
         "daily_monitoring": daily_monitoring(spark, data_dir),
         "expected_loss": expected_loss(spark, data_dir),

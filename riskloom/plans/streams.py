@@ -1,4 +1,7 @@
-"""Streaming jobs. Each streams its tables in several batches, stops when they are through, and returns the result."""
+"""Streaming jobs. Each streams its tables in several batches, stops when they are through, and returns the result.
+
+Given the same `work_dir`, a job that was stopped resumes without losing or repeating rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

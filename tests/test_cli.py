@@ -30,6 +30,13 @@ def test_importing_deleting_and_running_a_job(spark, awkward_dir, tmp_path, caps
     assert spark.read.parquet(str(tmp_path / "daily")).count() == 4
 
 
+def test_jobs_are_listed_and_write_to_the_given_folder(spark, awkward_dir, tmp_path, capsys):
+    main(["jobs"])
+    assert "stream_upsert_customers" in capsys.readouterr().out
+    main(["job", "load_dim_geo", awkward_dir, "--work-dir", str(tmp_path)])
+    assert (tmp_path / "warehouse" / "dim_geo_area").is_dir()
+
+
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no warehouse"):
         main(["sql", str(tmp_path / "nowhere"), "SELECT * FROM fact_transactions"])
