@@ -29,6 +29,7 @@ def load(warehouse, *rows: dict) -> None:
         ({"customer_id": None, "age": 500}, None),
         ({"amount": None, "is_3ds": 2, "age": 500}, "staging"),
         ({"amount": None, "age": 31}, "customer"),
+        ({"customer_type": "EXPAT"}, "customer"),
         ({"customer_id": 2, "customer_type": None, "time_seconds": NAN}, "customer"),
         ({"time_seconds": NAN}, "fact"),
         ({"transaction_type": None}, "fact"),

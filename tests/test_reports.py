@@ -39,6 +39,14 @@ def test_a_large_unflagged_payment_leads_the_queue(spark):
     assert [(row.transaction_id, row.expected_loss_aed) for row in ranked] == [(2, 4190), (1, 414.81)]
 
 
+def test_equal_losses_go_by_score_in_the_queue_but_by_id_in_the_chart(spark):
+    stored = facts(spark, fact(1, amount=Decimal(200)), fact(3), fact(2))
+    scores = frame(spark, "model_scores", score(1, 0.25), score(3, 0.5), score(2, 0.5))
+    losses = loss.expected_loss(stored, north(spark), scores)
+    assert [row.transaction_id for row in queue.investigation_queue(losses).collect()] == [2, 3, 1]
+    assert [row.transaction_id for row in loss.top_transactions(losses).collect()] == [1, 2, 3]
+
+
 @pytest.mark.parametrize(
     ("amount_of", "risk_of", "rules_out_most"),
     [

@@ -12,7 +12,7 @@ from riskloom.sources.tables import SCHEMAS
 from riskloom.streaming import matching, payments, scores
 from riskloom.streaming.runner import run_available, stream_table
 from riskloom.warehouse.daily_report import read_daily_report
-from riskloom.warehouse.tables import AREAS, CUSTOMERS, FACTS
+from riskloom.warehouse.tables import AREAS, CUSTOMERS, FACTS, MODEL_SCORES
 from tests.comparing import assert_same_rows, open_tables, rows_of, values_of
 from tests.made_up import NAN, day, fact, facts, frame, learnable_payments, payment, raw, score
 
@@ -92,6 +92,18 @@ def test_invalid_scores_are_quarantined(spark, warehouse, tmp_path, run):
     assert reasons == ["invalid_score", "unknown_transaction", "unknown_transaction"]
 
 
+def test_within_a_run_a_stored_score_wins_and_then_the_greatest_values(spark, warehouse, tmp_path, run):
+    with warehouse.transaction() as changes:
+        changes.append(FACTS, facts(spark, fact(1), fact(2)))
+        changes.append(MODEL_SCORES, frame(spark, "model_scores", score(1, 0.1)))
+    feed = Feed(spark, tmp_path, "incoming_scores")
+    feed.send(score(1, 0.9), score(2, 0.6, threshold_used=0.7))
+    feed.send(score(2, 0.6, threshold_used=0.2), score(2, 0.3, threshold_used=0.9))
+    run(scores.merge_latest_scores(feed.stream, warehouse))
+    latest = rows_of(warehouse.read(scores.LATEST_SCORES), "transaction_id", "risk_score", "threshold_used")
+    assert latest == [(1, 0.1, 0.5), (2, 0.6, 0.7)]
+
+
 def test_a_lowered_score_lets_another_payment_back_into_the_queue(spark, warehouse, tmp_path, run):
     with warehouse.transaction() as changes:
         changes.append(AREAS, frame(spark, "dim_geo_area", {"geo_area_id": 1, "geo_area_name": "North"}))
