@@ -1,12 +1,15 @@
 """Every job with a fixed result returns what its SQL statement does: on given, awkward and empty tables."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
 from riskloom.plans import find_jobs
 from tests.comparing import assert_same_rows, open_tables
 
+TABLES = ["data_dir", "awkward_dir", "empty_dir"]
 # The table whose stored ids each generated id must exceed.
 ID_TABLES = {"transaction_id": "fact_transactions", "geo_area_id": "dim_geo_area", "alert_id": "alerts"}
 # Sends the awkward tables down the paths that large tables take: no broadcasts, and hot keys split.
@@ -29,19 +32,35 @@ def stated_jobs():
                 yield pytest.param(job, statements[name.upper() + suffix], bool(suffix), id=name)
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The jobs of all selected cases, a few at a time. On small tables they mostly wait, so they overlap well."""
+
+    def compute(job, session, folder):
+        return job(session, folder).toArrow()
+
+    sessions = {tables: spark.newSession() for tables in TABLES}
+    for name, value in EVERYTHING_IS_LARGE.items():
+        sessions["awkward_dir"].conf.set(name, value)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (job, tables): pool.submit(compute, job, sessions[tables], request.getfixturevalue(tables))
+        for job, tables in map(itemgetter("job", "tables"), cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize(("job", "statement", "generates_ids"), list(stated_jobs()))
-def test_job_equals_its_statement(spark, request, configure, tables, job, statement, generates_ids):
-    folder = request.getfixturevalue(tables)
-    if tables == "awkward_dir":
-        configure(EVERYTHING_IS_LARGE)
+def test_job_equals_its_statement(request, results, tables, job, statement, generates_ids):
     if tables == "empty_dir" and job.__name__ == "class_weight_candidates":
         with pytest.raises(ValueError, match="both classes"):
-            job(spark, folder)
+            results[job, tables].result()
         return
 
-    database = open_tables(folder)
-    actual, expected = job(spark, folder).toArrow(), database.sql(statement).to_arrow_table()
+    database = open_tables(request.getfixturevalue(tables))
+    actual, expected = results[job, tables].result(), database.sql(statement).to_arrow_table()
     if generates_ids:
         (column,) = set(actual.column_names) - set(expected.column_names)
         new_ids = [row[column] for row in actual.to_pylist() if is_new(row)]

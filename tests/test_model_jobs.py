@@ -1,6 +1,8 @@
 """The model jobs at full size on the given tables: held-out accuracy, and agreement with brute force."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,30 @@ def raw(data_dir):
     return pd.read_parquet(table_path(data_dir, "raw_transactions")).sort_values("source_row_id", ignore_index=True)
 
 
+@pytest.fixture(scope="module")
+def running(spark, data_dir, tmp_path_factory, request):
+    """The training jobs of all selected tests, started together because boosting leaves cores idle."""
+    pool, started = ThreadPoolExecutor(3), {}
+    for item in request.session.items:
+        if item.module is request.module and "result" in item.fixturenames:
+            job, folder = getattr(modelling, item.name.removeprefix("test_")), str(tmp_path_factory.mktemp("job"))
+            options = {"work_dir": folder} if "work_dir" in signature(job).parameters else {}
+            started[item.name] = pool.submit(job, spark, data_dir, **options), folder
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running, request):
+    """What the job that the test is named after returns."""
+    return running[request.node.name][0].result()
+
+
+@pytest.fixture
+def work_dir(running, request):
+    return running[request.node.name][1]
+
+
 def by_id(rows) -> pd.DataFrame:
     return rows.orderBy(rows.columns[0]).toPandas()
 
@@ -48,48 +74,47 @@ def test_stratified_split(spark, data_dir, raw, tmp_path):
     assert list(summary.itertuples()) == rows_of(read_published(spark, f"{tmp_path}/reports", "split_summary"))
 
 
-def test_batch_and_stream_scores_agree(spark, data_dir, tmp_path):
-    scored = by_id(modelling.train_classifier(spark, data_dir, str(tmp_path)))
+def test_train_classifier(spark, data_dir, result, work_dir):
+    scored = by_id(result)
     assert len(scored) == read_table(spark, data_dir, "scoring_transactions").count()
     assert_separates(scored)
-    streamed = by_id(streams.stream_score_transactions(spark, data_dir, str(tmp_path)))
+    streamed = by_id(streams.stream_score_transactions(spark, data_dir, work_dir))
     pd.testing.assert_frame_equal(streamed[scored.columns], scored)
     assert (streamed.flag_xgb == (streamed.risk_score >= 0.1621)).all()
 
 
-def test_score_batch(spark, data_dir):
-    appended = modelling.score_batch(spark, data_dir)
-    scored = appended.join(read_table(spark, data_dir, "fact_transactions"), FACT_KEY).toPandas()
+def test_score_batch(spark, data_dir, result):
+    scored = result.join(read_table(spark, data_dir, "fact_transactions"), FACT_KEY).toPandas()
     assert scored.transaction_id.is_unique
     assert len(scored) == integrity.scoring_audit(spark, data_dir).first().n_insertable
     assert (scored.flag_xgb == (scored.risk_score >= 0.1621)).all()
     assert_separates(scored)
 
 
-def test_search_class_weight(spark, data_dir, tmp_path):
-    results = by_id(modelling.search_class_weight(spark, data_dir, str(tmp_path)))
+def test_search_class_weight(spark, data_dir, result, work_dir):
+    results = by_id(result)
     assert results.pos_weight.tolist() == by_id(modelling.class_weight_candidates(spark, data_dir)).pos_weight.tolist()
-    scores = read_published(spark, f"{tmp_path}/model", "validation_scores").toPandas()
-    for result, (_, scored) in zip(results.itertuples(), scores.groupby("candidate_no"), strict=True):
+    scores = read_published(spark, f"{work_dir}/model", "validation_scores").toPandas()
+    for candidate, (_, scored) in zip(results.itertuples(), scores.groupby("candidate_no"), strict=True):
         costs = costs_along(QUICK_GRID, scored)
-        assert result.best_threshold == QUICK_GRID[costs.argmin()]
-        assert float(result.min_cost) == pytest.approx(costs.min())
-        assert result.fraud_median == pytest.approx(scored.risk_score[scored["class"] == 1].median())
+        assert candidate.best_threshold == QUICK_GRID[costs.argmin()]
+        assert float(candidate.min_cost) == pytest.approx(costs.min())
+        assert candidate.fraud_median == pytest.approx(scored.risk_score[scored["class"] == 1].median())
     (selected,) = results[results.is_selected].itertuples()
     assert selected.Index == results.min_cost.astype(float).idxmin()
     assert selected.n_val_fraud < 25 or selected.fn <= selected.n_val_fraud / 2
-    assert RiskModel.load(spark, f"{tmp_path}/model").pos_weight == selected.pos_weight
+    assert RiskModel.load(spark, f"{work_dir}/model").pos_weight == selected.pos_weight
 
 
-def test_boosting_progress(spark, data_dir):
-    progress = by_id(modelling.boosting_progress(spark, data_dir)).set_index("round_no")
+def test_boosting_progress(result):
+    progress = by_id(result).set_index("round_no")
     assert progress.index.tolist() == list(range(1, 101))
     assert np.isfinite(progress.validation_log_loss).all()
     assert 0 <= progress.train_log_loss[100] <= progress.train_log_loss[10] <= progress.train_log_loss[1] < math.log(2)
 
 
-def test_rolling_retrain_backtest(spark, data_dir, raw):
-    scored = modelling.rolling_retrain_backtest(spark, data_dir).toPandas()
+def test_rolling_retrain_backtest(raw, result):
+    scored = result.toPandas()
     weeks = (raw.delivery_date - raw.delivery_date.min()).map(lambda span: span.days // 7)[raw["class"].isin([0, 1])]
     assert len(scored) == (weeks >= scored.week_no.min()).sum() > 0
     for week_no, week in scored.groupby("week_no"):
@@ -98,9 +123,8 @@ def test_rolling_retrain_backtest(spark, data_dir, raw):
             assert_separates(week)
 
 
-def test_train_and_tune_model(spark, data_dir, raw, tmp_path):
-    scored = by_id(modelling.train_and_tune_model(spark, data_dir, str(tmp_path)))
-    scored = scored.merge(raw[["source_row_id", "amount"]])
+def test_train_and_tune_model(spark, data_dir, raw, result, work_dir):
+    scored = by_id(result).merge(raw[["source_row_id", "amount"]])
     test = scored[scored.split == "test"]
     assert_separates(test)
 
@@ -109,15 +133,15 @@ def test_train_and_tune_model(spark, data_dir, raw, tmp_path):
     assert set(scored.threshold) == {grid[acceptable].min()}
     assert (scored.flag_xgb == (scored.risk_score >= scored.threshold)).all()
 
-    folder = f"{tmp_path}/model"
+    folder = f"{work_dir}/model"
     assert read_published(spark, folder, "test_confusion_matrix").first().tp == test["class"][test.flag_xgb].sum()
     labelled = read_table(spark, data_dir, "raw_transactions").where("class IN (0, 1)")
     again = RiskModel.load(spark, folder).score(labelled)
     assert by_id(again).risk_score.tolist() == scored.risk_score.tolist()
 
 
-def test_anomaly_ensemble_run(spark, data_dir, raw, tmp_path):
-    rows = by_id(modelling.anomaly_ensemble_run(spark, data_dir, str(tmp_path))).merge(raw[["source_row_id", "amount"]])
+def test_anomaly_ensemble_run(spark, raw, result, work_dir):
+    rows = by_id(result).merge(raw[["source_row_id", "amount"]])
     assert len(rows) == raw["class"].isin([0, 1]).sum()
     for column in ("iforest_score", "iforest_flag", "lof_flag"):
         assert (rows[column].isna() == rows.flag_xgb).all()
@@ -128,13 +152,13 @@ def test_anomaly_ensemble_run(spark, data_dir, raw, tmp_path):
     anomalous = rows.iforest_flag.eq(True) | rows.lof_flag.eq(True)
     assert (rows.flag_ensemble == (rows.flag_xgb | (anomalous & (rows.amount.astype(float) < 50_000)))).all()
 
-    uplift = read_published(spark, f"{tmp_path}/anomalies", "test_uplift").first()
+    uplift = read_published(spark, f"{work_dir}/anomalies", "test_uplift").first()
     assert uplift.extra_tp + uplift.extra_fp == passed.flag_ensemble[passed.split == "test"].sum()
 
 
-def test_raw_to_investigation_queue(spark, data_dir, tmp_path):
-    queue = by_id(modelling.raw_to_investigation_queue(spark, data_dir, str(tmp_path)))
-    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+def test_raw_to_investigation_queue(spark, result, work_dir):
+    queue = by_id(result)
+    warehouse = Warehouse(spark, f"{work_dir}/warehouse")
     stored = warehouse.read(FACTS).join(warehouse.read(MODEL_SCORES), FACT_KEY).toPandas()
     assert len(stored) == warehouse.read(FACTS).count()
     stored["loss"] = stored.risk_score * stored.cost_if_fraud.astype(float)
