@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from riskloom.llm import (
     bpe,
     chat,
+    decontamination,
+    edit_fingerprints,
+    jaccard_join,
     license_scan,
     license_templates,
+    line_dedup,
     quality,
     secret_scan,
     sharding,
@@ -27,6 +31,17 @@ def _listed(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values.cast("array<string>"))), ",")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
+    return line_dedup.dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def edit_distance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's edit fingerprint, and its group of documents that are a few edits apart."""
+    groups = edit_fingerprints.edit_groups(_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.hex("fingerprint")))
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license labels and best similarity, and where the three base phrases stand in it."""
     scanned = license_scan.scan_licenses(_documents(spark, data_dir))
@@ -43,6 +58,19 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat a benchmark item, which items, and whether that contaminates it."""
+    found = decontamination.find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(_listed(F.col("item_ids")), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def token_report(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     tokenizer = bpe.Tokenizer(spark, bpe.read_ranks(ranks_path))
@@ -80,6 +108,11 @@ def shard_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored.select("doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its group at a Jaccard similarity of 0.75."""
+    return jaccard_join.similar_documents(_documents(spark, data_dir))
+
+
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations as training texts, with the spans that the loss is taken on."""
     records = read_table(spark, data_dir, "conversations").withColumn("record", chat.as_record("role", "text"))
