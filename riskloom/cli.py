@@ -26,7 +26,6 @@ from riskloom.warehouse.store import Warehouse
 
 Arguments = argparse.Namespace
 CSV_ROW_ID = "line_id"
-EXPORTED_VIEWS = ("daily_monitoring", "expected_loss", "investigation_queue")
 
 
 def create(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -59,19 +58,28 @@ def train(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score CSV files with a saved model, and append the scores to the warehouse, which may be a JDBC URL."""
-    run = scoring.ScoringRun(args.version, args.run_time)
+    rows, run = read_payments(spark, args.csv).rows, scoring.ScoringRun(args.version, args.run_time)
     if args.warehouse.startswith("jdbc:"):
         properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-        append, target = scoring.score_into_database, Database(spark, args.warehouse, properties)
-    else:
-        append, target = scoring.score_batch, catalog.open_existing(spark, args.warehouse)
-    return append(read_payments(spark, args.csv).rows, CSV_ROW_ID, args.model, target, run, args.threshold)
+        database = Database(spark, args.warehouse, properties)
+        return scoring.score_into_database(rows, CSV_ROW_ID, args.model, database, run, args.threshold).counts
+    warehouse = catalog.open_existing(spark, args.warehouse)
+    return scoring.score_batch(rows, CSV_ROW_ID, args.model, warehouse, run, args.threshold)
+
+
+def rescore(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score every stored payment with a saved model, and count how its decisions differ from the previous ones."""
+    warehouse, run = catalog.open_existing(spark, args.warehouse), scoring.ScoringRun(args.version, args.run_time)
+    scores = scoring.rescore_facts(args.model, warehouse, run, args.threshold)
+    return scores.groupBy("previous_flag", "flag_xgb").count().orderBy("previous_flag", "flag_xgb")
 
 
 def export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Export the three reports as CSV, and build the chart data from them."""
-    views = catalog.views(catalog.open_existing(spark, args.warehouse).snapshot())
-    reports = {name: views[f"v_{name}"] for name in EXPORTED_VIEWS}
+    snapshot = catalog.open_existing(spark, args.warehouse).snapshot()
+    views = catalog.views(snapshot)
+    reports = {name: views[f"v_{name}"] for name in ("daily_monitoring", "expected_loss")}
+    reports["investigation_queue"] = workflows.current_queue(snapshot)
     path = exports.export_reports(spark, f"{args.output}/reports", reports)
     charts = exports.chart_datasets(spark, f"{path}/daily_monitoring", f"{path}/expected_loss")
     publish_tables(spark, f"{args.output}/charts", charts)
@@ -86,8 +94,7 @@ def delete(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Query the warehouse's tables and views."""
-    catalog.register(catalog.open_existing(spark, args.warehouse))
-    return spark.sql(args.query)
+    return catalog.Reader(spark, args.warehouse).sql(args.query)
 
 
 def jobs(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -132,13 +139,14 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--trees", type=int, default=BOOSTING.n_trees)
     options.add_argument("--anomalies", metavar="FOLDER", help="also run the anomaly detectors, and report there")
     options.add_argument("--warehouse", help="with --anomalies: store the detectors' outputs in this warehouse")
-    options = command(score, "csv", "model", "warehouse")
-    options.add_argument("--threshold", type=float, help="default: the one saved with the model")
-    options.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="JSON with user, password and the like")
-    options.add_argument("--version", default=DEPLOYED_VERSION)
-    options.add_argument(
-        "--run-time", type=_instant, default=datetime.now(timezone.utc), help="repeat it to restart a run; default: now"
-    )
+    scoring_options = [command(score, "csv", "model", "warehouse"), command(rescore, "model", "warehouse")]
+    scoring_options[0].add_argument("--jdbc-properties", type=Path, metavar="FILE", help="JSON with user and password")
+    for options in scoring_options:
+        options.add_argument("--threshold", type=float, help="default: the one saved with the model")
+        options.add_argument("--version", default=DEPLOYED_VERSION)
+        options.add_argument(
+            "--run-time", type=_instant, default=datetime.now(timezone.utc), help="repeat it to restart; default: now"
+        )
     command(export, "warehouse", "output")
     command(delete, "requests", "warehouse")
     command(sql, "warehouse", "query")

@@ -1,5 +1,8 @@
 """Strict conversion of text. Spark's casts alone accept too much, such as `1d`, `0x1p3` or tabs around a number."""
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +15,15 @@ _NON_FINITE = r"(?i)\A *[+-]?(?:nan|inf|infinity) *\z"
 _CSV_FIELD = r'("(?:[^"]++|"")*+"[^,]*+|"(?s:.*)|[^,]*+),'
 _QUOTED = r'\A"(?:[^"]++|"")*+"\z'
 
+_JSON_TOKEN = re.compile(
+    r"""[ \t\r\n]*+(?:
+        (?P<string>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")
+        | (?P<scalar>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null)
+        | (?P<mark>.)
+    )""",
+    re.VERBOSE,
+)
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null."""
@@ -51,15 +63,42 @@ def parse_as(text: Column, kind: T.DataType) -> Column:
     raise TypeError(f"can't parse text as {kind.simpleString()}")
 
 
+def _follows_json_grammar(text: str) -> bool:
+    """Checks with a stack of what is still expected, so that neither depth nor length is limited."""
+    expected = ["value"]
+    for token in _JSON_TOKEN.finditer(text.rstrip(" \t\r\n")):
+        match expected.pop() if expected else None, token["mark"] or token.lastgroup:
+            case ("value" | "first element") as place, ("string" | "scalar" | "[" | "{") as start:
+                expected += ["more elements"] if place == "first element" else []
+                expected += {"[": ["first element"], "{": ["first key"]}.get(start, [])
+            case "key" | "first key", "string":
+                expected += ["more members", "value", "colon"]
+            case "more elements", ",":
+                expected += ["more elements", "value"]
+            case "more members", ",":
+                expected += ["key"]
+            case ("colon", ":") | ("first element" | "more elements", "]") | ("first key" | "more members", "}"):
+                pass
+            case _:
+                return False
+    return not expected
+
+
+def _recheck_json(texts: pa.Array) -> pa.Array:
+    return pa.array([None if text is None else _follows_json_grammar(text) for text in texts.to_pylist()], pa.bool_())
+
+
 def is_json(text: Column) -> Column:
     """True if `text` is exactly one strict JSON value, null for null.
 
     Spark's parser stops after the first value and ignores what follows. No trailing text is legal both after an
-    object's member and after an array's element, so the text must parse in both positions.
+    object's member and after an array's element, so the text must parse in both positions. That parser also gives up
+    on deep nesting and on long numbers and keys, so what it rejects is checked again without limits.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
     def parses_between(before: str, after: str) -> Column:
         return F.from_json(F.concat(F.lit(before), text, F.lit(after)), "broken string", strict)["broken"].isNull()
 
-    return F.when(text.isNotNull(), parses_between('{"v":', "}") & parses_between('{"v":[', "]}"))
+    rejected = F.when(~(parses_between('{"v":', "}") & parses_between('{"v":[', "]}")), text)
+    return F.coalesce(F.arrow_udf(_recheck_json, "boolean")(rejected), F.when(text.isNotNull(), True))

@@ -6,6 +6,7 @@ root, and a merge updates three leaves, so that a piece of n bytes takes O(n log
 
 A null or empty text has no tokens, and null or no ids decode to no bytes. Texts and pieces of any length are encoded
 whole. Special tokens are ordinary text. Rows are independent: repeated ones stay, and an empty table stays empty.
+Letters and numbers are those of the Unicode version that the `regex` package knows.
 """
 
 import base64
@@ -31,6 +32,8 @@ ID_TYPE = np.dtype("<u4")
 NO_RANK = (1 << 31) - 1
 # A task forgets the pieces it has merged once it knows so many.
 REMEMBERED_PIECES = 400_000
+# A chunk's pieces are Python strings, which take twelve times its size.
+CHUNK_BYTES = 1 << 20
 # So many leaves are worked on together, which keeps their trees in the processor's cache.
 LEAVES_AT_ONCE = 1 << 16
 
@@ -183,8 +186,19 @@ class Tokenizer:
     def encode(self, text: Column | str, packed: bool = False) -> Column:
         """A text's ids: an array, or if `packed` little-endian unsigned 32-bit integers, as data loaders read them."""
         vocabulary, pattern = self._vocabulary, self._pattern
-        result_type = "binary" if packed else "array<int>"
-        return map_chunks(text_or_empty(text), lambda: _encoder(vocabulary.value, pattern, packed), result_type)
+        ids_type = "binary" if packed else "array<int>"
+        return map_chunks(text_or_empty(text), lambda: _encoder(vocabulary.value, pattern, packed), ids_type, CHUNK_BYTES)
+
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A text's `ids` and what they are `decoded` to, in one Python worker where two columns would take two."""
+        vocabulary, pattern = self._vocabulary, self._pattern
+
+        def new_worker() -> Callable[[pa.Array], pa.Array]:
+            encode, decode = _encoder(vocabulary.value, pattern, packed), _decoder(vocabulary.value)
+            return lambda texts: pa.StructArray.from_arrays([ids := encode(texts), decode(ids)], ["ids", "decoded"])
+
+        result_type = f"struct<ids: {'binary' if packed else 'array<int>'}, decoded: binary>"
+        return map_chunks(text_or_empty(text), new_worker, result_type, CHUNK_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for, in either form. An id outside the vocabulary fails the job."""

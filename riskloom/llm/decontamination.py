@@ -64,12 +64,7 @@ def _extend(hits: DataFrame, guarantee: int, lengths: list[int]) -> DataFrame:
         hits.withColumn("start", F.explode(F.sequence("first_window", last_window)))
         .withColumn("length", F.explode(F.lit(lengths)))
         .where(F.col("start") + F.col("length") <= F.col("n_words"))
-        .select(
-            "key",
-            "n_words",
-            F.struct("start", (F.col("start") + F.col("length")).alias("end")).alias("span"),
-            _phrase("context", F.col("start") - F.col("first_window")),
-        )
+        .select("key", "n_words", "start", "length", _phrase("context", F.col("start") - F.col("first_window")))
     )
 
 
@@ -77,16 +72,13 @@ def _phrase(source: str, start: Column) -> Column:
     return F.array_join(F.slice(source, start + 1, F.col("length")), " ").alias("phrase")
 
 
-def _merge_spans(spans: Column) -> Column:
-    """Sorted spans of words, with those that overlap or touch made one."""
+def _runs(positions: str) -> Column:
+    """The `(start, end)` of each run of consecutive numbers in a sorted array."""
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end", F.greatest(last["end"], span["end"]))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_append(merged, span))
+    def edges(step: int) -> Column:
+        return F.filter(positions, lambda position, index: ~F.get(positions, index + step).eqNullSafe(position + step))
 
-    return F.aggregate(spans, F.array().cast("array<struct<start: int, end: int>>"), add)
+    return F.zip_with(edges(-1), edges(1), lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
 
 
 def _items(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -123,18 +115,20 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, window_words: int, min
         .select("item_id", _phrase("words", F.col("start")))
         .distinct()
     )
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    covered = F.transform(
+        F.collect_set(F.struct("start", "length")), lambda run: F.sequence(run["start"], run["start"] + run["length"] - 1)
+    )
     return (
         reduce(DataFrame.union, [candidates(*one) for one in passes])
         .join(windows, "phrase")
         .groupBy("key", "n_words")
         .agg(
-            _merge_spans(F.sort_array(F.collect_set("span"))).alias("spans"),
+            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
-        .withColumn("n_hit", n_hit)
+        .withColumns({"n_hit": F.size("hit").cast("long"), "spans": _runs("hit")})
         .withColumn("contaminated", 100 * F.col("n_hit") >= min_hit_percent * F.col("n_words").cast("long"))
-        .drop("n_words")
+        .drop("n_words", "hit")
     )
 
 

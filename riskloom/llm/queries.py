@@ -74,12 +74,12 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_report(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     tokenizer = bpe.Tokenizer(spark, bpe.read_ranks(ranks_path))
-    encoded = _documents(spark, data_dir).select("doc_id", tokenizer.encode("text", packed=True).alias("ids"))
+    encoded = _documents(spark, data_dir).select("doc_id", tokenizer.round_trip("text", packed=True).alias("tokens"))
     return encoded.select(
         "doc_id",
-        (F.length("ids") / bpe.ID_TYPE.itemsize).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length("tokens.ids") / bpe.ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

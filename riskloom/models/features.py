@@ -3,6 +3,7 @@
 Features are listed by name, so labels, ids, arrival times and earlier model outputs can't leak into them.
 """
 
+import json
 import math
 from dataclasses import astuple, dataclass
 
@@ -26,8 +27,6 @@ VALUE_FEATURES = [
 ]
 CATEGORIES = {"transaction_type": TRANSACTION_TYPES, "customer_type": CUSTOMER_TYPES}
 AREA_PREFIX = "geo_area_"
-# Every area widens every vector, so more than this means that the column holds something other than areas.
-MAX_AREAS = 10_000
 # In multiples of this, even the greatest double can be squared.
 _HUGE_UNIT = 2.0**600
 
@@ -42,21 +41,19 @@ def _number_sql(name: str) -> str:
 
 
 def count_areas(training: DataFrame) -> dict[str, int]:
-    """Rows per area, sorted by code point. The keys are the vocabulary of the one-hot encoding."""
-    counted = training.dropna(subset="geo_area").groupBy("geo_area").count().take(MAX_AREAS + 1)
-    if len(counted) > MAX_AREAS:
-        raise ValueError(f"geo_area has more than {MAX_AREAS} distinct values, too many for one feature each")
-    return dict(sorted(counted))
+    """Rows per area, sorted by code point. The keys are the one-hot vocabulary, which is as large as one vector."""
+    return dict(sorted(training.dropna(subset="geo_area").groupBy("geo_area").count().collect()))
 
 
-def _area_array(areas: list[str]) -> Column:
-    return F.lit(areas).cast("array<string>")
+def _constant_array(values: list, kind: str) -> Column:
+    """Sent as one JSON text, which the optimizer parses once. `lit` would call the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
 
 def encode_categories(payments: DataFrame, areas: list[str]) -> DataFrame:
     """Add a `_code` per category column, and `geo_one_hot` over `areas`: all zeros for a null or unseen area."""
     codes = {f"{name}_code": F.expr(_number_sql(name)) for name in CATEGORIES}
-    one_hot = F.transform(_area_array(areas), lambda area: area.eqNullSafe(F.col("geo_area")).cast("int"))
+    one_hot = F.transform(_constant_array(areas, "string"), lambda area: area.eqNullSafe(F.col("geo_area")).cast("int"))
     return payments.withColumns({**codes, "geo_one_hot": one_hot})
 
 
@@ -118,9 +115,9 @@ class FeatureScaler:
             number = f"double({_number_sql(feature.name) if feature.name in present else 'NULL'})"
             return f"if(abs({number}) < double('inf'), ({number} - {feature.mean!r}D) / {feature.scale!r}D, 0D)"
 
-        areas = _area_array([feature.name.removeprefix(AREA_PREFIX) for feature in indicators])
+        areas = _constant_array([feature.name.removeprefix(AREA_PREFIX) for feature in indicators], "string")
         area = F.col("geo_area") if "geo_area" in present else F.lit(None)
-        off, on = (F.lit([(value - f.mean) / f.scale for f in indicators]).cast("array<double>") for value in (0, 1))
+        off, on = (_constant_array([(value - f.mean) / f.scale for f in indicators], "double") for value in (0, 1))
         # The lambda also keeps this projection out of whole-stage code generation, where it would become one method
         # too large for the JVM to compile, and ten times slower.
         one_hot = F.transform(areas, lambda name, index: F.when(name == area, on[index]).otherwise(off[index]))

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from riskloom.session import checkpoint, max_broadcast_rows, rows_per_slice
 
-MAX_SALTED_KEYS = 1_000
 KEY_SAMPLE_FRACTION = 0.01
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether `table` has few enough rows to be broadcast. Reads no column and stops as soon as it has seen more."""
-    return table.offset(max_broadcast_rows(table.sparkSession)).isEmpty()
+    """Whether `table` has few enough rows to be broadcast.
+
+    It reads no column and shuffles nothing: partitions are scanned a few at a time, until there are too many rows.
+    """
+    limit = max_broadcast_rows(table.sparkSession)
+    return len(table.select().take(limit + 1)) <= limit
 
 
 def salt(spread_by: str, n_salts: Column | int) -> Column:
@@ -26,14 +29,16 @@ def every_salt(n_salts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), n_salts.cast("int") - 1))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", *, spread_by: str) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", *, spread_by: str, small: bool | None = None
+) -> DataFrame:
     """Join `rows`, whose keys may be very uneven, to a stored or checkpointed `table` with one row per key.
 
     A small table is broadcast. Otherwise a sample finds the hot keys, whose rows are spread by the column
     `spread_by` over copies of their table row. The sample only places rows; the result is that of a plain join.
-    `how` is `inner`, `left`, `semi` or `anti`.
+    `how` is `inner`, `left`, `semi` or `anti`. For several joins to one table, pass `is_small(table)` as `small`.
     """
-    if is_small(table):
+    if is_small(table) if small is None else small:
         return rows.join(F.broadcast(table), keys, how)
 
     sampled = rows.select(*keys).sample(KEY_SAMPLE_FRACTION, seed=0)
@@ -42,14 +47,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner
         sampled.groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .agg(F.ceil(F.count("*") / sampled_per_salt).alias("_n_salts"))
         .where("_n_salts > 1")
-        .orderBy(F.desc("_n_salts"))
-        .limit(MAX_SALTED_KEYS)
     )
     if hot_keys.isEmpty():
         return rows.join(table, keys, how)
+    hot_keys = F.broadcast(hot_keys) if is_small(hot_keys) else hot_keys
 
     def with_salt(side: DataFrame, value: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
+        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
         return marked.select(*side.columns, value.alias("_salt"))
 
     n_salts = F.coalesce("_n_salts", F.lit(1))

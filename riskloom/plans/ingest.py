@@ -33,7 +33,7 @@ def stage_csv_files(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def refused_csv_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The files that their sender has to correct, with the stage that refused them and their bad lines."""
+    """The files that their sender has to correct, with the stage, reason and lines that refused them."""
     warehouse = warehouse_over(spark, data_dir, work_dir)
     staging.stage_files(warehouse, _csv_folder(spark, data_dir))
     staging.load_staged(warehouse)

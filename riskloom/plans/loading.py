@@ -1,6 +1,7 @@
 """Creating the warehouse and loading raw payments into it."""
 
 from contextlib import suppress
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +9,17 @@ from pyspark.sql import functions as F
 from riskloom.functions.money import RISK_COLUMNS
 from riskloom.operators.integrity import mark_present
 from riskloom.operators.ranking import number_rows
+from riskloom.plans import integrity
 from riskloom.plans.workspace import warehouse_over, work_folder
 from riskloom.reports.fraud_rates import base_measures
 from riskloom.reports.loss import SEGMENT
 from riskloom.reports.payments import with_dimensions
 from riskloom.schemas import CUSTOMER
+from riskloom.session import checkpoint, concurrently
 from riskloom.sources.publishing import publish_tables
 from riskloom.sources.tables import read_table
 from riskloom.warehouse import catalog, daily_report, dimensions, loading, rules
-from riskloom.warehouse.tables import AREAS, CUSTOMERS, FACTS
+from riskloom.warehouse.tables import AREAS, CUSTOMERS, FACTS, STAGING
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +40,14 @@ def load_warehouse(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Load each daily delivery whole or not at all, and return the new facts with their dimensions.
 
     Rows without a customer, amount, class or area are dropped. Any other broken rule refuses the delivery. The table
-    `deliveries` records each verdict and the number of dropped rows.
+    `deliveries` records each verdict and the number of dropped rows. Facts of other deliveries are not returned.
     """
     warehouse = warehouse_over(spark, data_dir, work_dir, AREAS, CUSTOMERS, FACTS)
-    loading.load_deliveries(warehouse, loading.daily_deliveries(_raw(spark, data_dir)))
+    payments = loading.daily_deliveries(_raw(spark, data_dir))
+    loading.load_deliveries(warehouse, payments)
     after = warehouse.snapshot()
-    return with_dimensions(after.read_written(FACTS), after.read(AREAS), after.read(CUSTOMERS)).select(
+    loaded = loading.of_same_deliveries(after.read_written(FACTS), payments)
+    return with_dimensions(loaded, after.read(AREAS), after.read(CUSTOMERS)).select(
         "source_row_id",
         "transaction_id",
         "transaction_ts",
@@ -61,14 +66,16 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, work_dir: str |
     """
     warehouse = warehouse_over(spark, data_dir, work_dir, AREAS, CUSTOMERS, FACTS)
     payments = loading.daily_deliveries(_raw(spark, data_dir))
-    accepted = loading.judge_deliveries(payments).where("status = 'loaded'")
-    last_accepted = accepted.agg(F.max(F.to_date("delivery_id"))).first()[0]
-    if last_accepted is not None:
-        loading.load_deliveries(warehouse, payments.where(F.col("delivery_date") < last_accepted))
-        # What a killed job leaves behind: the delivery's files are written, but never published.
-        with suppress(InterruptedError), warehouse.transaction() as changes:
-            loading.write_deliveries(changes, payments.where(F.col("delivery_date") == last_accepted))
+    accepted = F.when(F.col("status") == "loaded", F.col("delivery_id"))
+    n_rows, last_accepted = loading.judge_deliveries(payments).agg(F.sum("n_rows"), F.max(accepted)).first()
+
+    def stop_in_last_accepted(verdicts: DataFrame) -> None:
+        """Leaves what a killed job would: the files of a group of deliveries, written but never published."""
+        if not verdicts.where(F.col("delivery_id") == last_accepted).isEmpty():
             raise InterruptedError
+
+    with suppress(InterruptedError):
+        loading.load_deliveries(warehouse, payments, (n_rows or 0) // 2 + 1, stop_in_last_accepted)
     loading.load_deliveries(warehouse, payments)
     loading.load_deliveries(warehouse, payments)
     report = loading.delivery_report(warehouse.snapshot())
@@ -115,14 +122,16 @@ def load_facts_with_quarantine(spark: SparkSession, data_dir: str, work_dir: str
     """
     folder = work_folder(spark, work_dir)
     warehouse = warehouse_over(spark, data_dir, folder, AREAS, CUSTOMERS, FACTS)
-    loading.load_with_quarantine(warehouse, _raw(spark, data_dir))
+    payments = _raw(spark, data_dir)
+    loading.load_with_quarantine(warehouse, payments)
     after = warehouse.snapshot()
     publish_tables(spark, f"{folder}/reports", {"rejections": loading.rejection_report(after)})
     loaded = after.read_written(FACTS).selectExpr(
-        "source_row_id", "'loaded' AS outcome", "transaction_ts", "transaction_date", "cost_if_fraud"
+        *loading.ROW_ORIGIN, "'loaded' AS outcome", "transaction_ts", "transaction_date", "cost_if_fraud"
     )
-    rejected = after.read(loading.REJECTED_PAYMENTS).select("source_row_id", "outcome", "reason")
-    return rejected.unionByName(loaded, allowMissingColumns=True)
+    rejected = loading.daily_deliveries(after.read(loading.REJECTED_PAYMENTS))
+    outcomes = rejected.select(*loading.ROW_ORIGIN, "outcome", "reason").unionByName(loaded, allowMissingColumns=True)
+    return outcomes.join(loading.daily_deliveries(payments), loading.ROW_ORIGIN, "semi").drop("delivery_id")
 
 
 def merge_new_facts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -146,5 +155,22 @@ def refresh_daily_monitoring(spark: SparkSession, data_dir: str, work_dir: str |
     warehouse = warehouse_over(spark, data_dir, work_dir, FACTS)
     daily_report.rebuild_daily_report(warehouse)
     daily_report.merge_deliveries(warehouse, _raw(spark, data_dir))
-    restatements = warehouse.read(daily_report.RESTATEMENTS)
+    restatements = daily_report.read_restatements(warehouse.snapshot())
     return restatements.select("delivery_date", "transaction_date", "n_added", *base_measures())
+
+
+def operate_warehouse(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run six separate jobs on one lasting warehouse, and give the control totals of its relations after each.
+
+    The jobs create it, append scores, detector outputs and alerts, delete facts and load payments. They share only
+    its location, and after each a session that wrote nothing queries the tables and views by name.
+    """
+    folder = work_folder(spark, work_dir)
+    appends = [integrity.append_model_scores, integrity.append_anomaly_scores, integrity.append_alerts]
+    totals = []
+    for step_no, job in enumerate([create_warehouse, *appends, integrity.cascade_delete, load_warehouse], 1):
+        job(spark, data_dir, folder)
+        found = catalog.Reader(spark, f"{folder}/warehouse").control_totals()
+        totals.append(found.where(F.col("relation_name") != STAGING.name).select(F.lit(step_no).alias("step_no"), "*"))
+    # Each query keeps the state in which it was asked, so all of them can run together.
+    return reduce(DataFrame.union, concurrently(spark, [partial(checkpoint, step) for step in totals]))

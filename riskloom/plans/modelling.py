@@ -14,7 +14,7 @@ from riskloom.plans.workspace import RUN_TIME, warehouse_over, work_folder
 from riskloom.reports import payments
 from riskloom.sources.publishing import new_edition, publish_tables, read_published, write_tables
 from riskloom.sources.tables import read_table
-from riskloom.warehouse.tables import FACTS, MODEL_SCORES
+from riskloom.warehouse.tables import AREAS, CUSTOMERS, FACTS, MODEL_SCORES
 from riskloom.workflows import QueueWorkflow
 
 RAW_ID = "source_row_id"
@@ -170,6 +170,18 @@ def score_batch(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     return warehouse.snapshot().read_written(MODEL_SCORES).where(run.owns_row())
 
 
+def rescore_warehouse(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Roll a newly trained model out over all stored payments, and show each score beside the previous one.
+
+    It needs none of the original files: the features come from the facts and their dimensions.
+    """
+    folder = work_folder(spark, work_dir)
+    TrainingSet.prepare(_raw(spark, data_dir), RAW_ID).fit().save(spark, f"{folder}/model")
+    warehouse = warehouse_over(spark, data_dir, folder, AREAS, CUSTOMERS, FACTS, MODEL_SCORES)
+    run = scoring.ScoringRun(DEPLOYED_VERSION, RUN_TIME)
+    return scoring.rescore_facts(f"{folder}/model", warehouse, run, DEPLOYED_THRESHOLD)
+
+
 def raw_to_investigation_queue(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Everything from raw payments to the analysts' queue, in an empty warehouse.
 

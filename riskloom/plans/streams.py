@@ -16,6 +16,7 @@ from riskloom.sources.tables import read_table
 from riskloom.streaming import matching, payments, scores
 from riskloom.streaming.runner import run_available, stream_table
 from riskloom.warehouse.daily_report import read_daily_report
+from riskloom.warehouse.loading import daily_deliveries, of_same_deliveries
 from riskloom.warehouse.tables import AREAS, CUSTOMERS, FACTS, MODEL_SCORES
 
 
@@ -25,8 +26,8 @@ def stream_load_facts(spark: SparkSession, data_dir: str, work_dir: str | None =
     warehouse = warehouse_over(spark, data_dir, folder, AREAS, CUSTOMERS, FACTS)
     arriving = stream_table(spark, data_dir, "raw_transactions", folder)
     run_available(payments.load_facts(arriving, warehouse), f"{folder}/checkpoint")
-    after = warehouse.snapshot()
-    return with_area(after.read_written(FACTS), after.read(AREAS)).select(
+    after, offered = warehouse.snapshot(), daily_deliveries(read_table(spark, data_dir, "raw_transactions"))
+    return with_area(of_same_deliveries(after.read_written(FACTS), offered), after.read(AREAS)).select(
         "source_row_id",
         "transaction_id",
         "transaction_ts",

@@ -8,13 +8,12 @@ from riskloom.functions.decisions import classifier_flag, expected_loss_aed, hol
 from riskloom.functions.labels import segment_label, transaction_label
 from riskloom.functions.money import money_sum
 from riskloom.operators.histogram import histogram
-from riskloom.operators.history import with_latest_score
-from riskloom.operators.joins import is_small
+from riskloom.operators.history import latest_per_fact, with_latest_score
 from riskloom.operators.ranking import top_k
 from riskloom.reports.fraud_rates import CONTROLS
 from riskloom.reports.payments import with_area
-from riskloom.schemas import COMPONENTS, FACT_KEY, MODEL_SCORE, RUN_KEY
-from riskloom.session import checkpoint, max_broadcast_rows
+from riskloom.schemas import FACT_KEY, MODEL_SCORE, RUN_KEY
+from riskloom.session import materialize
 
 SEGMENT = ["geo_area_name", *CONTROLS]
 _PRICED_FIRST_PER_PLACE = 20
@@ -26,7 +25,11 @@ def latest_scores(facts: DataFrame, scores: DataFrame) -> DataFrame:
 
 def expected_loss(facts: DataFrame, areas: DataFrame, scores: DataFrame, *carried: str) -> DataFrame:
     """One row per scored fact, flagged or not. `carried` names further columns of the facts to keep."""
-    return with_area(with_latest_score(facts, scores), areas).select(
+    return _priced(with_latest_score(facts, scores), areas, *carried)
+
+
+def _priced(scored_facts: DataFrame, areas: DataFrame, *carried: str) -> DataFrame:
+    return with_area(scored_facts, areas).select(
         *FACT_KEY,
         "transaction_ts",
         "customer_id",
@@ -42,38 +45,26 @@ def expected_loss(facts: DataFrame, areas: DataFrame, scores: DataFrame, *carrie
     )
 
 
-def greatest_losses(facts: DataFrame, areas: DataFrame, scores: DataFrame, k: int, costs: Costs = COSTS) -> DataFrame:
+def greatest_losses(
+    facts: DataFrame, areas: DataFrame, scores: DataFrame, k: int, *carried: str, costs: Costs = COSTS
+) -> DataFrame:
     """Rows of `expected_loss` that are sure to include the `k` greatest, as a rule without shuffling the history.
 
     No score exceeds 1, so no loss exceeds its payment's cost. The largest payments are priced first, and the
     `k`-th of their losses rules out every payment that costs less. All the others are priced, however many.
     `costs` must be those that the facts were priced with.
     """
-    if is_small(facts):
-        return expected_loss(facts, areas, scores)
-    few = max_broadcast_rows(facts.sparkSession)
-    # Amounts in bands that double in width, so there are 40 bands at most.
-    band_start = F.expr("bigint(pow(2, floor(log2(greatest(double(amount), 0) + 1))) - 1)")
-    band_sizes = dict(facts.groupBy(band_start).count().collect())
-
-    def n_facts_from(amount: int) -> int:
-        return sum(size for start, size in band_sizes.items() if 2 * start + 1 > amount)
-
-    def losses_from(amount: int) -> DataFrame:
-        large = facts.where(F.col("amount") >= amount)
-        if n_facts_from(amount) > few:
-            return expected_loss(large, areas, scores)
-        large = checkpoint(large.drop(*COMPONENTS))
-        their_scores = scores.join(F.broadcast(large.select(*FACT_KEY)), FACT_KEY, "semi")
-        return checkpoint(expected_loss(large, areas, their_scores))
-
-    first_cut = max((start for start in band_sizes if n_facts_from(start) >= k * _PRICED_FIRST_PER_PLACE), default=0)
-    if n_facts_from(first_cut) <= few:
-        largest = losses_from(first_cut)
-        if kth := largest.orderBy(F.desc("expected_loss_aed")).offset(k - 1).first():
-            safe_cut = int(kth.expected_loss_aed / float(costs.fraud_multiplier)) - 1
-            return largest if safe_cut >= first_cut else losses_from(safe_cut)
-    return expected_loss(facts, areas, scores)
+    described = ["transaction_ts", "customer_id", "geo_area_id", *CONTROLS, "amount", "cost_if_fraud", *carried]
+    facts = facts.select(*FACT_KEY, *described)
+
+    def losses_of(chosen: DataFrame) -> DataFrame:
+        return _priced(latest_per_fact(scores.join(chosen, FACT_KEY)), areas, *carried)
+
+    largest = F.broadcast(facts.orderBy(F.desc("amount"), "transaction_id").limit(k * _PRICED_FIRST_PER_PLACE))
+    kth = losses_of(largest).select("expected_loss_aed").orderBy(F.desc("expected_loss_aed")).offset(k - 1).first()
+    least_amount = int(kth.expected_loss_aed / float(costs.fraud_multiplier)) - 1 if kth else 0
+    # Once the contenders are written Spark knows their size, and broadcasts them if they are few.
+    return losses_of(materialize(facts.where(F.col("amount") >= least_amount), "queue-contenders"))
 
 
 def top_segments(losses: DataFrame, k: int = 15) -> DataFrame:

@@ -21,6 +21,14 @@ def with_dimensions(facts: DataFrame, areas: DataFrame, customers: DataFrame) ->
     return lookup(with_area(facts, areas), attributes, ["customer_id"], spread_by="transaction_id")
 
 
+def as_payments(facts: DataFrame, areas: DataFrame, customers: DataFrame) -> DataFrame:
+    """Facts with the columns that they had as payments. What a dimension lacks is null."""
+    for dimension, key in ((areas, "geo_area_id"), (customers.select(*CUSTOMER.names), "customer_id")):
+        facts = lookup(facts, dimension, [key], "left", spread_by="transaction_id")
+    controls = {name: F.col(name).cast("smallint") for name in ("is_3ds", "is_tokenized")}
+    return facts.withColumns({"geo_area": F.col("geo_area_name"), "time_days": F.col("time_seconds") / 86_400, **controls})
+
+
 def profile(payments: DataFrame) -> DataFrame:
     """One row on the size of a data set, its frauds and its high-value payments."""
     n_labelled, n_fraud = F.count_if(F.col("class").isin(0, 1)), F.count_if("is_fraud")

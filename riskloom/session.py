@@ -44,6 +44,21 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.riskloom.rowsPerSlice", "200000"))
 
 
+def rows_per_commit(spark: SparkSession) -> int:
+    """About how many rows a load publishes at a time, and so the most work that a stop can cost."""
+    return int(spark.conf.get("spark.riskloom.rowsPerCommit", "500000000"))
+
+
+def files_per_commit(spark: SparkSession) -> int:
+    """The most delivered files that are staged at a time."""
+    return int(spark.conf.get("spark.riskloom.filesPerCommit", "10000"))
+
+
+def bytes_per_batch(spark: SparkSession) -> int:
+    """The most bytes of a stored table that a stream takes in one batch, unless a single file is larger."""
+    return int(spark.conf.get("spark.riskloom.bytesPerBatch", str(16 << 30)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which all executors reach and none takes with it."""
     context = spark.sparkContext

@@ -16,8 +16,9 @@ from pyspark.sql.types import DataType
 from riskloom.functions.parsing import csv_fields, parse_as
 from riskloom.operators.integrity import first_failure
 from riskloom.operators.joins import lookup
+from riskloom.operators.ranking import running_totals
 from riskloom.schemas import PAYMENT, PAYMENT_HEADERS
-from riskloom.session import checkpoint, local_table, materialize, rows_per_slice
+from riskloom.session import checkpoint, materialize, rows_per_slice
 from riskloom.sources.publishing import full_path
 
 FILE_COLUMNS = ["file_id", "file_name"]
@@ -53,16 +54,16 @@ class CsvFolder:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        self._listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
         depth = re.sub(_FILE_SYSTEM, "", full_path(spark, folder)).rstrip("/").count("/")
         self._prefix = f"{_FILE_SYSTEM}(?:/[^/]+){{0,{depth}}}/"
 
     def files(self) -> DataFrame:
-        """`file_id` and `file_name` of each delivered file, without opening any."""
-        paths = local_table(self._text.sparkSession, [(path,) for path in self._text.inputFiles()], "path string")
-        return paths.withColumns(self._identity(F.col("path"))).drop("path").distinct()
+        """`file_id` and `file_name` of each delivered file that is not empty, without opening any."""
+        return self._listing.withColumns(self._identity(F.col("_metadata.file_path"))).select(*FILE_COLUMNS).distinct()
 
     def lines(self, only_files: list[str] | None = None, parse: Callable | None = None) -> DataFrame:
-        """One row per line: its file, `path`, `line_no` within that path, `line_id` and `fields`.
+        """One row per line: its file, `path`, `line_no` within the file, `is_header`, `line_id` and `fields`.
 
         A task that reads the middle of a file can't know its line numbers. So lines are first written with their
         order within their block, and the sizes of the earlier blocks are added. `parse` may reduce them before that.
@@ -82,17 +83,24 @@ class CsvFolder:
         return self._numbered(materialize(parse(lines) if parse else lines, "csv-lines"))
 
     def _numbered(self, lines: DataFrame) -> DataFrame:
-        # One row per block, which is no more than the list of splits that Spark itself holds.
         blocks = lines.groupBy("path", "block").agg(F.count("*").alias("size"), F.max("place").alias("last"))
-        counted_over = {
-            "line_no": Window.partitionBy("path").orderBy("block"),
-            "line_id": Window.orderBy(*FILE_COLUMNS, "path", "block"),
-        }
-        shifts = blocks.withColumns(self._identity(F.col("path"))).withColumns(
-            {name: F.sum("size").over(window) - F.col("last") for name, window in counted_over.items()}
+        blocks = checkpoint(blocks.withColumns(self._identity(F.col("path"))))
+        # Shorter paths first puts part 2 of a file before its part 10.
+        in_order = [F.length("path"), "path", "block"]
+        in_file = Window.partitionBy("file_name").orderBy(*in_order)
+        repeated_headers = F.count_if(F.col("block") == 0).over(in_file) - 1
+        shifts = running_totals(blocks, [*FILE_COLUMNS, *in_order], {"n_so_far": F.col("size")}).select(
+            "path",
+            "block",
+            *FILE_COLUMNS,
+            (F.col("n_so_far") - F.col("last")).alias("line_id"),
+            (F.sum("size").over(in_file) - repeated_headers - F.col("last")).alias("line_no"),
+            F.when(F.col("block") == 0, F.col("last") - F.col("size") + 1).alias("header_place"),
         )
-        placed = lookup(lines, checkpoint(shifts.drop("size", "last")), ["path", "block"], spread_by="place")
-        return placed.withColumns({name: F.col(name) + F.col("place") for name in counted_over}).drop("block", "place")
+        placed = lookup(lines, checkpoint(shifts), ["path", "block"], spread_by="place")
+        numbers = {name: F.col(name) + F.col("place") for name in ("line_id", "line_no")}
+        is_header = F.col("place").eqNullSafe(F.col("header_place"))
+        return placed.withColumns({**numbers, "is_header": is_header}).drop("block", "place", "header_place")
 
     def _identity(self, path: Column) -> dict[str, Column]:
         name = F.url_decode(F.replace(F.regexp_replace(path, self._prefix, ""), F.lit("+"), F.lit("%2B")))
@@ -135,7 +143,7 @@ def read_by_position(delivered: CsvFolder, only_files: list[str] | None = None)
     def parse(lines: DataFrame) -> DataFrame:
         return _with_payment_columns(lines).withColumn("problem", problem).drop("fields")
 
-    return delivered.lines(only_files, parse).where("line_no > 1")
+    return delivered.lines(only_files, parse).where("NOT is_header")
 
 
 @dataclass(frozen=True)
@@ -152,8 +160,8 @@ def read_named_fields(spark: SparkSession, folder: str, names: list[str]) -> Csv
     """
     lines = CsvFolder(spark, folder).lines()
     positions = F.transform(F.lit(names), lambda name: F.array_position("fields", name).cast("int") - 1)
-    headers = lines.where("line_no = 1").select("path", F.size("fields").alias("width"), positions.alias("positions"))
-    body = lookup(lines.where("line_no > 1"), checkpoint(headers), ["path"], spread_by="line_id")
+    headers = lines.where("is_header").select("path", F.size("fields").alias("width"), positions.alias("positions"))
+    body = lookup(lines.where("NOT is_header"), checkpoint(headers), ["path"], spread_by="line_id")
     fits = (F.size("fields") == F.col("width")) & (F.col("fields") != F.array(F.lit("")))
     wanted = F.transform("positions", lambda position: F.get("fields", position))
     return CsvRows(

@@ -28,7 +28,7 @@ class Manifests:
 
     def latest(self) -> tuple[int, dict]:
         """The current version and its content; `(0, {})` if nothing was published."""
-        version = self._latest_version()
+        version = self.latest_version()
         if version == 0:
             return 0, {}
         stream = self._files.open(self._file(version))
@@ -48,7 +48,7 @@ class Manifests:
         if self._exists(version) or not self._files.rename(draft, self._file(version)):
             raise ConcurrentWriteError(f"{self._file(version)} was published by another job")
 
-    def _latest_version(self) -> int:
+    def latest_version(self) -> int:
         """Versions have no gaps, so doubling and bisecting finds the last one without listing them all."""
         found, missing = 0, 1
         while self._exists(missing):

@@ -1,24 +1,30 @@
 """Matching scoring rows to facts while both are still arriving.
 
 Either side may come first by any delay. A stream-stream join would keep every key in the state store for ever, and
-a hot key in one task. Here the keys seen so far are Parquet tables, of which a batch reads only its own time span.
+a hot key in one task. Here the keys seen so far are a table divided by day. A batch reads only its own days, and
+shuffles only the rows that have one of its keys.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.config import TIME_ORIGIN
+from riskloom.functions.event_time import with_event_time
 from riskloom.operators.integrity import all_present
-from riskloom.operators.joins import join_many_to_many
-from riskloom.schemas import AMOUNT, BIGINT, DOUBLE, FACT_ID, FACT_KEY, PAYMENT_KEY, schema_of
+from riskloom.operators.joins import join_many_to_many, lookup
+from riskloom.schemas import AMOUNT, BIGINT, DATE, DOUBLE, FACT_ID, FACT_KEY, PAYMENT_KEY, schema_of
+from riskloom.session import checkpoint
 from riskloom.streaming.runner import into_warehouse
-from riskloom.warehouse.bridge import within_time_span
-from riskloom.warehouse.store import Table, Transaction, Warehouse
+from riskloom.warehouse.store import DATE_COLUMN, Table, Transaction, Warehouse, dates_of
 
 MATCHES = Table("scoring_matches", schema_of(schema_of(scoring_row_id=BIGINT), FACT_ID))
-# A row of either stream: `scoring_row_id` is null for a fact, and the fact's key for a scoring row.
+# A row of either stream: `scoring_row_id` is null for a fact, and the fact's id and date for a scoring row.
+# `transaction_date` is the day of `time_seconds`, so that equal keys always lie in the same folder.
 SEEN_KEYS = Table(
-    "seen_payment_keys", schema_of(MATCHES.schema, time_seconds=DOUBLE, customer_id=BIGINT, amount=AMOUNT)
+    "seen_payment_keys",
+    schema_of(MATCHES.schema, fact_date=DATE, time_seconds=DOUBLE, customer_id=BIGINT, amount=AMOUNT),
+    by_date=True,
 )
 
 
@@ -31,9 +37,15 @@ def match_streams(scoring_rows: DataFrame, facts: DataFrame, warehouse: Warehous
 
 
 def _match_batch(changes: Transaction, batch: DataFrame) -> None:
-    seen = changes.read(SEEN_KEYS)
-    new = changes.append(SEEN_KEYS, batch)
-    both = within_time_span(seen, new).withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+    dated = with_event_time(batch.withColumnRenamed(DATE_COLUMN, "fact_date"))
+    new = checkpoint(dated.withColumn(DATE_COLUMN, F.coalesce(DATE_COLUMN, F.lit(TIME_ORIGIN.date()))).to(SEEN_KEYS.schema))
+    new_keys = checkpoint(new.select(*PAYMENT_KEY).distinct())
+    seen = changes.read(SEEN_KEYS, dates_of(new)).withColumn("own_id", F.coalesce("scoring_row_id", "transaction_id"))
+    seen = checkpoint(lookup(seen, new_keys, PAYMENT_KEY, "semi", spread_by="own_id").select(*new.columns))
+    changes.append(SEEN_KEYS, new)
+
+    both = seen.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+    both = both.withColumn(DATE_COLUMN, F.col("fact_date"))
     # `with_new_row` is part of the join key: new rows meet all facts, earlier rows only the new facts.
     rows = both.dropna(subset="scoring_row_id").selectExpr("scoring_row_id", *PAYMENT_KEY, "is_new AS with_new_row")
     facts = both.where("scoring_row_id IS NULL").selectExpr(

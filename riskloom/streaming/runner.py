@@ -4,14 +4,15 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.session import rows_per_slice
+from riskloom.session import bytes_per_batch, rows_per_slice
 from riskloom.sources.publishing import current_edition, has_edition, new_edition
 from riskloom.sources.tables import read_table, table_path
 from riskloom.warehouse.store import Transaction, Warehouse
 
-REPLAY_BATCHES = 3
+MIN_BATCHES = 3
 
 
 def stream_table(
@@ -20,24 +21,24 @@ def stream_table(
     name: str,
     work_dir: str,
     columns: Sequence[str] = ("*",),
-    n_batches: int = REPLAY_BATCHES,
+    min_batches: int = MIN_BATCHES,
 ) -> DataFrame:
-    """The `columns` of a data folder's table, as a stream that delivers all rows in about `n_batches` batches.
+    """The `columns` of a data folder's table, as a stream whose batches hold up to `spark.riskloom.bytesPerBatch`.
 
-    A table of many files is streamed where it lies. One of too few files is scattered over new ones in `work_dir`,
-    only once, so that a restarted stream finds the files it knows.
+    A small table still comes in about `min_batches` batches. If it has fewer files than that, it is scattered over new
+    ones in `work_dir`, only once, so that a restarted stream finds the files it knows.
     """
     table, path = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
-    if len(table.inputFiles()) < n_batches:
+    if len(table.inputFiles()) < min_batches:
         arrivals = f"{work_dir}/arrivals/{name}"
         if not has_edition(spark, arrivals):
-            files_per_batch = table.count() // (n_batches * rows_per_slice(spark)) + 1
+            files_per_batch = table.count() // (min_batches * rows_per_slice(spark)) + 1
             with new_edition(spark, arrivals) as scattered:
-                table.repartition(n_batches * files_per_batch).write.parquet(scattered)
+                table.repartition(min_batches * files_per_batch).write.parquet(scattered)
         path = current_edition(spark, arrivals)
-    n_files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / n_batches))
-    return reader.parquet(path)
+    n_files, largest = spark.read.load(path, "binaryFile").agg(F.count("*"), F.max("length")).first()
+    batch_bytes = min(bytes_per_batch(spark), largest * math.ceil(n_files / min_batches))
+    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def into_warehouse(

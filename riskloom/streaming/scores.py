@@ -1,34 +1,37 @@
 """Streams of scores: each payment's latest score, and the investigation queue that follows from them.
 
 A score can replace one of any age, so the state is as large as the fact table. It is kept in tables divided by
-date, not in the state store, and a batch reads and rewrites only the dates that it touches.
+date, not in the state store, and a batch reads only the dates that it touches and writes only what it changes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.config import QUEUE_SIZE
-from riskloom.operators.history import latest_per_fact, newest_first
+from riskloom.operators.history import newest_first
 from riskloom.operators.integrity import all_present, first_failure, orphans
 from riskloom.operators.joins import lookup
-from riskloom.operators.ranking import first_per_group, top_k_per_group
-from riskloom.reports.loss import expected_loss, latest_scores
-from riskloom.reports.queue import QUEUE_COLUMNS, investigation_queue, queue_order
+from riskloom.operators.ranking import first_per_group
+from riskloom.reports.loss import expected_loss, greatest_losses, latest_scores
+from riskloom.reports.queue import QUEUE_COLUMNS, investigation_queue
 from riskloom.schemas import BOOLEAN, FACT_KEY, INCOMING_SCORE, MODEL_SCORE, QUEUE, STRING, schema_of
 from riskloom.session import checkpoint, concurrently
 from riskloom.streaming.runner import into_warehouse
 from riskloom.warehouse.rules import has_valid_score
 from riskloom.warehouse.score_runs import with_own_flag
-from riskloom.warehouse.store import DATE_COLUMN, Table, Transaction, Warehouse, dates_of, is_among
+from riskloom.warehouse.store import Table, Transaction, Warehouse, dates_of
 from riskloom.warehouse.tables import AREAS, FACTS, MODEL_SCORES
 
-LATEST_SCORES = Table("latest_scores", schema_of(MODEL_SCORE, is_incoming=BOOLEAN), by_date=True)
+LATEST_SCORES = Table("latest_scores", schema_of(MODEL_SCORE, is_incoming=BOOLEAN), by_date=True, key=(*FACT_KEY,))
 REJECTED_SCORES = Table("rejected_scores", schema_of(INCOMING_SCORE, reason=STRING), sparse=True)
-QUEUE_SCORES = Table("queue_scores", MODEL_SCORE, by_date=True)
-DAILY_QUEUES = Table("daily_queues", QUEUE, sparse=True)
+QUEUE_SCORES = Table("queue_scores", MODEL_SCORE, by_date=True, key=(*FACT_KEY,))
+QUEUE_RESERVE = Table("queue_reserve", QUEUE)
 LIVE_QUEUE = Table("live_queue", QUEUE)
 
+RESERVE_PER_PLACE = 4
+_RESERVE_HOLDS_ALL = "the queue's reserve holds every scored payment"
+
 
 def merge_latest_scores(incoming: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `latest_scores` current, starting from the stored history. Invalid rows go to `rejected_scores`."""
@@ -44,33 +47,64 @@ def _merge_scores(changes: Transaction, batch: DataFrame) -> None:
     reason = first_failure(
         {"invalid_score": has_valid_score(), "unknown_transaction": all_present(FACT_KEY) & F.col("n_rows").isNull()}
     )
-    judged = lookup(batch, checkpoint(unknown), FACT_KEY, "left", spread_by="risk_score").withColumn("reason", reason)
+    # Repeated rows differ in nothing but their place in the batch.
+    placed = batch.withColumn("place", F.monotonically_increasing_id())
+    judged = lookup(placed, checkpoint(unknown), FACT_KEY, "left", spread_by="place").withColumn("reason", reason)
     valid = with_own_flag(judged.where("reason IS NULL")).select(*MODEL_SCORE.names, F.lit(True).alias("is_incoming"))
+    # A total order, so that neither the order of arrival nor repeats can change the winner.
+    precedence = [*newest_first(), F.asc("is_incoming"), F.desc("risk_score"), F.desc("threshold_used")]
+    concurrently(
+        changes.spark,
+        [
+            lambda: _upsert_winners(changes, LATEST_SCORES, valid, precedence),
+            lambda: changes.append(REJECTED_SCORES, judged.dropna(subset="reason")),
+        ],
+    )
 
-    def merge_valid() -> None:
-        dates = dates_of(valid)
-        # A total order, so that neither the order of arrival nor repeats can change the winner.
-        precedence = [*newest_first(), F.asc("is_incoming"), F.desc("risk_score"), F.desc("threshold_used")]
-        winners = first_per_group(changes.read(LATEST_SCORES, dates).union(valid), FACT_KEY, precedence)
-        changes.replace_dates(LATEST_SCORES, dates, winners)
 
-    concurrently(changes.spark, [merge_valid, lambda: changes.append(REJECTED_SCORES, judged.dropna(subset="reason"))])
+def _upsert_winners(changes: Transaction, table: Table, scores: DataFrame, precedence: list[Column]) -> DataFrame:
+    """Store and return those of `scores` that beat their fact's stored score."""
+    arriving = checkpoint(first_per_group(scores.select(*table.schema.names), FACT_KEY, precedence))
+    stored = changes.read_keys(table, arriving, dates_of(arriving))
+    both = stored.withColumn("is_new", F.lit(False)).union(arriving.withColumn("is_new", F.lit(True)))
+    winners = checkpoint(first_per_group(both, FACT_KEY, [*precedence, "is_new"]).where("is_new").drop("is_new"))
+    changes.upsert(table, winners)
+    return winners
 
 
 def maintain_queue(scores: DataFrame, warehouse: Warehouse, size: int = QUEUE_SIZE) -> DataStreamWriter:
     """Publish a complete `live_queue` after every batch of scores.
 
-    A lowered score lets a payment from outside the queue back in, so the queue alone isn't enough state. Each date
-    keeps its own queue; those of the touched dates are rebuilt, and the overall queue is the best of them all.
+    A lowered score lets a payment from outside the queue back in, so a longer queue is kept in reserve (Yi et al.
+    2003). A batch prices only the payments that it changes. All are ranked afresh only when the reserve runs short.
     """
 
     def update(changes: Transaction, batch: DataFrame) -> None:
-        dates = dates_of(batch)
-        merged = changes.read(QUEUE_SCORES, dates).unionByName(batch.select(*MODEL_SCORE.names))
-        changes.replace_dates(QUEUE_SCORES, dates, latest_per_fact(merged))
-        losses = expected_loss(changes.read(FACTS, dates), changes.read(AREAS), changes.read(QUEUE_SCORES, dates))
-        rebuilt = top_k_per_group(losses.select(*QUEUE_COLUMNS), [DATE_COLUMN], queue_order(), size, "queue_rank")
-        changes.replace(DAILY_QUEUES, changes.read(DAILY_QUEUES).where(~is_among(dates)).unionByName(rebuilt))
-        changes.replace(LIVE_QUEUE, investigation_queue(changes.read(DAILY_QUEUES), size))
+        reserve_size = RESERVE_PER_PLACE * size
+        holds_all = changes.marks.get(_RESERVE_HOLDS_ALL, not changes.holds_files(QUEUE_SCORES))
+        changed = _upsert_winners(changes, QUEUE_SCORES, batch, newest_first())
+        reserve = checkpoint(investigation_queue(_known_leaders(changes, changed, holds_all), reserve_size))
+        if not holds_all and reserve.count() < size:
+            tables = map(changes.read, (FACTS, AREAS, QUEUE_SCORES))
+            losses = greatest_losses(*tables, reserve_size, costs=warehouse.costs)
+            reserve, holds_all = checkpoint(investigation_queue(losses, reserve_size)), True
+        changes.marks[_RESERVE_HOLDS_ALL] = holds_all and reserve.count() < reserve_size
+        changes.replace(QUEUE_RESERVE, reserve)
+        changes.replace(LIVE_QUEUE, reserve.where(F.col("queue_rank") <= size))
 
     return into_warehouse(scores, warehouse, update)
+
+
+def _known_leaders(changes: Transaction, changed: DataFrame, holds_all: bool) -> DataFrame:
+    """The payments that now stand no lower than the reserve's last did, and so above all those that it left out."""
+    reserve, keys = changes.read(QUEUE_RESERVE), changed.select(*FACT_KEY)
+    facts = lookup(changes.read(FACTS, dates_of(changed)), keys, FACT_KEY, "semi", spread_by="transaction_id")
+    repriced = expected_loss(facts, changes.read(AREAS), changed)
+    leaders = reserve.join(keys, FACT_KEY, "anti").select(*QUEUE_COLUMNS).union(repriced.select(*QUEUE_COLUMNS))
+    if holds_all:
+        return leaders
+    standing = F.struct("expected_loss_aed", "risk_score", F.bitwise_not("transaction_id").alias("id_reversed"))
+    last = reserve.agg(F.min(standing)).first()[0]
+    if last is None:
+        return leaders.limit(0)
+    return leaders.where(standing >= F.struct(*(F.lit(value).alias(name) for name, value in last.asDict().items())))

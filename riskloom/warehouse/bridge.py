@@ -1,37 +1,65 @@
 """The scoring bridge: finding the stored facts behind payment rows that carry no transaction id."""
 
 import math
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.event_time import has_event_time, with_event_time
 from riskloom.operators.integrity import all_present
 from riskloom.operators.joins import count_sides, join_many_to_many
 from riskloom.schemas import FACT_KEY, PAYMENT_KEY
+from riskloom.warehouse.store import DATE_COLUMN, Transaction, dates_of
+from riskloom.warehouse.tables import FACTS
 
 BRIDGE_COLUMNS = [*FACT_KEY, *PAYMENT_KEY, "transaction_type", "geo_area_id"]
+DATES_FOLLOW_TIMES = "the dates of all facts follow from their times"
+# Beyond so many spans of time, the closest are joined, which reads more facts but keeps the filter short.
+MAX_SPANS = 32
 
 
 def scoring_bridge(facts: DataFrame) -> DataFrame:
     return facts.select(*BRIDGE_COLUMNS)
 
 
-def within_time_span(facts: DataFrame, payments: DataFrame) -> DataFrame:
-    """Leave out facts that are too early or too late to match any of `payments`.
+def on_same_days(facts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Leave out the facts of days on which none of `payments` was made.
 
-    A file covers days and the warehouse years. The filter reaches the scan, which skips the other years' row groups.
+    A file covers days and the warehouse years. The filter reaches the scan, which skips the other days' row groups.
+    Times outside the calendar are spans of their own, so that they widen no other.
     """
-    earliest, latest = payments.agg(F.min("time_seconds"), F.max("time_seconds")).first()
-    if earliest is None:
-        return facts.limit(0)
-    if not (math.isfinite(earliest) and math.isfinite(latest)):
-        return facts
-    return facts.where(F.col("time_seconds").between(earliest, latest))
+    seconds = F.col("time_seconds")
+    day = F.when(has_event_time(), F.floor(seconds / 86_400))
+    found = payments.where(seconds.isNotNull()).groupBy(day, F.sign(seconds)).agg(F.min(seconds), F.max(seconds)).collect()
+    spans = sorted((first, last) for _, _, first, last in found if not math.isnan(first))
+    widest_gaps = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])[: MAX_SPANS - 1]
+    cuts = sorted({0, *widest_gaps, len(spans)})
+    in_spans = [seconds.between(spans[start][0], spans[stop - 1][1]) for start, stop in pairwise(cuts)]
+    near = facts.where(reduce(or_, in_spans, F.lit(False)))
+    # No file statistics tell of NaN, so as part of the same filter it would keep all of it from the scan.
+    return near if len(spans) == len(found) else near.union(facts.where(F.isnan(seconds)))
+
+
+def read_matchable_facts(changes: Transaction, payments: DataFrame) -> DataFrame:
+    """The facts of the dates on which `payments` were made. Other dates' folders are not even listed.
+
+    Loads derive each date from the time. That imported facts agree is checked once; if they don't, all dates are read.
+    """
+    origin = changes.warehouse.time_origin
+    if DATES_FOLLOW_TIMES not in changes.marks:
+        derived = with_event_time(changes.read(FACTS).withColumnRenamed(DATE_COLUMN, "stored_date"), origin)
+        changes.marks[DATES_FOLLOW_TIMES] = derived.where(f"NOT stored_date <=> {DATE_COLUMN}").isEmpty()
+    if changes.marks[DATES_FOLLOW_TIMES]:
+        return changes.read(FACTS, dates_of(with_event_time(payments, origin)))
+    return on_same_days(changes.read(FACTS), payments)
 
 
 def match_rows(payments: DataFrame, facts: DataFrame, row_id: str) -> DataFrame:
     """One row per payment row and fact with equal time, customer and amount; `is_ambiguous` unless one to one."""
-    bridge = scoring_bridge(within_time_span(facts, payments))
+    bridge = scoring_bridge(on_same_days(facts, payments))
     pairs = join_many_to_many(payments.select(row_id, *PAYMENT_KEY), bridge, PAYMENT_KEY, row_id, "transaction_id")
     return pairs.select(row_id, *BRIDGE_COLUMNS, F.expr("n_left > 1 OR n_right > 1").alias("is_ambiguous"))
 

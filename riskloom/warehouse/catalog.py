@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.reports import fraud_rates, loss, queue
+from riskloom.schemas import MONEY_SUM, PAYMENT
 from riskloom.session import concurrently
 from riskloom.sources.tables import read_table, table_path
-from riskloom.warehouse.bridge import scoring_bridge
-from riskloom.warehouse.store import Snapshot, Table, Warehouse
-from riskloom.warehouse.tables import AREAS, CUSTOMERS, FACTS, MODEL_SCORES, STAR_SCHEMA, STORED_TABLES
+from riskloom.warehouse.bridge import DATES_FOLLOW_TIMES, scoring_bridge
+from riskloom.warehouse.store import Snapshot, Table, Transaction, Warehouse
+from riskloom.warehouse.tables import AREAS, CUSTOMERS, FACTS, MODEL_SCORES, STAGING, STAR_SCHEMA, STORED_TABLES
 
 
 def create(warehouse: Warehouse, reset: bool = False) -> None:
@@ -39,7 +40,8 @@ def import_tables(warehouse: Warehouse, data_dir: str, tables: Sequence[Table] =
         empty = [table for table in tables if not changes.holds_files(table) and _imported(table) not in changes.marks]
         copies = [partial(changes.append, table, read_table(spark, data_dir, table.name)) for table in empty]
         concurrently(spark, copies)
-        changes.marks.update({_imported(table): True for table in empty})
+        for table in empty:
+            _note_import(changes, table)
 
 
 def link_tables(warehouse: Warehouse, data_dir: str, tables: Sequence[Table] = STORED_TABLES) -> None:
@@ -48,7 +50,13 @@ def link_tables(warehouse: Warehouse, data_dir: str, tables: Sequence[Table] = S
         for table in tables:
             if not changes.holds_files(table) and _imported(table) not in changes.marks:
                 changes.link(table, table_path(data_dir, table.name))
-                changes.marks[_imported(table)] = True
+                _note_import(changes, table)
+
+
+def _note_import(changes: Transaction, table: Table) -> None:
+    changes.marks[_imported(table)] = True
+    if table is FACTS:
+        changes.marks.pop(DATES_FOLLOW_TIMES, None)
 
 
 def _imported(table: Table) -> str:
@@ -74,14 +82,20 @@ def views(snapshot: Snapshot) -> dict[str, DataFrame]:
 def register(warehouse: Warehouse) -> dict[str, str]:
     """Register the seven tables and eight views with the session, and return each name's kind.
 
-    They follow every change made through `warehouse`. Call this again to see changes made by other applications.
+    They follow every change that any job of this application makes there. A `Reader` also follows other applications.
     """
+    warehouse.follow(_show)
+    return _show(warehouse)
+
+
+def _show(warehouse: Warehouse) -> dict[str, str]:
     snapshot = warehouse.snapshot()
-    relations = {"table": {table.name: snapshot.read(table) for table in STAR_SCHEMA}, "view": views(snapshot)}
+    tables = {table.name: snapshot.read(table) for table in STAR_SCHEMA}
+    tables[STAGING.name] = tables[STAGING.name].select(*PAYMENT.names)
+    relations = {"table": tables, "view": views(snapshot)}
     for named in relations.values():
         for name, rows in named.items():
             rows.createOrReplaceTempView(name)
-    warehouse.on_commit = register
     return {name: kind for kind, named in relations.items() for name in named}
 
 
@@ -94,3 +108,41 @@ def inventory(warehouse: Warehouse) -> DataFrame:
         for name, kind in register(warehouse).items()
     ]
     return reduce(DataFrame.union, counts)
+
+
+class Reader:
+    """SQL by name on the warehouse at `root`. Each query sees all that was published before it, by any application."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        # A session of its own keeps the names apart from those of other warehouses.
+        self._warehouse = open_existing(spark.newSession(), root)
+        self._version, self._kinds = 0, {}
+
+    def relations(self) -> dict[str, str]:
+        """The name and kind of each table and view."""
+        version = self._warehouse.version()
+        if version != self._version:
+            self._version, self._kinds = version, _show(self._warehouse)
+        return self._kinds
+
+    def sql(self, query: str) -> DataFrame:
+        self.relations()
+        return self._warehouse.spark.sql(query)
+
+    def control_totals(self) -> DataFrame:
+        """Per `relation_name`: `n_rows`, `total_amount` and `total_score`, by which two states are reconciled."""
+
+        def totals(name: str) -> DataFrame:
+            rows = self.sql(f"TABLE {name}")
+
+            def total(*choices: str) -> Column:
+                return next((F.sum(column) for column in choices if column in rows.columns), F.lit(None))
+
+            return rows.agg(
+                F.lit(name).alias("relation_name"),
+                F.count("*").alias("n_rows"),
+                total("amount", "total_amount").cast(MONEY_SUM).alias("total_amount"),
+                total("risk_score").cast("double").alias("total_score"),
+            )
+
+        return reduce(DataFrame.union, map(totals, self.relations()))

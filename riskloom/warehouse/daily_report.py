@@ -10,7 +10,8 @@ from riskloom.functions.event_time import with_event_time
 from riskloom.functions.money import with_risk_columns
 from riskloom.reports.fraud_rates import TOTALS, add_up, daily_measures, totals
 from riskloom.schemas import BIGINT, DATE, MONEY_SUM, schema_of
-from riskloom.session import checkpoint
+from riskloom.session import checkpoint, concurrently
+from riskloom.warehouse.loading import RECEIVED_ROWS, daily_deliveries, not_among
 from riskloom.warehouse.rules import is_loadable
 from riskloom.warehouse.store import Snapshot, Table, Warehouse
 from riskloom.warehouse.tables import FACTS
@@ -19,32 +20,46 @@ DAILY_TOTALS = Table(
     "daily_totals",
     schema_of(transaction_date=DATE, n_tx=BIGINT, n_fraud=BIGINT, amount_sum=MONEY_SUM, fraud_sum=MONEY_SUM),
 )
-# A date's totals as they stood after each delivery that added to it.
-RESTATEMENTS = Table("daily_restatements", schema_of(DAILY_TOTALS.schema, delivery_date=DATE, n_added=BIGINT))
+# What each delivery added to each date, and the rows that the report holds already.
+DAILY_ADDITIONS = Table("daily_additions", schema_of(DAILY_TOTALS.schema, delivery_date=DATE))
+REPORTED_ROWS = Table("reported_rows", RECEIVED_ROWS.schema)
 
 
 def read_daily_report(snapshot: Snapshot) -> DataFrame:
     return daily_measures(snapshot.read(DAILY_TOTALS))
 
 
+def read_restatements(snapshot: Snapshot) -> DataFrame:
+    """A date's totals as they stood after each delivery that gave it `n_added` payments."""
+    added = add_up(snapshot.read(DAILY_ADDITIONS), ["delivery_date", "transaction_date"])
+    final = snapshot.read(DAILY_TOTALS).withColumnsRenamed({name: f"final_{name}" for name in TOTALS})
+    from_here_on = Window.partitionBy("transaction_date").orderBy(F.desc("delivery_date"))
+    back_then = {name: F.col(f"final_{name}") - F.sum(name).over(from_here_on) + F.col(name) for name in TOTALS}
+    return added.join(final, "transaction_date").withColumns({"n_added": F.col("n_tx"), **back_then})
+
+
 def rebuild_daily_report(warehouse: Warehouse) -> None:
     """Compute the report from all stored facts, and start its restatements afresh."""
     with warehouse.transaction() as changes:
         changes.replace(DAILY_TOTALS, totals(changes.read(FACTS), ["transaction_date"]))
-        changes.truncate(RESTATEMENTS)
+        changes.replace(REPORTED_ROWS, changes.read_written(FACTS).where("delivery_id IS NOT NULL"))
+        changes.truncate(DAILY_ADDITIONS)
 
 
 def merge_deliveries(warehouse: Warehouse, payments: DataFrame) -> None:
-    """Add the loadable payments of the deliveries that aren't in the report yet, and record how each restates it."""
-    loadable = with_event_time(payments.where(is_loadable(warehouse.time_origin)), warehouse.time_origin)
-    delivered = totals(with_risk_columns(loadable, warehouse.costs), ["delivery_date", "transaction_date"])
+    """Add the loadable payments that aren't in the report yet, also where their delivery came in part before."""
     with warehouse.transaction() as changes:
-        added = checkpoint(delivered.join(changes.read(RESTATEMENTS), "delivery_date", "anti"))
+        loadable = daily_deliveries(payments.where(is_loadable(warehouse.time_origin)))
+        new = with_event_time(not_among(loadable, changes.read(REPORTED_ROWS)), warehouse.time_origin)
+        added = checkpoint(totals(with_risk_columns(new, warehouse.costs), ["delivery_date", "transaction_date"]))
         if added.isEmpty():
             return
-        # The stored totals have no delivery date, so they come first in each date's running sum.
-        steps = changes.read(DAILY_TOTALS).unionByName(added, allowMissingColumns=True)
-        so_far = Window.partitionBy("transaction_date").orderBy("delivery_date")
-        restated = steps.withColumns({"n_added": F.col("n_tx"), **{name: F.sum(name).over(so_far) for name in TOTALS}})
-        changes.append(RESTATEMENTS, restated.where("delivery_date IS NOT NULL"))
-        changes.replace(DAILY_TOTALS, add_up(steps, ["transaction_date"]))
+        merged = add_up(changes.read(DAILY_TOTALS).unionByName(added.drop("delivery_date")), ["transaction_date"])
+        concurrently(
+            changes.spark,
+            [
+                lambda: changes.append(REPORTED_ROWS, new),
+                lambda: changes.append(DAILY_ADDITIONS, added),
+                lambda: changes.replace(DAILY_TOTALS, merged),
+            ],
+        )

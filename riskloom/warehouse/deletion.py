@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import is_small, lookup
 from riskloom.schemas import FACT_KEY
 from riskloom.session import checkpoint, concurrently, local_table
 from riskloom.warehouse.store import Table, Warehouse, dates_of
@@ -18,21 +18,22 @@ def delete_facts(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     or an alert without its fact.
     """
     keys = checkpoint(requests.select(*FACT_KEY).dropna().distinct())
-    requested_dates = dates_of(keys)
+    requested_dates, few_keys = dates_of(keys), is_small(keys)
     tables = (FACTS, *FACT_CHILDREN)
 
     with warehouse.transaction() as changes:
 
         def delete_from(table: Table) -> int:
-            spread_by = table.id_column or "scored_at"
-            doomed = lookup(changes.read(table, requested_dates), keys, FACT_KEY, "semi", spread_by=spread_by)
-            deleted_per_date = dates_of(doomed)
+            def requested(dates: dict[str, int], how: str) -> DataFrame:
+                rows, spread_by = changes.read(table, dates), table.id_column or "scored_at"
+                return lookup(rows, keys, FACT_KEY, how, spread_by=spread_by, small=few_keys)
+
+            deleted_per_date = dates_of(requested(requested_dates, "semi"))
             if deleted_per_date:
                 if table.id_column:
                     # Noted before the rows go, so that their ids are never given out again.
                     changes.last_id(table)
-                kept = lookup(changes.read(table, deleted_per_date), keys, FACT_KEY, "anti", spread_by=spread_by)
-                changes.replace_dates(table, deleted_per_date, kept)
+                changes.replace_dates(table, deleted_per_date, requested(deleted_per_date, "anti"))
             return sum(deleted_per_date.values())
 
         deleted = concurrently(warehouse.spark, [partial(delete_from, table) for table in tables])

@@ -35,15 +35,10 @@ def upsert_customers(
     newest_first = [F.desc(name) for name in arrival]
     newest = first_per_group(payments.where(has_valid_customer()), ["customer_id"], newest_first)
     newest = checkpoint(newest.to(CUSTOMERS.schema))
-    if newest.isEmpty():
-        return
-
-    def stored(how: str) -> DataFrame:
-        named = newest.select("customer_id")
-        return lookup(changes.read(CUSTOMERS), named, ["customer_id"], how, spread_by="customer_id")
-
-    merged = first_per_group(newest.union(stored("semi")), ["customer_id"], newest_first) if keep_newer else newest
-    changes.replace(CUSTOMERS, stored("anti").union(merged))
+    if keep_newer:
+        known = newest.union(changes.read_keys(CUSTOMERS, newest))
+        newest = checkpoint(first_per_group(known, ["customer_id"], newest_first))
+    changes.upsert(CUSTOMERS, newest)
 
 
 def set_aside_invalid_customers(changes: Transaction, payments: DataFrame) -> None:

@@ -1,34 +1,42 @@
 """Three ways to turn payments into facts: by whole deliveries, row by row with a quarantine, or as a merge."""
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import TIME_ORIGIN
 from riskloom.functions.event_time import with_event_time
 from riskloom.functions.money import money_sum
 from riskloom.operators.joins import lookup
-from riskloom.operators.ranking import first_per_group
+from riskloom.operators.ranking import first_per_group, running_totals
 from riskloom.schemas import BIGINT, PAYMENT_KEY, RAW_PAYMENT, STRING, schema_of
-from riskloom.session import checkpoint, concurrently, materialize
+from riskloom.session import checkpoint, concurrently, materialize, rows_per_commit
 from riskloom.warehouse import rules
-from riskloom.warehouse.bridge import within_time_span
+from riskloom.warehouse.bridge import read_matchable_facts
 from riskloom.warehouse.dimensions import ARRIVAL_ORDER, add_areas, upsert_customers
 from riskloom.warehouse.store import Snapshot, Table, Transaction, Warehouse
 from riskloom.warehouse.tables import AREAS, FACTS
 
+ROW_ORIGIN = ["delivery_id", "source_row_id"]
+
+# One row for each form in which a delivery was offered; `row_digest` tells them apart. At most one is loaded.
 DELIVERIES = Table(
     "deliveries",
-    schema_of(delivery_id=STRING, status=STRING, failed_stage=STRING, n_rows=BIGINT, n_dropped=BIGINT),
+    schema_of(
+        delivery_id=STRING, status=STRING, failed_stage=STRING, n_rows=BIGINT, n_dropped=BIGINT, row_digest=BIGINT
+    ),
 )
+# Every row that was loaded, dropped or quarantined. Unlike the facts, it also remembers those deleted since.
+RECEIVED_ROWS = Table("received_rows", schema_of(delivery_id=STRING, source_row_id=BIGINT))
 REJECTED_PAYMENTS = Table("rejected_payments", schema_of(RAW_PAYMENT, outcome=STRING, reason=STRING), sparse=True)
 
 
 def daily_deliveries(payments: DataFrame) -> DataFrame:
     """Treat each `delivery_date` as one delivery: add its name `delivery_id` and its position `delivery_no`."""
     day = F.col("delivery_date")
-    return payments.withColumns({"delivery_id": day.cast("string"), "delivery_no": F.unix_date(day)})
+    return payments.withColumns({"delivery_id": day.cast("string"), "delivery_no": day})
 
 
 def store_payments(
@@ -52,51 +60,140 @@ def store_payments(
     return concurrently(changes.spark, [write_facts, write_customers])[0]
 
 
-def judge_deliveries(payments: DataFrame, origin: datetime = TIME_ORIGIN) -> DataFrame:
-    """Per `delivery_id`: its `status`, the first `failed_stage`, `n_rows` and `n_dropped`, all in one scan."""
-    named = F.col("customer_id").isNotNull()
-    # Valid attributes as one number: a customer has two variants exactly if the least and the greatest differ.
-    variant = F.when(rules.has_valid_customer(), F.col("age") * 2 + (F.col("customer_type") == "LOCAL").cast("int"))
-    per_customer = payments.groupBy("delivery_id", "customer_id").agg(
+def _row_counts() -> list[Column]:
+    return [
         F.count("*").alias("n_rows"),
         F.count_if(~rules.is_kept()).alias("n_dropped"),
+        F.bit_xor(F.xxhash64("source_row_id")).alias("row_digest"),
+    ]
+
+
+def _added_row_counts() -> list[Column]:
+    return [*(F.sum(name).alias(name) for name in ("n_rows", "n_dropped")), F.bit_xor("row_digest").alias("row_digest")]
+
+
+def _customer_variant() -> Column:
+    """Valid attributes as one number: a customer has two variants exactly if the least and the greatest differ."""
+    return F.when(rules.has_valid_customer(), F.col("age") * 2 + (F.col("customer_type") == "LOCAL").cast("int"))
+
+
+def judge_deliveries(payments: DataFrame, origin: datetime = TIME_ORIGIN) -> DataFrame:
+    """Per `delivery_id`: its `status`, the first `failed_stage` and the counts of its rows, all in one scan."""
+    named = F.col("customer_id").isNotNull()
+    variant = _customer_variant()
+    per_customer = payments.groupBy("delivery_id", "delivery_no", "customer_id").agg(
+        *_row_counts(),
         F.bool_or(rules.staging_violation().isNotNull()).alias("staging"),
         (F.bool_or(named & variant.isNull()) | (F.min(variant) != F.max(variant))).alias("customer"),
         F.bool_or(rules.is_kept() & ~rules.is_loadable(origin)).alias("fact"),
     )
     failed_stage = F.coalesce(*(F.when(F.bool_or(stage), stage) for stage in ("staging", "customer", "fact")))
-    return per_customer.groupBy("delivery_id").agg(
+    return per_customer.groupBy("delivery_id", "delivery_no").agg(
         F.when(failed_stage.isNull(), "loaded").otherwise("refused").alias("status"),
         failed_stage.alias("failed_stage"),
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_dropped").alias("n_dropped"),
+        *_added_row_counts(),
     )
 
 
-def _of_deliveries(payments: DataFrame, deliveries: DataFrame, how: str) -> DataFrame:
-    return lookup(payments, deliveries.select("delivery_id"), ["delivery_id"], how, spread_by="source_row_id")
+def explain_refusals(payments: DataFrame, verdicts: DataFrame, place: str, origin: datetime = TIME_ORIGIN) -> DataFrame:
+    """Per refused `delivery_id`: the `n_bad` rows that break its stage, the `first_bad` by `place`, and its `reason`.
 
+    Where a customer is described in several ways, all of those rows are bad.
+    """
+    refused = verdicts.where("status = 'refused'").select("delivery_id", "failed_stage")
+    stage, variant = F.col("failed_stage"), _customer_variant()
+    broken = F.concat(F.lit("invalid "), rules.stage_violation(stage, origin))
+    is_conflict = (stage == "customer") & (F.min(variant) != F.max(variant))
+
+    def problem(count: Column, first: Column, reason: Column) -> Column:
+        return F.struct(count.alias("n_bad"), first.alias("first_bad"), reason.alias("reason"))
+
+    broken_place, described_place = (F.when(value.isNotNull(), F.col(place)) for value in (broken, variant))
+    problems = F.array(
+        problem(F.count(broken), F.min(broken_place), F.min_by(broken, broken_place)),
+        F.when(is_conflict, problem(F.count(variant), F.min(described_place), F.lit("conflicting customer"))),
+    )
+    return (
+        lookup(payments, refused, ["delivery_id"], spread_by="source_row_id")
+        .groupBy("delivery_id", "failed_stage", "customer_id")
+        .agg(problems.alias("problems"))
+        .select("delivery_id", F.inline("problems"))
+        .groupBy("delivery_id")
+        .agg(problem(F.sum("n_bad"), F.min("first_bad"), F.min_by("reason", "first_bad")).alias("problem"))
+        .select("delivery_id", "problem.*")
+    )
 
-def write_deliveries(changes: Transaction, payments: DataFrame) -> None:
-    """Judge the deliveries that the warehouse has no record of, store the accepted ones and record them all.
 
-    No verdict depends on another delivery, so any number of them are loaded in the same few passes. The outcome
-    equals that of loading them one by one in `delivery_no` order.
+def _of_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    return lookup(rows, deliveries.select("delivery_id"), ["delivery_id"], "semi", spread_by="source_row_id")
+
+
+def of_same_deliveries(rows: DataFrame, payments: DataFrame) -> DataFrame:
+    """Those of `rows` that came with one of the deliveries of `payments`."""
+    return _of_deliveries(rows, checkpoint(payments.select("delivery_id").distinct()))
+
+
+def not_among(payments: DataFrame, handled: DataFrame) -> DataFrame:
+    """The payments whose delivery and row id are not in `handled`. If all deliveries are new, nothing is shuffled."""
+    known = of_same_deliveries(handled, payments)
+    return payments if known.isEmpty() else materialize(payments.join(known, ROW_ORIGIN, "anti"), "new-rows")
+
+
+def _new_verdicts(snapshot: Snapshot, payments: DataFrame) -> DataFrame:
+    """Verdicts on the deliveries that were not offered with the same rows before.
+
+    No verdict depends on another delivery, so one scan judges them all. A delivery that was loaded and now comes with
+    other rows cannot be loaded whole, and is refused as `changed`; `load_with_quarantine` takes its new rows.
     """
-    pending = _of_deliveries(payments, changes.read(DELIVERIES), "anti")
-    verdicts = checkpoint(judge_deliveries(pending, changes.warehouse.time_origin))
-    accepted = verdicts.where("status = 'loaded'")
+    record = snapshot.read(DELIVERIES)
+    changed = record.where("status = 'loaded'").selectExpr("delivery_id", "'refused' AS again", "'changed' AS change")
+    return (
+        judge_deliveries(payments, snapshot.warehouse.time_origin)
+        .join(record, ["delivery_id", "n_rows", "row_digest"], "anti")
+        .join(changed, "delivery_id", "left")
+        .withColumns({"status": F.coalesce("again", "status"), "failed_stage": F.coalesce("change", "failed_stage")})
+        .drop("again", "change")
+    )
+
+
+def _carry_out(changes: Transaction, payments: DataFrame, verdicts: DataFrame) -> None:
+    """Record the verdicts and store the accepted deliveries, as if one by one in `delivery_no` order."""
+    accepted, writes = verdicts.where("status = 'loaded'"), [lambda: changes.append(DELIVERIES, verdicts)]
     if not accepted.isEmpty():
-        arrival = ("delivery_no", "delivery_id", "source_row_id")
-        store_payments(changes, _of_deliveries(payments, accepted, "semi"), arrival)
+        rows, arrival = _of_deliveries(payments, accepted), ("delivery_no", *ROW_ORIGIN)
+        writes += [lambda: store_payments(changes, rows, arrival), lambda: changes.append(RECEIVED_ROWS, rows)]
+    concurrently(changes.spark, writes)
+
+
+def write_deliveries(changes: Transaction, payments: DataFrame) -> None:
+    """Like `load_deliveries`, within one transaction of the caller's."""
+    verdicts = checkpoint(_new_verdicts(changes, payments))
     if not verdicts.isEmpty():
-        changes.append(DELIVERIES, verdicts)
+        _carry_out(changes, payments, verdicts)
 
 
-def load_deliveries(warehouse: Warehouse, payments: DataFrame) -> None:
-    """Load each delivery whole or not at all. Safe to repeat after a stop: recorded deliveries are skipped."""
-    with warehouse.transaction() as changes:
-        write_deliveries(changes, payments)
+def load_deliveries(
+    warehouse: Warehouse,
+    payments: DataFrame,
+    group_rows: int | None = None,
+    before_commit: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Load each delivery whole or not at all. Safe to repeat after a stop: recorded deliveries are skipped.
+
+    Deliveries are published in order, in groups of about `group_rows` rows, so a stop keeps the groups before it.
+    `before_commit` gets a group's verdicts once its files are written, and may raise to keep them unpublished.
+    """
+    verdicts = checkpoint(_new_verdicts(warehouse.snapshot(), payments))
+    counted = running_totals(verdicts, ["delivery_no", "delivery_id"], {"n_so_far": F.col("n_rows")})
+    group = F.expr(f"(n_so_far - n_rows) div {group_rows or rows_per_commit(warehouse.spark)}")
+    grouped, position = checkpoint(counted.withColumn("group", group)), F.col("delivery_no")
+    for number, first, last in sorted(grouped.groupBy("group").agg(F.min(position), F.max(position)).collect()):
+        own = grouped.where(F.col("group") == number)
+        with warehouse.transaction() as changes:
+            # The range reaches the scan, which skips the other groups' row groups.
+            _carry_out(changes, payments.where(position.isNull() | position.between(first, last)), own)
+            if before_commit:
+                before_commit(own)
 
 
 def delivery_report(snapshot: Snapshot) -> DataFrame:
@@ -104,9 +201,9 @@ def delivery_report(snapshot: Snapshot) -> DataFrame:
     stored = (
         snapshot.read_written(FACTS)
         .groupBy("delivery_id")
-        .agg(F.count("*").alias("n_facts"), money_sum("amount").alias("total_amount"))
+        .agg(F.lit("loaded").alias("status"), F.count("*").alias("n_facts"), money_sum("amount").alias("total_amount"))
     )
-    report = snapshot.read(DELIVERIES).join(stored, "delivery_id", "left")
+    report = snapshot.read(DELIVERIES).drop("row_digest").join(stored, ["delivery_id", "status"], "left")
     return report.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("n_facts", "total_amount")})
 
 
@@ -119,20 +216,23 @@ def load_rows(changes: Transaction, payments: DataFrame, keep_newer: bool = Fals
         [
             lambda: store_payments(changes, loadable, keep_newer=keep_newer),
             lambda: changes.append(REJECTED_PAYMENTS, rules.rejected_payments(payments, origin)),
+            lambda: changes.append(RECEIVED_ROWS, daily_deliveries(payments)),
         ],
     )
 
 
 def load_with_quarantine(warehouse: Warehouse, payments: DataFrame) -> None:
-    """Apply `load_rows` to the daily deliveries that aren't loaded yet, including any that were refused as a whole."""
+    """Apply `load_rows` to every row that no load has taken yet: of new deliveries, refused ones and grown ones."""
     with warehouse.transaction() as changes:
-        record = changes.read(DELIVERIES)
-        pending = _of_deliveries(daily_deliveries(payments), record.where("status = 'loaded'"), "anti")
-        counts = [F.count("*").alias("n_rows"), F.count_if(~rules.is_kept()).alias("n_dropped")]
-        loaded = checkpoint(pending.groupBy("delivery_id").agg(F.lit("loaded").alias("status"), *counts))
-        if not loaded.isEmpty():
+        pending = not_among(daily_deliveries(payments), changes.read(RECEIVED_ROWS))
+        added = checkpoint(pending.groupBy("delivery_id", F.lit("loaded").alias("status")).agg(*_row_counts()))
+        if not added.isEmpty():
             load_rows(changes, pending)
-            changes.replace(DELIVERIES, record.join(loaded, "delivery_id", "anti").union(loaded.to(DELIVERIES.schema)))
+            record = changes.read(DELIVERIES)
+            loaded = record.where("status = 'loaded'").unionByName(added, allowMissingColumns=True)
+            loaded = loaded.groupBy("delivery_id", "status", "failed_stage").agg(*_added_row_counts())
+            still_refused = record.where("status = 'refused'").join(added, "delivery_id", "anti")
+            changes.replace(DELIVERIES, loaded.unionByName(still_refused))
 
 
 def rejection_report(snapshot: Snapshot) -> DataFrame:
@@ -144,7 +244,7 @@ def merge_payments(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     """Load only payments that are neither stored nor sent before, and return each loadable row's `outcome`."""
     loadable = payments.where(rules.is_loadable(warehouse.time_origin))
     with warehouse.transaction() as changes:
-        outcomes = materialize(_merge_outcomes(loadable, changes.read(FACTS)), "merge-outcomes")
+        outcomes = materialize(_merge_outcomes(loadable, read_matchable_facts(changes, loadable)), "merge-outcomes")
         inserted = outcomes.where("outcome = 'inserted'")
         if not inserted.isEmpty():
             new_rows = materialize(loadable.join(inserted, "source_row_id", "semi"), "new-payments")
@@ -158,7 +258,7 @@ def _merge_outcomes(loadable: DataFrame, facts: DataFrame) -> DataFrame:
     first_rows = first_per_group(rows, PAYMENT_KEY, ARRIVAL_ORDER).select(
         *PAYMENT_KEY, F.col("source_row_id").alias("first_row_id")
     )
-    stored = within_time_span(facts, rows).groupBy(*PAYMENT_KEY).agg(F.min("transaction_id").alias("stored_id"))
+    stored = facts.groupBy(*PAYMENT_KEY).agg(F.min("transaction_id").alias("stored_id"))
     per_payment = checkpoint(first_rows.join(stored, PAYMENT_KEY, "left"))
     is_new = F.col("stored_id").isNull()
     return lookup(rows, per_payment, PAYMENT_KEY, spread_by="source_row_id").select(

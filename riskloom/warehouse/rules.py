@@ -64,6 +64,17 @@ def _fact_rules(origin: datetime) -> dict[str, Column]:
     return {"time_seconds": has_event_time(origin), **payment_domains()}
 
 
+def stage_violation(stage: Column, origin: datetime = TIME_ORIGIN) -> Column:
+    """The first column by which the row alone breaks the load's `staging`, `customer` or `fact` stage, or null."""
+    domains = payment_domains()
+    in_customer = first_failure({name: domains[name] for name in ("customer_type", "age")})
+    return (
+        F.when(stage == "staging", staging_violation())
+        .when((stage == "customer") & F.col("customer_id").isNotNull(), in_customer)
+        .when((stage == "fact") & is_kept(), first_failure(_fact_rules(origin)))
+    )
+
+
 def is_loadable(origin: datetime = TIME_ORIGIN) -> Column:
     """Whether the payment can become a fact. Never null, and made of plain comparisons that reach the scan."""
     checks = _fact_rules(origin)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup
 from riskloom.schemas import BIGINT, STRING, schema_of
+from riskloom.session import checkpoint, files_per_commit, local_table
 from riskloom.sources import payment_csv
-from riskloom.warehouse.loading import DELIVERIES, write_deliveries
+from riskloom.warehouse.loading import DELIVERIES, explain_refusals, load_deliveries
 from riskloom.warehouse.rules import staging_violation
-from riskloom.warehouse.store import Snapshot, Table, Warehouse
+from riskloom.warehouse.store import Snapshot, Table, Transaction, Warehouse
 from riskloom.warehouse.tables import STAGING
 
 # `reason` tells what is wrong with the first bad line, and is null for the files that were staged.
@@ -18,61 +19,75 @@ CSV_FILES = Table(
         file_id=BIGINT, file_name=STRING, n_lines=BIGINT, n_bad_lines=BIGINT, first_bad_line=BIGINT, reason=STRING
     ),
 )
+# The same for files that were staged, and then refused by the load.
+LOAD_REFUSALS = Table("load_refusals", schema_of(delivery_id=STRING, n_bad=BIGINT, first_bad=BIGINT, reason=STRING))
 
 
 def stage_files(warehouse: Warehouse, folder: str) -> None:
-    """Stage the files in `folder` by position. One bad line refuses its whole file.
+    """Stage the files in `folder` by position, a bounded group at a time. One bad line refuses its whole file.
 
     Every file is recorded by name in `csv_files` and never opened again, so a corrected file needs a new name.
     """
-    delivered = payment_csv.CsvFolder(warehouse.spark, folder)
-    with warehouse.transaction() as changes:
-        files = delivered.files().join(changes.read(CSV_FILES), "file_name", "anti")
-        # No longer than the file listing that Spark holds anyway.
-        names = [row.file_name for row in files.collect()]
-        if not names:
+    delivered, group_size = payment_csv.CsvFolder(warehouse.spark, folder), files_per_commit(warehouse.spark)
+    listed = checkpoint(delivered.files())
+    while True:
+        with warehouse.transaction() as changes:
+            new = listed.join(changes.read(CSV_FILES), "file_name", "anti")
+            group = new.orderBy(*payment_csv.FILE_COLUMNS).take(group_size)
+            if group:
+                lines = payment_csv.read_by_position(delivered, [file.file_name for file in group])
+                _stage_group(changes, local_table(changes.spark, group, new.schema), lines)
+        if len(group) < group_size:
             return
-        lines = payment_csv.read_by_position(delivered, names if changes.holds_files(CSV_FILES) else None)
-        problem = F.coalesce("problem", F.concat(F.lit("invalid "), staging_violation()))
-        problems = lines.groupBy("file_name", problem.alias("problem")).agg(
-            F.count("*").alias("count"), F.min("line_no").alias("first_line")
-        )
-        bad_line = F.when(F.col("problem").isNotNull(), F.col("first_line"))
-        verdicts = problems.groupBy("file_name").agg(
-            F.sum("count").alias("n_lines"),
-            F.sum(F.when(F.col("problem").isNotNull(), F.col("count"))).alias("n_bad_lines"),
-            F.min(bad_line).alias("first_bad_line"),
-            F.min_by("problem", bad_line).alias("reason"),
-        )
-        seen = files.join(verdicts, "file_name", "left")
-        recorded = changes.append(CSV_FILES, seen.fillna(0, ["n_lines", "n_bad_lines"]))
-        accepted = recorded.where("reason IS NULL").select("file_name")
-        changes.append(STAGING, lookup(lines, accepted, ["file_name"], "semi", spread_by="line_id"))
+
+
+def _stage_group(changes: Transaction, files: DataFrame, lines: DataFrame) -> None:
+    problem = F.coalesce("problem", F.concat(F.lit("invalid "), staging_violation()))
+    problems = lines.groupBy("file_name", problem.alias("problem")).agg(
+        F.count("*").alias("count"), F.min("line_no").alias("first_line")
+    )
+    bad_line = F.when(F.col("problem").isNotNull(), F.col("first_line"))
+    verdicts = problems.groupBy("file_name").agg(
+        F.sum("count").alias("n_lines"),
+        F.sum(F.when(F.col("problem").isNotNull(), F.col("count"))).alias("n_bad_lines"),
+        F.min(bad_line).alias("first_bad_line"),
+        F.min_by("problem", bad_line).alias("reason"),
+    )
+    seen = files.join(verdicts, "file_name", "left")
+    recorded = changes.append(CSV_FILES, seen.fillna(0, ["n_lines", "n_bad_lines"]))
+    accepted = recorded.where("reason IS NULL").select("file_name")
+    changes.append(STAGING, lookup(lines, accepted, ["file_name"], "semi", spread_by="line_id"))
 
 
 def load_staged(warehouse: Warehouse) -> None:
     """Load each staged file as one delivery, by ascending `file_id`, and empty the staging table."""
+    if not warehouse.snapshot().holds_files(STAGING):
+        return
+    as_deliveries = {"file_name": "delivery_id", "file_id": "delivery_no", "line_id": "source_row_id"}
+    staged = warehouse.read(STAGING).withColumnsRenamed(as_deliveries)
+    load_deliveries(warehouse, staged)
     with warehouse.transaction() as changes:
-        as_deliveries = {"file_name": "delivery_id", "file_id": "delivery_no", "line_id": "source_row_id"}
-        write_deliveries(changes, changes.read(STAGING).withColumnsRenamed(as_deliveries))
+        refusals = explain_refusals(staged, changes.read(DELIVERIES), "line_no", warehouse.time_origin)
+        changes.append(LOAD_REFUSALS, refusals)
         changes.truncate(STAGING)
 
 
 def file_report(snapshot: Snapshot) -> DataFrame:
-    """Per file: its `status` (`staged`, `loaded` or `refused`), the `failed_stage` and, from staging, a `reason`."""
-    loads = snapshot.read(DELIVERIES).withColumnRenamed("delivery_id", "file_name")
+    """Per file: its `status` (`staged`, `loaded` or `refused`) and, if refused, where, why and for which lines."""
+    refusals = snapshot.read(LOAD_REFUSALS).withColumnRenamed("reason", "load_reason")
+    loads = snapshot.read(DELIVERIES).join(refusals, "delivery_id", "left")
     unstaged = F.col("reason").isNotNull()
     return (
         snapshot.read(CSV_FILES)
-        .join(loads, "file_name", "left")
+        .join(loads.withColumnRenamed("delivery_id", "file_name"), "file_name", "left")
         .select(
             *payment_csv.FILE_COLUMNS,
             F.when(unstaged, "refused").otherwise(F.coalesce("status", F.lit("staged"))).alias("status"),
             F.when(unstaged, "staging").otherwise(F.col("failed_stage")).alias("failed_stage"),
-            "reason",
-            "first_bad_line",
+            F.coalesce("load_reason", "reason").alias("reason"),
+            F.coalesce("first_bad", "first_bad_line").alias("first_bad_line"),
             "n_lines",
-            "n_bad_lines",
+            F.coalesce("n_bad", "n_bad_lines").alias("n_bad_lines"),
             "n_dropped",
         )
     )

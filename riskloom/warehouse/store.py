@@ -8,19 +8,27 @@ import copy
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from datetime import datetime
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.config import COSTS, TIME_ORIGIN, Costs
-from riskloom.operators.ranking import assign_ids
+from riskloom.operators.joins import lookup
+from riskloom.operators.ranking import assign_ids, first_per_group
+from riskloom.schemas import BIGINT, schema_of
 from riskloom.session import local_table
 from riskloom.sources.publishing import Manifests, full_path, list_folders
 
 DATE_COLUMN = "transaction_date"
+# Updates wait beside their table until they are this share of it. So a row is rewritten a constant number of times.
+MAX_WAITING_SHARE = 0.25
+
+# For each session that shows a warehouse by name: the warehouse's full path, and how to show it afresh.
+_FOLLOWERS: WeakKeyDictionary[SparkSession, tuple[str, Callable[["Warehouse"], object]]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -35,6 +43,12 @@ class Table:
     """The surrogate key that `Transaction.insert` fills."""
     derive: Callable[[DataFrame, Costs], DataFrame] | None = None
     """Adds the table's generated columns to its other columns."""
+    key: tuple[str, ...] = ()
+    """The columns by which `Transaction.upsert` replaces rows."""
+
+    @property
+    def updates(self) -> "Table":
+        return Table(f"{self.name}_updates", schema_of(self.schema, update_no=BIGINT), self.by_date, sparse=True)
 
 
 @dataclass
@@ -45,7 +59,14 @@ class Warehouse:
     root: str
     costs: Costs = COSTS
     time_origin: datetime = TIME_ORIGIN
-    on_commit: Callable[["Warehouse"], None] | None = field(default=None, repr=False)
+
+    def version(self) -> int:
+        """A number that grows with every published change."""
+        return Manifests(self.spark, self.root).latest_version()
+
+    def follow(self, refresh: Callable[["Warehouse"], object]) -> None:
+        """Call `refresh` for this session whenever any job of this application changes the warehouse."""
+        _FOLLOWERS[self.spark] = full_path(self.spark, self.root), refresh
 
     def snapshot(self) -> "Snapshot":
         return Snapshot(self, Manifests(self.spark, self.root).latest()[1])
@@ -63,8 +84,9 @@ class Warehouse:
         after = {"tables": changes.tables, "marks": changes.marks}
         if after != before:
             manifests.publish(version + 1, after)
-            if self.on_commit:
-                self.on_commit(self)
+            for session, (root, refresh) in list(_FOLLOWERS.items()):
+                if root == full_path(self.spark, self.root):
+                    refresh(replace(self, spark=session))
 
 
 class Snapshot:
@@ -79,12 +101,15 @@ class Snapshot:
 
     def read(self, table: Table, dates: Collection[str] | None = None) -> DataFrame:
         """The table's rows. With `dates`, only those dates' folders are listed and read."""
-        linked = self._read_linked(table)
-        if linked is None:
-            return self.read_written(table, dates)
-        if dates is not None:
-            linked = linked.where(is_among(dates))
-        return linked.union(self.read_written(table, dates))
+        settled = self._read_settled(table, dates)
+        if not (table.key and self.holds_files(table.updates)):
+            return settled
+        return _overlaid(table, settled, self.read(table.updates, dates))
+
+    def read_keys(self, table: Table, keys: DataFrame, dates: Collection[str] | None = None) -> DataFrame:
+        """The current rows of a keyed table for the distinct `keys`. The other rows are scanned but not shuffled."""
+        versions = self.read(table.updates, dates).unionByName(self._read_settled(table, dates), True)
+        return _newest(table, lookup(versions, keys.select(*table.key), [*table.key], "semi", spread_by=table.key[0]))
 
     def read_written(self, table: Table, dates: Collection[str] | None = None) -> DataFrame:
         """Only the rows that were written to this warehouse, without those it links to."""
@@ -107,6 +132,14 @@ class Snapshot:
     def _folders(self, table: Table) -> list[str]:
         return self.tables.get(table.name, {}).get("folders", [])
 
+    def _read_settled(self, table: Table, dates: Collection[str] | None = None) -> DataFrame:
+        linked = self._read_linked(table)
+        if linked is None:
+            return self.read_written(table, dates)
+        if dates is not None:
+            linked = linked.where(is_among(dates))
+        return linked.union(self.read_written(table, dates))
+
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return local_table(self.spark, [], table.schema).limit(0)
@@ -130,7 +163,7 @@ class Transaction(Snapshot):
         self.tables.setdefault(table.name, {"folders": []})
 
     def truncate(self, table: Table) -> None:
-        self.tables[table.name] = {"folders": []}
+        self._start_over(table, [])
 
     def link(self, table: Table, path: str) -> None:
         """Start the table from existing Parquet data, which is read where it lies and never changed."""
@@ -147,7 +180,27 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows. `rows` may be computed from the table itself."""
-        self.tables[table.name] = {"folders": self._write(table, self._clustered(table, rows))}
+        self._start_over(table, self._write(table, self._clustered(table, rows)))
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Add checkpointed `rows`, one per key, in place of those with the same key. Writes in proportion to them."""
+        n_rows, room = rows.count(), _room_mark(table)
+        if not n_rows:
+            return
+        if room not in self.marks:
+            self.marks[room] = int(MAX_WAITING_SHARE * self._read_settled(table).count())
+        self.marks[room] -= n_rows
+        numbered = rows.to(table.schema).withColumn("update_no", F.lit(len(self._folders(table.updates))))
+        if self.marks[room] >= 0:
+            self.append(table.updates, numbered)
+            return
+        waiting = self.read(table.updates).union(numbered)
+        if table.by_date:
+            dates = dates_of(waiting)
+            self.replace_dates(table, dates, _overlaid(table, self._read_settled(table, dates), waiting))
+            self._start_over(table, self._folders(table))
+        else:
+            self.replace(table, _overlaid(table, self._read_settled(table), waiting))
 
     def replace_dates(self, table: Table, dates: Collection[str], rows: DataFrame) -> None:
         """Replace the rows of `dates`, which may leave a date empty. The files of other dates stay as they are."""
@@ -164,6 +217,13 @@ class Transaction(Snapshot):
             self.marks[_id_mark(table)] = self.read(table).agg(F.max(table.id_column)).first()[0] or 0
         return self.marks[_id_mark(table)]
 
+    def _start_over(self, table: Table, folders: list[str]) -> None:
+        """Make `folders` the whole table, with no updates waiting."""
+        self.tables[table.name] = {"folders": folders}
+        self.marks.pop(_room_mark(table), None)
+        if table.key:
+            self.truncate(table.updates)
+
     def _append(self, table: Table, rows: DataFrame) -> DataFrame:
         folders = self._write(table, rows)
         self.create(table)
@@ -205,3 +265,15 @@ def _of_dates(folders: list[str], dates: Collection[str]) -> list[str]:
 
 def _id_mark(table: Table) -> str:
     return f"last id of {table.name}"
+
+
+def _room_mark(table: Table) -> str:
+    return f"room for updates of {table.name}"
+
+
+def _newest(table: Table, versions: DataFrame) -> DataFrame:
+    return first_per_group(versions, table.key, [F.desc_nulls_last("update_no")]).select(*table.schema.names)
+
+
+def _overlaid(table: Table, settled: DataFrame, updates: DataFrame) -> DataFrame:
+    return _newest(table, updates).unionByName(settled.join(updates, [*table.key], "anti"))

@@ -5,12 +5,16 @@ from riskloom.functions.money import with_risk_columns
 from riskloom.schemas import BIGINT, BOOLEAN, COST, DATE, STRING, schema_of
 from riskloom.warehouse.store import Table
 
-STAGING = Table("stg_transactions", schema_of(schemas.PAYMENT, file_id=BIGINT, file_name=STRING, line_id=BIGINT))
+STAGING = Table(
+    "stg_transactions", schema_of(schemas.PAYMENT, file_id=BIGINT, file_name=STRING, line_id=BIGINT, line_no=BIGINT)
+)
 AREAS = Table("dim_geo_area", schemas.GEO_AREA, id_column="geo_area_id")
 
 # `delivery_date`, `delivery_id`, `source_row_id` and `request_id` tell where a row came from. They are null for
 # rows that were imported from another warehouse.
-CUSTOMERS = Table("dim_customer", schema_of(schemas.CUSTOMER, delivery_date=DATE, source_row_id=BIGINT))
+CUSTOMERS = Table(
+    "dim_customer", schema_of(schemas.CUSTOMER, delivery_date=DATE, source_row_id=BIGINT), key=("customer_id",)
+)
 FACTS = Table(
     "fact_transactions",
     schema_of(

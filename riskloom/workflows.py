@@ -6,16 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.config import QUEUE_SIZE
 from riskloom.models.classifier import BOOSTING, Boosting, RiskModel
 from riskloom.models.scoring import ScoringRun, store_scores
 from riskloom.models.training import train_and_tune
 from riskloom.reports import fraud_rates
 from riskloom.reports.exports import export_reports
-from riskloom.reports.loss import expected_loss
+from riskloom.reports.loss import greatest_losses
 from riskloom.reports.queue import investigation_queue
 from riskloom.schemas import FACT_KEY
 from riskloom.warehouse import catalog, staging
-from riskloom.warehouse.loading import daily_deliveries, write_deliveries
+from riskloom.warehouse.loading import ROW_ORIGIN, daily_deliveries, write_deliveries
 from riskloom.warehouse.store import Snapshot, Transaction, Warehouse
 from riskloom.warehouse.tables import AREAS, FACTS, MODEL_SCORES
 
@@ -33,6 +34,13 @@ def ingest_csv_folder(warehouse: Warehouse, csv_folder: str) -> DataFrame:
     return fraud_rates.daily_measures(totals, "n_new")
 
 
+def current_queue(snapshot: Snapshot, tie_break: str = "transaction_id") -> DataFrame:
+    """The rows of `v_investigation_queue`, from only the payments that are large enough to be in it."""
+    tables = map(snapshot.read, (FACTS, AREAS, MODEL_SCORES))
+    losses = greatest_losses(*tables, QUEUE_SIZE, "source_row_id", costs=snapshot.warehouse.costs)
+    return investigation_queue(losses, tie_break=tie_break)
+
+
 @dataclass(frozen=True)
 class QueueWorkflow:
     """From raw payments to the analysts' queue: load, train and tune, score, export.
@@ -69,9 +77,8 @@ class QueueWorkflow:
     def score(self, changes: Transaction) -> None:
         """Facts lack some features, so each is scored from the raw row that it came from."""
         model = RiskModel.load(changes.spark, self.model_folder)
-        origin = ["delivery_id", "source_row_id"]
-        scores = model.score(daily_deliveries(self.payments)).select(*origin, "risk_score")
-        scored_facts = changes.read_written(FACTS).select(*FACT_KEY, *origin).join(scores, origin)
+        scores = model.score(daily_deliveries(self.payments)).select(*ROW_ORIGIN, "risk_score")
+        scored_facts = changes.read_written(FACTS).select(*FACT_KEY, *ROW_ORIGIN).join(scores, ROW_ORIGIN)
         store_scores(changes, scored_facts, ScoringRun(), model.threshold)
 
     def export(self, changes: Transaction) -> None:
@@ -82,5 +89,4 @@ class QueueWorkflow:
     @staticmethod
     def queue(snapshot: Snapshot) -> DataFrame:
         """Ties go by `source_row_id`, which unlike a generated id is the same in every run."""
-        losses = expected_loss(*map(snapshot.read, (FACTS, AREAS, MODEL_SCORES)), "source_row_id")
-        return investigation_queue(losses, tie_break="source_row_id")
+        return current_queue(snapshot, tie_break="source_row_id")

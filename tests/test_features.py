@@ -64,7 +64,11 @@ def test_column_order_and_absent_or_extra_columns_do_not_shift_the_layout(spark)
     assert {position: value for position, value in enumerate(vector) if value} == {0: 1, 32: 1, 35: -1, 36: -1}
 
 
-def test_a_runaway_vocabulary_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_AREAS", 2)
-    with pytest.raises(ValueError, match="distinct values"):
-        FeatureScaler.fit(raw(spark, *(payment(geo_area=name) for name in "abc")))
+def test_any_number_of_areas_is_encoded(spark):
+    names = spark.range(10_001).selectExpr("1 AS customer_id", "format_string('%05d', id) AS geo_area")
+    training = raw(spark, payment()).drop("geo_area").join(names, "customer_id")
+    last = raw(spark, payment(geo_area="10000"))
+    vector = FeatureScaler.fit(training).transform(last).first().features
+    assert len(vector) == len(features.VALUE_FEATURES) + 10_001 and vector[-2] < 0 < vector[-1]
+    one_hot = features.encode_categories(last, list(features.count_areas(training))).first().geo_one_hot
+    assert one_hot == [0] * 10_000 + [1]

@@ -104,6 +104,12 @@ def test_json_check_agrees_with_the_standard_library(evaluate):
     assert [text for text, passed in zip(texts, checked) if passed != is_strict(text)] == []
 
 
+def test_json_has_no_limit_on_depth_or_length(evaluate):
+    valid = ["[" * 20_000 + '{"a": [1, {}], "b": null}' + "]" * 20_000, "1" * 1_001, f'{{"{"k" * 60_000}": 1}} ']
+    texts = valid + [text + "," for text in valid] + [valid[0][:-1], None]
+    assert evaluate(parsing.is_json(F.col("text")), "text string", texts) == [True] * 3 + [False] * 4 + [None]
+
+
 def test_flag_spellings(evaluate):
     spelt = {" TRUE\t": "T", "f": "F", "1": "T", "1.0": "1.0", " Yes": " Yes", None: "nan"}
     assert evaluate(labels.flag_label(F.col("flag")), "flag string", spelt) == list(spelt.values())

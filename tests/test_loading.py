@@ -69,6 +69,32 @@ def test_a_stopped_load_resumes_and_a_finished_one_changes_nothing(warehouse, st
     assert rows_of(warehouse.read(AREAS)) == [(1, "North"), (2, "South")]
 
 
+def test_the_groups_before_a_stop_stay_loaded(warehouse, configure, stop_before_publishing):
+    configure({"spark.riskloom.rowsPerCommit": "2"})
+    rows = [payment(number, delivery_date=day(10 + number), age=30 + number) for number in range(3)]
+    with stop_before_publishing(after=1):
+        load(warehouse, *rows)
+    assert values_of(warehouse.read(FACTS), "source_row_id") == [0, 1]
+    load(warehouse, *rows)
+    assert values_of(warehouse.read(FACTS), "source_row_id") == [0, 1, 2]
+    assert values_of(warehouse.read(CUSTOMERS), "age") == [32]
+
+
+def test_a_delivery_that_comes_in_two_halves_accounts_for_every_row(spark, warehouse):
+    halves = [payment(1), payment(2, amount=None)], [payment(3), payment(4, age=121)]
+    for half in (*halves, halves[1]):
+        load(warehouse, *half)
+    report = rows_of(loading.delivery_report(warehouse.snapshot()), "status", "failed_stage", "n_rows", "n_facts")
+    assert report == [("loaded", None, 2, 1), ("refused", "changed", 2, 0)]
+
+    for offered in (halves[1][:1], halves[0] + halves[1]):
+        loading.load_with_quarantine(warehouse, raw(spark, *offered))
+    load(warehouse, *halves[0], *halves[1])
+    assert values_of(warehouse.read(FACTS), "source_row_id") == [1, 3]
+    assert values_of(warehouse.read(loading.REJECTED_PAYMENTS), "source_row_id") == [4]
+    assert rows_of(warehouse.read(loading.DELIVERIES), "status", "n_rows", "n_dropped") == [("loaded", 4, 1)]
+
+
 def test_a_warehouse_applies_its_own_settings(warehouse):
     origin = datetime(2030, 6, 1, tzinfo=timezone.utc)
     own = replace(warehouse, costs=Costs(fraud_multiplier=Decimal(2), high_value_amount=100), time_origin=origin)
@@ -125,7 +151,7 @@ def test_the_merged_daily_report_equals_a_recomputation(spark, warehouse, awkwar
     payments = read_table(spark, awkward_dir, "raw_transactions")
     catalog.link_tables(warehouse, awkward_dir)
     daily_report.rebuild_daily_report(warehouse)
-    for delivered in (payments.where("delivery_date < '2025-01-15'"), payments, payments):
+    for delivered in (payments.where("delivery_date < '2025-01-15' OR source_row_id % 2 = 0"), payments, payments):
         daily_report.merge_deliveries(warehouse, delivered)
     loading.load_with_quarantine(warehouse, payments)
     recomputed = fraud_rates.by_day(warehouse.read(FACTS))
@@ -153,8 +179,10 @@ def test_files_are_loaded_in_order_and_only_once(warehouse, tmp_path):
     assert values_of(report, "file_name") == ["batch 10.csv", "batch 9.csv", "late/batch 9.csv"]
 
 
-def test_refused_files_are_reported_with_stage_and_reason(spark, tmp_path):
-    flaws = [{}, {"amount": "5 AED"}, {"is_3ds": 2}, {"age": 121}, {"time_seconds": None}]
+@pytest.mark.parametrize("settings", [{}, {"spark.riskloom.filesPerCommit": "3", "spark.riskloom.rowsPerSlice": "3"}])
+def test_refused_files_are_reported_with_stage_and_reason(spark, tmp_path, configure, settings):
+    configure(settings)
+    flaws = [{}, {"amount": "5 AED"}, {"is_3ds": 2}, {"age": 121}, {"time_seconds": None}, {"age": 31}]
     files = [[HEADER, csv_line(payment()), csv_line(payment(**flaw))] for flaw in flaws]
     files += [[HEADER, "", "1,2"], [HEADER]]
     lines = [
@@ -165,7 +193,8 @@ def test_refused_files_are_reported_with_stage_and_reason(spark, tmp_path):
     assert rows_of(ingest.refused_csv_files(spark, write_tables(tmp_path, transaction_csv_lines=lines))) == [
         (1, "staging", "unreadable amount", 3, 2, 1),
         (2, "staging", "invalid is_3ds", 3, 2, 1),
-        (3, "customer", None, None, 2, 0),
-        (4, "fact", None, None, 2, 0),
-        (5, "staging", "wrong number of fields", 2, 2, 2),
+        (3, "customer", "invalid age", 3, 2, 1),
+        (4, "fact", "invalid time_seconds", 3, 2, 1),
+        (5, "customer", "conflicting customer", 2, 2, 2),
+        (6, "staging", "wrong number of fields", 2, 2, 2),
     ]

@@ -1,16 +1,23 @@
 """The model jobs at full size on the given tables: held-out accuracy, and agreement with brute force."""
 
 import math
+import os
 from concurrent.futures import ThreadPoolExecutor
 from inspect import signature
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.evaluation.thresholds import FULL_GRID, QUICK_GRID
+from riskloom.models.anomalies import detector_input
 from riskloom.models.classifier import RiskModel
-from riskloom.plans import integrity, modelling, streams
+from riskloom.models.features import FeatureScaler
+from riskloom.models.outlier_factor import outlier_factors
+from riskloom.models.scoring import ScoringRun, rescore_facts
+from riskloom.plans import integrity, modelling, reporting, streams
+from riskloom.plans.workspace import RUN_TIME
 from riskloom.schemas import FACT_KEY
 from riskloom.sources.publishing import read_published
 from riskloom.sources.tables import read_table, table_path
@@ -91,6 +98,20 @@ def test_score_batch(spark, data_dir, result):
     assert_separates(scored)
 
 
+def test_rescore_warehouse(spark, data_dir, result, work_dir):
+    scored = by_id(result)
+    assert scored.transaction_id.tolist() == by_id(read_table(spark, data_dir, "fact_transactions")).transaction_id.tolist()
+    assert (scored.flag_xgb == (scored.risk_score >= 0.1621)).all()
+    assert_separates(scored)
+    previous = result.dropna(subset="previous_score").select(*FACT_KEY, *result.columns[-3:])
+    latest = reporting.latest_model_score(spark, data_dir)
+    assert rows_of(previous) == rows_of(latest, *FACT_KEY, "model_version", "risk_score", "flag_xgb")
+
+    warehouse = Warehouse(spark, f"{work_dir}/warehouse")
+    assert rows_of(rescore_facts(f"{work_dir}/model", warehouse, ScoringRun(scored_at=RUN_TIME))) == rows_of(result)
+    assert warehouse.read(MODEL_SCORES).count() == read_table(spark, data_dir, "model_scores").count() + len(scored)
+
+
 def test_search_class_weight(spark, data_dir, result, work_dir):
     results = by_id(result)
     assert results.pos_weight.tolist() == by_id(modelling.class_weight_candidates(spark, data_dir)).pos_weight.tolist()
@@ -197,5 +218,15 @@ def test_approx_local_outlier_factor(spark, data_dir, raw):
     assert (abs(found.lof_score / factors - 1) <= 0.1).mean() >= 0.9
     among_highest = found.lof_score[factors > cutoff] >= found.lof_score.quantile(0.99)
     assert among_highest.sum() >= 0.8 * len(among_highest)
-    flags = found.lof_flag[found.is_fit_row]
-    assert len(flags) < 50_000 or 0.0002 <= flags.mean() <= 0.003
+
+
+def test_approx_local_outlier_factor_where_each_row_searches_a_tenth_of_the_cells(spark):
+    large_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    found = by_id(modelling.approx_local_outlier_factor(spark, large_dir))
+    rows, is_legit = read_table(spark, large_dir, "raw_transactions"), F.col("class") == 0
+    vectors = detector_input(rows, "source_row_id", FeatureScaler.fit(rows.where(is_legit)), is_legit)
+    exact = by_id(outlier_factors(vectors, "source_row_id"))
+    assert found.is_fit_row.sum() >= 50_000
+    assert 0.98 <= (abs(found.lof_score / exact.lof_score - 1) <= 0.1).mean()
+    assert (found.lof_score[exact.lof_flag] >= found.lof_score.quantile(0.99)).mean() >= 0.9
+    assert 0.0002 <= found.lof_flag[found.is_fit_row].mean() <= 0.003

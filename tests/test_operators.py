@@ -27,6 +27,16 @@ def test_size_check_is_exact(spark, configure):
     assert not joins.is_small(spark.range(11))
 
 
+def test_size_check_stops_after_one_task_and_shuffles_nothing(spark):
+    context = spark.sparkContext
+    context.setJobGroup("size check", "a large table")
+    assert not joins.is_small(spark.range(40_000_000, numPartitions=40))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("size check") for stage in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(stage).numTasks for stage in stages] == [1]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize("max_broadcast_rows", ["1000", "0"])
 def test_lookup_equals_a_plain_join(spark, lopsided, as_if_large, configure, how, max_broadcast_rows):

@@ -122,6 +122,24 @@ def test_a_lowered_score_lets_another_payment_back_into_the_queue(spark, warehou
     assert leaders == [1, 2, 2, 3]
 
 
+def test_a_small_batch_writes_little_and_an_exhausted_reserve_is_refilled(spark, warehouse, tmp_path, run):
+    with warehouse.transaction() as changes:
+        changes.append(AREAS, frame(spark, "dim_geo_area", {"geo_area_id": 1, "geo_area_name": "North"}))
+        changes.append(FACTS, facts(spark, *map(fact, range(100))))
+    feed, seen = Feed(spark, tmp_path, "model_scores"), []
+    arrivals = [
+        [score(number, 0.9) for number in range(100)],
+        [score(0, 0.1, run=2), score(1, 0.1, run=2), score(50, 0.9, run=2), score(60, 1.0, run=0)],
+        [score(2, 0.1, run=2), score(3, 0.1, run=2)],
+    ]
+    for batch in arrivals:
+        feed.send(*batch)
+        run(scores.maintain_queue(feed.stream, warehouse, size=1))
+        (leader,) = values_of(warehouse.read(scores.LIVE_QUEUE), "transaction_id")
+        seen.append((leader, warehouse.read(scores.QUEUE_SCORES.updates).count()))
+    assert seen == [(0, 0), (2, 3), (4, 5)]
+
+
 def test_pairs_form_once_whichever_side_comes_first(spark, warehouse, tmp_path, run):
     rows, stored = Feed(spark, tmp_path, "scoring_transactions"), Feed(spark, tmp_path, "fact_transactions")
     counts = []

@@ -4,12 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from riskloom.plans import integrity, integrity_sql, loading, loading_sql
+from riskloom.schemas import PAYMENT
 from riskloom.sources.publishing import ConcurrentWriteError
-from riskloom.warehouse import alerts, catalog, score_runs
+from riskloom.warehouse import alerts, bridge, catalog, score_runs
 from riskloom.warehouse.deletion import delete_facts
-from riskloom.warehouse.tables import ALERTS, ANOMALY_SCORES, FACT_CHILDREN, FACTS, MODEL_SCORES
-from tests.comparing import files_under, rows_of, values_of
-from tests.made_up import NAN, alert, day, fact, facts, frame, instant, score, write_tables
+from riskloom.warehouse.tables import ALERTS, ANOMALY_SCORES, CUSTOMERS, FACT_CHILDREN, FACTS, MODEL_SCORES
+from tests.comparing import files_under, open_tables, rows_of, values_of
+from tests.made_up import NAN, alert, day, fact, facts, frame, instant, payment, raw, score, write_tables
 
 
 @pytest.fixture
@@ -73,6 +75,83 @@ def test_views_follow_later_changes(spark, filled):
     assert spark.sql("SELECT transaction_id FROM v_investigation_queue WHERE queue_rank = 1").first()[0] == 2
 
 
+def test_separate_jobs_share_a_warehouse_and_every_reader_follows(spark, awkward_dir, tmp_path):
+    def seen_by(sql) -> dict:
+        return {name: rows_of(sql(f"TABLE {name}").selectExpr("count(*)", "bit_xor(xxhash64(*))")) for name in views}
+
+    loading.create_warehouse(spark, awkward_dir, str(tmp_path))
+    early = catalog.Reader(spark, f"{tmp_path}/warehouse")
+    views = [name for name, kind in early.relations().items() if kind == "view"]
+    n_imported, before = spark.table("fact_transactions").count(), seen_by(early.sql)
+    loaded = loading.load_warehouse(spark, awkward_dir, str(tmp_path))
+    integrity.append_model_scores(spark, awkward_dir, str(tmp_path))
+
+    assert 0 < loaded.count() == spark.table("fact_transactions").count() - n_imported
+    after = seen_by(early.sql)
+    assert after == seen_by(spark.sql)
+    assert len(views) == 8 and all(after[name] != before[name] for name in views)
+    assert spark.table("stg_transactions").columns == PAYMENT.names
+
+
+def test_control_totals_follow_six_jobs(spark, awkward_dir):
+    totals = {row[:2]: row[2:] for row in rows_of(loading.operate_warehouse(spark, awkward_dir))}
+    tables = open_tables(awkward_dir)
+
+    def figures(query: str, measures: str = "count(*)") -> tuple:
+        return tables.sql(f"SELECT {measures} FROM ({query})").fetchall()[0]
+
+    def growth(step_no: int, name: str) -> tuple:
+        return (totals[step_no, name][0] - totals[step_no - 1, name][0],)
+
+    assert len(totals) == 84
+    created = {name: n_rows for name, _, n_rows in tables.sql(loading_sql.CREATE_WAREHOUSE).fetchall()}
+    assert all(found[0] == created[name] for (step_no, name), found in totals.items() if step_no == 1)
+    assert totals[1, "model_scores"][1:] == (None, pytest.approx(*figures("FROM model_scores", "sum(risk_score)")))
+    assert growth(2, "model_scores") == figures(integrity_sql.APPEND_MODEL_SCORES)
+    assert growth(3, "anomaly_scores") == figures(integrity_sql.APPEND_ANOMALY_SCORES)
+    assert growth(4, "alerts") == figures(integrity_sql.APPEND_ALERTS_WITHOUT_IDS, "count_if(outcome = 'stored')")
+    assert totals[5, "fact_transactions"][:1] == figures(integrity_sql.CASCADE_DELETE, "sum(n_facts)")
+    assert growth(6, "v_scoring_bridge") == figures(loading_sql.LOAD_WAREHOUSE_WITHOUT_IDS)
+    added = totals[6, "fact_transactions"][1] - totals[5, "fact_transactions"][1]
+    assert (added,) == figures(loading_sql.LOAD_WAREHOUSE_WITHOUT_IDS, "sum(amount)")
+
+
+def test_small_upserts_wait_beside_their_table_until_they_are_many(spark, warehouse):
+    def upsert(n_customers: int, age: int) -> set[str]:
+        with warehouse.transaction() as changes:
+            changes.upsert(CUSTOMERS, spark.range(n_customers).selectExpr("id AS customer_id", f"{age} AS age"))
+        return set(changes.read_written(CUSTOMERS).inputFiles())
+
+    settled = upsert(40, 1)
+    assert upsert(5, 2) == upsert(3, 3) == settled
+    assert warehouse.read(CUSTOMERS.updates).count() == 8
+    assert values_of(warehouse.read(CUSTOMERS), "age") == [1] * 35 + [2] * 2 + [3] * 3
+    assert upsert(4, 4) != settled and warehouse.read(CUSTOMERS.updates).isEmpty()
+    assert values_of(warehouse.read(CUSTOMERS), "age") == [1] * 35 + [2] + [4] * 4
+
+
+def test_a_late_row_and_a_nan_time_add_no_days_to_read(spark, warehouse):
+    rows = raw(spark, *(payment(time_seconds=seconds) for seconds in (1.0, 8 * 86_400.0 + 9, NAN, None)))
+    with warehouse.transaction() as changes:
+        stored = changes.append(FACTS, facts(spark, *(fact(number, on=number) for number in range(1, 10))))
+        matchable = bridge.read_matchable_facts(changes, rows)
+    assert sorted(Path(path).parent.name[-2:] for path in matchable.inputFiles()) == ["01", "09"]
+    assert values_of(bridge.on_same_days(stored, rows), "transaction_id") == [1, 9]
+
+
+def test_facts_filed_under_another_date_are_still_matched(spark, warehouse):
+    with warehouse.transaction() as changes:
+        changes.append(FACTS, facts(spark, fact(1, on=5, time_seconds=1.0), fact(2, on=2)))
+        matchable = bridge.read_matchable_facts(changes, raw(spark, payment(time_seconds=1.0)))
+    assert values_of(matchable, "transaction_id") == [1]
+
+
+def test_alerts_with_huge_json_values_are_stored(spark, filled):
+    details = ["1" * 1_001, "[" * 999 + "]" * 999, f'{{"{"k" * 60_000}": 1}}']
+    requests = frame(spark, "incoming_alerts", *(alert(n, 1, details=text) for n, text in enumerate(details)))
+    assert rows_of(alerts.append_alerts(filled, requests), "outcome", "details") == [("stored", text) for text in details]
+
+
 def test_each_run_is_appended_whole_or_refused_with_its_counts(spark, filled):
     runs = [score(1), score(1, run=2), score(2, run=2), score(1, NAN, run=3), score(2, run=3), score(3, run=4)]
     incoming = frame(spark, "incoming_scores", *runs, score(1, run=5), score(1, run=5))
