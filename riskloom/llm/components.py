@@ -12,19 +12,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.scratch import Scratch
+from riskloom.operators.joins import every_salt, salt
 
 PairTest = Callable[[Column, Column], Column]
 
 # Pivot passes end once the undecided pairs number no more than this for each entry of a bucket.
 PAIRS_PER_ENTRY = 8
-# When the last pairs are formed, a large bucket is dealt out in tiles of about so many entries.
-TILE_ENTRIES = 64
+# When the last pairs are formed, a large bucket is dealt out in square tiles of about so many entries a side.
+TILE_ENTRIES = 1024
 # Making traits pays only for the nodes of buckets larger than this.
 TRAITS_BEYOND = 3
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to an aggregate on its integer `key`, which may be hot.
+
+    Spark splits a hot key only if both sides come straight from a shuffle. Computing the key anew hides from it that
+    the aggregate is partitioned by that key already.
+    """
+    return rows.join(totals.withColumn(key, F.col(key).bitwiseXOR(0)), key, how)
+
+
+def with_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Add aggregates over the rows of the same `key`. Unlike a window, this never gathers those rows in one task."""
+    return join_totals(rows, rows.groupBy(key).agg(*totals), key)
+
+
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Distributed union-find over `links(a, b)`: `(node, root)` for each node but the smallest of its component.
+    """Distributed union-find over stored `links(a, b)`: `(node, root)` for each node but the smallest of its component.
 
     Each pass compresses paths and then unites the trees that share a node. These are the large-star and small-star
     steps of Kiveris et al. (2014): the links never grow in number, and even a chain takes few passes.
@@ -33,31 +48,26 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
     while True:
-        pointers = scratch.table(pointers.distinct(), "pointers")
+        pointers = scratch.table(_unite(_compress(pointers)).distinct(), "pointers")
         if _is_flat_forest(pointers):
             return pointers
-        pointers = _unite(_compress(pointers))
 
 
 def _is_flat_forest(pointers: DataFrame) -> bool:
     """Whether every node has one root, and no root has a root of its own."""
     ends = pointers.select(F.stack(F.lit(2), "node", F.lit(1), "root", F.lit(0)).alias("node", "points"))
     roles = ends.groupBy("node").agg((F.sum("points") + F.max(1 - F.col("points"))).alias("n_roles"))
-    return roles.where(F.col("n_roles") > 1).count() == 0
-
-
-def _lowest_roots(pointers: DataFrame) -> DataFrame:
-    return pointers.groupBy("node").agg(F.min("root").alias("lowest"))
+    return roles.where(F.col("n_roles") > 1).isEmpty()
 
 
 def _compress(pointers: DataFrame) -> DataFrame:
-    above = _lowest_roots(pointers).withColumnRenamed("node", "root")
-    return pointers.join(above, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    above = pointers.toDF("root", "above").groupBy("root").agg(F.min("above").alias("above"))
+    return join_totals(pointers, above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
 
 
 def _unite(pointers: DataFrame) -> DataFrame:
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return pointers.join(_lowest_roots(pointers), "node").select(moved.alias("node"), F.col("lowest").alias("root"))
+    return with_totals(pointers, "node", F.min("root").alias("lowest")).select(moved, "lowest").toDF("node", "root")
 
 
 def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -68,7 +78,7 @@ def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def in_shared_buckets(entries: DataFrame) -> DataFrame:
     """The entries whose `bucket` holds another one."""
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    return entries.join(reshuffled(shared.select("bucket")).hint("shuffle_hash"), "bucket", "left_semi")
+    return join_totals(entries, shared.select("bucket").hint("shuffle_hash"), "bucket", "left_semi")
 
 
 def reshuffled(totals: DataFrame) -> DataFrame:
@@ -106,18 +116,17 @@ def link_buckets(
     tested = roots.toDF("a", "b")
 
     def settle(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        new = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        untested = _with_records(new.join(tested, ["a", "b"], "left_anti"), records)
-        verdicts = scratch.table(verify(untested).select("a", "b", "linked"), "verdicts")
+        verdicts = verify(_with_records(_untested(pairs, tested), records))
+        verdicts = scratch.table(verdicts.select("a", "b", "linked"), "verdicts")
         links = verdicts.where("linked").select("a", "b")
         merged = roots if links.isEmpty() else connected_components(links.union(roots), scratch)
-        return merged, tested.union(verdicts.select("a", "b"))
+        return merged, tested.union(verdicts.where("NOT linked").select("a", "b"))
 
     pairs_before = math.inf
     for attempt in itertools.count():
         roots, tested = settle(_pivot_pairs(entries, attempt, may_link_pivot))
         entries = scratch.table(_undecided(entries, roots), "undecided")
-        n_entries, n_pairs = entries.agg(F.count("*"), F.sum(F.when(F.col("is_outside"), F.col("size")))).first()
+        n_entries, n_pairs = entries.agg(F.count("*"), F.sum("n_outside")).first()
         if not n_entries:
             return roots
         if n_pairs <= PAIRS_PER_ENTRY * n_entries or 2 * n_pairs > pairs_before:
@@ -132,13 +141,13 @@ def link_buckets(
 
 
 def _pivot_pairs(entries: DataFrame, attempt: int, may_link: PairTest) -> DataFrame:
-    """Pair each node with the best pivot of its buckets. Later attempts draw other pivots."""
-    priority = F.col("priority") if attempt == 0 else F.lit(0)
-    rank = F.struct(priority.alias("priority"), F.xxhash64("node", F.lit(attempt)).alias("draw"), "node", "traits")
-    pivots = entries.groupBy("bucket").agg(F.min(rank).alias("pivot"))
+    """Pair each node with the best pivot of its buckets. Later attempts draw other pivots, and skip their own kin."""
+    priority, root = (F.col("priority"), F.col("node")) if attempt == 0 else (F.lit(0), F.col("root"))
+    draw = F.xxhash64("node", F.lit(attempt))
+    rank = F.struct(priority.alias("priority"), draw.alias("draw"), "node", root.alias("root"), "traits")
     return (
-        entries.join(reshuffled(pivots), "bucket")
-        .where((F.col("node") != F.col("pivot.node")) & may_link(F.col("traits"), F.col("pivot.traits")))
+        with_totals(entries, "bucket", F.min(rank).alias("pivot"))
+        .where((root != F.col("pivot.root")) & may_link(F.col("traits"), F.col("pivot.traits")))
         .groupBy(F.col("node").alias("a"))
         .agg(F.min("pivot")["node"].alias("b"))
     )
@@ -152,30 +161,39 @@ def _undecided(entries: DataFrame, roots: DataFrame) -> DataFrame:
         .count()
         .groupBy("bucket")
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("largest"))
-        .where(F.col("size") > F.col("largest.count"))
+        .withColumn("n_outside", F.col("size") - F.col("largest.count"))
+        .where(F.col("n_outside") > 0)
     )
     is_outside = F.col("root") != F.col("largest.root")
-    return rooted.join(reshuffled(mixed), "bucket").withColumn("is_outside", is_outside).drop("largest")
+    return join_totals(rooted, mixed, "bucket").withColumn("is_outside", is_outside).drop("largest")
 
 
 def _pairs_across_components(entries: DataFrame, may_link: PairTest) -> DataFrame:
-    n_tiles = F.ceil(F.col("size") / TILE_ENTRIES)
-    entry = F.struct("node", "root", "is_outside")
-    every_tile, own_tile = F.explode(F.sequence(F.lit(0), n_tiles - 1)), F.pmod(F.xxhash64("node"), n_tiles)
+    """Each entry outside its bucket's largest component, with those of all other components that it may link to."""
+    n_rows, n_columns = (F.ceil(F.col(count) / TILE_ENTRIES) for count in ("n_outside", "size"))
 
-    def side(rows: DataFrame, tile: Column, name: str) -> DataFrame:
-        return rows.select("bucket", tile.alias("tile"), entry.alias(name), F.col("traits").alias(f"of_{name}"))
+    def side(rows: DataFrame, row: Column, column: Column, name: str) -> DataFrame:
+        entry, traits = F.struct("node", "root", "is_outside").alias(name), F.col("traits").alias(f"of_{name}")
+        return rows.select("bucket", row.alias("row"), column.alias("column"), entry, traits)
 
-    outsiders, everyone = side(entries.where("is_outside"), every_tile, "x"), side(entries, own_tile, "y")
+    outsiders = side(entries.where("is_outside"), salt("node", n_rows), every_salt(n_columns), "x")
+    everyone = side(entries, every_salt(n_rows), salt("node", n_columns), "y")
     once = ~F.col("y.is_outside") | (F.col("x.node") < F.col("y.node"))
     is_possible = F.coalesce(may_link(F.col("of_x"), F.col("of_y")), F.lit(True))
     return (
-        outsiders.join(everyone, ["bucket", "tile"])
+        outsiders.join(everyone, ["bucket", "row", "column"])
         .where((F.col("x.root") != F.col("y.root")) & once & is_possible)
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     )
 
 
+def _untested(pairs: DataFrame, tested: DataFrame) -> DataFrame:
+    """The distinct pairs, the greater node first, that are not among the `tested` ones, in one shuffle."""
+    wanted = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), F.lit(True).alias("is_new"))
+    both = wanted.union(tested.withColumn("is_new", F.lit(False)))
+    return both.groupBy("a", "b").agg(F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+
 def _with_records(pairs: DataFrame, records: DataFrame) -> DataFrame:
     for end, side in (("a", "left"), ("b", "right")):
         pairs = pairs.join(records.select(F.col("node").alias(end), F.col("record").alias(side)), end)

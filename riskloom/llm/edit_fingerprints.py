@@ -10,23 +10,24 @@ fingerprints and are one group; so are all the empty ones. Rows with a null or r
 An empty table gives an empty result.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import cut_bytes, joined_bytes, map_chunks, mix, offsets_of
-from riskloom.llm.components import in_shared_buckets, link_buckets, reshuffled, with_root
+from riskloom.llm.components import in_shared_buckets, link_buckets, with_root, with_totals
+from riskloom.llm.edit_distance import are_few_edits_apart
 from riskloom.llm.scratch import Scratch
 from riskloom.llm.text import text_or_empty
+from riskloom.operators.joins import lookup
 
 N_WALKS = 6
 SAMPLES_PER_WALK = 40
 FINGERPRINT_BYTES = N_WALKS * SAMPLES_PER_WALK
 BAND_SAMPLES = 10
-MAX_EDITS = 32
+# Copies may be so many edits apart for each 100 characters of the longer, and so many in all.
+MAX_EDIT_PERCENT, MAX_EDITS = 10, 2000
 
 # All walks read their bits from one circular tape, each character and each walk at an offset of its own.
 TAPE_BITS = 1 << 16
@@ -97,12 +98,13 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def _bands(size: int) -> Column:
-    return F.array(*[F.substring("fingerprint", start + 1, size) for start in range(0, FINGERPRINT_BYTES - size + 1, size)])
+    starts = range(1, FINGERPRINT_BYTES - size + 2, size)
+    return F.array(*[F.substring("fingerprint", start, size) for start in starts])
 
 
 def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-    one, other = (np.frombuffer(joined_bytes(side)[0], np.uint8).reshape(-1, FINGERPRINT_BYTES) for side in (left, right))
-    return pa.array((one == other).mean(axis=1))
+    one, other = (np.frombuffer(joined_bytes(side)[0], np.uint8) for side in (left, right))
+    return pa.array((one == other).reshape(-1, FINGERPRINT_BYTES).mean(axis=1))
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -110,60 +112,36 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.arrow_udf(_agreement, "double")(left, right)
 
 
-def _common_run(left: str, start: int, right: str, right_start: int) -> int:
-    """How many characters agree from the two starts on, found by doubling and halving."""
-    length, step, most = 0, 1, min(len(left) - start, len(right) - right_start)
-    while step := min(step, most - length):
-        if left.startswith(right[right_start + length : right_start + length + step], start + length):
-            length, step = length + step, 2 * step
-        else:
-            step //= 2
-    return length
-
-
-def within_edits(left: str, right: str, limit: int) -> bool:
-    """Whether the edit distance is at most `limit`, by the furthest point on each diagonal (Ukkonen 1985)."""
-    goal, furthest = len(right) - len(left), {0: -1}
-    for edits in range(limit + 1):
-        before, furthest, spare = furthest, {}, limit - edits
-        for diagonal in range(max(-edits, goal - spare, -len(left)), min(edits, goal + spare, len(right)) + 1):
-            row = max(before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1, before.get(diagonal - 1, -2))
-            row = min(row, len(left), len(right) - diagonal)
-            furthest[diagonal] = row + _common_run(left, row, right, row + diagonal)
-        if furthest.get(goal) == len(left):
-            return True
-    return False
-
-
-def edit_groups(documents: DataFrame, max_edits: int = MAX_EDITS, band_samples: int = BAND_SAMPLES) -> DataFrame:
+def edit_groups(
+    documents: DataFrame,
+    max_percent: int = MAX_EDIT_PERCENT,
+    max_edits: int = MAX_EDITS,
+    band_samples: int = BAND_SAMPLES,
+) -> DataFrame:
     """One row per input row: `doc_id`, `fingerprint`, and as `component_id` the smallest id reachable by links.
 
-    Two texts link if they share a band and differ by at most `max_edits` edits, and by at most one for ten characters
-    of the longer. No link is false. One is the likelier to be missed, the more edits there are for the texts' length.
+    Two texts link if they share a band, and their edit distance is at most `max_percent` of the longer's length and at
+    most `max_edits`. No link is false. One is the likelier to be missed, the more places the edits are scattered over.
     """
 
-    @F.arrow_udf("boolean")
-    def are_close(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for left, right in batches:
-            pairs = ((one.as_py(), other.as_py()) for one, other in zip(left, right))
-            verdicts = [within_edits(*pair, min(max_edits, max(map(len, pair)) // 10)) for pair in pairs]
-            yield pa.array(verdicts, pa.bool_())
-
     def verify(pairs: DataFrame) -> DataFrame:
-        return pairs.withColumn("linked", are_close("left", "right"))
+        return pairs.withColumn("linked", are_few_edits_apart("left", "right", max_percent, max_edits))
+
+    def lengths_allow(one: Column, other: Column) -> Column:
+        return F.abs(one - other) <= F.least(F.greatest(one, other).cast("long") * max_percent / 100, F.lit(max_edits))
 
     texts = documents.select("doc_id", text_or_empty("text").alias("text")).withColumn("node", F.xxhash64("text"))
     with Scratch(documents.sparkSession) as scratch:
-        prints = scratch.table(texts.select("doc_id", "node", fingerprint("text").alias("fingerprint")), "fingerprints")
-        bands = prints.drop("doc_id").distinct().select("node", F.posexplode(_bands(band_samples)))
-        entries = bands.select(F.xxhash64("pos", "col").alias("bucket"), "node")
-        entries = scratch.table(in_shared_buckets(entries), "edit-candidates")
+        described = {"traits": F.length("text"), "fingerprint": fingerprint("text")}
+        prints = scratch.table(texts.withColumns(described).drop("text"), "fingerprints")
         # The text with the most copies is the likeliest original, and so the best pivot.
-        distinct = texts.groupBy("node").agg(F.first("text").alias("record"), (-F.count("*")).alias("priority"))
-        records = scratch.table(distinct.join(entries.select("node").distinct(), "node"), "edit-texts")
-        entries = entries.join(records.select("node", "priority", F.length("record").alias("traits")), "node")
-        roots = link_buckets(entries, records, verify, scratch, lambda one, other: F.abs(one - other) <= max_edits)
-        rooted = with_root(prints, roots)
-        firsts = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-        groups = rooted.join(reshuffled(firsts), "root").select("doc_id", "fingerprint", "component_id")
-        return scratch.result(groups, "edit-groups")
+        nodes = prints.groupBy("node", *described).agg((-F.count("*")).alias("priority"))
+        bands = nodes.select("node", "priority", "traits", F.posexplode(_bands(band_samples)))
+        entries = bands.withColumn("bucket", F.xxhash64("pos", "col")).drop("pos", "col")
+        entries = scratch.table(in_shared_buckets(entries), "edit-candidates")
+
+        wanted = lookup(texts, entries.select("node").distinct(), ["node"], "semi", spread_by="doc_id")
+        records = scratch.table(wanted.groupBy("node").agg(F.first("text").alias("record")), "edit-texts")
+        roots = link_buckets(entries, records, verify, scratch, lengths_allow)
+        groups = with_totals(with_root(prints, roots), "root", F.min("doc_id").alias("component_id"))
+        return scratch.result(groups.select("doc_id", "fingerprint", "component_id"), "edit-groups")

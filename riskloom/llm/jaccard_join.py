@@ -28,8 +28,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import chunks, cut_bytes, joined_bytes, map_chunks, mix, offsets_of, tokenize
-from riskloom.llm.components import link_buckets, reshuffled, with_root
+from riskloom.llm.batches import chunks, joined_bytes, mix, offsets_of, tokenize
+from riskloom.llm.components import join_totals, link_buckets, with_root, with_totals
+from riskloom.llm.packed import PACKED_SCHEMA, PackedAggregate, starts_run
 from riskloom.llm.scratch import Scratch
 from riskloom.llm.text import document_key, keyed_rows, text_or_empty
 
@@ -81,73 +82,63 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     for row, (first, last) in enumerate(pairwise(tokens.bounds.tolist())):
         start, count = first + row * padding, max(last - first - padding, min(last - first, 1))
         hashes = np.sort(rolling[start : start + count])
-        sets.append(hashes[_starts_run(hashes)[:-1]])
+        sets.append(hashes[starts_run(hashes)[:-1]])
     return sets
 
 
-def _starts_run(ordered: np.ndarray) -> np.ndarray:
-    """Whether each value differs from the one before it, and a closing True."""
-    starts = np.ones(len(ordered) + 1, bool)
-    starts[1:-1] = ordered[1:] != ordered[:-1]
-    return starts
+def _owner() -> Column:
+    """The id, scrambled one to one."""
+    return F.xxhash64(F.col("doc_id").cast("long")).alias("owner")
 
 
-def _sole_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes in order, each with its owner, or with none if it occurs more than once."""
-    order = np.argsort(hashes)
-    runs = np.flatnonzero(_starts_run(hashes[order]))
-    firsts = order[runs[:-1]]
-    return hashes[firsts], np.where(np.diff(runs) == 1, owners[firsts], NO_OWNER)
+def _sole_owner(owners: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.where(np.diff(bounds) == 1, owners[bounds[:-1]], NO_OWNER)
 
 
 def _private_counts(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """For each `doc_id`, a lower bound `n_private` on its shingles that no other document has.
+    """For each `owner`, a lower bound `n_private` on its shingles that no other document has.
 
-    A chunk sends each of its shingles once, so a common one makes no slice large. Within its slice a shingle is known
-    by 32 bits; a rare collision only makes it look shared. Ids that are null or repeated get no count.
+    Within its slice a shingle is known by 32 bits; a rare collision only makes it look shared. Repeated ids get no
+    count.
     """
     n_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_slices = max(documents.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / TEXT_BYTES_PER_SLICE))
+    by_shingle = PackedAggregate(n_slices, _sole_owner, np.uint32)
+    by_owner = PackedAggregate(n_slices, lambda counts, bounds: np.add.reduceat(counts, bounds[:-1]))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def claim_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
             sets = _shingle_sets(rows["text"], shingle_words)
-            owners = np.repeat(rows["doc_id"].fill_null(NO_OWNER).to_numpy(), list(map(len, sets)))
-            hashes, owners = _sole_owners(np.concatenate(sets), owners)
-            slices = ((hashes >> 32) * np.uint64(n_slices) >> 32).astype(np.int64)
-            cuts = np.flatnonzero(_starts_run(slices))
-            packed = {"hashes": cut_bytes(hashes.astype(np.uint32), cuts), "owners": cut_bytes(owners, cuts)}
-            yield pa.record_batch({"slice": slices[cuts[:-1]], **packed})
-
-    def count(dealt: pa.Table) -> pa.Table:
-        hashes = np.frombuffer(b"".join(dealt["hashes"].to_pylist()), np.uint32)
-        _, owners = _sole_owners(hashes, np.frombuffer(b"".join(dealt["owners"].to_pylist()), np.int64))
-        return pa.table(list(np.unique(owners[owners != NO_OWNER], return_counts=True)), ["doc_id", "n_private"])
-
-    counts = (
-        documents.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-        .mapInArrow(deal, "slice long, hashes binary, owners binary")
-        .groupBy("slice")
-        .applyInArrow(count, "doc_id long, n_private long")
-    )
+            yield by_shingle.pack(np.concatenate(sets), np.repeat(rows["owner"].to_numpy(), list(map(len, sets))))
+
+    def credit_owners(shingles: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+        return by_owner.pack(*np.unique(owners[owners != NO_OWNER].view(np.uint64), return_counts=True))
+
+    def as_rows(owners: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"owner": owners.view(np.int64), "n_private": counts})
+
+    claims = documents.select(_owner(), text_or_empty("text").alias("text")).mapInArrow(claim_shingles, PACKED_SCHEMA)
+    credited = by_shingle.reduce(claims, credit_owners, PACKED_SCHEMA)
     return (
-        counts.unionByName(documents.select("doc_id", F.lit(1).alias("row")), allowMissingColumns=True)
-        .groupBy("doc_id")
+        by_owner.reduce(credited, as_rows, "owner long, n_private long")
+        .unionByName(documents.select(_owner(), F.lit(1).alias("row")), allowMissingColumns=True)
+        .groupBy("owner")
         .agg(F.sum("n_private").alias("n_private"), F.count("row").alias("n_rows"))
         .where(F.col("n_rows") == 1)
     )
 
 
 def _document_sets(documents: DataFrame, private_counts: DataFrame, similarity: SetSimilarity) -> DataFrame:
-    """Each row's `key` and set `size`. Unless it is settled as linking with nothing, its `shingles` and their `digest`."""
+    """Each row's `key` and set `size`, and unless it is sure to link with nothing its `shingles` and their `digest`."""
+
+    def if_open(shingles: np.ndarray, n_private: int) -> np.ndarray | None:
+        may_link = len(shingles) and n_private < similarity.prefix_length(len(shingles))
+        return shingles.view(np.int64) if may_link else None
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
             sets = _shingle_sets(rows["text"], similarity.shingle_words)
-            open_sets = [
-                shingles.view(np.int64) if len(shingles) and n_private < similarity.prefix_length(len(shingles)) else None
-                for shingles, n_private in zip(sets, rows["n_private"].fill_null(0).to_pylist())
-            ]
+            open_sets = list(map(if_open, sets, rows["n_private"].fill_null(0).to_pylist()))
             digests = [None if shingles is None else hashlib.sha256(shingles).digest() for shingles in open_sets]
             yield pa.record_batch(
                 {
@@ -158,9 +149,8 @@ def _document_sets(documents: DataFrame, private_counts: DataFrame, similarity:
                 }
             )
 
-    counted = documents.select(F.col("doc_id").cast("long"), "text").join(
-        private_counts.hint("shuffle_hash"), "doc_id", "left"
-    )
+    texts = documents.select(F.col("doc_id").cast("long"), "text", _owner())
+    counted = texts.join(private_counts.hint("shuffle_hash"), "owner", "left")
     schema = "key struct<doc_id: long, text_hash: long>, size long, digest binary, shingles array<long>"
     return counted.select(document_key(), text_or_empty("text").alias("text"), "n_private").mapInArrow(describe, schema)
 
@@ -169,12 +159,12 @@ def _ordered_sets(nodes: DataFrame, similarity: SetSimilarity) -> DataFrame:
     """The nodes that can still link: their `shared` shingles in the first order, and their `prefixes` in the others.
 
     The first order is by the number of nodes that have a shingle. The others keep only that number's magnitude, and
-    shuffle the shingles within it. The first `n_prefix` shared shingles complete the prefix that the private ones begin.
+    shuffle the shingles within it. The first `n_prefix` shared shingles complete the prefix that private ones begin.
     """
     shingles = nodes.select("node", F.explode("shingles").alias("shingle"))
     common = shingles.groupBy("shingle").count().where(F.col("count") > 1)
     gathered = (
-        shingles.join(reshuffled(common).hint("shuffle_hash"), "shingle")
+        join_totals(shingles, common.hint("shuffle_hash"), "shingle")
         .repartition("node")
         .groupBy("node")
         .agg(F.collect_list(F.struct("shingle", "count")).alias("shared"))
@@ -200,7 +190,8 @@ def _ordered_sets(nodes: DataFrame, similarity: SetSimilarity) -> DataFrame:
             columns += [np.split(batch[name].flatten().to_numpy(), cuts) for name in ("shingle", "count")]
             yield pa.RecordBatch.from_pylist([row for row in map(in_orders, *columns) if row["n_prefix"]], schema)
 
-    return gathered.mapInArrow(order, "node long, size long, n_prefix long, shared array<long>, prefixes array<array<int>>")
+    columns = "node long, size long, n_prefix long, shared array<long>, prefixes array<array<int>>"
+    return gathered.mapInArrow(order, columns)
 
 
 def _groups(documents: DataFrame, similarity: SetSimilarity) -> DataFrame:
@@ -212,7 +203,7 @@ def _groups(documents: DataFrame, similarity: SetSimilarity) -> DataFrame:
         nodes = (
             sets.where(F.col("digest").isNotNull())
             .groupBy("digest", "size")
-            .agg(F.first("shingles").alias("shingles"), F.min(ids_before_nulls).alias("first"))
+            .agg(F.first("shingles").alias("shingles"), F.min(ids_before_nulls).alias("first_copy"))
             .withColumn("node", F.monotonically_increasing_id())
         )
         nodes = scratch.table(nodes, "distinct-sets")
@@ -233,9 +224,8 @@ def _groups(documents: DataFrame, similarity: SetSimilarity) -> DataFrame:
         records = ordered.select("node", F.struct("size", "prefixes", "shared").alias("record"))
         roots = link_buckets(entries, records, similarity.verify, scratch, similarity.may_link)
 
-        rooted = with_root(nodes.select("node", "digest", "first"), roots)
-        firsts = rooted.groupBy("root").agg(F.min("first")["key"].alias("first"))
-        grouped = rooted.drop("first").join(reshuffled(firsts), "root")
+        rooted = with_root(nodes.select("node", "digest", "first_copy"), roots)
+        grouped = with_totals(rooted, "root", F.min("first_copy")["key"].alias("first"))
         return scratch.result(sets.join(grouped, "digest", "left").select("key", "size", "first"), "similar-documents")
 
 

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.session import new_folder
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    # Free a step's shuffle files as soon as its table is written, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split up a stage whose generated method would be too large for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 class Scratch:
@@ -39,16 +44,17 @@ class Scratch:
         return self._write(rows, new_folder(self.spark, name))
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
-        with self._releasing_shuffles():
+        with self._step_settings():
             rows.write.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     @contextmanager
-    def _releasing_shuffles(self) -> Iterator[None]:
-        """Have Spark free a step's shuffle files as soon as its table is written, not at some later collection."""
-        before = self.spark.conf.get(SHUFFLE_CLEANUP)
-        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+    def _step_settings(self) -> Iterator[None]:
+        before = {name: self.spark.conf.get(name) for name in STEP_SETTINGS}
         try:
+            for name, value in STEP_SETTINGS.items():
+                self.spark.conf.set(name, value)
             yield
         finally:
-            self.spark.conf.set(SHUFFLE_CLEANUP, before)
+            for name, value in before.items():
+                self.spark.conf.set(name, value)
