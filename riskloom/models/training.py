@@ -47,7 +47,7 @@ def search_class_weight(
     sizes = scores.groupBy(*by).agg(
         F.count_if(~is_fraud()).alias("n_val_legit"), F.count_if(is_fraud()).alias("n_val_fraud")
     )
-    medians = exact_quantiles(scores.where(is_fraud()), "risk_score", {"fraud_median": 0.5}, by, row_id)
+    medians = exact_quantiles(scores.where(is_fraud()), "risk_score", {"fraud_median": 0.5}, by)
     cheapest = thresholds.cheapest_point(thresholds.cost_curve(scores, by, thresholds.QUICK_GRID, costs), by)
     compared = checkpoint(sizes.join(medians, by, "left").join(cheapest, by))
     best = compared.orderBy("min_cost", "candidate_no").first()
