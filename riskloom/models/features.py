@@ -66,17 +66,18 @@ class Feature:
     """The population standard deviation, or 1 if all values are equal."""
 
 
-def _fit_values(training: DataFrame, unit: float = 1.0) -> tuple[int, list[Feature]]:
-    """The row count and the value features, in one pass. Moments are computed in multiples of `unit`."""
+def _fit_values(training: DataFrame, is_marked: Column, unit: float = 1.0) -> tuple[int, int, list[Feature]]:
+    """The rows, the marked rows and the value features, in one pass. Moments are computed in multiples of `unit`."""
     numbers = ", ".join(f"double({_number_sql(name)})" for name in VALUE_FEATURES)
     value = F.when(is_finite(F.col("col")), F.col("col") / unit)
+    counts = [F.count("*"), F.count_if("is_marked"), F.count(value)]
     moments = (
-        training.selectExpr(f"posexplode(array({numbers}))")
+        training.select(is_marked.alias("is_marked"), F.posexplode(F.expr(f"array({numbers})")))
         .groupBy("pos")
-        .agg(F.count("*"), F.count(value), F.avg(value), F.stddev_pop(value), F.min(value), F.max(value))
+        .agg(*counts, F.avg(value), F.stddev_pop(value), F.min(value), F.max(value))
     )
-    n_rows, features = 0, [Feature(name) for name in VALUE_FEATURES]
-    for position, n_rows, n_present, mean, deviation, least, greatest in moments.collect():
+    n_rows, n_marked, features = 0, 0, [Feature(name) for name in VALUE_FEATURES]
+    for position, n_rows, n_marked, n_present, mean, deviation, least, greatest in moments.collect():
         if least != greatest:
             features[position] = Feature(VALUE_FEATURES[position], n_present, mean * unit, deviation * unit or 1.0)
         elif n_present:
@@ -84,9 +85,9 @@ def _fit_values(training: DataFrame, unit: float = 1.0) -> tuple[int, list[Featu
 
     overflowed = [not math.isfinite(feature.mean + feature.scale) for feature in features]
     if unit == 1 and any(overflowed):
-        _, coarse = _fit_values(training, _HUGE_UNIT)
+        *_, coarse = _fit_values(training, is_marked, _HUGE_UNIT)
         features = [again if failed else first for first, again, failed in zip(features, coarse, overflowed)]
-    return n_rows, features
+    return n_rows, n_marked, features
 
 
 @dataclass(frozen=True)
@@ -98,13 +99,18 @@ class FeatureScaler:
     @classmethod
     def fit(cls, training: DataFrame) -> "FeatureScaler":
         """Null, non-finite and unknown values are missing and left out of the moments."""
-        (n_rows, features), areas = concurrently(
-            training.sparkSession, [lambda: _fit_values(training), lambda: count_areas(training)]
+        return cls.fit_and_count(training, F.lit(False))[0]
+
+    @classmethod
+    def fit_and_count(cls, training: DataFrame, is_marked: Column) -> tuple["FeatureScaler", int, int]:
+        """Like `fit`, and from the same pass the number of rows that are not marked, and of those that are."""
+        (n_rows, n_marked, features), areas = concurrently(
+            training.sparkSession, [lambda: _fit_values(training, is_marked), lambda: count_areas(training)]
         )
         for area, n_in_area in areas.items():
             share = n_in_area / n_rows
             features.append(Feature(AREA_PREFIX + area, n_rows, share, math.sqrt(share * (1 - share)) or 1.0))
-        return cls(tuple(features))
+        return cls(tuple(features)), n_rows - n_marked, n_marked
 
     def transform(self, payments: DataFrame) -> DataFrame:
         """Add `features`. Missing values and absent columns become 0, the training mean. Works on streams too."""

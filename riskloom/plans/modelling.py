@@ -12,6 +12,7 @@ from riskloom.models.features import FeatureScaler
 from riskloom.models.isolation_forest import isolation_scores
 from riskloom.plans.workspace import RUN_TIME, warehouse_over, work_folder
 from riskloom.reports import payments
+from riskloom.session import materialize
 from riskloom.sources.publishing import new_edition, publish_tables, read_published, write_tables
 from riskloom.sources.tables import read_table
 from riskloom.warehouse.tables import AREAS, CUSTOMERS, FACTS, MODEL_SCORES
@@ -128,7 +129,7 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _outliers_against_legit(rows: DataFrame, row_id: str, settings: outlier_factor.OutlierSettings) -> DataFrame:
     is_legit = F.col("class") == 0
     vectors = anomalies.detector_input(rows, row_id, FeatureScaler.fit(rows.where(is_legit)), is_legit)
-    return outlier_factor.outlier_factors(vectors, row_id, settings)
+    return outlier_factor.outlier_factors(materialize(vectors, "detector-input"), row_id, settings)
 
 
 def local_outlier_factor(spark: SparkSession, data_dir: str) -> DataFrame:
