@@ -25,6 +25,7 @@ def build_session(app_name: str = "riskloom", master: str | None = None, conf: d
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
@@ -54,6 +55,11 @@ def files_per_commit(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.riskloom.filesPerCommit", "10000"))
 
 
+def folders_per_merge(spark: SparkSession) -> int:
+    """How many appended folders of a table, or of one of its dates, are merged into one."""
+    return max(2, int(spark.conf.get("spark.riskloom.foldersPerMerge", "32")))
+
+
 def bytes_per_batch(spark: SparkSession) -> int:
     """The most bytes of a stored table that a stream takes in one batch, unless a single file is larger."""
     return int(spark.conf.get("spark.riskloom.bytesPerBatch", str(16 << 30)))

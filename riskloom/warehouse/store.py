@@ -6,6 +6,7 @@ Plain Parquet has no transactions, and a load touches four tables. So each write
 
 import copy
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -20,7 +21,7 @@ from riskloom.config import COSTS, TIME_ORIGIN, Costs
 from riskloom.operators.joins import lookup
 from riskloom.operators.ranking import assign_ids, first_per_group
 from riskloom.schemas import BIGINT, schema_of
-from riskloom.session import local_table
+from riskloom.session import folders_per_merge, local_table
 from riskloom.sources.publishing import Manifests, full_path, list_folders
 
 DATE_COLUMN = "transaction_date"
@@ -190,7 +191,8 @@ class Transaction(Snapshot):
         if room not in self.marks:
             self.marks[room] = int(MAX_WAITING_SHARE * self._read_settled(table).count())
         self.marks[room] -= n_rows
-        numbered = rows.to(table.schema).withColumn("update_no", F.lit(len(self._folders(table.updates))))
+        # The room shrinks with every update, and so tells their order.
+        numbered = rows.to(table.schema).withColumn("update_no", F.lit(-self.marks[room]))
         if self.marks[room] >= 0:
             self.append(table.updates, numbered)
             return
@@ -232,10 +234,25 @@ class Transaction(Snapshot):
         if _id_mark(table) in self.marks:
             highest = F.greatest(F.max(table.id_column), F.lit(self.last_id(table)))
             self.marks[_id_mark(table)] = written.agg(highest).first()[0]
+        self._merge_folders(table)
         return written
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"write=w{uuid.uuid4().hex}"
+    def _merge_folders(self, table: Table, generation: int = 0) -> None:
+        """Merge a date's many folders of one generation into one of the next.
+
+        So the manifest, and how often a row is rewritten, grow only with the logarithm of the number of appends.
+        """
+        peers = [folder for folder in self._folders(table) if folder.startswith(f"write=w{generation}-")]
+        n_peers, enough = Counter(folder.partition("/")[2] for folder in peers), folders_per_merge(self.spark)
+        crowded = {folder for folder in peers if n_peers[folder.partition("/")[2]] >= enough}
+        if crowded:
+            rows = self._clustered(replace(table, sparse=True), self._read_folders(table, sorted(crowded)))
+            kept = [folder for folder in self._folders(table) if folder not in crowded]
+            self.tables[table.name]["folders"] = kept + self._write(table, rows, generation + 1)
+            self._merge_folders(table, generation + 1)
+
+    def _write(self, table: Table, rows: DataFrame, generation: int = 0) -> list[str]:
+        folder = f"write=w{generation}-{uuid.uuid4().hex}"
         path = f"{self.warehouse.root}/{table.name}/{folder}"
         self._conform(table, rows).write.parquet(path, partitionBy=[DATE_COLUMN] if table.by_date else None)
         return [f"{folder}/{day}" for day in list_folders(self.spark, path)] if table.by_date else [folder]

@@ -130,6 +130,17 @@ def test_small_upserts_wait_beside_their_table_until_they_are_many(spark, wareho
     assert values_of(warehouse.read(CUSTOMERS), "age") == [1] * 35 + [2] + [4] * 4
 
 
+def test_many_appends_leave_few_folders(spark, warehouse, configure):
+    configure({"spark.riskloom.foldersPerMerge": "2"})
+    for number, on in enumerate((1, 1, 2, 1, 1)):
+        with warehouse.transaction() as changes:
+            appended = changes.append(FACTS, facts(spark, fact(number, on=on)))
+        assert values_of(appended, "transaction_id") == [number]
+    stored = warehouse.read(FACTS)
+    assert values_of(stored, "transaction_id") == list(range(5))
+    assert sorted(Path(path).parent.name[-2:] for path in stored.inputFiles()) == ["01", "02"]
+
+
 def test_a_late_row_and_a_nan_time_add_no_days_to_read(spark, warehouse):
     rows = raw(spark, *(payment(time_seconds=seconds) for seconds in (1.0, 8 * 86_400.0 + 9, NAN, None)))
     with warehouse.transaction() as changes:
@@ -149,7 +160,8 @@ def test_facts_filed_under_another_date_are_still_matched(spark, warehouse):
 def test_alerts_with_huge_json_values_are_stored(spark, filled):
     details = ["1" * 1_001, "[" * 999 + "]" * 999, f'{{"{"k" * 60_000}": 1}}']
     requests = frame(spark, "incoming_alerts", *(alert(n, 1, details=text) for n, text in enumerate(details)))
-    assert rows_of(alerts.append_alerts(filled, requests), "outcome", "details") == [("stored", text) for text in details]
+    outcomes = rows_of(alerts.append_alerts(filled, requests), "outcome", "details")
+    assert outcomes == [("stored", text) for text in details]
 
 
 def test_each_run_is_appended_whole_or_refused_with_its_counts(spark, filled):
