@@ -26,7 +26,8 @@ def as_payments(facts: DataFrame, areas: DataFrame, customers: DataFrame) -> Dat
     for dimension, key in ((areas, "geo_area_id"), (customers.select(*CUSTOMER.names), "customer_id")):
         facts = lookup(facts, dimension, [key], "left", spread_by="transaction_id")
     controls = {name: F.col(name).cast("smallint") for name in ("is_3ds", "is_tokenized")}
-    return facts.withColumns({"geo_area": F.col("geo_area_name"), "time_days": F.col("time_seconds") / 86_400, **controls})
+    derived = {"geo_area": F.col("geo_area_name"), "time_days": F.col("time_seconds") / 86_400}
+    return facts.withColumns(derived | controls)
 
 
 def profile(payments: DataFrame) -> DataFrame:

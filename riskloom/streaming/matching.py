@@ -38,7 +38,8 @@ def match_streams(scoring_rows: DataFrame, facts: DataFrame, warehouse: Warehous
 
 def _match_batch(changes: Transaction, batch: DataFrame) -> None:
     dated = with_event_time(batch.withColumnRenamed(DATE_COLUMN, "fact_date"))
-    new = checkpoint(dated.withColumn(DATE_COLUMN, F.coalesce(DATE_COLUMN, F.lit(TIME_ORIGIN.date()))).to(SEEN_KEYS.schema))
+    dated = dated.withColumn(DATE_COLUMN, F.coalesce(DATE_COLUMN, F.lit(TIME_ORIGIN.date())))
+    new = checkpoint(dated.to(SEEN_KEYS.schema))
     new_keys = checkpoint(new.select(*PAYMENT_KEY).distinct())
     seen = changes.read(SEEN_KEYS, dates_of(new)).withColumn("own_id", F.coalesce("scoring_row_id", "transaction_id"))
     seen = checkpoint(lookup(seen, new_keys, PAYMENT_KEY, "semi", spread_by="own_id").select(*new.columns))

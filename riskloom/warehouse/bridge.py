@@ -33,7 +33,8 @@ def on_same_days(facts: DataFrame, payments: DataFrame) -> DataFrame:
     """
     seconds = F.col("time_seconds")
     day = F.when(has_event_time(), F.floor(seconds / 86_400))
-    found = payments.where(seconds.isNotNull()).groupBy(day, F.sign(seconds)).agg(F.min(seconds), F.max(seconds)).collect()
+    by_day = payments.where(seconds.isNotNull()).groupBy(day, F.sign(seconds))
+    found = by_day.agg(F.min(seconds), F.max(seconds)).collect()
     spans = sorted((first, last) for _, _, first, last in found if not math.isnan(first))
     widest_gaps = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])[: MAX_SPANS - 1]
     cuts = sorted({0, *widest_gaps, len(spans)})

@@ -100,7 +100,8 @@ def test_score_batch(spark, data_dir, result):
 
 def test_rescore_warehouse(spark, data_dir, result, work_dir):
     scored = by_id(result)
-    assert scored.transaction_id.tolist() == by_id(read_table(spark, data_dir, "fact_transactions")).transaction_id.tolist()
+    stored = by_id(read_table(spark, data_dir, "fact_transactions"))
+    assert scored.transaction_id.tolist() == stored.transaction_id.tolist()
     assert (scored.flag_xgb == (scored.risk_score >= 0.1621)).all()
     assert_separates(scored)
     previous = result.dropna(subset="previous_score").select(*FACT_KEY, *result.columns[-3:])
