@@ -77,6 +77,12 @@ def full_path(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].toString()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    files, located = _locate(spark, path)
+    return files.getContentSummary(located).getLength()
+
+
 def list_folders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly inside `folder`; none if it doesn't exist."""
     files, path = _locate(spark, folder)
