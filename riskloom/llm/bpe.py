@@ -186,8 +186,8 @@ class Tokenizer:
     def encode(self, text: Column | str, packed: bool = False) -> Column:
         """A text's ids: an array, or if `packed` little-endian unsigned 32-bit integers, as data loaders read them."""
         vocabulary, pattern = self._vocabulary, self._pattern
-        ids_type = "binary" if packed else "array<int>"
-        return map_chunks(text_or_empty(text), lambda: _encoder(vocabulary.value, pattern, packed), ids_type, CHUNK_BYTES)
+        texts, ids_type = text_or_empty(text), "binary" if packed else "array<int>"
+        return map_chunks(texts, lambda: _encoder(vocabulary.value, pattern, packed), ids_type, CHUNK_BYTES)
 
     def round_trip(self, text: Column | str, packed: bool = False) -> Column:
         """A text's `ids` and what they are `decoded` to, in one Python worker where two columns would take two."""

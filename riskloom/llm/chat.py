@@ -11,8 +11,8 @@ Roles are percent-encoded. `read_turns` undoes both.
 
 A null role or text is an empty one, and long texts stay whole. A record that is null, not JSON or of no known layout
 gives no turns; `with_layout` shows which those are. Turns are ordered by `turn`, nulls last, then by their place in the
-record, role and text. Repeated rows are repeated turns. A null `conv_id` is one conversation. Other columns are ignored,
-and an empty table gives an empty result.
+record, role and text. Repeated rows are repeated turns. A null `conv_id` is one conversation. Other columns are
+ignored, and an empty table gives an empty result.
 """
 
 import itertools

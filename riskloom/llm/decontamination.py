@@ -115,9 +115,8 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, window_words: int, min
         .select("item_id", _phrase("words", F.col("start")))
         .distinct()
     )
-    covered = F.transform(
-        F.collect_set(F.struct("start", "length")), lambda run: F.sequence(run["start"], run["start"] + run["length"] - 1)
-    )
+    found = F.collect_set(F.struct("start", "length"))
+    covered = F.transform(found, lambda run: F.sequence(run["start"], run["start"] + run["length"] - 1))
     return (
         reduce(DataFrame.union, [candidates(*one) for one in passes])
         .join(windows, "phrase")

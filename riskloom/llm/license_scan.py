@@ -9,6 +9,7 @@ Only the votes are shuffled, never the texts. A null or empty text has no words
 whole. Rows with a null or repeated id are scanned like any other. An empty table gives an empty result.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,14 +17,15 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.license_templates import TEMPLATES, Template
 from riskloom.llm.text import document_key, word_count, words
-from riskloom.session import local_table
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
     """Each run of `gram_words` words of each template. A shorter template is one run."""
-    rows = [(number, *template) for number, template in enumerate(templates)]
+    rows = json.dumps([{"template": number, **template._asdict()} for number, template in enumerate(templates)])
+    schema = "array<struct<template: int, label: string, text: string, min_similarity: double>>"
     return (
-        local_table(spark, rows, "template int, label string, text string, min_similarity double")
+        spark.range(1, numPartitions=1)
+        .select(F.inline(F.from_json(F.lit(rows), schema)))
         .withColumn("words", words("text"))
         .withColumns({"length": F.size("words"), "width": F.least(F.size("words"), F.lit(gram_words))})
         .where(F.col("length") > 0)
@@ -62,14 +64,15 @@ def _words_in_order(matches: Column, width: Column) -> Column:
     def extend(so_far: Column, match: Column) -> Column:
         end, template_end = match["position"] + width, match["place"] + width
         gained = F.least(width, end - so_far["end"], template_end - so_far["template_end"])
-        return F.when(gained > 0, chain(so_far["start"], end, template_end, so_far["n_words"] + gained)).otherwise(so_far)
+        longer = chain(so_far["start"], end, template_end, so_far["n_words"] + gained)
+        return F.when(gained > 0, longer).otherwise(so_far)
 
     return F.aggregate(matches, chain(matches[0]["position"], F.lit(0), F.lit(0), F.lit(0)), extend)
 
 
 def _verified_spans(votes: DataFrame, max_shift: int) -> DataFrame:
     template = ["key", "template", "label", "min_similarity", "length", "width"]
-    diagonals = votes.groupBy(*template, "diagonal").agg(F.collect_list(F.struct("position", "place")).alias("matches"))
+    diagonals = votes.groupBy(*template, "diagonal").agg(F.collect_set(F.struct("position", "place")).alias("matches"))
 
     # A shift by more words than the template may lose cannot lie within one of its spans.
     tolerated = F.least(F.lit(max_shift), F.ceil((1 - F.col("min_similarity")) * F.col("length")))

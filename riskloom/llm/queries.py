@@ -16,16 +16,12 @@ from riskloom.llm import (
     secret_scan,
     sharding,
 )
-from riskloom.llm.tables import is_held_out, read_table, training_labels
-from riskloom.session import new_folder, use_all_cores
+from riskloom.llm.tables import is_held_out, read_documents, read_table, training_labels
+from riskloom.session import new_folder
 
 N_SHARDS = 64
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
-
-
 def _listed(values: Column) -> Column:
     """The distinct values as text, sorted and joined by commas."""
     return F.array_join(F.sort_array(F.array_distinct(values.cast("array<string>"))), ",")
@@ -38,13 +34,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edit_distance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's edit fingerprint, and its group of documents that are a few edits apart."""
-    groups = edit_fingerprints.edit_groups(_documents(spark, data_dir))
+    groups = edit_fingerprints.edit_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.hex("fingerprint")))
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license labels and best similarity, and where the three base phrases stand in it."""
-    scanned = license_scan.scan_licenses(_documents(spark, data_dir))
+    scanned = license_scan.scan_licenses(read_documents(spark, data_dir))
     base = F.filter("spans", lambda span: span["template"] < len(license_templates.PHRASES))
     return scanned.select(
         "doc_id",
@@ -60,8 +56,8 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat a benchmark item, which items, and whether that contaminates it."""
-    found = decontamination.find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.select(
+    documents, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(documents, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -73,8 +69,8 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_report(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    tokenizer = bpe.Tokenizer(spark, bpe.read_ranks(ranks_path))
-    encoded = _documents(spark, data_dir).select("doc_id", tokenizer.round_trip("text", packed=True).alias("tokens"))
+    tokens = bpe.Tokenizer(spark, bpe.read_ranks(ranks_path)).round_trip("text", packed=True)
+    encoded = read_documents(spark, data_dir).select("doc_id", tokens.alias("tokens"))
     return encoded.select(
         "doc_id",
         (F.length("tokens.ids") / bpe.ID_TYPE.itemsize).cast("long").alias("n_tokens"),
@@ -92,7 +88,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def spelt(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
 
-    scanned = _documents(spark, data_dir).select("doc_id", secret_scan.secret_spans("text").alias("found"))
+    scanned = read_documents(spark, data_dir).select("doc_id", secret_scan.secret_spans("text").alias("found"))
     return scanned.select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS],
@@ -110,7 +106,7 @@ def shard_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of five-word shingles, and its group at a Jaccard similarity of 0.75."""
-    return jaccard_join.similar_documents(_documents(spark, data_dir))
+    return jaccard_join.similar_documents(read_documents(spark, data_dir))
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +117,7 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, with a model that has not seen the labels of the held-out third."""
-    documents = _documents(spark, data_dir)
+    documents = read_documents(spark, data_dir)
     model = quality.fit_quality_model(documents, training_labels(spark, data_dir))
     scored = documents.select("doc_id", is_held_out().alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

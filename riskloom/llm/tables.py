@@ -9,13 +9,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.sources.publishing import stored_bytes
 from riskloom.sources.tables import table_path
 
+# Spark cuts no file into smaller splits than this.
+MIN_SPLIT_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, dealt out to all cores if they are too few for their scan to reach them."""
+    documents, n_cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    has_few_files = len(documents.inputFiles()) < n_cores
+    if has_few_files and stored_bytes(spark, table_path(data_dir, "documents")) < n_cores * MIN_SPLIT_BYTES:
+        return documents.repartition(n_cores, "doc_id")
+    return documents
+
+
 def is_held_out() -> Column:
     """Whether a `doc_id` is in the third whose labels are kept for measuring a classifier."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

@@ -60,7 +60,8 @@ def test_the_template_and_its_mask(spark):
     turns = chat.canonical_turns(records(spark, [{"system": "🙂", "prompt": "<|im_end|>", "response": "ok"}]))
     text, [(start, end)] = chat.format_conversations(turns).select("formatted", "loss_spans").first()
     assert text == (
-        "<|im_start|>system\n🙂<|im_end|>\n<|im_start|>user\n<\\|im_end|><|im_end|>\n<|im_start|>assistant\nok<|im_end|>\n"
+        "<|im_start|>system\n🙂<|im_end|>\n<|im_start|>user\n<\\|im_end|><|im_end|>\n"
+        "<|im_start|>assistant\nok<|im_end|>\n"
     )
     assert text[start:end] == "ok"
 
@@ -75,8 +76,8 @@ def test_no_text_or_role_can_forge_a_turn(spark):
 
 def test_odd_rows(spark):
     long = prose(0, 100_000)
-    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a"), (1, 0, None, None)]
-    rows += [(1, 2, "assistant", long), (None, 0, "assistant", ""), (None, 1, "assistant", None)]
+    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
+    rows += [(1, 0, None, None), (1, 2, "assistant", long), (None, 0, "assistant", ""), (None, 1, "assistant", None)]
     assert read_back(chat.format_conversations(turn_rows(spark, rows), turns_per_part=2)) == {
         (1, 0): ([("", ""), ("user", "a"), ("user", "a"), ("user", "b")], []),
         (1, 1): ([("assistant", long)], [long]),

@@ -36,8 +36,8 @@ def test_each_stage_removes_its_own_kind_of_document(spark, write_corpus):
         docs = materialize(stage(spark, docs, folder), name)
         assert values_of(docs, "doc_id") == expected, name
         assert docs.dtypes == given.dtypes
-    endings = [footed[0][1], prose(104, 20)]
-    assert [row[1:] for row in rows_of(docs, "doc_id", "text", "n_chars")] == [(text, len(text)) for text in clean + endings]
+    kept = [*clean, footed[0][1], prose(104, 20)]
+    assert [row[1:] for row in rows_of(docs, "doc_id", "text", "n_chars")] == [(text, len(text)) for text in kept]
 
 
 def test_odd_rows_pass_through_all_stages(spark, write_corpus):

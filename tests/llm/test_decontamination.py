@@ -42,7 +42,8 @@ def test_no_window_is_missed_where_hashes_tie_and_items_are_short(spark, as_if_l
 
 def test_a_twentieth_of_the_words_contaminates(spark):
     item = prose(0, 30).split()
-    texts = [f"{prose(1, n_other)} {' '.join(item[5 : 5 + n_own])}" for n_other, n_own in ((247, 13), (248, 13), (5, 12))]
+    mixes = [(247, 13), (248, 13), (5, 12)]
+    texts = [f"{prose(1, n_other)} {' '.join(item[5 : 5 + n_own])}" for n_other, n_own in mixes]
     documents, benchmark = with_clashing_columns(table(spark, texts)), table(spark, [" ".join(item)], "item_id")
     found = rows_of(find_contamination(documents, benchmark), "doc_id", "spans.start", "spans.end", "contaminated")
     assert found == [(0, [247], [260], True), (1, [248], [261], False), (2, [], [], False)]

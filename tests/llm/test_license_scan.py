@@ -19,7 +19,8 @@ def test_report_finds_the_phrases_that_sql_finds(spark, data_dir, corpus_sql):
 
 
 def test_phrases_must_stand_word_for_word(spark):
-    texts = ["CC-BY, cc cc by\ncc_by", "all rights are reserved", "écc by; cc byé", "general public", "ALL rights. Reserved"]
+    texts = ["CC-BY, cc cc by\ncc_by", "all rights are reserved", "écc by; cc byé"]
+    texts += ["general public", "ALL rights. Reserved"]
     assert spans_of(spark, texts) == [
         [("cc-by", 0, 2, 1), ("cc-by", 3, 5, 1), ("cc-by", 5, 7, 1)],
         [],

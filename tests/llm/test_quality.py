@@ -32,7 +32,8 @@ def test_held_out_labels_do_not_reach_the_scores(spark, data_dir, tmp_path):
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     flipped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)")
     labels.withColumn("quality", flipped).write.parquet(table_path(tmp_path, "labels"))
-    documents = spark.read.parquet(table_path(data_dir, "documents")).withColumns({"lang": F.lit("?"), "source": F.lit("?")})
+    documents = spark.read.parquet(table_path(data_dir, "documents"))
+    documents = documents.withColumns({"lang": F.lit("?"), "source": F.lit("?")})
     documents.repartition(11).write.parquet(table_path(tmp_path, "documents"))
     assert rows_of(queries.quality_scores(spark, str(tmp_path))) == rows_of(queries.quality_scores(spark, data_dir))
 

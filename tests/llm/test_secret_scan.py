@@ -22,7 +22,8 @@ def noise(n_bytes: int) -> bytes:
 
 def der(tag: int, *parts: bytes) -> bytes:
     content = b"".join(parts)
-    return bytes([tag]) + (bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)) + content
+    length = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)
+    return bytes([tag]) + length + content
 
 
 def strings(*values: bytes) -> bytes:
@@ -91,7 +92,8 @@ def test_logins_must_decode_to_a_name_and_a_password():
 
 def test_patterns_on_tangled_texts():
     draw = random.Random(0)
-    bits = ["token", "PassWord", "api_key", "ſecret", "=", ":", " ", "'", "abc", "AKIA", "A1B2C3D4", "0123456789ab", "🙂"]
+    bits = ["token", "PassWord", "api_key", "ſecret", "=", ":", " ", "'"]
+    bits += ["abc", "AKIA", "A1B2C3D4", "0123456789ab", "🙂"]
     for _ in range(3000):
         text = "".join(draw.choices(bits, k=14))
         assert scan_text(text) == pattern_spans(text)

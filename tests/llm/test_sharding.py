@@ -21,7 +21,9 @@ def test_removing_a_shard_moves_few_other_slots():
     assert sum(old not in (new, removed) for old, new in zip(before, after)) < 0.01 * TABLE_SIZE
 
 
-@pytest.mark.parametrize("shards, size", [([], 7), (["a", "a"], 7), (["a"], 9), (["a", "b", "c"], 2), (["a"], 2**31 - 1)])
+@pytest.mark.parametrize(
+    "shards, size", [([], 7), (["a", "a"], 7), (["a"], 9), (["a", "b", "c"], 2), (["a"], 2**31 - 1)]
+)
 def test_unusable_tables_are_refused(shards, size):
     with pytest.raises(ValueError):
         lookup_table(shards, size)
