@@ -65,8 +65,8 @@ def test_column_order_and_absent_or_extra_columns_do_not_shift_the_layout(spark)
 
 
 def test_any_number_of_areas_is_encoded(spark):
-    names = spark.range(10_001).selectExpr("1 AS customer_id", "format_string('%05d', id) AS geo_area")
-    training = raw(spark, payment()).drop("geo_area").join(names, "customer_id")
+    copies = raw(spark, payment()).drop("geo_area").selectExpr("*", "explode(sequence(0, 10000)) AS number")
+    training = copies.selectExpr("*", "format_string('%05d', number) AS geo_area")
     last = raw(spark, payment(geo_area="10000"))
     vector = FeatureScaler.fit(training).transform(last).first().features
     assert len(vector) == len(features.VALUE_FEATURES) + 10_001 and vector[-2] < 0 < vector[-1]
