@@ -6,9 +6,9 @@
 4. Union-find joins the links into components, of which the first line in the corpus stays.
 
 Lines end at a line feed, and are compared whole and as they are; one shorter than a shingle is a single shingle. Lines
-and shingles are known by 64-bit hashes. Blank lines always stay, and so do null and empty texts. "First" is by `doc_id`,
-nulls before all others, then by the hash of the text, then by position. Rows that agree in both id and text are one
-document and get the same result. An empty table stays empty.
+and shingles are known by 64-bit hashes. Blank lines always stay, and so do null and empty texts. "First" is by
+`doc_id`, nulls before all others, then by the hash of the text, then by position. Rows that agree in both id and text
+are one document and get the same result. An empty table stays empty.
 """
 
 from dataclasses import dataclass
@@ -16,13 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.components import in_shared_buckets, link_buckets, reshuffled, with_root
+from riskloom.llm.components import in_shared_buckets, link_buckets, with_root, with_totals
 from riskloom.llm.scratch import Scratch
 from riskloom.llm.text import document_key, keyed_rows
 
 CHAR_BYTES = 2
-# So many shingles are compared among themselves before they update a signature, which halves its cost.
-SHINGLES_AT_ONCE = 16
+# So many shingles share one visit to their line's signature.
+SHINGLES_AT_ONCE = 8
 BITMAP_WORDS = 32
 
 
@@ -39,16 +39,20 @@ class LineSimilarity:
     n_bands: int = 8
     band_rows: int = 4
 
+    def __post_init__(self) -> None:
+        if self.n_bands * self.band_rows not in (2, 4, 8, 16, 32, 64):
+            raise ValueError("bands times rows must be a power of two from 2 to 64")
+
     def last_start(self, wide: Column) -> Column:
         return F.greatest(F.length(wide) - CHAR_BYTES * self.shingle_chars + 1, F.lit(1))
 
     def shingle(self, wide: Column, start: Column) -> Column:
-        return F.xxhash64(F.substring(wide, start, CHAR_BYTES * self.shingle_chars))
+        return F.substring(wide, start, CHAR_BYTES * self.shingle_chars)
 
     def shingles(self, line: str) -> Column:
         def of_wide(wide: Column) -> Column:
             starts = F.sequence(F.lit(1), self.last_start(wide), F.lit(CHAR_BYTES))
-            return F.transform(starts, lambda start: self.shingle(wide, start))
+            return F.transform(starts, lambda start: F.xxhash64(self.shingle(wide, start)))
 
         # As the argument of a lambda the bytes are read once. A binary column would be copied for every shingle.
         return F.transform(F.array(_widen(F.col(line))), of_wide)[0]
@@ -57,7 +61,8 @@ class LineSimilarity:
         # Behind a generator, the shingles are made once for both set operations, and those are compiled.
         sets = F.struct(*[self.shingles(side).alias(side) for side in ("left", "right")])
         similarity = F.size(F.array_intersect("left", "right")) / F.size(F.array_union("left", "right"))
-        return pairs.select("a", "b", F.inline_outer(F.array(sets))).withColumn("linked", similarity >= self.threshold)
+        shingled = pairs.select(*pairs.drop("left", "right").columns, F.inline_outer(F.array(sets)))
+        return shingled.withColumn("linked", similarity >= self.threshold)
 
     def bitmaps(self, records: DataFrame) -> DataFrame:
         """The `traits` of each line: the `size` of its set, and a bitmap in which each shingle flips one bit."""
@@ -88,75 +93,93 @@ def _has_content(line: Column) -> Column:
     return (F.ascii(line) > ord(" ")) | line.rlike(r"\S")
 
 
-def _distinct_lines(documents: DataFrame) -> DataFrame:
-    """Each `line` that is not blank: its hash as `node`, its first `place` in the corpus, and its `n_copies`."""
+def _lines(documents: DataFrame) -> DataFrame:
+    """Each `line` that is not blank, with its `place` in the corpus."""
     return (
         documents.select(document_key(), "text")
         .select("key", F.posexplode(F.split("text", "\n")).alias("position", "line"))
         .where(_has_content(F.col("line")))
-        .groupBy(F.xxhash64("line").alias("node"))
-        .agg(
-            F.first("line").alias("line"),
-            F.min(F.struct("key", "position")).alias("place"),
-            F.count("*").alias("n_copies"),
-        )
+        .select(F.struct("key.doc_id", "key.text_hash", "position").alias("place"), "line")
     )
 
 
-def _permutations(count: int) -> list[int]:
-    """Masks that permute hashes by exclusive or. Their leading bits differ, so that each favours other shingles."""
-    reversed_bits = (int(f"{number:064b}"[::-1], 2) for number in range(count))
-    return [mask - (1 << 63) for mask in reversed_bits]
+def _node() -> Column:
+    """A distinct line is known by the place of its first copy, so that only that copy joins to it."""
+    return F.xxhash64("place").alias("node")
 
 
-def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The `buckets` of each line. Its shingles are aggregated as they are made, and never shuffled."""
+def _distinct_lines(documents: DataFrame) -> DataFrame:
+    """Each `line` once, with its first `place` and its `n_copies`."""
+    first_copy = [F.first("line").alias("line"), F.min("place").alias("place"), F.count("*").alias("n_copies")]
+    return _lines(documents).groupBy(F.xxhash64("line").alias("line_hash")).agg(*first_copy)
+
+
+def _bin_minima(lines: DataFrame, similarity: LineSimilarity, bin_bits: int) -> DataFrame:
+    """Each line's least shingle hash in each bin of the hash range, as `bin_0` and so on; null for an empty bin.
+
+    This is MinHash by one permutation (Li et al. 2012). Shingles are aggregated as they are made, and never shuffled.
+    """
     starts = F.sequence(F.lit(1), "last", F.lit(CHAR_BYTES * SHINGLES_AT_ONCE))
-    following = {
-        f"shingle_{n}": similarity.shingle(F.col("wide"), F.least(F.col("start") + CHAR_BYTES * n, F.col("last")))
+    hashes = {
+        f"hash_{n}": F.hash(similarity.shingle(F.col("wide"), F.least(F.col("start") + CHAR_BYTES * n, F.col("last"))))
         for n in range(SHINGLES_AT_ONCE)
     }
-    shingles = (
-        lines.select("node", _widen(F.col("line")).alias("wide"))
+    shift = 32 - bin_bits
+    touched = " | ".join(f"shiftleft(1L, shiftrightunsigned({name}, {shift}))" for name in hashes)
+
+    def least_in(number: int) -> Column:
+        # The mask moves the hashes of this bin below all others.
+        masked = ", ".join(f"{name} ^ {(number << shift) - (1 << 31)}" for name in hashes)
+        return F.expr(f"min(least({masked})) FILTER (WHERE (touched & shiftleft(1L, {number})) != 0) AS bin_{number}")
+
+    return (
+        lines.select("line_hash", "place.*", "n_copies", _widen(F.col("line")).alias("wide"))
         .withColumn("last", similarity.last_start(F.col("wide")))
         .withColumn("start", F.explode(starts))
-        .withColumns(following)
+        .withColumns(hashes)
+        .withColumn("touched", F.expr(touched))
+        .groupBy("line_hash", "doc_id", "text_hash", "position", "n_copies")
+        .agg(*map(least_in, range(1 << bin_bits)))
+        .withColumn("place", F.struct("doc_id", "text_hash", "position"))
     )
-    rows = similarity.band_rows
-    signature = [
-        F.expr(f"min(least({', '.join(f'{shingle} ^ {mask}L' for shingle in following)}))")
-        for mask in _permutations(similarity.n_bands * rows)
-    ]
-    bands = [F.xxhash64(F.lit(band), *signature[band * rows : (band + 1) * rows]) for band in range(similarity.n_bands)]
-    return shingles.groupBy("node").agg(F.array(*bands).alias("buckets"))
+
+
+def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The `place`, `n_copies` and `buckets` of each distinct line."""
+    bins = [f"bin_{number}" for number in range(similarity.n_bands * similarity.band_rows)]
+    signatures = _bin_minima(lines, similarity, len(bins).bit_length() - 1)
+    # An empty bin takes the value of the nearest filled one in the same row of another band.
+    for bit in range(similarity.n_bands.bit_length() - 1):
+        filled = [f"coalesce({name}, {bins[number ^ 1 << bit]}) AS {name}" for number, name in enumerate(bins)]
+        signatures = signatures.selectExpr("place", "n_copies", *filled)
+    bands = [F.xxhash64(F.lit(band), *bins[band :: similarity.n_bands]) for band in range(similarity.n_bands)]
+    return signatures.select("place", "n_copies", F.array(*bands).alias("buckets"))
 
 
 def _kept_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """By document `key`, a bitmap `kept` of the lines that are the first of their component."""
-    lines = _distinct_lines(documents)
     with Scratch(documents.sparkSession) as scratch:
-        buckets = scratch.table(_band_buckets(lines, similarity), "line-buckets")
-        entries = in_shared_buckets(buckets.select(F.explode("buckets").alias("bucket"), "node"))
+        lines = scratch.table(_band_buckets(_distinct_lines(documents), similarity), "distinct-lines")
+        # The wording with the most copies is the likeliest original, and so the best pivot.
+        entries = lines.select(_node(), (-F.col("n_copies")).alias("priority"), "buckets")
+        entries = in_shared_buckets(entries.select("node", "priority", F.explode("buckets").alias("bucket")))
         entries = scratch.table(entries, "line-candidates")
 
-        candidates = entries.select("node", F.lit(True).alias("is_candidate")).distinct()
-        lines = lines.join(candidates, "node", "left").withColumn("record", F.when(F.col("is_candidate"), F.col("line")))
-        lines = scratch.table(lines.drop("line"), "distinct-lines")
-        records = lines.where("is_candidate")
-        # The wording with the most copies is the likeliest original, and so the best pivot.
-        entries = entries.join(records.select("node", (-F.col("n_copies")).alias("priority")), "node")
+        copies = _lines(documents).select(_node(), "place", F.col("line").alias("record"))
+        records = copies.join(entries.select("node").hint("shuffle_hash"), "node", "left_semi")
+        records = scratch.table(records.dropDuplicates(["place"]), "candidate-lines")
         roots = link_buckets(entries, records, similarity.verify, scratch, similarity.may_link, similarity.bitmaps)
 
-        rooted = with_root(records.select("node", "place"), roots)
-        firsts = rooted.groupBy("root").agg(F.min("place").alias("first"))
-        later = rooted.join(reshuffled(firsts), "root").where(F.col("place") != F.col("first"))
-        return scratch.result(_listed_once(lines.select("place").union(later.select("place"))), "kept-lines")
+        grouped = with_totals(with_root(records.select("node", "place"), roots), "root", F.min("place").alias("first"))
+        later = grouped.where(F.col("place") != F.col("first"))
+        kept = _listed_once(lines.select("place").union(later.select("place")))
+        return scratch.result(kept, "kept-lines")
 
 
 def _listed_once(places: DataFrame) -> DataFrame:
     """By `key`, a bitmap of the positions that are listed once and not twice, as a map of 64-bit words."""
     return (
-        places.selectExpr("place.key.*", "place.position div 64 AS word", "shiftleft(1L, place.position) AS bit")
+        places.selectExpr("place.*", "place.position div 64 AS word", "shiftleft(1L, place.position) AS bit")
         .groupBy("doc_id", "text_hash", "word")
         .agg(F.bit_xor("bit").alias("bits"))
         .groupBy(F.struct("doc_id", "text_hash").alias("key"))
