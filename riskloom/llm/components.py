@@ -41,33 +41,32 @@ def with_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Distributed union-find over stored `links(a, b)`: `(node, root)` for each node but the smallest of its component.
 
-    Each pass compresses paths and then unites the trees that share a node. These are the large-star and small-star
-    steps of Kiveris et al. (2014): the links never grow in number, and even a chain takes few passes.
+    In each pass every root is hooked under its least neighbour, paths are compressed, and the links move to the new
+    roots. Within two passes every tree that has a link merges with another, so the passes are logarithmic in number.
     """
-    pointers = links.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
-    )
-    while True:
-        pointers = scratch.table(_unite(_compress(pointers)).distinct(), "pointers")
-        if _is_flat_forest(pointers):
-            return pointers
-
+    roots, links = links.toDF("node", "root").limit(0), links.where("a != b")
+    while not links.isEmpty():
+        hooks = links.groupBy(F.greatest("a", "b").alias("node")).agg(F.min(F.least("a", "b")).alias("root"))
+        roots = _compress(roots.union(scratch.table(hooks, "hooks", sparse=True)), scratch)
+        moved = _move_up(_move_up(links, "a", roots), "b", roots)
+        links = scratch.table(moved.where("a != b").select("a", "b"), "links", sparse=True)
+    return roots
 
-def _is_flat_forest(pointers: DataFrame) -> bool:
-    """Whether every node has one root, and no root has a root of its own."""
-    ends = pointers.select(F.stack(F.lit(2), "node", F.lit(1), "root", F.lit(0)).alias("node", "points"))
-    roles = ends.groupBy("node").agg((F.sum("points") + F.max(1 - F.col("points"))).alias("n_roles"))
-    return roles.where(F.col("n_roles") > 1).isEmpty()
 
+def _move_up(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """Replace the node in `column` by its parent if it has one, and tell whether it `has_moved`."""
+    moved = {"has_moved": F.col("parent").isNotNull(), column: F.coalesce("parent", column)}
+    return rows.join(parents.toDF(column, "parent"), column, "left").withColumns(moved).drop("parent")
 
-def _compress(pointers: DataFrame) -> DataFrame:
-    above = pointers.toDF("root", "above").groupBy("root").agg(F.min("above").alias("above"))
-    return join_totals(pointers, above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
 
-
-def _unite(pointers: DataFrame) -> DataFrame:
-    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return with_totals(pointers, "node", F.min("root").alias("lowest")).select(moved, "lowest").toDF("node", "root")
+def _compress(parents: DataFrame, scratch: Scratch) -> DataFrame:
+    """From a stored forest to `(node, root)`, by pointer jumping. Each pass cuts the paths to a third."""
+    while True:
+        jumped = _move_up(_move_up(parents.toDF("node", "root"), "root", parents), "root", parents)
+        jumped = scratch.table(jumped, "roots", sparse=True)
+        parents = jumped.select("node", "root")
+        if jumped.where("has_moved").isEmpty():
+            return parents
 
 
 def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -81,11 +80,6 @@ def in_shared_buckets(entries: DataFrame) -> DataFrame:
     return join_totals(entries, shared.select("bucket").hint("shuffle_hash"), "bucket", "left_semi")
 
 
-def reshuffled(totals: DataFrame) -> DataFrame:
-    """An aggregate for a join on its own key. Spark splits a hot key only if both sides come from a shuffle."""
-    return totals.hint("rebalance")
-
-
 def _always(left: Column, right: Column) -> Column:
     return F.lit(True)
 
@@ -98,7 +92,7 @@ def link_buckets(
     may_link: PairTest = _always,
     traits_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """The components, as `(node, root)`, that testing every pair of nodes in every bucket would give.
+    """The components that testing every pair in every bucket would give, as `(node, root)`. Any member may be the root.
 
     `entries(bucket, node, priority)` are the candidates and `records(node, record)` what is compared: `verify` adds
     `linked` to pairs of nodes `a` and `b` with their records `left` and `right`.
@@ -112,44 +106,45 @@ def link_buckets(
     may_link_pivot = may_link
     if "traits" not in entries.columns:
         entries, may_link_pivot = entries.withColumn("traits", F.lit(0)), _always
-    roots = entries.select("node", F.col("node").alias("root")).limit(0)
-    tested = roots.toDF("a", "b")
 
-    def settle(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        verdicts = verify(_with_records(_untested(pairs, tested), records))
-        verdicts = scratch.table(verdicts.select("a", "b", "linked"), "verdicts")
-        links = verdicts.where("linked").select("a", "b")
-        merged = roots if links.isEmpty() else connected_components(links.union(roots), scratch)
-        return merged, tested.union(verdicts.where("NOT linked").select("a", "b"))
+    def judge(pairs: DataFrame) -> DataFrame:
+        verdicts = verify(_with_records(pairs, records)).select(*pairs.columns, "linked")
+        return scratch.table(verdicts, "verdicts", sparse=True)
 
-    pairs_before = math.inf
+    tested = judge(_pivot_pairs(entries.withColumn("root", F.col("node")), F.col("priority"), may_link_pivot))
+    # Each node has met one pivot, which ranks before it. So these links are a forest already.
+    roots, pairs_before = _compress(tested.where("linked").select("a", "b"), scratch), math.inf
     for attempt in itertools.count():
-        roots, tested = settle(_pivot_pairs(entries, attempt, may_link_pivot))
-        entries = scratch.table(_undecided(entries, roots), "undecided")
+        entries = scratch.table(_undecided(entries, roots), "undecided", sparse=True)
         n_entries, n_pairs = entries.agg(F.count("*"), F.sum("n_outside")).first()
         if not n_entries:
             return roots
         if n_pairs <= PAIRS_PER_ENTRY * n_entries or 2 * n_pairs > pairs_before:
             break
-        pairs_before = n_pairs
+        verdicts = judge(_pivot_pairs(entries, F.xxhash64("node", F.lit(attempt)), may_link_pivot))
+        roots, tested, pairs_before = _merged(roots, verdicts, scratch), tested.union(verdicts), n_pairs
 
     if traits_of:
-        crowded = entries.where(F.col("size") > TRAITS_BEYOND).select("node").distinct()
-        traits = scratch.table(traits_of(records.join(crowded, "node")), "traits")
-        entries = entries.drop("traits").join(traits, "node", "left")
-    return settle(_pairs_across_components(entries, may_link))[0]
+        crowded = records.join(entries.where(F.col("size") > TRAITS_BEYOND), "node", "left_semi")
+        entries = entries.drop("traits").join(scratch.table(traits_of(crowded), "traits", sparse=True), "node", "left")
+    return _merged(roots, judge(_untested(_pairs_across_components(entries, may_link), tested)), scratch)
+
+
+def _merged(roots: DataFrame, verdicts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Unite the components between whose `roots` the verdicts have found links."""
+    links = verdicts.where("linked").select(F.col("roots")[0].alias("a"), F.col("roots")[1].alias("b"))
+    return roots if links.isEmpty() else _compress(roots.union(connected_components(links, scratch)), scratch)
 
 
-def _pivot_pairs(entries: DataFrame, attempt: int, may_link: PairTest) -> DataFrame:
-    """Pair each node with the best pivot of its buckets. Later attempts draw other pivots, and skip their own kin."""
-    priority, root = (F.col("priority"), F.col("node")) if attempt == 0 else (F.lit(0), F.col("root"))
-    draw = F.xxhash64("node", F.lit(attempt))
-    rank = F.struct(priority.alias("priority"), draw.alias("draw"), "node", root.alias("root"), "traits")
+def _pivot_pairs(entries: DataFrame, priority: Column, may_link: PairTest) -> DataFrame:
+    """Pair each node `a` with the best pivot `b` that one of its buckets has in another component."""
+    rank = F.struct(priority.alias("priority"), F.xxhash64("node").alias("draw"), "node", "root", "traits")
     return (
         with_totals(entries, "bucket", F.min(rank).alias("pivot"))
-        .where((root != F.col("pivot.root")) & may_link(F.col("traits"), F.col("pivot.traits")))
+        .where((F.col("root") != F.col("pivot.root")) & may_link(F.col("traits"), F.col("pivot.traits")))
         .groupBy(F.col("node").alias("a"))
-        .agg(F.min("pivot")["node"].alias("b"))
+        .agg(F.min("root").alias("root"), F.min("pivot").alias("pivot"))
+        .select("a", F.col("pivot.node").alias("b"), F.array("root", "pivot.root").alias("roots"))
     )
 
 
@@ -183,15 +178,20 @@ def _pairs_across_components(entries: DataFrame, may_link: PairTest) -> DataFram
     return (
         outsiders.join(everyone, ["bucket", "row", "column"])
         .where((F.col("x.root") != F.col("y.root")) & once & is_possible)
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.array("x.root", "y.root").alias("roots"))
     )
 
 
 def _untested(pairs: DataFrame, tested: DataFrame) -> DataFrame:
-    """The distinct pairs, the greater node first, that are not among the `tested` ones, in one shuffle."""
-    wanted = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), F.lit(True).alias("is_new"))
-    both = wanted.union(tested.withColumn("is_new", F.lit(False)))
-    return both.groupBy("a", "b").agg(F.every("is_new").alias("is_new")).where("is_new").drop("is_new")
+    """The distinct pairs that are not among the `tested` ones, whichever node comes first, in one shuffle."""
+    roots = F.array(F.min(F.array_min("roots")), F.max(F.array_max("roots")))
+    return (
+        pairs.unionByName(tested.where("NOT linked"), allowMissingColumns=True)
+        .groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .agg(roots.alias("roots"), F.count("linked").alias("n_verdicts"))
+        .where(F.col("n_verdicts") == 0)
+        .drop("n_verdicts")
+    )
 
 
 def _with_records(pairs: DataFrame, records: DataFrame) -> DataFrame:

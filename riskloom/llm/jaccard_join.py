@@ -125,6 +125,7 @@ def _private_counts(documents: DataFrame, shingle_words: int) -> DataFrame:
         .groupBy("owner")
         .agg(F.sum("n_private").alias("n_private"), F.count("row").alias("n_rows"))
         .where(F.col("n_rows") == 1)
+        .repartition(n_slices)
     )
 
 
@@ -226,7 +227,9 @@ def _groups(documents: DataFrame, similarity: SetSimilarity) -> DataFrame:
 
         rooted = with_root(nodes.select("node", "digest", "first_copy"), roots)
         grouped = with_totals(rooted, "root", F.min("first_copy")["key"].alias("first"))
-        return scratch.result(sets.join(grouped, "digest", "left").select("key", "size", "first"), "similar-documents")
+        # The settled rows pass the join by, where their null digest would be a hot key.
+        groups = sets.join(grouped, "digest").unionByName(sets.where("digest IS NULL"), allowMissingColumns=True)
+        return scratch.result(groups.select("key", "size", "first"), "similar-documents", sparse=True)
 
 
 def similar_documents(documents: DataFrame, similarity: SetSimilarity = SetSimilarity()) -> DataFrame:

@@ -163,17 +163,17 @@ def _kept_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
         # The wording with the most copies is the likeliest original, and so the best pivot.
         entries = lines.select(_node(), (-F.col("n_copies")).alias("priority"), "buckets")
         entries = in_shared_buckets(entries.select("node", "priority", F.explode("buckets").alias("bucket")))
-        entries = scratch.table(entries, "line-candidates")
+        entries = scratch.table(entries, "line-candidates", sparse=True)
 
         copies = _lines(documents).select(_node(), "place", F.col("line").alias("record"))
         records = copies.join(entries.select("node").hint("shuffle_hash"), "node", "left_semi")
-        records = scratch.table(records.dropDuplicates(["place"]), "candidate-lines")
+        records = scratch.table(records.dropDuplicates(["place"]), "candidate-lines", sparse=True)
         roots = link_buckets(entries, records, similarity.verify, scratch, similarity.may_link, similarity.bitmaps)
 
         grouped = with_totals(with_root(records.select("node", "place"), roots), "root", F.min("place").alias("first"))
         later = grouped.where(F.col("place") != F.col("first"))
         kept = _listed_once(lines.select("place").union(later.select("place")))
-        return scratch.result(kept, "kept-lines")
+        return scratch.result(kept, "kept-lines", sparse=True)
 
 
 def _listed_once(places: DataFrame) -> DataFrame:

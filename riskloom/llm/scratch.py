@@ -7,7 +7,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.session import new_folder
+from riskloom.sources.publishing import stored_bytes
 
+BYTES_PER_FILE = 16 << 20
 STEP_SETTINGS = {
     # Free a step's shuffle files as soon as its table is written, not at some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -20,11 +22,14 @@ class Scratch:
     """Tables in the cluster's shared folder, which cut the lineage and outlive any executor.
 
     Those made by `table` are removed when the `with` block ends, so nothing that is returned from it may read them.
+    A `sparse` table has few and narrow rows for the tasks that find them. They are gathered into as many files as the
+    largest table so far would fill.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._made: list[str] = []
+        self._n_files = 2
 
     def __enter__(self) -> Self:
         return self
@@ -34,18 +39,21 @@ class Scratch:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
-    def table(self, rows: DataFrame, name: str) -> DataFrame:
+    def table(self, rows: DataFrame, name: str, sparse: bool = False) -> DataFrame:
         """Compute `rows` once, for use within the block."""
-        self._made.append(new_folder(self.spark, name))
-        return self._write(rows, self._made[-1])
+        folder = new_folder(self.spark, name)
+        self._made.append(folder)
+        written = self._write(rows, folder, sparse)
+        self._n_files = max(self._n_files, stored_bytes(self.spark, folder) // BYTES_PER_FILE)
+        return written
 
-    def result(self, rows: DataFrame, name: str) -> DataFrame:
+    def result(self, rows: DataFrame, name: str, sparse: bool = False) -> DataFrame:
         """Compute `rows` once, for use after the block."""
-        return self._write(rows, new_folder(self.spark, name))
+        return self._write(rows, new_folder(self.spark, name), sparse)
 
-    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+    def _write(self, rows: DataFrame, folder: str, sparse: bool) -> DataFrame:
         with self._step_settings():
-            rows.write.parquet(folder)
+            (rows.repartition(self._n_files) if sparse else rows).write.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     @contextmanager

@@ -3,7 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.components import connected_components, link_buckets
+from riskloom.llm import components
+from riskloom.llm.components import connected_components, link_buckets, with_totals
 from riskloom.llm.scratch import Scratch
 from riskloom.session import local_table
 from tests.comparing import rows_of
@@ -26,7 +27,17 @@ def test_chains_stars_and_loops(spark):
     assert found == roots_from(first_of_component(range(162), lambda *pair: pair in both_ways))
 
 
-def test_links_that_pass_no_pivot_are_found(spark):
+def test_the_rows_of_a_hot_key_are_split_over_tasks(spark, configure, as_if_large):
+    small = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    configure({f"spark.sql.adaptive.{name}": "1k" for name in small})
+    rows = spark.range(0, 20_000, 1, 4).selectExpr("id", "if(id % 10 = 0, id, 1) AS root")
+    counted = with_totals(rows, "root", F.count("*").alias("size"))
+    assert sorted(row.size for row in counted.collect()) == [1] * 2_000 + [18_000] * 18_000
+    assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_links_that_pass_no_pivot_are_found(spark, monkeypatch):
+    monkeypatch.setattr(components, "TILE_ENTRIES", 16)
     draw = random.Random(1)
     values = [draw.randrange(600) for _ in range(150)]
     entries = local_table(spark, [(node % 2, node, 0) for node in range(150)], ENTRIES)
@@ -38,7 +49,9 @@ def test_links_that_pass_no_pivot_are_found(spark):
     with Scratch(spark) as scratch:
         found = rows_of(link_buckets(entries, records, verify, scratch))
     expected = first_of_component(range(150), lambda a, b: a % 2 == b % 2 and abs(values[a] - values[b]) < 4)
-    assert found == roots_from(expected)
+    roots = [dict(found).get(node, node) for node in range(150)]
+    assert list(map(roots.index, roots)) == expected
+    assert found == roots_from(roots)
 
 
 def test_a_large_group_takes_linear_work_even_behind_an_unlucky_pivot(spark):
