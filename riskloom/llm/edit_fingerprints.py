@@ -3,7 +3,8 @@
 A walk writes out the character under its pointer at every step, and moves on or stays by a random bit that depends
 only on the step and that character. All texts share these bits, so two walks that an edit has put out of step soon
 fall back into it: a small edit distance becomes a small Hamming distance. A fingerprint samples steps from the whole
-length of several walks. Texts that agree in a band of samples are candidates, and their edit distance verifies them.
+length of several walks. Texts that agree in a band of samples are candidates, which are verified by the Hamming
+distance of their fingerprints and by their edit distance.
 
 A null text is an empty one, and a long one is walked whole. Equal texts, repeated rows among them, have equal
 fingerprints and are one group; so are all the empty ones. Rows with a null or repeated id are grouped like any other.
@@ -28,6 +29,8 @@ FINGERPRINT_BYTES = N_WALKS * SAMPLES_PER_WALK
 BAND_SAMPLES = 10
 # Copies may be so many edits apart for each 100 characters of the longer, and so many in all.
 MAX_EDIT_PERCENT, MAX_EDITS = 10, 2000
+# From this likeness on, three pairs in four or more share a band.
+MIN_LIKENESS = 0.75
 
 # All walks read their bits from one circular tape, each character and each walk at an offset of its own.
 TAPE_BITS = 1 << 16
@@ -98,8 +101,9 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def _bands(size: int) -> Column:
-    starts = range(1, FINGERPRINT_BYTES - size + 2, size)
-    return F.array(*[F.substring("fingerprint", start, size) for start in starts])
+    """A hash for each run of `size` samples of the `fingerprint`, which also tells the runs apart."""
+    starts = F.sequence(F.lit(1), F.lit(FINGERPRINT_BYTES - size + 1), F.lit(size))
+    return F.transform(starts, lambda start: F.xxhash64(start, F.substring("fingerprint", start, size)))
 
 
 def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -117,31 +121,36 @@ def edit_groups(
     max_percent: int = MAX_EDIT_PERCENT,
     max_edits: int = MAX_EDITS,
     band_samples: int = BAND_SAMPLES,
+    min_likeness: float = MIN_LIKENESS,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `fingerprint`, and as `component_id` the smallest id reachable by links.
 
     Two texts link if they share a band, and their edit distance is at most `max_percent` of the longer's length and at
-    most `max_edits`. No link is false. One is the likelier to be missed, the more places the edits are scattered over.
+    most `max_edits`. Where many texts share a band, each is measured against a pivot and against all those with which
+    its fingerprint has `min_likeness`; at 0 that is all of them. No link is false. One is the likelier to be missed,
+    the more places the edits are scattered over.
     """
 
     def verify(pairs: DataFrame) -> DataFrame:
         return pairs.withColumn("linked", are_few_edits_apart("left", "right", max_percent, max_edits))
 
-    def lengths_allow(one: Column, other: Column) -> Column:
-        return F.abs(one - other) <= F.least(F.greatest(one, other).cast("long") * max_percent / 100, F.lit(max_edits))
+    def are_alike(one: Column, other: Column) -> Column:
+        return F.array_size(F.array_intersect(one, other)) >= min_likeness * FINGERPRINT_BYTES
 
     texts = documents.select("doc_id", text_or_empty("text").alias("text")).withColumn("node", F.xxhash64("text"))
     with Scratch(documents.sparkSession) as scratch:
-        described = {"traits": F.length("text"), "fingerprint": fingerprint("text")}
-        prints = scratch.table(texts.withColumns(described).drop("text"), "fingerprints")
+        prints = scratch.table(texts.select("doc_id", "node", fingerprint("text").alias("fingerprint")), "fingerprints")
         # The text with the most copies is the likeliest original, and so the best pivot.
-        nodes = prints.groupBy("node", *described).agg((-F.count("*")).alias("priority"))
-        bands = nodes.select("node", "priority", "traits", F.posexplode(_bands(band_samples)))
-        entries = bands.withColumn("bucket", F.xxhash64("pos", "col")).drop("pos", "col")
-        entries = scratch.table(in_shared_buckets(entries), "edit-candidates")
+        priority = (-F.count("*")).alias("priority")
+        nodes = prints.groupBy("node").agg(F.first("fingerprint").alias("fingerprint"), priority)
+        entries = nodes.select("node", "priority", F.explode(_bands(band_samples)).alias("bucket"))
+        entries = scratch.table(in_shared_buckets(entries), "edit-candidates", sparse=True)
+
+        def samples_of(crowded: DataFrame) -> DataFrame:
+            return nodes.join(crowded, "node", "left_semi").select("node", _bands(1).alias("traits"))
 
         wanted = lookup(texts, entries.select("node").distinct(), ["node"], "semi", spread_by="doc_id")
-        records = scratch.table(wanted.groupBy("node").agg(F.first("text").alias("record")), "edit-texts")
-        roots = link_buckets(entries, records, verify, scratch, lengths_allow)
+        records = scratch.table(wanted.groupBy("node").agg(F.first("text").alias("record")), "edit-texts", sparse=True)
+        roots = link_buckets(entries, records, verify, scratch, are_alike, samples_of)
         groups = with_totals(with_root(prints, roots), "root", F.min("doc_id").alias("component_id"))
-        return scratch.result(groups.select("doc_id", "fingerprint", "component_id"), "edit-groups")
+        return scratch.result(groups.select("doc_id", "fingerprint", "component_id"), "edit-groups", sparse=True)
