@@ -36,6 +36,7 @@ MIN_LIKENESS = 0.75
 TAPE_BITS = 1 << 16
 # Texts walk side by side, so a larger chunk shares the steps of its longest text among more of them.
 CHUNK_BYTES = 1 << 23
+CHARS_AT_ONCE = 1 << 14
 
 
 class Embedder:
@@ -45,7 +46,7 @@ class Embedder:
         places = np.arange(TAPE_BITS)
         moves = np.flatnonzero(np.tile(mix(places.astype(np.uint64)) & 1, 2))
         # From each place on the tape, the steps until the pointer has moved on.
-        self.stays = (moves[np.searchsorted(moves, places)] - places + 1).astype(np.uint8)
+        self.stays = (moves[np.searchsorted(moves, places)] - places + 1).astype(np.uint16)
         self.origins = (np.arange(N_WALKS) * (TAPE_BITS // N_WALKS)).astype(np.uint16)
 
         # Each sample is a reservoir of one over the steps, and these are the steps at which it is replaced. So it is
@@ -59,16 +60,19 @@ class Embedder:
         """For each character and walk, the number of steps that write it out."""
         lengths = np.diff(offsets)
         longest_first = np.argsort(-lengths)
-        pointers, clocks = offsets[longest_first], np.tile(self.origins, (len(lengths), 1))
+        starts, clocks = offsets[longest_first], np.tile(self.origins, len(lengths))
         stays = np.empty((len(symbols), N_WALKS), np.uint8)
         rows, done = stays.view(f"V{N_WALKS}").ravel(), 0
         for length in lengths[longest_first[::-1]].tolist():
-            for _ in range(length - done):
-                stay = self.stays.take(clocks + symbols.take(pointers)[:, None])
-                rows.put(pointers, stay.view(rows.dtype))
-                clocks += stay
-                pointers += 1
-            pointers, clocks, done = pointers[:-1], clocks[:-1], length
+            while done < length:
+                # A row holds the next character of each text that is left, once for each walk, and then its stay.
+                places = np.arange(done, min(length, done + CHARS_AT_ONCE // len(starts) + 1))[:, None] + starts
+                block = symbols[places].repeat(N_WALKS, axis=1)
+                for row in block:
+                    self.stays.take(clocks + row, out=row, mode="clip")
+                    clocks += row
+                rows[places], done = block.astype(np.uint8).view(rows.dtype), done + len(block)
+            starts, clocks = starts[:-1], clocks[:-N_WALKS]
         return stays
 
     def sampled_steps(self, walk: int, n_steps: np.ndarray) -> np.ndarray:
