@@ -60,9 +60,12 @@ class LineSimilarity:
     def verify(self, pairs: DataFrame) -> DataFrame:
         # Behind a generator, the shingles are made once for both set operations, and those are compiled.
         sets = F.struct(*[self.shingles(side).alias(side) for side in ("left", "right")])
-        similarity = F.size(F.array_intersect("left", "right")) / F.size(F.array_union("left", "right"))
         shingled = pairs.select(*pairs.drop("left", "right").columns, F.inline_outer(F.array(sets)))
-        return shingled.withColumn("linked", similarity >= self.threshold)
+        # Most copies are similar enough even if no shingle repeats within a line, and so need no union.
+        n_common = F.col("n_common")
+        is_sure = n_common / (F.size("left") + F.size("right") - n_common) >= self.threshold
+        linked = is_sure | (n_common / F.size(F.array_union("left", "right")) >= self.threshold)
+        return shingled.withColumn("n_common", F.size(F.array_intersect("left", "right"))).withColumn("linked", linked)
 
     def bitmaps(self, records: DataFrame) -> DataFrame:
         """The `traits` of each line: the `size` of its set, and a bitmap in which each shingle flips one bit."""
@@ -79,9 +82,11 @@ class LineSimilarity:
 
     def may_link(self, left: Column, right: Column) -> Column:
         """Two sets differ in at least as many shingles as their bitmaps do in bits (Sandes et al. 2020)."""
-        n_apart = sum(F.bit_count(left[f"word_{n}"].bitwiseXOR(right[f"word_{n}"])) for n in range(BITMAP_WORDS))
-        sizes = left["size"] + right["size"]
-        return n_apart * (1 + self.threshold) < sizes * (1 - self.threshold) + 1
+        too_many = ((left["size"] + right["size"]) * (1 - self.threshold) + 1) / (1 + self.threshold)
+        apart = [F.bit_count(left[f"word_{n}"].bitwiseXOR(right[f"word_{n}"])) for n in range(BITMAP_WORDS)]
+        # The sizes, or a quarter of the bits, rule out most pairs.
+        is_open = (F.abs(left["size"] - right["size"]) < too_many) & (sum(apart[::4]) < too_many)
+        return is_open & (sum(apart) < too_many)
 
 
 def _widen(line: Column) -> Column:
