@@ -3,14 +3,17 @@
 A walk writes out the character under its pointer at every step, and moves on or stays by a random bit that depends
 only on the step and that character. All texts share these bits, so two walks that an edit has put out of step soon
 fall back into it: a small edit distance becomes a small Hamming distance. A fingerprint samples steps from the whole
-length of several walks. Texts that agree in a band of samples are candidates, which are verified by the Hamming
-distance of their fingerprints and by their edit distance.
+length of several walks. Texts that agree in a band of samples are candidates. Scattered edits keep long walks out of
+step, so texts that agree in a band of anchors, which their content picks, are candidates too. Candidates are verified
+by the Hamming distance of their fingerprints and by their edit distance.
 
 A null text is an empty one, and a long one is walked whole. Equal texts, repeated rows among them, have equal
 fingerprints and are one group; so are all the empty ones. Rows with a null or repeated id are grouped like any other.
 An empty table gives an empty result.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import cut_bytes, joined_bytes, map_chunks, mix, offsets_of
 from riskloom.llm.components import in_shared_buckets, link_buckets, with_root, with_totals
 from riskloom.llm.edit_distance import are_few_edits_apart
+from riskloom.llm.grams import ANCHOR_BANDS, SKETCH_BYTES, AnchorBands
 from riskloom.llm.scratch import Scratch
 from riskloom.llm.text import text_or_empty
 from riskloom.operators.joins import lookup
@@ -27,6 +31,8 @@ N_WALKS = 6
 SAMPLES_PER_WALK = 40
 FINGERPRINT_BYTES = N_WALKS * SAMPLES_PER_WALK
 BAND_SAMPLES = 10
+# The anchor bands are shuffled in several steps, each of which frees its disk space for the next.
+BANDS_AT_ONCE = 32
 # Copies may be so many edits apart for each 100 characters of the longer, and so many in all.
 MAX_EDIT_PERCENT, MAX_EDITS = 10, 2000
 # From this likeness on, three pairs in four or more share a band.
@@ -120,6 +126,19 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.arrow_udf(_agreement, "double")(left, right)
 
 
+def _candidates(prints: DataFrame, band_samples: int, scratch: Scratch) -> DataFrame:
+    """Each distinct text's `node` and `priority`, with each band that it shares with another as `bucket`."""
+
+    def sharing(bands: Column) -> DataFrame:
+        # The text with the most copies is the likeliest original, and so the best pivot.
+        nodes = prints.groupBy("node").agg(F.first(bands).alias("bands"), (-F.count("*")).alias("priority"))
+        entries = nodes.select("node", "priority", F.explode("bands").alias("bucket"))
+        return scratch.table(in_shared_buckets(entries), "edit-candidates", sparse=True)
+
+    anchored = [F.slice("anchors", start + 1, BANDS_AT_ONCE) for start in range(0, ANCHOR_BANDS, BANDS_AT_ONCE)]
+    return reduce(DataFrame.union, map(sharing, [_bands(band_samples), *anchored]))
+
+
 def edit_groups(
     documents: DataFrame,
     max_percent: int = MAX_EDIT_PERCENT,
@@ -132,7 +151,7 @@ def edit_groups(
     Two texts link if they share a band, and their edit distance is at most `max_percent` of the longer's length and at
     most `max_edits`. Where many texts share a band, each is measured against a pivot and against all those with which
     its fingerprint has `min_likeness`; at 0 that is all of them. No link is false. One is the likelier to be missed,
-    the more places the edits are scattered over.
+    the more densely the edits are scattered over the whole text.
     """
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -143,12 +162,11 @@ def edit_groups(
 
     texts = documents.select("doc_id", text_or_empty("text").alias("text")).withColumn("node", F.xxhash64("text"))
     with Scratch(documents.sparkSession) as scratch:
-        prints = scratch.table(texts.select("doc_id", "node", fingerprint("text").alias("fingerprint")), "fingerprints")
-        # The text with the most copies is the likeliest original, and so the best pivot.
-        priority = (-F.count("*")).alias("priority")
-        nodes = prints.groupBy("node").agg(F.first("fingerprint").alias("fingerprint"), priority)
-        entries = nodes.select("node", "priority", F.explode(_bands(band_samples)).alias("bucket"))
-        entries = scratch.table(in_shared_buckets(entries), "edit-candidates", sparse=True)
+        anchors = map_chunks(F.col("text"), AnchorBands, "array<long>", SKETCH_BYTES).alias("anchors")
+        prints = texts.select("doc_id", "node", fingerprint("text").alias("fingerprint"), anchors)
+        prints = scratch.table(prints, "fingerprints")
+        entries = _candidates(prints, band_samples, scratch)
+        nodes = prints.groupBy("node").agg(F.first("fingerprint").alias("fingerprint"))
 
         def samples_of(crowded: DataFrame) -> DataFrame:
             return nodes.join(crowded, "node", "left_semi").select("node", _bands(1).alias("traits"))
