@@ -12,10 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import chunks, offsets_of
+from riskloom.llm.grams import fewest_edits
 
 # Beyond Unicode, so that the end of a text agrees with nothing.
 LEFT_END, RIGHT_END = 0x110000, 0x110001
 CHARS_AT_ONCE = 1 << 20
+# Short grams tell short texts apart, and longer ones long texts.
+GRAM_SIZES = (3, 5)
 
 
 def _laid_out(texts: Sequence[str], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,6 +66,18 @@ def within_edits(lefts: Sequence[str], rights: Sequence[str], limits: np.ndarray
     return is_within
 
 
+def decide_pairs(lefts: Sequence[str], rights: Sequence[str], limits: np.ndarray) -> np.ndarray:
+    """The same as `within_edits`, which is left only the pairs that no bound decides."""
+    is_within, still_open = np.zeros(len(limits), bool), []
+    for number, (left, right, limit) in enumerate(zip(lefts, rights, limits.tolist())):
+        if abs(len(left) - len(right)) > limit or any(fewest_edits(left, right, size) > limit for size in GRAM_SIZES):
+            continue
+        still_open.append(number)
+    lefts, rights = ([texts[number] for number in still_open] for texts in (lefts, rights))
+    is_within[still_open] = within_edits(lefts, rights, limits[still_open])
+    return is_within
+
+
 def are_few_edits_apart(left: Column | str, right: Column | str, max_percent: int, max_edits: int) -> Column:
     """Whether two texts, neither of them null, are within `max_percent` of the longer's length and `max_edits`."""
 
@@ -72,6 +87,6 @@ def are_few_edits_apart(left: Column | str, right: Column | str, max_percent: in
             longer = np.maximum(pc.utf8_length(lefts), pc.utf8_length(rights)).astype(np.int64)
             limits = np.minimum(longer * max_percent // 100, max_edits)
             for chunk in chunks(lefts):
-                yield pa.array(within_edits(lefts[chunk].to_pylist(), rights[chunk].to_pylist(), limits[chunk]))
+                yield pa.array(decide_pairs(lefts[chunk].to_pylist(), rights[chunk].to_pylist(), limits[chunk]))
 
     return test(left, right)

@@ -5,7 +5,7 @@ only on the step and that character. All texts share these bits, so two walks th
 fall back into it: a small edit distance becomes a small Hamming distance. A fingerprint samples steps from the whole
 length of several walks. Texts that agree in a band of samples are candidates. Scattered edits keep long walks out of
 step, so texts that agree in a band of anchors, which their content picks, are candidates too. Candidates are verified
-by the Hamming distance of their fingerprints and by their edit distance.
+by their edit distance.
 
 A null text is an empty one, and a long one is walked whole. Equal texts, repeated rows among them, have equal
 fingerprints and are one group; so are all the empty ones. Rows with a null or repeated id are grouped like any other.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import cut_bytes, joined_bytes, map_chunks, mix, offsets_of
 from riskloom.llm.components import in_shared_buckets, link_buckets, with_root, with_totals
 from riskloom.llm.edit_distance import are_few_edits_apart
-from riskloom.llm.grams import ANCHOR_BANDS, SKETCH_BYTES, AnchorBands
+from riskloom.llm.grams import ANCHOR_BANDS, SKETCH_BYTES, AnchorBands, gram_counts, may_be_within
 from riskloom.llm.scratch import Scratch
 from riskloom.llm.text import text_or_empty
 from riskloom.operators.joins import lookup
@@ -35,8 +35,6 @@ BAND_SAMPLES = 10
 BANDS_AT_ONCE = 32
 # Copies may be so many edits apart for each 100 characters of the longer, and so many in all.
 MAX_EDIT_PERCENT, MAX_EDITS = 10, 2000
-# From this likeness on, three pairs in four or more share a band.
-MIN_LIKENESS = 0.75
 
 # All walks read their bits from one circular tape, each character and each walk at an offset of its own.
 TAPE_BITS = 1 << 16
@@ -144,21 +142,22 @@ def edit_groups(
     max_percent: int = MAX_EDIT_PERCENT,
     max_edits: int = MAX_EDITS,
     band_samples: int = BAND_SAMPLES,
-    min_likeness: float = MIN_LIKENESS,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `fingerprint`, and as `component_id` the smallest id reachable by links.
 
     Two texts link if they share a band, and their edit distance is at most `max_percent` of the longer's length and at
-    most `max_edits`. Where many texts share a band, each is measured against a pivot and against all those with which
-    its fingerprint has `min_likeness`; at 0 that is all of them. No link is false. One is the likelier to be missed,
-    the more densely the edits are scattered over the whole text.
+    most `max_edits`. That holds however many texts share the band. No link is false. Two copies are the likelier to
+    share no band, the more densely the edits are scattered over the whole text.
     """
 
     def verify(pairs: DataFrame) -> DataFrame:
         return pairs.withColumn("linked", are_few_edits_apart("left", "right", max_percent, max_edits))
 
-    def are_alike(one: Column, other: Column) -> Column:
-        return F.array_size(F.array_intersect(one, other)) >= min_likeness * FINGERPRINT_BYTES
+    def may_link(one: Column, other: Column) -> Column:
+        return may_be_within(one, other, F.floor(F.greatest(one["length"], other["length"]) * max_percent / 100))
+
+    def traits_of(crowded: DataFrame) -> DataFrame:
+        return crowded.select("node", gram_counts(F.col("record")).alias("traits"))
 
     texts = documents.select("doc_id", text_or_empty("text").alias("text")).withColumn("node", F.xxhash64("text"))
     with Scratch(documents.sparkSession) as scratch:
@@ -166,13 +165,9 @@ def edit_groups(
         prints = texts.select("doc_id", "node", fingerprint("text").alias("fingerprint"), anchors)
         prints = scratch.table(prints, "fingerprints")
         entries = _candidates(prints, band_samples, scratch)
-        nodes = prints.groupBy("node").agg(F.first("fingerprint").alias("fingerprint"))
-
-        def samples_of(crowded: DataFrame) -> DataFrame:
-            return nodes.join(crowded, "node", "left_semi").select("node", _bands(1).alias("traits"))
 
         wanted = lookup(texts, entries.select("node").distinct(), ["node"], "semi", spread_by="doc_id")
         records = scratch.table(wanted.groupBy("node").agg(F.first("text").alias("record")), "edit-texts", sparse=True)
-        roots = link_buckets(entries, records, verify, scratch, are_alike, samples_of)
+        roots = link_buckets(entries, records, verify, scratch, may_link, traits_of)
         groups = with_totals(with_root(prints, roots), "root", F.min("doc_id").alias("component_id"))
         return scratch.result(groups.select("doc_id", "fingerprint", "component_id"), "edit-groups", sparse=True)

@@ -4,12 +4,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from riskloom.llm.batches import mix, offsets_of
+from riskloom.llm.batches import map_chunks, mix, offsets_of
 
 ANCHOR_CHARS, ANCHOR_BANDS, BAND_ANCHORS = 12, 64, 3
 N_BINS = ANCHOR_BANDS * BAND_ANCHORS
 NO_ANCHOR = np.iinfo(np.uint64).max
+BITMAP_CHARS, BITMAP_WORDS = 3, 64
 # Small enough for a chunk's hashes to stay in the processor's cache.
 SKETCH_BYTES = 1 << 17
 
@@ -55,3 +58,38 @@ class AnchorBands:
 
 def _as_lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of([rows.shape[1]] * len(rows)), rows.view(np.int64).ravel())
+
+
+def _bitmaps(texts: pa.Array) -> pa.Array:
+    """For each text a bitmap in which every occurrence of a gram sets a bit: the first one, the second another."""
+    bits = np.zeros((len(texts), 64 * BITMAP_WORDS), bool)
+    for row, text in zip(bits, texts.to_pylist()):
+        hashes = np.sort(gram_hashes([text], BITMAP_CHARS)[0])
+        repeats = np.arange(len(hashes)) - np.searchsorted(hashes, hashes)
+        row[mix(hashes + repeats.astype(np.uint64)) % len(row)] = True
+    return _as_lists(np.packbits(bits, axis=1).view(np.uint64))
+
+
+def gram_counts(text: Column) -> Column:
+    """The `length` of a text, and the counts of its grams as a `bitmap`."""
+    bitmap = map_chunks(text, lambda: _bitmaps, "array<long>", SKETCH_BYTES)
+    return F.struct(F.length(text).cast("long").alias("length"), bitmap.alias("bitmap"))
+
+
+def may_be_within(left: Column, right: Column, limit: Column) -> Column:
+    """False only if the texts of two `gram_counts` are more than `limit` edits apart (Ukkonen 1992).
+
+    A substitution takes away and adds as many grams as one has characters, and any other edit changes one gram fewer.
+    The texts differ in at least as many grams as their bitmaps do in bits.
+    """
+    gap = F.abs(left["length"] - right["length"])
+    apart = [F.bit_count(F.get(left["bitmap"], n).bitwiseXOR(F.get(right["bitmap"], n))) for n in range(BITMAP_WORDS)]
+    return (gap <= limit) & (sum(apart, gap) <= 2 * BITMAP_CHARS * limit)
+
+
+def fewest_edits(left: str, right: str, size: int) -> int:
+    """A lower bound of the edit distance, from the counts of the grams of `size` characters."""
+    hashes, owners = gram_hashes([left, right], size)
+    slots = (hashes >> 62 - len(hashes).bit_length()).view(np.int64)
+    apart = int(np.abs(np.bincount(slots, 2 * owners - 1)).sum())
+    return -(-(apart + abs(len(left) - len(right))) // (2 * size))
