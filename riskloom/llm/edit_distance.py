@@ -1,9 +1,12 @@
 """Exact tests of edit distance in code points, by the furthest point on each diagonal (Ukkonen 1985).
 
 A pair that is d edits apart costs about d * d steps beyond reading it. A chunk's pairs take their next edit together.
+Most distant pairs are rejected by a lower bound before that, and most long copies accepted by an upper bound.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +15,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import chunks, offsets_of
-from riskloom.llm.grams import fewest_edits
+from riskloom.llm.grams import fewest_edits, gram_hashes
 
 # Beyond Unicode, so that the end of a text agrees with nothing.
 LEFT_END, RIGHT_END = 0x110000, 0x110001
 CHARS_AT_ONCE = 1 << 20
 # Short grams tell short texts apart, and longer ones long texts.
 GRAM_SIZES = (3, 5)
+# Up to so many edits, the exact search costs little.
+CHEAP_EDITS = 256
+# Long pairs are cut after common grams of so many characters, of which one in so many is tried.
+CUT_CHARS, CUT_SPACING = 16, 32
 
 
 def _laid_out(texts: Sequence[str], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,25 +52,65 @@ def _common_runs(left: np.ndarray, left_at: np.ndarray, right: np.ndarray, right
     return runs
 
 
-def within_edits(lefts: Sequence[str], rights: Sequence[str], limits: np.ndarray) -> np.ndarray:
-    """For each pair of texts, whether they are within its limit of insertions, deletions and substitutions."""
+def _edits_needed(lefts: Sequence[str], rights: Sequence[str], limits: np.ndarray) -> np.ndarray:
+    """Each pair's edit distance if that is within its limit, and otherwise an upper bound of it."""
     left, left_starts, heights = _laid_out(lefts, LEFT_END)
     right, right_starts, widths = _laid_out(rights, RIGHT_END)
-    is_within, live = np.zeros(len(limits), bool), np.flatnonzero(np.abs(widths - heights)[:, 0] <= limits)
+    needed, live = np.zeros(len(limits), np.int64), np.arange(len(limits))
     rows, edits = np.zeros((len(live), 1), np.int64), 0
     while len(live):
         diagonals = np.arange(-edits, edits + 1)
         rows = np.minimum(rows, np.minimum(heights[live], widths[live] - diagonals))
         left_at, right_at = left_starts[live] + rows, right_starts[live] + diagonals + rows
         rows += _common_runs(left, left_at.ravel(), right, right_at.ravel()).reshape(rows.shape)
-        is_within[live] = ((rows == heights[live]) & (diagonals == widths[live] - heights[live])).any(axis=1)
+        has_arrived = ((rows == heights[live]) & (diagonals == widths[live] - heights[live])).any(axis=1)
 
-        goes_on = ~is_within[live] & (edits < limits[live])
+        goes_on = ~has_arrived & (edits < limits[live])
+        ended = live[~goes_on]
+        # What is left of the two texts takes at most one edit for each character of the longer rest.
+        needed[ended] = edits + (np.maximum(heights[ended], widths[ended] - diagonals) - rows[~goes_on]).min(axis=1)
         live, edits = live[goes_on], edits + 1
         before = np.full((len(live), 2 * edits + 3), -1)
         before[:, 2:-2] = rows[goes_on]
         rows = np.maximum(np.maximum(before[:, 1:-1], before[:, 2:]) + 1, before[:, :-2])
-    return is_within
+    return needed
+
+
+def within_edits(lefts: Sequence[str], rights: Sequence[str], limits: np.ndarray) -> np.ndarray:
+    """For each pair of texts, whether they are within its limit of insertions, deletions and substitutions."""
+    return _edits_needed(lefts, rights, limits) <= limits
+
+
+def _landmarks(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A sample of the grams that the text has only once: their hashes, and where they end."""
+    hashes = gram_hashes([text], CUT_CHARS)[0][: len(text)]
+    places = np.flatnonzero(hashes % CUT_SPACING == 0)
+    distinct, first, counts = np.unique(hashes[places], return_index=True, return_counts=True)
+    return distinct[counts == 1], places[first[counts == 1]] + 1
+
+
+def _common_cuts(left: str, right: str) -> np.ndarray:
+    """As pairs of places, the longest chain of landmarks that both texts have in the same order."""
+    (left_marks, left_ends), (right_marks, right_ends) = _landmarks(left), _landmarks(right)
+    _, in_left, in_right = np.intersect1d(left_marks, right_marks, assume_unique=True, return_indices=True)
+    cuts = np.column_stack((left_ends[in_left], right_ends[in_right]))[np.argsort(left_ends[in_left])]
+    tails, ranks, chain = [], [], []
+    for place in cuts[:, 1].tolist():
+        ranks.append(rank := bisect_left(tails, place))
+        tails[rank : rank + 1] = [place]
+    for number in reversed(range(len(ranks))):
+        if ranks[number] == len(tails) - len(chain) - 1:
+            chain.append(number)
+    return cuts[chain[::-1]]
+
+
+def most_edits(left: str, right: str) -> int:
+    """An upper bound of the edit distance: the edits that turn each piece between common cuts into its counterpart."""
+    lefts, rights = (
+        [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+        for text, cuts in zip((left, right), _common_cuts(left, right).T.tolist())
+    )
+    return int(_edits_needed(lefts, rights, np.full(len(lefts), CHEAP_EDITS)).sum())
 
 
 def decide_pairs(lefts: Sequence[str], rights: Sequence[str], limits: np.ndarray) -> np.ndarray:
@@ -72,20 +119,23 @@ def decide_pairs(lefts: Sequence[str], rights: Sequence[str], limits: np.ndarray
     for number, (left, right, limit) in enumerate(zip(lefts, rights, limits.tolist())):
         if abs(len(left) - len(right)) > limit or any(fewest_edits(left, right, size) > limit for size in GRAM_SIZES):
             continue
-        still_open.append(number)
+        if limit > CHEAP_EDITS and most_edits(left, right) <= limit:
+            is_within[number] = True
+        else:
+            still_open.append(number)
     lefts, rights = ([texts[number] for number in still_open] for texts in (lefts, rights))
     is_within[still_open] = within_edits(lefts, rights, limits[still_open])
     return is_within
 
 
-def are_few_edits_apart(left: Column | str, right: Column | str, max_percent: int, max_edits: int) -> Column:
-    """Whether two texts, neither of them null, are within `max_percent` of the longer's length and `max_edits`."""
+def are_few_edits_apart(left: Column | str, right: Column | str, max_percent: int, max_edits: int | None) -> Column:
+    """Whether two texts, neither of them null, are within `max_percent` of the longer's length and any `max_edits`."""
 
     @F.arrow_udf("boolean")
     def test(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for lefts, rights in batches:
             longer = np.maximum(pc.utf8_length(lefts), pc.utf8_length(rights)).astype(np.int64)
-            limits = np.minimum(longer * max_percent // 100, max_edits)
+            limits = (longer * max_percent // 100).clip(0, max_edits)
             for chunk in chunks(lefts):
                 yield pa.array(decide_pairs(lefts[chunk].to_pylist(), rights[chunk].to_pylist(), limits[chunk]))
 

@@ -33,8 +33,8 @@ FINGERPRINT_BYTES = N_WALKS * SAMPLES_PER_WALK
 BAND_SAMPLES = 10
 # The anchor bands are shuffled in several steps, each of which frees its disk space for the next.
 BANDS_AT_ONCE = 32
-# Copies may be so many edits apart for each 100 characters of the longer, and so many in all.
-MAX_EDIT_PERCENT, MAX_EDITS = 10, 2000
+# Copies may be so many edits apart for each 100 characters of the longer.
+MAX_EDIT_PERCENT = 10
 
 # All walks read their bits from one circular tape, each character and each walk at an offset of its own.
 TAPE_BITS = 1 << 16
@@ -140,14 +140,14 @@ def _candidates(prints: DataFrame, band_samples: int, scratch: Scratch) -> DataF
 def edit_groups(
     documents: DataFrame,
     max_percent: int = MAX_EDIT_PERCENT,
-    max_edits: int = MAX_EDITS,
+    max_edits: int | None = None,
     band_samples: int = BAND_SAMPLES,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `fingerprint`, and as `component_id` the smallest id reachable by links.
 
-    Two texts link if they share a band, and their edit distance is at most `max_percent` of the longer's length and at
-    most `max_edits`. That holds however many texts share the band. No link is false. Two copies are the likelier to
-    share no band, the more densely the edits are scattered over the whole text.
+    Two texts link if they share a band, and their edit distance is at most `max_percent` of the longer's length and, if
+    given, at most `max_edits`. That holds however long they are and however many share the band. No link is false. Two
+    copies are the likelier to share no band, the more densely the edits are scattered over the whole text.
     """
 
     def verify(pairs: DataFrame) -> DataFrame:
