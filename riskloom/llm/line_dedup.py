@@ -12,6 +12,7 @@ are one document and get the same result. An empty table stays empty.
 """
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,10 @@ BITMAP_WORDS = 32
 class LineSimilarity:
     """When two lines count as copies, and how candidates are found. Characters are UTF-16 code units.
 
-    Lines of similarity s become candidates with probability 1 - (1 - s ** band_rows) ** n_bands. With the defaults
-    that is 98.5% at the threshold and 99.98% at 0.9. Longer bands meet fewer unrelated lines, and need more bands.
+    Lines of similarity s become candidates with a probability near 1 - (1 - s ** band_rows) ** n_bands. With the
+    defaults that is about 98% at the threshold, for short lines too. Longer bands meet fewer unrelated lines, and need
+    more bands. One changed character in the middle of a line leaves it a copy from 79 characters on, and with shingles
+    of 5 characters from 49 on.
     """
 
     shingle_chars: int = 8
@@ -153,12 +156,16 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The `place`, `n_copies` and `buckets` of each distinct line."""
     bins = [f"bin_{number}" for number in range(similarity.n_bands * similarity.band_rows)]
     signatures = _bin_minima(lines, similarity, len(bins).bit_length() - 1)
-    # An empty bin takes the value of the nearest filled one in the same row of another band.
-    for bit in range(similarity.n_bands.bit_length() - 1):
-        filled = [f"coalesce({name}, {bins[number ^ 1 << bit]}) AS {name}" for number, name in enumerate(bins)]
-        signatures = signatures.selectExpr("place", "n_copies", *filled)
-    bands = [F.xxhash64(F.lit(band), *bins[band :: similarity.n_bands]) for band in range(similarity.n_bands)]
-    return signatures.select("place", "n_copies", F.array(*bands).alias("buckets"))
+
+    def filled(name: str) -> str:
+        # An empty bin tries the others in an order of its own, which keeps the bands apart (Shrivastava 2017).
+        donors = sorted(bins, key=lambda donor: (donor != name, sha256(f"{name} {donor}".encode()).digest()))
+        return f"coalesce({', '.join(donors)})"
+
+    rows = [", ".join(map(filled, bins[band :: similarity.n_bands])) for band in range(similarity.n_bands)]
+    bands = F.array(*[F.expr(f"array({values})") for values in rows])
+    buckets = F.transform(bands, lambda values, band: F.xxhash64(band, values))
+    return signatures.select("place", "n_copies", buckets.alias("buckets"))
 
 
 def _kept_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:

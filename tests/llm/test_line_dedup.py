@@ -30,6 +30,18 @@ def test_agrees_with_testing_all_pairs(spark):
     assert n_near_copies > 100 and len(kept) - len(expected) <= 0.02 * n_near_copies
 
 
+def test_short_lines_at_the_threshold_are_found(spark):
+    lengths = [length for length in (12, 17, 27, 42, 77) for _ in range(300)]
+    originals = [prose(seed, 40)[:length] for seed, length in enumerate(lengths)]
+    copies = [line[: -(len(line) - 7) // 5] for line in originals]
+    assert all(len(shingles(copy)) / len(shingles(line)) == 0.8 for line, copy in zip(originals, copies))
+    removed = dict(rows_of(dedup_lines(table(spark, originals + copies)), "doc_id", "n_removed_lines"))
+    assert not any(removed[doc_id] for doc_id in range(len(originals)))
+    found = [length for doc_id, length in enumerate(lengths, len(originals)) if removed[doc_id]]
+    recall = {length: found.count(length) / 300 for length in lengths}
+    assert min(recall.values()) >= 0.95, recall
+
+
 def test_a_chain_of_similar_lines_keeps_only_its_first(spark):
     words = prose(0, 160).split()
     chain = [" ".join(words[start : start + 100]) for start in (30, *range(0, 60, 3))]
