@@ -56,3 +56,17 @@ def values_of(frame: DataFrame, column: str) -> list:
 
 def files_under(folder: str) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def shuffled(rows, metric: str) -> int:
+    """The total of a metric over the shuffles of `rows`, once they have been collected."""
+
+    def total(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return total(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return total(plan.plan())
+        own = plan.metrics().apply(metric).value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(total(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    return total(rows._jdf.queryExecution().executedPlan())
