@@ -2,8 +2,10 @@
 
 A pair that is d edits apart costs about d * d steps beyond reading it. A chunk's pairs take their next edit together.
 Most distant pairs are rejected by a lower bound before that, and most long copies accepted by an upper bound.
+Pairs that need more than a few edits go on to a search that fills a whole column of the table in each step.
 """
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -11,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import chunks, offsets_of
@@ -20,12 +22,19 @@ from riskloom.llm.grams import fewest_edits, gram_hashes
 # Beyond Unicode, so that the end of a text agrees with nothing.
 LEFT_END, RIGHT_END = 0x110000, 0x110001
 CHARS_AT_ONCE = 1 << 20
-# Short grams tell short texts apart, and longer ones long texts.
-GRAM_SIZES = (3, 5)
+COLUMNS_AT_ONCE = 256
+# Shorter grams are shared by unrelated texts, and an edit changes more of longer ones.
+GRAM_CHARS = 4
 # Up to so many edits, the exact search costs little.
 CHEAP_EDITS = 256
 # Long pairs are cut after common grams of so many characters, of which one in so many is tried.
 CUT_CHARS, CUT_SPACING = 16, 32
+# Cutting pays only for texts longer than this.
+LONG_CHARS = 10_000
+# A column takes about as long as so many steps on diagonals.
+STEPS_PER_COLUMN = 10
+# About the most text, and the most pairs, in one tile.
+TILE_BYTES, TILE_PAIRS = 1 << 26, 1 << 18
 
 
 def _laid_out(texts: Sequence[str], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,30 +122,124 @@ def most_edits(left: str, right: str) -> int:
     return int(_edits_needed(lefts, rights, np.full(len(lefts), CHEAP_EDITS)).sum())
 
 
+def _points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _trimmed(left: str, right: str) -> tuple[str, str]:
+    """The texts without their common start and end, which leaves their distance as it is."""
+    one, other, length = _points(left), _points(right), min(len(left), len(right))
+    start = np.append(one[:length] != other[:length], True).argmax()
+    end = np.append(one[::-1][: length - start] != other[::-1][: length - start], True).argmax()
+    return left[start : len(left) - end], right[start : len(right) - end]
+
+
+def within_by_columns(left: str, right: str, limit: int) -> bool:
+    """Whether two texts are within `limit` edits, with each column of their table as bits of integers (Myers 1999).
+
+    Only the rows that a path within the limit can touch are kept: those from `low`, whose value is `top`, to `high`.
+    """
+    across, down = sorted((_points(left), _points(right)), key=len)
+    gap = len(down) - len(across)
+    if gap > limit:
+        return False
+    slack, low, high, top, rises, falls = (limit - gap) // 2, 0, 0, 0, 0, 0
+
+    def value_at(row: int) -> int:
+        above = (1 << row - low) - 1
+        return top + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(across), COLUMNS_AT_ONCE):
+        end = min(len(across), start + COLUMNS_AT_ONCE)
+        first, last = max(0, start - slack), min(len(down), end + gap + slack)
+        rises |= (1 << last - low) - (1 << high - low)
+        top, rises, falls = value_at(first) + end - start, rises >> first - low, falls >> first - low
+        low, high, ones = first, last, (1 << last - first) - 1
+        chars, order = np.unique(across[start:end], return_inverse=True)
+        equal = np.packbits(chars[:, None] == down[low:high], axis=1, bitorder="little")
+        matches = [int.from_bytes(row.tobytes(), "little") for row in equal]
+        for char in order.tolist():
+            free = matches[char] | falls
+            level = (((free & rises) + rises) ^ rises) | free
+            gains = (falls | (ones ^ (level | rises))) << 1 | 1
+            rises, falls = ((rises & level) << 1 | (ones ^ (level | gains))) & ones, gains & level & ones
+        # Values never fall along the diagonal that ends in the last cell.
+        if value_at(end + gap) > limit:
+            return False
+    return True
+
+
 def decide_pairs(lefts: Sequence[str], rights: Sequence[str], limits: np.ndarray) -> np.ndarray:
-    """The same as `within_edits`, which is left only the pairs that no bound decides."""
-    is_within, still_open = np.zeros(len(limits), bool), []
+    """The same as `within_edits`. Only the pairs that no bound decides are searched."""
+    is_within, close = np.zeros(len(limits), bool), {}
     for number, (left, right, limit) in enumerate(zip(lefts, rights, limits.tolist())):
-        if abs(len(left) - len(right)) > limit or any(fewest_edits(left, right, size) > limit for size in GRAM_SIZES):
+        if abs(len(left) - len(right)) > limit:
+            continue
+        left, right = _trimmed(left, right)
+        if max(len(left), len(right)) <= limit:
+            is_within[number] = True
+            continue
+        fewest, few = fewest_edits(left, right, GRAM_CHARS), math.isqrt(STEPS_PER_COLUMN * len(left))
+        if fewest > limit:
             continue
-        if limit > CHEAP_EDITS and most_edits(left, right) <= limit:
+        if len(left) > LONG_CHARS and 2 * fewest <= limit and most_edits(left, right) <= limit:
             is_within[number] = True
+        elif 2 * fewest <= few:
+            close[number] = left, right, min(limit, few)
         else:
-            still_open.append(number)
-    lefts, rights = ([texts[number] for number in still_open] for texts in (lefts, rights))
-    is_within[still_open] = within_edits(lefts, rights, limits[still_open])
+            is_within[number] = within_by_columns(left, right, limit)
+    lefts, rights, tried = ([pair[part] for pair in close.values()] for part in range(3))
+    for (number, (left, right, few)), bound in zip(close.items(), _edits_needed(lefts, rights, np.array(tried))):
+        limit = int(limits[number])
+        is_within[number] = bound <= limit or (few < limit and within_by_columns(left, right, limit))
     return is_within
 
 
+def _limits(longer: np.ndarray, max_percent: int, max_edits: int | None) -> np.ndarray:
+    return (longer.astype(np.int64) * max_percent // 100).clip(0, max_edits).astype(np.int64)
+
+
 def are_few_edits_apart(left: Column | str, right: Column | str, max_percent: int, max_edits: int | None) -> Column:
     """Whether two texts, neither of them null, are within `max_percent` of the longer's length and any `max_edits`."""
 
     @F.arrow_udf("boolean")
     def test(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for lefts, rights in batches:
-            longer = np.maximum(pc.utf8_length(lefts), pc.utf8_length(rights)).astype(np.int64)
-            limits = (longer * max_percent // 100).clip(0, max_edits)
+            limits = _limits(np.maximum(pc.utf8_length(lefts), pc.utf8_length(rights)), max_percent, max_edits)
             for chunk in chunks(lefts):
                 yield pa.array(decide_pairs(lefts[chunk].to_pylist(), rights[chunk].to_pylist(), limits[chunk]))
 
     return test(left, right)
+
+
+def verify_in_tiles(pairs: DataFrame, texts: DataFrame, max_percent: int, max_edits: int | None) -> DataFrame:
+    """Add `linked`, as `are_few_edits_apart` decides it, to stored `pairs` of nodes `a` and `b` of `texts(node, text)`.
+
+    The nodes are dealt into groups, and a tile holds the pairs between two of them. A text is shuffled once for each
+    tile that needs it, however many of the pairs there it is in.
+    """
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    sizes = ends.join(texts.select("node", F.octet_length("text").alias("size")), "node")
+    n_ends, n_bytes = sizes.agg(F.sum("count"), F.sum("size")).first()
+    if not n_ends:
+        return pairs.withColumn("linked", F.lit(False))
+    n_tiles = max(4 * pairs.sparkSession.sparkContext.defaultParallelism, n_ends // (2 * TILE_PAIRS))
+    n_groups = max(math.isqrt(2 * n_tiles), math.ceil(2 * n_bytes / TILE_BYTES))
+    one, other = (F.pmod(F.xxhash64(end), F.lit(n_groups)) for end in ("a", "b"))
+    tiled = pairs.withColumn("tile", F.least(one, other) * n_groups + F.greatest(one, other))
+    needed = tiled.select(F.col("tile").alias("home"), F.explode(F.array("a", "b")).alias("node")).distinct()
+
+    def decide(tile: pa.Table, members: pa.Table) -> pa.Table:
+        strings, lengths = np.array(members["text"].to_pylist(), object), pc.utf8_length(members["text"]).to_numpy()
+        a, b = (pc.index_in(tile[end], members["node"]).to_numpy() for end in ("a", "b"))
+        longer = np.maximum(lengths[a], lengths[b])
+        limits, cuts = _limits(longer, max_percent, max_edits), np.diff(offsets_of(longer)[:-1] // CHARS_AT_ONCE)
+        parts = np.split(np.arange(len(a)), np.flatnonzero(cuts) + 1)
+        linked = np.concatenate([decide_pairs(strings[a[part]], strings[b[part]], limits[part]) for part in parts])
+        return tile.drop_columns("tile").append_column("linked", pa.array(linked))
+
+    # Left to itself Spark would size the tasks by their bytes, which say little about this work.
+    n_tasks = max(n_tiles, n_groups)
+    members = needed.join(texts, "node").repartition(n_tasks, "home").groupBy("home")
+    schema = pairs.withColumn("linked", F.lit(None).cast("boolean")).schema
+    return tiled.repartition(n_tasks, "tile").groupBy("tile").cogroup(members).applyInArrow(decide, schema)
