@@ -1,5 +1,6 @@
 """Vectorised work on bounded chunks of text inside tasks."""
 
+import gc
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -11,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHUNK_SIZE = 1 << 21
+# More objects than the interpreter freezes by itself, and fewer than a worker's modules hold.
+_MANY_OBJECTS = 10_000
 
 
 class Tokens(NamedTuple):
@@ -30,12 +33,19 @@ def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([*cuts, len(values)])]
 
 
+def _freeze_modules() -> None:
+    """Workers collect garbage after every task. Spare them walking all loaded modules for that each time."""
+    if gc.get_freeze_count() < _MANY_OBJECTS:
+        gc.freeze()
+
+
 def map_chunks(
     values: Column, new_worker: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str, size: int = CHUNK_SIZE
 ) -> Column:
     """Compute a column chunk by chunk. Each task calls `new_worker` once, and its result on every chunk."""
 
     def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _freeze_modules()
         work = new_worker()
         for batch in batches:
             for chunk in chunks(batch, size):

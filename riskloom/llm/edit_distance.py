@@ -3,12 +3,14 @@
 A pair that is d edits apart costs about d * d steps beyond reading it. A chunk's pairs take their next edit together.
 Most distant pairs are rejected by a lower bound before that, and most long copies accepted by an upper bound.
 Pairs that need more than a few edits go on to a search that fills a whole column of the table in each step.
+Where there are many short pairs, they fill the bands of their tables side by side instead.
 """
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,9 @@ CUT_CHARS, CUT_SPACING = 16, 32
 LONG_CHARS = 10_000
 # A column takes about as long as so many steps on diagonals.
 STEPS_PER_COLUMN = 10
+# The fewest pairs that are worth searching side by side, and the most whose bands fit the processor's cache.
+MIN_ABREAST, MAX_ABREAST = 24, 384
+STEPS_PER_LOOK = 32
 # About the most text, and the most pairs, in one tile.
 TILE_BYTES, TILE_PAIRS = 1 << 26, 1 << 18
 
@@ -169,16 +174,86 @@ def within_by_columns(left: str, right: str, limit: int) -> bool:
     return True
 
 
+def _as_columns(texts: Sequence[str], n_rows: int, first_row: int) -> np.ndarray:
+    """The code points of each text from `first_row` on, with the same filler before and after all of them."""
+    points = np.full((len(texts), n_rows), LEFT_END, np.uint32)
+    for row, text in zip(points, texts):
+        row[first_row : first_row + len(text)] = _points(text)
+    return np.ascontiguousarray(points.T)
+
+
+def within_by_bands(lefts: Sequence[str], rights: Sequence[str], limits: np.ndarray) -> np.ndarray:
+    """The same as `within_edits`, for limits up to `CHEAP_EDITS` and lengths that differ by no more than those.
+
+    A step takes every diagonal that a path within a limit can touch one cell further: first the even ones, and then the
+    odd ones between them. A common start or end leaves a distance as it is, so filler gives all tables one size.
+    """
+    shorter, longer = zip(*(sorted(pair, key=len) for pair in zip(lefts, rights)))
+    lengths = np.array(list(map(len, longer)))
+    gaps = lengths - list(map(len, shorter))
+    n_below, n_above = (int((limits + side * gaps).max()) // 4 + 1 for side in (-1, 1))
+    width = n_below + n_above + 1
+    n_rows = lengths.max() + STEPS_PER_LOOK + width + 1
+    across, down = _as_columns(shorter, n_rows, n_above)[::-1].copy(), _as_columns(longer, n_rows, n_below)
+    values = np.abs(np.arange(-2 * n_below, 2 * n_above + 2, dtype=np.int16))[:, None].repeat(len(limits), axis=1)
+    even, odd, live = values[::2].copy(), values[1::2].copy(), np.arange(len(limits))
+    is_within = np.zeros(len(limits), bool)
+    for start in range(0, lengths.max() + 1, STEPS_PER_LOOK):
+        for step in range(start, start + STEPS_PER_LOOK):
+            chars = across[n_rows - step - width : n_rows - step]
+            even += chars != down[step : step + width]
+            beside = odd + 1
+            np.minimum(even, beside, out=even)
+            np.minimum(even[1:], beside[:-1], out=even[1:])
+            odd += chars != down[step + 1 : step + width + 1]
+            beside = even + 1
+            np.minimum(odd, beside, out=odd)
+            np.minimum(odd[:-1], beside[1:], out=odd[:-1])
+        # Values never fall along the diagonal that ends in the last cell.
+        last = gaps[live] // 2 + n_below, np.arange(len(live))
+        is_within[live] = np.where(gaps[live] % 2, odd[last], even[last]) <= limits[live]
+        is_open = is_within[live] & (lengths[live] > start + STEPS_PER_LOOK)
+        if not is_open.any():
+            break
+        if 2 * is_open.sum() <= len(live):
+            live, across, down, even, odd = (part.compress(is_open, -1) for part in (live, across, down, even, odd))
+        # How far a value is beyond every limit does not matter, and it must not overflow.
+        even, odd = even.clip(max=CHEAP_EDITS + 1), odd.clip(max=CHEAP_EDITS + 1)
+    return is_within
+
+
 def decide_pairs(lefts: Sequence[str], rights: Sequence[str], limits: np.ndarray) -> np.ndarray:
-    """The same as `within_edits`. Only the pairs that no bound decides are searched."""
-    is_within, close = np.zeros(len(limits), bool), {}
+    """The same as `within_edits`. Pairs with small and similar limits are searched together if they are many."""
+    is_within, alike, others = np.zeros(len(limits), bool), defaultdict(list), []
     for number, (left, right, limit) in enumerate(zip(lefts, rights, limits.tolist())):
         if abs(len(left) - len(right)) > limit:
             continue
         left, right = _trimmed(left, right)
         if max(len(left), len(right)) <= limit:
             is_within[number] = True
+        elif limit < CHEAP_EDITS and len(left) <= LONG_CHARS:
+            alike[limit.bit_length()].append((limit, number, left, right))
+        else:
+            others.append((limit, number, left, right))
+
+    def settle(search: Callable[..., np.ndarray], pairs: list[tuple]) -> None:
+        own_limits, numbers, *texts = ([pair[part] for pair in pairs] for part in range(4))
+        is_within[numbers] = search(*texts, np.array(own_limits))
+
+    for pairs in alike.values():
+        if len(pairs) < MIN_ABREAST:
+            others += pairs
             continue
+        for batch in batched(sorted(pairs), math.ceil(len(pairs) / math.ceil(len(pairs) / MAX_ABREAST))):
+            settle(within_by_bands, batch)
+    settle(_decide_by_bounds, others)
+    return is_within
+
+
+def _decide_by_bounds(lefts: Sequence[str], rights: Sequence[str], limits: np.ndarray) -> np.ndarray:
+    """Only the pairs that no bound decides are searched."""
+    is_within, close = np.zeros(len(limits), bool), {}
+    for number, (left, right, limit) in enumerate(zip(lefts, rights, limits.tolist())):
         fewest, few = fewest_edits(left, right, GRAM_CHARS), math.isqrt(STEPS_PER_COLUMN * len(left))
         if fewest > limit:
             continue

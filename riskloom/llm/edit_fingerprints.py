@@ -16,10 +16,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import cut_bytes, joined_bytes, map_chunks, mix, offsets_of
+from riskloom.llm.batches import chunks, cut_bytes, joined_bytes, map_chunks, mix, offsets_of
 from riskloom.llm.components import in_shared_buckets, link_buckets, with_root, with_totals
 from riskloom.llm.edit_distance import are_few_edits_apart, verify_in_tiles
 from riskloom.llm.grams import ANCHOR_BANDS, SKETCH_BYTES, AnchorBands, gram_counts, may_be_within
@@ -40,7 +41,9 @@ MAX_EDIT_PERCENT = 10
 TAPE_BITS = 1 << 16
 # Texts walk side by side, so a larger chunk shares the steps of its longest text among more of them.
 CHUNK_BYTES = 1 << 23
-CHARS_AT_ONCE = 1 << 14
+CHARS_AT_ONCE = 1 << 16
+# Steps are remembered for strips of so many characters. Only the strips that hold a sample are walked again.
+STRIP_CHARS = 8
 
 
 class Embedder:
@@ -51,6 +54,7 @@ class Embedder:
         moves = np.flatnonzero(np.tile(mix(places.astype(np.uint64)) & 1, 2))
         # From each place on the tape, the steps until the pointer has moved on.
         self.stays = (moves[np.searchsorted(moves, places)] - places + 1).astype(np.uint16)
+        self.onward = places.astype(np.uint16) + self.stays
         self.origins = (np.arange(N_WALKS) * (TAPE_BITS // N_WALKS)).astype(np.uint16)
 
         # Each sample is a reservoir of one over the steps, and these are the steps at which it is replaced. So it is
@@ -61,48 +65,88 @@ class Embedder:
             self.replacements[turn] = np.floor((self.replacements[turn - 1] + 1) / draws[turn]).clip(max=2.0**62)
 
     def walk(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each character and walk, the number of steps that write it out."""
-        lengths = np.diff(offsets)
-        longest_first = np.argsort(-lengths)
-        starts, clocks = offsets[longest_first], np.tile(self.origins, len(lengths))
-        stays = np.empty((len(symbols), N_WALKS), np.uint8)
-        rows, done = stays.view(f"V{N_WALKS}").ravel(), 0
-        for length in lengths[longest_first[::-1]].tolist():
-            while done < length:
-                # A row holds the next character of each text that is left, once for each walk, and then its stay.
-                places = np.arange(done, min(length, done + CHARS_AT_ONCE // len(starts) + 1))[:, None] + starts
-                block = symbols[places].repeat(N_WALKS, axis=1)
-                for row in block:
-                    self.stays.take(clocks + row, out=row, mode="clip")
-                    clocks += row
-                rows[places], done = block.astype(np.uint8).view(rows.dtype), done + len(block)
-            starts, clocks = starts[:-1], clocks[:-N_WALKS]
-        return stays
+        """For each row of `symbols`, a character or a strip of them, and each walk, the steps that write it out."""
+        strips, lengths = symbols if symbols.ndim == 2 else symbols[:, None], np.diff(offsets)
+        longest_first, width = np.argsort(-lengths), strips.shape[1]
+        starts, lengths = offsets[longest_first], lengths[longest_first]
+        clocks, done = self.origins[:, None].repeat(len(lengths), axis=1), 0
+        # The last column takes what a block walks beyond the end of a text.
+        stays = np.empty((N_WALKS, len(strips) + 1), np.uint16)
+        while n_left := np.count_nonzero(lengths > done):
+            numbers = np.arange(done, min(lengths[0], done + CHARS_AT_ONCE // (width * n_left) + 1))[:, None]
+            places = np.where(numbers < lengths[:n_left], numbers + starts[:n_left], -1)
+            chars = strips.take(places, axis=0).swapaxes(1, 2).reshape(-1, 1, n_left)
+            # A row holds the next character of each text that is left, once for each walk: at first as its distance
+            # from the one before, and then as its place on the tape.
+            block = np.diff(chars, axis=0, prepend=np.uint16(0)).repeat(N_WALKS, axis=1)
+            reached, follow = clocks[:, :n_left].ravel(), self.onward.take
+            for row in block.reshape(len(block), -1):
+                row += reached
+                reached = follow(row, mode="wrap")
+            after = follow(block[width - 1 :: width]) - chars[width - 1 :: width]
+            stays[:, places] = np.diff(after, axis=0, prepend=clocks[None, :, :n_left]).swapaxes(0, 1)
+            clocks, done = after[-1], done + len(numbers)
+        return stays[:, :-1].T
+
+    def steps_within(self, strips: np.ndarray, walk: int, n_before: np.ndarray) -> np.ndarray:
+        """By character and strip, the steps until a walk that enters the strip after `n_before` steps moves on."""
+        entered, taken = self.origins[walk] + n_before.astype(np.uint16), [np.uint16(0)]
+        for chars in strips.T:
+            taken.append(taken[-1] + self.stays.take(entered + taken[-1] + chars))
+        return np.array(taken[1:])
 
     def sampled_steps(self, walk: int, n_steps: np.ndarray) -> np.ndarray:
         own = self.replacements.T[walk * SAMPLES_PER_WALK : (walk + 1) * SAMPLES_PER_WALK].astype(np.int64)
         return np.column_stack([steps[np.searchsorted(steps, n_steps.clip(1)) - 1] for steps in own])
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        strings = texts.to_pylist()
-        offsets = offsets_of(list(map(len, strings)))
-        points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
-        symbols = (points * np.uint32(0x9E3779B1) >> 16).astype(np.uint16)
+        lengths = pc.utf8_length(texts).to_numpy()
+        offsets = offsets_of(-(-lengths // STRIP_CHARS))
+        points, symbols = _in_strips(texts, offsets)
         stays = self.walk(symbols, offsets)
 
         samples = np.zeros((len(texts), N_WALKS, SAMPLES_PER_WALK), np.uint8)
-        filled = np.flatnonzero(np.diff(offsets))
+        filled = np.flatnonzero(lengths)
+        last_strips, last_chars = offsets[filled + 1] - 1, (lengths[filled] - 1) % STRIP_CHARS
         arrivals = np.zeros(len(symbols) + 1, np.int64)
         for walk in range(N_WALKS):
             arrivals[1:] = stays[:, walk]
             np.cumsum(arrivals, out=arrivals)
             first_steps = arrivals[offsets[filled]]
-            steps = self.sampled_steps(walk, arrivals[offsets[filled + 1]] - first_steps)
-            written = points[np.searchsorted(arrivals, first_steps[:, None] + steps, "right") - 1]
-            samples[filled, walk] = mix(steps.astype(np.uint64) << 21 | written).astype(np.uint8)
+            n_steps = arrivals[last_strips] - first_steps
+            n_steps += self.steps_within(symbols[last_strips], walk, n_steps)[last_chars, np.arange(len(filled))]
+
+            steps, first_steps = self.sampled_steps(walk, n_steps).ravel(), first_steps.repeat(SAMPLES_PER_WALK)
+            strips = np.searchsorted(arrivals, first_steps + steps, "right") - 1
+            n_before = arrivals[strips] - first_steps
+            leaving = self.steps_within(symbols.take(strips, axis=0), walk, n_before)
+            written = points[strips, (leaving <= (steps - n_before).astype(np.uint16)).sum(axis=0, dtype=np.uint8)]
+            samples[filled, walk] = mix(steps.astype(np.uint64) << 21 | written).reshape(-1, SAMPLES_PER_WALK)
         return cut_bytes(samples.ravel(), np.arange(len(texts) + 1) * FINGERPRINT_BYTES)
 
 
+def _in_strips(texts: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points and their offsets on the tape, one strip to a row. Each text's last strip is padded."""
+    points, symbols = (np.empty((offsets[-1], STRIP_CHARS), kind) for kind in (np.uint32, np.uint16))
+    for chunk in chunks(texts, SKETCH_BYTES):
+        padded = "".join(text + "\0" * (-len(text) % STRIP_CHARS) for text in texts[chunk].to_pylist())
+        rows = slice(offsets[chunk.start], offsets[chunk.stop])
+        points[rows] = np.frombuffer(padded.encode("utf-32-le"), np.uint32).reshape(-1, STRIP_CHARS)
+        symbols[rows] = points[rows] * np.uint32(0x9E3779B1) >> 16
+    return points, symbols
+
+
+class _Sketcher:
+    """A text's `fingerprint` and `anchors`. Made apart, they would take two Python workers in each task."""
+
+    def __init__(self):
+        self.embed, self.anchor = Embedder(), AnchorBands()
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        anchors = pa.concat_arrays([self.anchor(texts[chunk]) for chunk in chunks(texts, SKETCH_BYTES)])
+        return pa.StructArray.from_arrays([self.embed(texts), anchors], ["fingerprint", "anchors"])
+
+
 def fingerprint(text: Column | str) -> Column:
     """The text's fingerprint, with one byte for each sample: a hash of the step and the character written at it."""
     return map_chunks(text_or_empty(text), Embedder, "binary", CHUNK_BYTES)
@@ -164,8 +208,8 @@ def edit_groups(
 
     texts = documents.select("doc_id", text_or_empty("text").alias("text")).withColumn("node", F.xxhash64("text"))
     with Scratch(documents.sparkSession) as scratch:
-        anchors = map_chunks(F.col("text"), AnchorBands, "array<long>", SKETCH_BYTES).alias("anchors")
-        prints = texts.select("doc_id", "node", fingerprint("text").alias("fingerprint"), anchors)
+        sketch = map_chunks(F.col("text"), _Sketcher, "struct<fingerprint: binary, anchors: array<long>>", CHUNK_BYTES)
+        prints = texts.select("doc_id", "node", sketch.alias("sketch")).select("doc_id", "node", "sketch.*")
         prints = scratch.table(prints, "fingerprints")
         entries = _candidates(prints, band_samples, scratch)
 

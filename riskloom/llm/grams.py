@@ -17,14 +17,23 @@ BITMAP_CHARS, BITMAP_WORDS = 3, 64
 SKETCH_BYTES = 1 << 17
 
 
+def _extended(heads: np.ndarray, tails: np.ndarray, tail_chars: int) -> np.ndarray:
+    """The polynomial hashes of grams, from those of their two parts."""
+    hashes = heads[: len(tails)] * np.uint64(pow(0x9E3779B97F4A7C15, tail_chars, 1 << 64))
+    hashes += tails
+    return hashes
+
+
 def gram_hashes(texts: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each gram, those that overhang an end of their text included, and the number of its text."""
     margin = "\0" * (size - 1)
     points = np.frombuffer(margin.join(["", *texts, ""]).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    hashes = np.zeros(len(points) - size + 1, np.uint64)
-    for place in range(size):
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes += points[place : place + len(hashes)]
+    # The grams double in length, and grow by one more character for each set bit of their size.
+    hashes, length = points, 1
+    for bit in f"{size:b}"[1:]:
+        hashes, length = _extended(hashes, hashes[length:], length), 2 * length
+        if bit == "1":
+            hashes, length = _extended(hashes, points[length:], 1), length + 1
     return mix(hashes), np.repeat(np.arange(len(texts)), [len(text) + size - 1 for text in texts])
 
 
