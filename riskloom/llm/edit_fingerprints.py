@@ -175,7 +175,7 @@ def _candidates(prints: DataFrame, band_samples: int, scratch: Scratch) -> DataF
         # The text with the most copies is the likeliest original, and so the best pivot.
         nodes = prints.groupBy("node").agg(F.first(bands).alias("bands"), (-F.count("*")).alias("priority"))
         entries = nodes.select("node", "priority", F.explode("bands").alias("bucket"))
-        return scratch.table(in_shared_buckets(entries), "edit-candidates", sparse=True)
+        return scratch.table(in_shared_buckets(entries, scratch), "edit-candidates", sparse=True)
 
     anchored = [F.slice("anchors", start + 1, BANDS_AT_ONCE) for start in range(0, ANCHOR_BANDS, BANDS_AT_ONCE)]
     return reduce(DataFrame.union, map(sharing, [_bands(band_samples), *anchored]))

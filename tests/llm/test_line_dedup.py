@@ -1,8 +1,9 @@
 import random
 
 from riskloom.llm import queries
+from riskloom.llm.components import among
 from riskloom.llm.line_dedup import dedup_lines
-from tests.comparing import rows_of
+from tests.comparing import rows_of, shuffled
 from tests.llm.corpus import CLASHING, first_of_component, prose, table, with_clashing_columns, with_words_replaced
 
 
@@ -72,3 +73,10 @@ def test_no_line_of_the_given_documents_stays_twice(spark, data_dir, texts):
     distinct = {line for text in texts.values() for line in text.split("\n") if line.strip()}
     assert list(result) == list(texts)
     assert len(set(kept)) == len(kept) > 0.9 * len(distinct) and set(kept) < distinct
+
+
+def test_most_lines_that_are_no_candidates_are_not_shuffled(spark, as_if_large):
+    lines = spark.range(20_000).selectExpr("xxhash64(id) AS node", "id")
+    candidates = among(lines, spark.range(0, 20_000, 100).selectExpr("xxhash64(id) AS node"), "node")
+    assert sorted(row.id for row in candidates.collect()) == list(range(0, 20_000, 100))
+    assert shuffled(candidates, "shuffleRecordsWritten") < 20_000 / 5
