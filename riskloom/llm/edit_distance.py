@@ -38,6 +38,8 @@ STEPS_PER_COLUMN = 10
 # The fewest pairs that are worth searching side by side, and the most whose bands fit the processor's cache.
 MIN_ABREAST, MAX_ABREAST = 24, 384
 STEPS_PER_LOOK = 32
+# Beyond the cheap limits, a band of up to so many cells is still filled sooner than a pair is searched alone.
+CHEAP_CELLS = 1 << 19
 # About the most text, and the most pairs, in one tile.
 TILE_BYTES, TILE_PAIRS = 1 << 26, 1 << 18
 
@@ -183,7 +185,7 @@ def _as_columns(texts: Sequence[str], n_rows: int, first_row: int) -> np.ndarray
 
 
 def within_by_bands(lefts: Sequence[str], rights: Sequence[str], limits: np.ndarray) -> np.ndarray:
-    """The same as `within_edits`, for limits up to `CHEAP_EDITS` and lengths that differ by no more than those.
+    """The same as `within_edits`, for limits of some hundreds and lengths that differ by no more than those.
 
     A step takes every diagonal that a path within a limit can touch one cell further: first the even ones, and then the
     odd ones between them. A common start or end leaves a distance as it is, so filler gives all tables one size.
@@ -218,7 +220,7 @@ def within_by_bands(lefts: Sequence[str], rights: Sequence[str], limits: np.ndar
         if 2 * is_open.sum() <= len(live):
             live, across, down, even, odd = (part.compress(is_open, -1) for part in (live, across, down, even, odd))
         # How far a value is beyond every limit does not matter, and it must not overflow.
-        even, odd = even.clip(max=CHEAP_EDITS + 1), odd.clip(max=CHEAP_EDITS + 1)
+        even, odd = (part.clip(max=int(limits.max()) + 1) for part in (even, odd))
     return is_within
 
 
@@ -229,9 +231,10 @@ def decide_pairs(lefts: Sequence[str], rights: Sequence[str], limits: np.ndarray
         if abs(len(left) - len(right)) > limit:
             continue
         left, right = _trimmed(left, right)
-        if max(len(left), len(right)) <= limit:
+        longer = max(len(left), len(right))
+        if longer <= limit:
             is_within[number] = True
-        elif limit < CHEAP_EDITS and len(left) <= LONG_CHARS:
+        elif (limit < CHEAP_EDITS and len(left) <= LONG_CHARS) or max(limit, CHEAP_EDITS) * longer <= CHEAP_CELLS:
             alike[limit.bit_length()].append((limit, number, left, right))
         else:
             others.append((limit, number, left, right))
@@ -270,7 +273,7 @@ def _decide_by_bounds(lefts: Sequence[str], rights: Sequence[str], limits: np.nd
     return is_within
 
 
-def _limits(longer: np.ndarray, max_percent: int, max_edits: int | None) -> np.ndarray:
+def edit_limits(longer: np.ndarray, max_percent: int, max_edits: int | None) -> np.ndarray:
     return (longer.astype(np.int64) * max_percent // 100).clip(0, max_edits).astype(np.int64)
 
 
@@ -280,7 +283,7 @@ def are_few_edits_apart(left: Column | str, right: Column | str, max_percent: in
     @F.arrow_udf("boolean")
     def test(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for lefts, rights in batches:
-            limits = _limits(np.maximum(pc.utf8_length(lefts), pc.utf8_length(rights)), max_percent, max_edits)
+            limits = edit_limits(np.maximum(pc.utf8_length(lefts), pc.utf8_length(rights)), max_percent, max_edits)
             for chunk in chunks(lefts):
                 yield pa.array(decide_pairs(lefts[chunk].to_pylist(), rights[chunk].to_pylist(), limits[chunk]))
 
@@ -308,7 +311,7 @@ def verify_in_tiles(pairs: DataFrame, texts: DataFrame, max_percent: int, max_ed
         strings, lengths = np.array(members["text"].to_pylist(), object), pc.utf8_length(members["text"]).to_numpy()
         a, b = (pc.index_in(tile[end], members["node"]).to_numpy() for end in ("a", "b"))
         longer = np.maximum(lengths[a], lengths[b])
-        limits, cuts = _limits(longer, max_percent, max_edits), np.diff(offsets_of(longer)[:-1] // CHARS_AT_ONCE)
+        limits, cuts = edit_limits(longer, max_percent, max_edits), np.diff(offsets_of(longer)[:-1] // CHARS_AT_ONCE)
         parts = np.split(np.arange(len(a)), np.flatnonzero(cuts) + 1)
         linked = np.concatenate([decide_pairs(strings[a[part]], strings[b[part]], limits[part]) for part in parts])
         return tile.drop_columns("tile").append_column("linked", pa.array(linked))

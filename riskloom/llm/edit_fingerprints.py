@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import chunks, cut_bytes, joined_bytes, map_chunks, mix, offsets_of
 from riskloom.llm.components import in_shared_buckets, link_buckets, with_root, with_totals
+from riskloom.llm.edit_crowds import link_in_crowds
 from riskloom.llm.edit_distance import are_few_edits_apart, verify_in_tiles
 from riskloom.llm.grams import ANCHOR_BANDS, SKETCH_BYTES, AnchorBands, gram_counts, may_be_within
 from riskloom.llm.scratch import Scratch
@@ -200,6 +201,9 @@ def edit_groups(
     def verify_rest(pairs: DataFrame) -> DataFrame:
         return verify_in_tiles(pairs, records.withColumnRenamed("record", "text"), max_percent, max_edits)
 
+    def link_crowded(crowded: DataFrame, known: DataFrame) -> DataFrame:
+        return link_in_crowds(crowded, known.withColumnRenamed("record", "text"), max_percent, max_edits, scratch)
+
     def may_link(one: Column, other: Column) -> Column:
         return may_be_within(one, other, F.floor(F.greatest(one["length"], other["length"]) * max_percent / 100))
 
@@ -215,6 +219,6 @@ def edit_groups(
 
         wanted = lookup(texts, entries.select("node").distinct(), ["node"], "semi", spread_by="doc_id")
         records = scratch.table(wanted.groupBy("node").agg(F.first("text").alias("record")), "edit-texts", sparse=True)
-        roots = link_buckets(entries, records, verify, scratch, may_link, traits_of, verify_rest)
+        roots = link_buckets(entries, records, verify, scratch, may_link, traits_of, verify_rest, link_crowded)
         groups = with_totals(with_root(prints, roots), "root", F.min("doc_id").alias("component_id"))
         return scratch.result(groups.select("doc_id", "fingerprint", "component_id"), "edit-groups", sparse=True)

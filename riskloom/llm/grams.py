@@ -96,6 +96,12 @@ def may_be_within(left: Column, right: Column, limit: Column) -> Column:
     return (gap <= limit) & (sum(apart, gap) <= 2 * BITMAP_CHARS * limit)
 
 
+def fewest_edits_by_bitmaps(lefts: np.ndarray, rights: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """The lower bound that `may_be_within` tests, for rows of bitmaps whose texts differ in length by `gaps`."""
+    apart = np.bitwise_count((lefts ^ rights).view(np.uint64)).sum(axis=1, dtype=np.int64)
+    return -(-(apart + gaps) // (2 * BITMAP_CHARS))
+
+
 def fewest_edits(left: str, right: str, size: int) -> int:
     """A lower bound of the edit distance, from the counts of the grams of `size` characters."""
     hashes, owners = gram_hashes([left, right], size)
