@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import offsets_of
-from riskloom.llm.components import with_totals
+from riskloom.llm.components import join_totals, with_totals
 from riskloom.llm.edit_distance import CHARS_AT_ONCE, TILE_BYTES, decide_pairs, edit_limits
 from riskloom.llm.grams import BITMAP_WORDS, fewest_edits_by_bitmaps
 from riskloom.llm.scratch import Scratch
@@ -21,17 +21,19 @@ from riskloom.operators.joins import every_salt, salt
 
 # A tile holds the pairs between two groups of texts. Groups stay small until there are enough to share out the work.
 MIN_GROUP_TEXTS, MAX_GROUP_TEXTS, ENOUGH_GROUPS = 128, 1024, 8
+# So many nodes of a bucket choose its crowd. That only places the bucket: all its pairs meet in any crowd.
+DELEGATES = 16
 PAIRS_AT_ONCE = 1024
 LONGEST_TEXT = 2**31 - 1
 
 
 def link_in_crowds(
-    entries: DataFrame, texts: DataFrame, max_percent: int, max_edits: int | None, scratch: Scratch
+    entries: DataFrame, traits: DataFrame, texts: DataFrame, max_percent: int, max_edits: int | None, scratch: Scratch
 ) -> DataFrame:
     """Links `(a, b)` between roots, which unite the same components as testing all pairs of each bucket would.
 
-    `entries(bucket, size, node, root)` are stored, and so are `texts(node, text, traits)` with their `gram_counts`.
-    Only those counts go to every tile. A text follows to the tiles in which they leave one of its pairs open.
+    `entries(bucket, size, node, root)`, `texts(node, text)` and `traits(node, traits, n_bytes)` are stored. Only the
+    traits, a text's `gram_counts`, go to every tile. The text follows to those in which they leave a pair of it open.
     """
 
     def undecided(tile: pa.Table) -> pa.Table:
@@ -40,7 +42,7 @@ def link_in_crowds(
     def link(tile: pa.Table) -> pa.Table:
         return _links(tile, _open_pairs(tile, max_percent, max_edits))
 
-    members = scratch.table(_members(entries, texts, max_percent), "crowds", sparse=True)
+    members = scratch.table(_members(entries, traits, max_percent), "crowds", sparse=True)
     n_groups = F.col("n_groups")
     tiled = members.select("*", salt("node", n_groups).alias("group"), every_salt(n_groups).alias("met"))
     tile = F.xxhash64("cell", F.least("group", "met"), F.greatest("group", "met"))
@@ -56,24 +58,29 @@ def link_in_crowds(
     return filled.groupBy("tile").applyInArrow(link, "a long, b long")
 
 
-def _members(entries: DataFrame, texts: DataFrame, max_percent: int) -> DataFrame:
+def _crowds(entries: DataFrame) -> DataFrame:
+    """Each bucket's `crowd`, which is named after the largest bucket that any of its delegates is in."""
+    largest = entries.groupBy("node").agg(F.max(F.struct("size", "bucket")).alias("largest"))
+    delegates = entries.groupBy("bucket", salt("node", DELEGATES)).agg(F.min("node").alias("node"))
+    return join_totals(delegates, largest, "node").groupBy("bucket").agg(F.max("largest")["bucket"].alias("crowd"))
+
+
+def _members(entries: DataFrame, traits: DataFrame, max_percent: int) -> DataFrame:
     """Each node with its `buckets`, once for each `cell`: the texts of one crowd and class of length.
 
-    A bucket joins the crowd of the largest bucket that any of its nodes is in. A pair meets in the class of its longer
-    text, where the shorter may be a guest.
+    A pair meets in the class of its longer text, where the shorter may be a guest.
     """
 
     def length_class(length: Column) -> Column:
         return F.length(F.bin(length))
 
-    ranked = with_totals(entries, "node", F.max(F.struct("size", "bucket")).alias("largest"))
-    pooled = with_totals(ranked, "bucket", F.max("largest")["bucket"].alias("crowd"))
+    pooled = join_totals(entries, _crowds(entries), "bucket")
     length = F.col("traits.length")
     longest = F.ceil(length * 100 / (100 - max(0, max_percent))) if max_percent < 100 else F.lit(LONGEST_TEXT)
     members = (
         pooled.groupBy("crowd", "node", "root")
         .agg(F.collect_list("bucket").alias("buckets"))
-        .join(texts.select("node", "traits", F.octet_length("text").alias("n_bytes")), "node")
+        .join(traits, "node")
         .withColumn("class", F.explode(F.sequence(length_class(length), length_class(longest))))
         .withColumns({"cell": F.xxhash64("crowd", "class"), "is_guest": F.col("class") > length_class(length)})
     )

@@ -201,14 +201,16 @@ def edit_groups(
     def verify_rest(pairs: DataFrame) -> DataFrame:
         return verify_in_tiles(pairs, records.withColumnRenamed("record", "text"), max_percent, max_edits)
 
-    def link_crowded(crowded: DataFrame, known: DataFrame) -> DataFrame:
-        return link_in_crowds(crowded, known.withColumnRenamed("record", "text"), max_percent, max_edits, scratch)
+    def link_crowded(crowded: DataFrame, traits: DataFrame) -> DataFrame:
+        known = records.withColumnRenamed("record", "text")
+        return link_in_crowds(crowded, traits, known, max_percent, max_edits, scratch)
 
     def may_link(one: Column, other: Column) -> Column:
         return may_be_within(one, other, F.floor(F.greatest(one["length"], other["length"]) * max_percent / 100))
 
     def traits_of(crowded: DataFrame) -> DataFrame:
-        return crowded.select("node", gram_counts(F.col("record")).alias("traits"))
+        n_bytes = F.octet_length("record").alias("n_bytes")
+        return crowded.select("node", gram_counts(F.col("record")).alias("traits"), n_bytes)
 
     texts = documents.select("doc_id", text_or_empty("text").alias("text")).withColumn("node", F.xxhash64("text"))
     with Scratch(documents.sparkSession) as scratch:

@@ -70,3 +70,18 @@ def shuffled(rows, metric: str) -> int:
         return own + sum(total(plan.children().apply(n)) for n in range(plan.children().size()))
 
     return total(rows._jdf.queryExecution().executedPlan())
+
+
+def rows_made(rows, operator: str, naming: str = "") -> int:
+    """The rows that the operators of this kind made for `rows`, once collected. `naming` picks some of them."""
+
+    def total(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return total(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return total(plan.plan())
+        is_picked = operator in plan.nodeName() and naming in plan.simpleString(100)
+        own = plan.metrics().apply("numOutputRows").value() if is_picked else 0
+        return own + sum(total(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    return total(rows._jdf.queryExecution().executedPlan())
