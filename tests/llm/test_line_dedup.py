@@ -1,9 +1,11 @@
 import random
 
-from riskloom.llm import queries
+from pyspark.sql import functions as F
+
+from riskloom.llm import line_dedup, queries
 from riskloom.llm.components import among
-from riskloom.llm.line_dedup import dedup_lines
-from tests.comparing import rows_of, shuffled
+from riskloom.llm.line_dedup import LineSimilarity, dedup_lines
+from tests.comparing import rows_made, rows_of, shuffled
 from tests.llm.corpus import CLASHING, first_of_component, prose, table, with_clashing_columns, with_words_replaced
 
 
@@ -80,3 +82,16 @@ def test_most_lines_that_are_no_candidates_are_not_shuffled(spark, as_if_large):
     candidates = among(lines, spark.range(0, 20_000, 100).selectExpr("xxhash64(id) AS node"), "node")
     assert sorted(row.id for row in candidates.collect()) == list(range(0, 20_000, 100))
     assert shuffled(candidates, "shuffleRecordsWritten") < 20_000 / 5
+
+
+def test_signatures_cover_every_shingle_without_a_row_for_each(spark):
+    lines = [prose(length, 200)[:length] for length in (*range(1, 30), 400, 401, 402, 403)]
+    found = line_dedup._bin_minima(line_dedup._distinct_lines(table(spark, lines)), LineSimilarity(), 5)
+    minima = {(row.doc_id, n): row[f"bin_{n}"] for row in found.collect() for n in range(32)}
+
+    every_shingle = table(spark, [(doc_id, shingle) for doc_id, line in enumerate(lines) for shingle in shingles(line)])
+    expected = dict.fromkeys((doc_id, n) for doc_id in range(len(lines)) for n in range(32))
+    for doc_id, value in reversed(rows_of(every_shingle, "doc_id", F.hash(F.encode("text", "UTF-16BE")))):
+        expected[doc_id, value >> 27 & 31] = value % 2**27 - 2**31
+    assert minima == expected
+    assert rows_made(found, "Generate") < every_shingle.count() / 3
