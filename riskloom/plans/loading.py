@@ -1,5 +1,6 @@
 """Creating the warehouse and loading raw payments into it."""
 
+from collections import defaultdict
 from contextlib import suppress
 from functools import partial, reduce
 
@@ -167,10 +168,12 @@ def operate_warehouse(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     folder = work_folder(spark, work_dir)
     appends = [integrity.append_model_scores, integrity.append_anomaly_scores, integrity.append_alerts]
-    totals = []
+    totals = defaultdict(list)
     for step_no, job in enumerate([create_warehouse, *appends, integrity.cascade_delete, load_warehouse], 1):
         job(spark, data_dir, folder)
-        found = catalog.Reader(spark, f"{folder}/warehouse").control_totals()
-        totals.append(found.where(F.col("relation_name") != STAGING.name).select(F.lit(step_no).alias("step_no"), "*"))
-    # Each query keeps the state in which it was asked, so all of them can run together.
-    return reduce(DataFrame.union, concurrently(spark, [partial(checkpoint, step) for step in totals]))
+        reader = catalog.Reader(spark, f"{folder}/warehouse")
+        for names in catalog.query_groups(name for name in reader.relations() if name != STAGING.name):
+            totals[names].append(reader.control_totals(*names).select(F.lit(step_no).alias("step_no"), "*"))
+    # Each query keeps the state in which it was asked. In one plan, the steps share their stages over unchanged files.
+    over_all_steps = [reduce(DataFrame.union, steps) for steps in totals.values()]
+    return reduce(DataFrame.union, concurrently(spark, [partial(checkpoint, group) for group in over_all_steps]))

@@ -1,6 +1,6 @@
 """Creating the warehouse, filling it from existing tables, and making it queryable by name in SQL."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,13 @@ from riskloom.warehouse.bridge import DATES_FOLLOW_TIMES, scoring_bridge
 from riskloom.warehouse.store import Snapshot, Table, Transaction, Warehouse
 from riskloom.warehouse.tables import AREAS, CUSTOMERS, FACTS, MODEL_SCORES, STAGING, STAR_SCHEMA, STORED_TABLES
 
+# The views that need the same scan or shuffle as another relation.
+_SHARES_WORK_WITH = {
+    "v_scoring_bridge": FACTS.name,
+    "v_expected_loss": "v_latest_model_score",
+    "v_investigation_queue": "v_latest_model_score",
+}
+
 
 def create(warehouse: Warehouse, reset: bool = False) -> None:
     """Create the tables that don't exist yet. With `reset`, drop every table and all progress first."""
@@ -79,6 +86,14 @@ def views(snapshot: Snapshot) -> dict[str, DataFrame]:
     }
 
 
+def query_groups(names: Iterable[str]) -> list[tuple[str, ...]]:
+    """Divide relations into groups that cost less in one query than apart. Across groups there is nothing to share."""
+    groups = {}
+    for name in names:
+        groups.setdefault(_SHARES_WORK_WITH.get(name, name), []).append(name)
+    return [tuple(group) for group in groups.values()]
+
+
 def register(warehouse: Warehouse) -> dict[str, str]:
     """Register the seven tables and eight views with the session, and return each name's kind.
 
@@ -129,8 +144,11 @@ class Reader:
         self.relations()
         return self._warehouse.spark.sql(query)
 
-    def control_totals(self) -> DataFrame:
-        """Per `relation_name`: `n_rows`, `total_amount` and `total_score`, by which two states are reconciled."""
+    def control_totals(self, *names: str) -> DataFrame:
+        """Per `relation_name`: `n_rows`, `total_amount` and `total_score`, by which two states are reconciled.
+
+        Without `names`, all tables and views are totalled.
+        """
 
         def totals(name: str) -> DataFrame:
             rows = self.sql(f"TABLE {name}")
@@ -145,4 +163,4 @@ class Reader:
                 total("risk_score").cast("double").alias("total_score"),
             )
 
-        return reduce(DataFrame.union, map(totals, self.relations()))
+        return reduce(DataFrame.union, map(totals, names or self.relations()))

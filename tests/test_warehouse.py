@@ -9,6 +9,7 @@ from riskloom.schemas import PAYMENT
 from riskloom.sources.publishing import ConcurrentWriteError
 from riskloom.warehouse import alerts, bridge, catalog, score_runs
 from riskloom.warehouse.deletion import delete_facts
+from riskloom.warehouse.store import Warehouse
 from riskloom.warehouse.tables import ALERTS, ANOMALY_SCORES, CUSTOMERS, FACT_CHILDREN, FACTS, MODEL_SCORES
 from tests.comparing import files_under, open_tables, rows_of, values_of
 from tests.made_up import NAN, alert, day, fact, facts, frame, instant, payment, raw, score, write_tables
@@ -116,6 +117,34 @@ def test_control_totals_follow_six_jobs(spark, awkward_dir):
     assert (added,) == figures(loading_sql.LOAD_WAREHOUSE_WITHOUT_IDS, "sum(amount)")
 
 
+def test_control_totals_scan_again_only_what_a_job_changed(spark, stored_dir, tmp_path, monkeypatch, capsys):
+    def run_and_explain(rows):
+        rows.collect()
+        rows.explain()
+        return rows
+
+    def n_scans() -> int:
+        plans = capsys.readouterr().out.split("== Physical Plan ==")
+        return sum(plan.partition("== Initial Plan ==")[0].count("FileScan") for plan in plans)
+
+    def append_odd_alerts(*_) -> None:
+        with Warehouse(spark, f"{tmp_path}/warehouse").transaction() as changes:
+            changes.append(ALERTS, frame(spark, "alerts", alert(10, 1), alert(10, 1), alert(5, None, details=None)))
+
+    for job in ("append_model_scores", "append_anomaly_scores", "cascade_delete"):
+        monkeypatch.setattr(integrity, job, lambda *_: None)
+    monkeypatch.setattr(integrity, "append_alerts", append_odd_alerts)
+    monkeypatch.setattr(loading, "load_warehouse", lambda *_: None)
+    monkeypatch.setattr(loading, "checkpoint", run_and_explain)
+    totals = {row[:2]: row[2:] for row in rows_of(loading.operate_warehouse(spark, stored_dir, str(tmp_path)))}
+    scans_of_six_steps = n_scans()
+
+    last = run_and_explain(catalog.Reader(spark, f"{tmp_path}/warehouse").control_totals()).collect()
+    assert 0 < scans_of_six_steps < 1.5 * n_scans()
+    expected = {(n, row[0]): row[1:] for n in range(1, 7) for row in last if row[0] != "stg_transactions"}
+    assert totals == expected | {(n, "alerts"): (4 if n < 4 else 7, None, None) for n in range(1, 7)}
+
+
 def test_small_upserts_wait_beside_their_table_until_they_are_many(spark, warehouse):
     def upsert(n_customers: int, age: int) -> set[str]:
         with warehouse.transaction() as changes:
