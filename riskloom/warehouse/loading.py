@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from riskloom.config import TIME_ORIGIN
 from riskloom.functions.event_time import with_event_time
 from riskloom.functions.money import money_sum
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import is_small, lookup
 from riskloom.operators.ranking import first_per_group, running_totals
 from riskloom.schemas import BIGINT, PAYMENT_KEY, RAW_PAYMENT, STRING, schema_of
 from riskloom.session import checkpoint, concurrently, materialize, rows_per_commit
 from riskloom.warehouse import rules
 from riskloom.warehouse.bridge import read_matchable_facts
 from riskloom.warehouse.dimensions import ARRIVAL_ORDER, add_areas, upsert_customers
-from riskloom.warehouse.store import Snapshot, Table, Transaction, Warehouse
+from riskloom.warehouse.store import DATE_COLUMN, Snapshot, Table, Transaction, Warehouse
 from riskloom.warehouse.tables import AREAS, FACTS
 
 ROW_ORIGIN = ["delivery_id", "source_row_id"]
@@ -48,11 +48,17 @@ def store_payments(
     """
 
     def write_facts() -> DataFrame:
-        add_areas(changes, payments)
+        dated = with_event_time(payments, changes.warehouse.time_origin)
+        # One scan tells both which areas are named and how many ids each date needs.
+        counts = checkpoint(dated.groupBy("geo_area", DATE_COLUMN).agg(F.count_if(rules.is_kept()).alias("n_kept")))
+        add_areas(changes, counts)
         areas = changes.read(AREAS).withColumnRenamed("geo_area_name", "geo_area")
-        kept = with_event_time(payments.where(rules.is_kept()), changes.warehouse.time_origin)
+        few_areas = is_small(areas)
+        counts = lookup(counts, areas, ["geo_area"], spread_by=DATE_COLUMN, small=few_areas)
+        per_date = counts.groupBy(DATE_COLUMN).agg(F.sum("n_kept").alias("count"))
+        kept = lookup(dated.where(rules.is_kept()), areas, ["geo_area"], spread_by="source_row_id", small=few_areas)
         kept = kept.withColumns({name: F.col(name) == 1 for name in ("is_3ds", "is_tokenized")})
-        return changes.insert(FACTS, lookup(kept, areas, ["geo_area"], spread_by="source_row_id"), "source_row_id")
+        return changes.insert(FACTS, kept, "source_row_id", per_date)
 
     def write_customers() -> None:
         upsert_customers(changes, payments, arrival, keep_newer)

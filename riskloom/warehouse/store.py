@@ -21,7 +21,7 @@ from riskloom.config import COSTS, TIME_ORIGIN, Costs
 from riskloom.operators.joins import lookup
 from riskloom.operators.ranking import assign_ids, first_per_group
 from riskloom.schemas import BIGINT, schema_of
-from riskloom.session import folders_per_merge, local_table
+from riskloom.session import checkpoint, folders_per_merge, local_table
 from riskloom.sources.publishing import Manifests, full_path, list_folders
 
 DATE_COLUMN = "transaction_date"
@@ -174,10 +174,18 @@ class Transaction(Snapshot):
         """Add rows, and return them as read back from their files."""
         return self._append(table, self._clustered(table, rows))
 
-    def insert(self, table: Table, rows: DataFrame, row_key: str) -> DataFrame:
-        """Append rows under new ids, greater than any that the table ever held. `row_key` names a unique column."""
-        cluster_by = DATE_COLUMN if table.by_date else None
-        return self._append(table, assign_ids(rows, table.id_column, self.last_id(table), row_key, cluster_by))
+    def insert(self, table: Table, rows: DataFrame, row_key: str, per_date: DataFrame | None = None) -> DataFrame:
+        """Append rows under new ids, greater than any that the table ever held. `row_key` names a unique column.
+
+        A caller that has the exact `count` of rows for each date saves a scan by passing it as `per_date`.
+        """
+        after = self.last_id(table)
+        if not table.by_date:
+            return self._append(table, assign_ids(rows, table.id_column, after, row_key))
+        per_date = checkpoint(rows.groupBy(DATE_COLUMN).count() if per_date is None else per_date)
+        # Ids have no gaps, and rows without a date get none.
+        last_id = after + (per_date.dropna().agg(F.sum("count")).first()[0] or 0)
+        return self._append(table, assign_ids(rows, table.id_column, after, row_key, DATE_COLUMN, per_date), last_id)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows. `rows` may be computed from the table itself."""
@@ -226,14 +234,14 @@ class Transaction(Snapshot):
         if table.key:
             self.truncate(table.updates)
 
-    def _append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _append(self, table: Table, rows: DataFrame, last_id: int | None = None) -> DataFrame:
         folders = self._write(table, rows)
         self.create(table)
         self.tables[table.name]["folders"] += folders
         written = self._read_folders(table, folders)
         if _id_mark(table) in self.marks:
             highest = F.greatest(F.max(table.id_column), F.lit(self.last_id(table)))
-            self.marks[_id_mark(table)] = written.agg(highest).first()[0]
+            self.marks[_id_mark(table)] = written.agg(highest).first()[0] if last_id is None else last_id
         self._merge_folders(table)
         return written
 

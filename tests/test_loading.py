@@ -198,3 +198,31 @@ def test_refused_files_are_reported_with_stage_and_reason(spark, tmp_path, confi
         (5, "customer", "conflicting customer", 2, 2, 2),
         (6, "staging", "wrong number of fields", 2, 2, 2),
     ]
+
+
+@pytest.mark.parametrize(("rows_per_slice", "n_passes"), [("100", 3), ("2", 4)])
+def test_areas_and_dates_are_counted_in_one_pass(spark, warehouse, as_if_large, configure, rows_per_slice, n_passes):
+    configure({"spark.riskloom.rowsPerSlice": rows_per_slice})
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    rows = loading.daily_deliveries(raw(spark, *map(payment, range(10))))
+    with warehouse.transaction() as changes:
+        stored = loading.store_payments(changes, rows.mapInArrow(counting, rows.schema))
+    assert values_of(stored, "transaction_id") == list(range(1, 11))
+    assert n_read.value == 10 * n_passes
+
+
+def test_ids_continue_without_gaps_after_odd_and_empty_loads(spark, warehouse):
+    dropped = [payment(2, geo_area=None), payment(3, geo_area="South", amount=None, time_seconds=9e5)]
+    loads = [[payment(1), payment(1), *dropped, payment(4, time_seconds=None)], [], dropped, [payment(5, geo_area="")]]
+    with warehouse.transaction() as changes:
+        changes.append(AREAS, spark.range(2).selectExpr("id AS geo_area_id", "'North' AS geo_area_name"))
+        for rows in loads:
+            loading.store_payments(changes, loading.daily_deliveries(raw(spark, *rows)))
+    assert rows_of(warehouse.read(FACTS), "transaction_id", "source_row_id") == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 5)]
+    assert values_of(warehouse.read(AREAS), "geo_area_name") == ["", "North", "North", "South"]

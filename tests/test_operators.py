@@ -90,6 +90,16 @@ def test_ids_are_dense_and_repeatable(lopsided, as_if_large, configure, cluster_
     assert largest_partition_share(first) < 0.25
 
 
+@pytest.mark.parametrize("max_broadcast_rows", ["1000", "0"])
+def test_ids_run_through_whole_and_split_clusters_in_order(lopsided, as_if_large, configure, max_broadcast_rows):
+    configure({"spark.riskloom.maxBroadcastRows": max_broadcast_rows, "spark.riskloom.rowsPerSlice": "400"})
+    rows = lopsided.union(lopsided.where("id < 50"))
+    n_slices = F.ceil(F.count("*").over(Window.partitionBy("key")) / 400)
+    sliced = rows.dropna().withColumn("slice", joins.salt("id", n_slices))
+    plain = sliced.select(F.row_number().over(Window.orderBy("key", "slice", "id")) + 10, "id", "key")
+    assert rows_of(ranking.assign_ids(rows, "new_id", 10, "id", "key")) == rows_of(plain)
+
+
 def test_quantiles_are_exact_for_large_tied_and_tiny_groups(spark, as_if_large):
     draw = np.random.default_rng(3)
     groups = {
