stream_match_scoring_rows: pair unrepeated keys while grouping them

Symptom: Each batch was shuffled by key three times, twice with every new fact doubled, though most keys give one pair or none.
Evidence: On 0.04 GB the job wrote and read 66.8 MB of shuffle, 46.5 MB of it in the many-to-many join and its count.
Fix: The one grouping by key now also keeps the ids, which pairs every key that a batch does not repeat. Only repeated keys go on to the tiled join. Broadcasts hold bare keys, after a size check.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 316 -> 304 s, shuffle 0.86 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 1 -> 2 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 716 -> 579 s, shuffle 5.01 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.51 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 1 GB of input CPU 325 -> 282 s, shuffle 0.82 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 2 -> 1 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -2,7 +2,8 @@
 
 Either side may come first by any delay. A stream-stream join would keep every key in the state store for ever, and
 a hot key in one task. Here the keys seen so far are a table divided by day. A batch reads only its own days, and
-shuffles only the rows that have one of its keys.
+is grouped by key. That pairs every key which neither stream repeats within the batch; only the rows of the
+other keys go through the many-to-many join.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskloom.config import TIME_ORIGIN
 from riskloom.functions.event_time import with_event_time
 from riskloom.operators.integrity import all_present
-from riskloom.operators.joins import join_many_to_many, lookup
+from riskloom.operators.joins import is_small, join_many_to_many, lookup
 from riskloom.schemas import AMOUNT, BIGINT, DATE, DOUBLE, FACT_ID, FACT_KEY, PAYMENT_KEY, schema_of
 from riskloom.session import checkpoint
 from riskloom.streaming.runner import into_warehouse
@@ -40,11 +41,56 @@ def _match_batch(changes: Transaction, batch: DataFrame) -> None:
     dated = with_event_time(batch.withColumnRenamed(DATE_COLUMN, "fact_date"))
     dated = dated.withColumn(DATE_COLUMN, F.coalesce(DATE_COLUMN, F.lit(TIME_ORIGIN.date())))
     new = checkpoint(dated.to(SEEN_KEYS.schema))
-    new_keys = checkpoint(new.select(*PAYMENT_KEY).distinct())
-    seen = changes.read(SEEN_KEYS, dates_of(new)).withColumn("own_id", F.coalesce("scoring_row_id", "transaction_id"))
-    seen = checkpoint(lookup(seen, new_keys, PAYMENT_KEY, "semi", spread_by="own_id").select(*new.columns))
+    new_keys = checkpoint(_per_key(new))
+    seen = checkpoint(_with_new_keys(changes.read(SEEN_KEYS, dates_of(new)), new_keys))
     changes.append(SEEN_KEYS, new)
 
+    is_repeated = F.expr("n_new_rows > 1 OR n_new_facts > 1")
+    repeats = _of_keys(new, new_keys.where(is_repeated).select(*PAYMENT_KEY), "semi")
+    single_pairs = _pairs_of_single_keys(seen.where(~is_repeated), new_keys.where(~is_repeated))
+    repeated_pairs = _pairs_of_repeated_keys(seen.where(is_repeated).select(*repeats.columns), checkpoint(repeats))
+    changes.append(MATCHES, single_pairs.union(repeated_pairs))
+
+
+def _per_key(new: DataFrame) -> DataFrame:
+    """How many scoring rows and facts each key has. Where a side has just one, the key's row also names it."""
+    return new.groupBy(*PAYMENT_KEY).agg(
+        F.count("scoring_row_id").alias("n_new_rows"),
+        F.count_if(F.col("scoring_row_id").isNull()).alias("n_new_facts"),
+        F.max("scoring_row_id").alias("new_row_id"),
+        F.max("transaction_id").alias("new_fact_id"),
+        F.max("fact_date").alias("new_fact_date"),
+    )
+
+
+def _of_keys(arrivals: DataFrame, keys: DataFrame, how: str, small: bool | None = None) -> DataFrame:
+    arrivals = arrivals.withColumn("own_id", F.coalesce("scoring_row_id", "transaction_id"))
+    return lookup(arrivals, keys, PAYMENT_KEY, how, spread_by="own_id", small=small).drop("own_id", DATE_COLUMN)
+
+
+def _with_new_keys(seen: DataFrame, new_keys: DataFrame) -> DataFrame:
+    """The earlier arrivals that share a key with the batch, each with its row of `new_keys`."""
+    if is_small(new_keys):
+        # Only bare keys are broadcast. They leave both sides with just the keys that they share.
+        seen = checkpoint(_of_keys(seen, new_keys.select(*PAYMENT_KEY), "semi", small=True))
+        new_keys = new_keys.join(F.broadcast(seen.select(*PAYMENT_KEY).distinct()), PAYMENT_KEY, "semi")
+    return _of_keys(seen, new_keys, "inner", small=False)
+
+
+def _pairs_of_single_keys(seen: DataFrame, new_keys: DataFrame) -> DataFrame:
+    """With at most one new row and one new fact, a key adds one pair of its own and one for each earlier arrival."""
+    both_new = new_keys.where("n_new_rows = 1 AND n_new_facts = 1")
+    earlier_rows = seen.where("scoring_row_id IS NOT NULL AND n_new_facts = 1")
+    earlier_facts = seen.where("scoring_row_id IS NULL AND n_new_rows = 1")
+    return (
+        both_new.select("new_row_id", "new_fact_id", "new_fact_date")
+        .union(earlier_rows.select("scoring_row_id", "new_fact_id", "new_fact_date"))
+        .union(earlier_facts.select("new_row_id", "transaction_id", "fact_date"))
+        .toDF(*MATCHES.schema.names)
+    )
+
+
+def _pairs_of_repeated_keys(seen: DataFrame, new: DataFrame) -> DataFrame:
     both = seen.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
     both = both.withColumn(DATE_COLUMN, F.col("fact_date"))
     # `with_new_row` is part of the join key: new rows meet all facts, earlier rows only the new facts.
@@ -53,4 +99,4 @@ def _match_batch(changes: Transaction, batch: DataFrame) -> None:
         *FACT_KEY, *PAYMENT_KEY, "explode(if(is_new, array(true, false), array(true))) AS with_new_row"
     )
     keys = [*PAYMENT_KEY, "with_new_row"]
-    changes.append(MATCHES, join_many_to_many(rows, facts, keys, "scoring_row_id", "transaction_id"))
+    return join_many_to_many(rows, facts, keys, "scoring_row_id", "transaction_id").select(*MATCHES.schema.names)

@@ -1,12 +1,16 @@
 """Streams give their batch result whatever the batching, and across stops."""
 
+import itertools
+from collections import Counter
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.models.classifier import Boosting, TrainingSet
+from riskloom.operators.joins import join_many_to_many
 from riskloom.plans import streams, streams_sql
+from riskloom.schemas import PAYMENT_KEY
 from riskloom.sources.publishing import Manifests
 from riskloom.sources.tables import SCHEMAS
 from riskloom.streaming import matching, payments, scores
@@ -152,6 +156,42 @@ def test_pairs_form_once_whichever_side_comes_first(spark, warehouse, tmp_path,
     assert warehouse.read(matching.MATCHES).distinct().count() == 6
 
 
+def test_only_repeated_keys_reach_the_many_to_many_join(spark, warehouse, tmp_path, run, monkeypatch):
+    joined_times = set()
+
+    def noting_join(left, right, *arguments):
+        joined_times.update(values_of(left, "time_seconds"), values_of(right, "time_seconds"))
+        return join_many_to_many(left, right, *arguments)
+
+    monkeypatch.setattr(matching, "join_many_to_many", noting_join)
+    rows, stored = Feed(spark, tmp_path, "scoring_transactions"), Feed(spark, tmp_path, "fact_transactions")
+    rows.send(*(payment(number, time_seconds=seconds) for number, seconds in enumerate([1.0, 2.0, 2.0, 3.0])))
+    stored.send(*(fact(number, time_seconds=seconds) for number, seconds in enumerate([1.0, 2.0, 4.0])))
+    run(matching.match_streams(rows.stream, stored.stream, warehouse))
+    assert rows_of(warehouse.read(matching.MATCHES), "scoring_row_id", "transaction_id") == [(0, 0), (1, 1), (2, 1)]
+    assert joined_times == {2.0}
+
+
+@pytest.mark.parametrize("max_broadcast_rows", ["1000", "0"])
+def test_odd_arrivals_pair_as_in_a_plain_join(spark, warehouse, tmp_path, run, configure, max_broadcast_rows):
+    configure({"spark.riskloom.maxBroadcastRows": max_broadcast_rows})
+    rows, stored = Feed(spark, tmp_path, "scoring_transactions"), Feed(spark, tmp_path, "fact_transactions")
+    # Every way for a key to come 0, 1 or 2 times in each of two batches of each stream.
+    patterns = list(itertools.product(range(3), repeat=4))
+    for place, (feed, make) in enumerate([(rows, payment), (stored, fact)] * 2):
+        times = [10.0 + key for key, pattern in enumerate(patterns) for _ in range(pattern[place])]
+        times += [NAN, None, 1e300, -0.0 if place % 2 else 0.0]
+        odd = [make(7, time_seconds=1.0)] * 2 + [make(8, time_seconds=2.0, customer_id=None)]
+        odd += [make(9, time_seconds=3.0) | {"transaction_id": None, "transaction_date": None}]
+        feed.send(*odd, *(make(1000 * place + n) | {"time_seconds": seconds} for n, seconds in enumerate(times, 10)))
+    run(matching.match_streams(rows.stream, stored.stream, warehouse))
+    rows.send()
+    run(matching.match_streams(rows.stream, stored.stream, warehouse))
+    found = warehouse.read(matching.MATCHES)
+    plain = spark.read.parquet(rows.path).join(spark.read.parquet(stored.path), PAYMENT_KEY).select(*found.columns)
+    assert Counter(found.collect()) == Counter(plain.collect())
+
+
 def test_streamed_scores_equal_batch_scores_across_a_restart(spark, tmp_path, run):
     rows = learnable_payments(200)
     model = TrainingSet.prepare(raw(spark, *rows), "source_row_id").fit(boosting=Boosting(n_trees=3))
